@@ -1,0 +1,64 @@
+"""Histogram gradient boosting inside one task, for training sets that were counted and found small.
+
+Hundreds of small markets would cost MLlib a chain of Spark jobs each; this way they cost one job.
+Splits and leaves take Newton steps on the logistic loss (Chen and Guestrin, 2016).
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+from gapscout.catalog import FEATURE_NAMES
+
+_BINS = 32
+_L2_PENALTY = 1.0
+
+
+def fit_small_model(
+    columns: np.ndarray, is_gap: np.ndarray, n_estimators: int, max_depth: int, learning_rate: float, gap_weight: float
+) -> list[list[dict]]:
+    """The nodes of each tree, in the layout of a model table. Missing values always go left."""
+    cuts = np.array([_cut_points(values) for values in columns])
+    # Bin 0 holds the missing values; a value is in a bin up to b exactly if it is below cut b.
+    bins = np.array([np.searchsorted(cut, values, "right") * ~np.isnan(values) for cut, values in zip(cuts, columns)])
+    slots = bins + np.arange(len(columns))[:, None] * (_BINS + 1)
+    weight = np.where(is_gap, gap_weight, 1.0)
+    log_odds = np.zeros(len(is_gap))
+
+    def sums_left_of_cuts(rows: np.ndarray, amounts: np.ndarray) -> np.ndarray:
+        per_bin = np.bincount(slots[:, rows].ravel(), np.tile(amounts[rows], len(columns)), len(columns) * (_BINS + 1))
+        return per_bin.reshape(len(columns), -1).cumsum(axis=1)[:, :-1]
+
+    def grow(nodes: list[dict], rows: np.ndarray, depth: int, pull: np.ndarray, curvature: np.ndarray) -> int:
+        position = len(nodes)
+        node = {"cover": float(weight[rows].sum())}
+        nodes.append(node)
+        total_pull, total_curvature = pull[rows].sum(), curvature[rows].sum()
+        if depth < max_depth:
+            left_pull, left_curvature = sums_left_of_cuts(rows, pull), sums_left_of_cuts(rows, curvature)
+            worth = _worth(left_pull, left_curvature) + _worth(total_pull - left_pull, total_curvature - left_curvature)
+            feature, cut = np.unravel_index(worth.argmax(), worth.shape)
+            goes_left = bins[feature, rows] <= cut
+            if worth[feature, cut] > _worth(total_pull, total_curvature) and 0 < goes_left.sum() < len(rows):
+                node.update(feature_name=FEATURE_NAMES[feature], threshold=float(cuts[feature, cut]), missing_left=True)
+                node["left_child"] = grow(nodes, rows[goes_left], depth + 1, pull, curvature)
+                node["right_child"] = grow(nodes, rows[~goes_left], depth + 1, pull, curvature)
+                return position
+        node["leaf_value"] = float(learning_rate * total_pull / (total_curvature + _L2_PENALTY))
+        log_odds[rows] += node["leaf_value"]
+        return position
+
+    trees: list[list[dict]] = [[] for _ in range(n_estimators)]
+    for nodes in trees:
+        chance = 1 / (1 + np.exp(-log_odds))
+        grow(nodes, np.arange(len(is_gap)), 0, weight * (is_gap - chance), weight * chance * (1 - chance))
+    return trees
+
+
+def _cut_points(values: np.ndarray) -> np.ndarray:
+    known = np.sort(values[~np.isnan(values)])
+    return known[np.arange(_BINS) * len(known) // _BINS] if len(known) else np.zeros(_BINS)
+
+
+def _worth(pull: np.ndarray, curvature: np.ndarray) -> np.ndarray:
+    return pull**2 / (curvature + _L2_PENALTY)
