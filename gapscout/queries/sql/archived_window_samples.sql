@@ -1,0 +1 @@
+SELECT *, struct_pack(sector_id, window_start) AS kpi_group FROM $in_windows(archived_samples)

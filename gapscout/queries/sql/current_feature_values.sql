@@ -1,0 +1 @@
+SELECT * FROM $stored_feature_values SEMI JOIN $current_snapshots USING (h3_index, feature_date, created_at)

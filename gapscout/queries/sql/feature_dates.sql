@@ -1,0 +1 @@
+SELECT feature_date FROM feature_snapshots UNION SELECT DATE '2025-02-24'

@@ -1,0 +1 @@
+SELECT * FROM $current_snapshots JOIN $cell_blocks USING (h3_index) WHERE coverage_gap_label IS NOT NULL

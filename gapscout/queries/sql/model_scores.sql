@@ -1,0 +1,15 @@
+-- Walks every tree of the model named in each input row, which has an `id` and a map of `features`.
+WITH RECURSIVE nodes AS (
+    SELECT model_name, tree_no, unnest(range(len(nodes))) AS position, unnest(nodes, recursive := true) FROM model_trees
+),
+feature_values AS (
+    SELECT id, unnest(map_keys(features)) AS feature_name, unnest(map_values(features)) AS value FROM $input
+),
+walk AS (
+    SELECT id, model_name, tree_no, 0 AS position FROM $input JOIN model_trees USING (model_name)
+    UNION ALL
+    SELECT id, model_name, tree_no, if(coalesce(value < threshold, missing_left), left_child, right_child)
+    FROM walk JOIN nodes USING (model_name, tree_no, position) JOIN feature_values USING (id, feature_name)
+)
+SELECT id, 1 / (1 + exp(-sum(leaf_value ORDER BY tree_no))) AS score
+FROM walk JOIN nodes USING (model_name, tree_no, position) WHERE feature_name IS NULL GROUP BY id

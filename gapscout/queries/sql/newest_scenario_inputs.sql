@@ -1,0 +1 @@
+SELECT * FROM $scenario_inputs(scenario_features_job)

@@ -1,0 +1 @@
+SELECT * FROM $map_records JOIN $position_cells USING (latitude, longitude)

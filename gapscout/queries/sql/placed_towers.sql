@@ -1,0 +1,3 @@
+SELECT tower_id, commissioned_date, h3_index, cell.market_id
+FROM (SELECT DISTINCT ON (tower_id) * FROM network_inventory ORDER BY ingested_at DESC, sector_id)
+JOIN $position_cells cell USING (latitude, longitude)

@@ -1,0 +1 @@
+SELECT * FROM $build_list_job WHERE intervention_type = 2 AND roi_ratio >= 0.25

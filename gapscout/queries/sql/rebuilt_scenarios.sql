@@ -1,0 +1 @@
+SELECT * FROM $scenarios(feature_snapshot_job)

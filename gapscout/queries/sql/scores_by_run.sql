@@ -1,0 +1 @@
+SELECT *, scenario_date AS scope FROM $labelled_scores

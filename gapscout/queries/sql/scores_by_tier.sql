@@ -1,0 +1 @@
+SELECT *, struct_pack(scenario_date, density_tier) AS scope FROM $labelled_scores

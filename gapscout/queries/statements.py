@@ -1,7 +1,8 @@
 """Plain DuckDB SQL that states what a query returns with its default arguments.
 
 The files in ``sql/`` favour being obviously right over being fast, and the tests compare the queries
-with them. In a file, ``$name`` stands for the result of ``name.sql``.
+with them. In a file, ``$name`` stands for the result of ``name.sql``, and ``$name(other)`` for that
+result when ``$input`` in it means ``$other``.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ import re
 from importlib import resources
 
 _FOLDER = resources.files(__package__) / "sql"
+_PLACEHOLDER = re.compile(r"\$(\w+)(?:\((\w+)\))?")
 
 
 def has_expected_sql(name: str) -> bool:
@@ -18,14 +20,15 @@ def has_expected_sql(name: str) -> bool:
 
 def expected_sql(name: str) -> str:
     """One self-contained statement over views named after the source tables."""
-    parts: dict[str, str] = {}
-
-    def resolve(part: str) -> str:
-        if part not in parts:
-            text = (_FOLDER / f"{part}.sql").read_text(encoding="utf-8")
-            parts[part] = re.sub(r"\$([a-z_]+)", lambda used: resolve(used.group(1)), text)
-        return f"{part}_rows"
-
-    result = resolve(name)
-    steps = ",\n".join(f"{part}_rows AS MATERIALIZED (\n{text})" for part, text in parts.items())
-    return f"WITH {steps}\nSELECT * FROM {result}"
+    steps: dict[str, str] = {}
+
+    def include(file: str, given: str | None = None) -> str:
+        step = f"{file}_of_{given}" if given else f"{file}_rows"
+        if step not in steps:
+            text = (_FOLDER / f"{file}.sql").read_text(encoding="utf-8").replace("$input", f"${given}")
+            steps[step] = _PLACEHOLDER.sub(lambda used: include(*used.groups()), text)
+        return step
+
+    result = include(name)
+    definitions = ",\n".join(f"{step} AS MATERIALIZED (\n{text})" for step, text in steps.items())
+    return f"WITH {definitions}\nSELECT * FROM {result}"
