@@ -5,7 +5,6 @@ With a ``market_id``, a step replaces that market's rows of the date and leaves
 
 from __future__ import annotations
 
-from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -33,7 +32,7 @@ REFUSALS = "what_if_refusals"
 
 _SCENARIO_ORDER = ("h3_index", "intervention_type")
 _LIST_ORDER = ("roi_rank_global", *_SCENARIO_ORDER)
-_ATTRIBUTION_SCHEMA = "h3_index string, run_date date, feature_name string, shap_value float, base_value float"
+ATTRIBUTION_SCHEMA = "h3_index string, run_date date, feature_name string, shap_value float, base_value float"
 
 
 def _stamped(rows: DataFrame) -> DataFrame:
@@ -83,7 +82,7 @@ def write_attributions(
     cells = in_market(snapshot, market_id)
     attributions = explain_cells(cells, model)
     if market_id is not None:
-        others = warehouse.read(ATTRIBUTIONS, day, _ATTRIBUTION_SCHEMA).join(cells, "h3_index", "left_anti")
+        others = warehouse.read(ATTRIBUTIONS, day, ATTRIBUTION_SCHEMA).join(cells, "h3_index", "left_anti")
         attributions = attributions.unionByName(others)
     return warehouse.replace(ATTRIBUTIONS, attributions, day)
 
@@ -131,16 +130,6 @@ def export_ranked_list(ranked: DataFrame, warehouse: Warehouse, run_date: date)
     warehouse.replace("exports/ranked_list", by_market, {"scenario_date": run_date}, order, file_format="csv")
 
 
-def look_up_cells(warehouse: Warehouse, cells: Collection[str] | None = None) -> DataFrame:
-    """The report on some or all cells, from the stored scores and the newest explanation run."""
-    scores = warehouse.current_version(LATEST_SCORES)
-    if scores is None:
-        raise LookupError("no scores have been published yet")
-    runs = warehouse.partition_values(ATTRIBUTIONS, "run_date")
-    attributions = warehouse.read(ATTRIBUTIONS, {"run_date": runs[-1]} if runs else None, _ATTRIBUTION_SCHEMA)
-    return lookups.cell_report(lookups.only_cells(scores, cells), lookups.only_cells(attributions, cells))
-
-
 def answer_requests(
     requests: DataFrame, grid: DataFrame, snapshot: DataFrame, model: TreeEnsemble, warehouse: Warehouse
 ) -> DataFrame:

@@ -1,8 +1,7 @@
-"""A folder of source tables, each a Parquet file or directory named ``<table>.parquet``."""
+"""Access to the source tables, each a Parquet file or directory named ``<table>.parquet`` or ``<table>``."""
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 from datetime import date
 
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gapscout.operators.versions import latest
+from gapscout.sources import files
 from gapscout.sources.schemas import TABLE_SCHEMAS
 
 SNAPSHOT_KEY = ("h3_index", "feature_date")
@@ -24,11 +24,21 @@ def in_market(rows: DataFrame, market_id: str | None) -> DataFrame:
 
 @dataclass(frozen=True)
 class SourceTables:
+    """The tables under ``root``: one folder, or several separated by commas and searched in that order.
+
+    Listing a warehouse first lets a job read what earlier jobs wrote in place of the delivered table.
+    """
+
     spark: SparkSession
     root: str
 
     def path(self, table: str) -> str:
-        return f"{str(self.root).rstrip('/')}/{table}.parquet"
+        for folder in str(self.root).split(","):
+            for name in (f"{table}.parquet", table):
+                path = f"{folder.rstrip('/')}/{name}"
+                if files.exists(self.spark, path):
+                    return path
+        raise FileNotFoundError(f"there is no table {table} in {self.root}")
 
     def read(self, table: str) -> DataFrame:
         """Every stored row of a table, with its declared schema."""
@@ -43,7 +53,8 @@ class SourceTables:
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # The file source refuses the path of a single file, but takes a pattern that matches one.
-        return reader.parquet(re.sub(r"parquet$", "{parquet}", self.path(table)))
+        folder, name = self.path(table).rsplit("/", 1)
+        return reader.parquet(f"{folder}/{{{name}}}")
 
     def snapshot(self, *dates: date, market_id: str | None = None) -> DataFrame:
         """The current feature row of each cell on the given dates, or on all dates.
