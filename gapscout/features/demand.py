@@ -17,14 +17,14 @@ ARPU_TIER_STARTS_USD = (40.0, 60.0)
 
 def customer_totals(subscriber_records: DataFrame, cells: CellIndex, as_of: date) -> DataFrame:
     """Totals per cell over the accounts as they stood when ``as_of`` began."""
-    return cell_totals(cells.on_grid(current_accounts(subscriber_records, before=as_of)))
+    return cell_totals(cells.on_grid(current_accounts(subscriber_records, before=as_of), ["subscriber_id"]))
 
 
 def area_densities(grid: DataFrame, geo_layers: DataFrame, totals: DataFrame, cells: CellIndex) -> DataFrame:
     """Residents, active subscribers and buildings per km² of every cell; zero where there are none."""
-    points = layer_records(geo_layers, "population", "building").select("layer", "residents", "latitude", "longitude")
+    points = layer_records(geo_layers, "population", "building")
     mapped = (
-        cells.on_grid(points)
+        cells.on_grid(points.select("geo_id", "layer", "residents", "latitude", "longitude"), ["geo_id"])
         .groupBy("h3_index")
         .agg(
             F.expr("sum(residents) FILTER (WHERE layer = 'population') AS residents"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,10 +54,10 @@ def market_grid(markets: DataFrame) -> DataFrame:
     )
 
 
-def index_points(points: DataFrame, cells: CellIndex) -> DataFrame:
+def index_points(points: DataFrame, key: Sequence[str], cells: CellIndex) -> DataFrame:
     """Add each point's cell and ``block_id``, and a ``status`` that says why it may have none."""
     status = f"CASE WHEN NOT {located_sql()} THEN 'invalid' WHEN h3_index IS NULL THEN 'off_grid' ELSE 'assigned' END"
-    return cells.assign_cells(points).withColumns({"status": F.expr(status), "block_id": block_key()})
+    return cells.assign_cells(points, key).withColumns({"status": F.expr(status), "block_id": block_key()})
 
 
 def neighbour_pairs(cells: DataFrame, among: DataFrame | None = None, **neighbour_columns: str) -> DataFrame:

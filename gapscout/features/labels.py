@@ -22,7 +22,7 @@ def lookahead_labels(
     tests = layer_records(geo_layers, "drive_test").where("gap_found IS NOT NULL AND observed_date IS NOT NULL")
     in_window = f"datediff(observed_date, day) >= 0 AND datediff(observed_date, day) <= {int(lookahead_days)}"
     return (
-        cells.on_grid(tests.select("latitude", "longitude", "gap_found", "observed_date"))
+        cells.on_grid(tests.select("geo_id", "latitude", "longitude", "gap_found", "observed_date"), ["geo_id"])
         .selectExpr("*", f"explode(filter({dates_sql(feature_dates)}, day -> {in_window})) AS feature_date")
         .groupBy("h3_index", "feature_date")
         .agg(

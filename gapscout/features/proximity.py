@@ -25,9 +25,8 @@ def nearest_distances(
     kinds = ["tower", *DISTANCE_LAYERS]
     mapped = geo_layers.where(F.col("layer").isin(*DISTANCE_LAYERS)).select("layer", "latitude", "longitude")
     points = sectors.selectExpr("'tower' AS layer", "latitude", "longitude").unionByName(mapped)
-    searches = grid.select("h3_index", "latitude", "longitude", F.explode(F.lit(kinds)).alias("layer"))
     columns = [F.expr(f"min(distance_km) FILTER (WHERE layer = '{kind}') AS dist_nearest_{kind}_km") for kind in kinds]
-    found = nearest_distance(searches, points, (max_km / 6, max_km), same=["layer"])
+    found = nearest_distance(grid.select("h3_index", "latitude", "longitude"), points, kinds, (max_km / 6, max_km))
     return grid.select("h3_index").join(found.groupBy("h3_index").agg(*columns), "h3_index", "left")
 
 

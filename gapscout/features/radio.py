@@ -121,10 +121,11 @@ def summarize_windows(
 
     ``counts_if`` is SQL that decides whether a sample counts for one of its windows.
     """
-    keys = ["sector_id", "window_start"]
-    quiet, busy = split_heavy(spanned, ["sector_id", "span"], max_gathered_rows)
-    together = quiet.repartition(shuffle_width(spanned.sparkSession), "sector_id", "span")
-    result = summary.of_small_groups(sliding_windows(together).where(counts_if), [*keys, "span"]).drop("span")
+    # Time comes first because sorts compare a prefix of the first key, and sector ids all start alike.
+    keys, span_keys = ["window_start", "sector_id"], ["span_start", "sector_id"]
+    quiet, busy = split_heavy(spanned.selectExpr("*", "span.start AS span_start"), span_keys, max_gathered_rows)
+    windowed = sliding_windows(quiet.repartition(shuffle_width(spanned.sparkSession), *span_keys)).where(counts_if)
+    result = summary.of_small_groups(windowed, [*keys, "span_start"]).drop("span_start")
     if busy is None:
         return result
     return result.unionByName(summary.of_large_groups(sliding_windows(busy).where(counts_if), keys))

@@ -21,8 +21,8 @@ _TERRAIN = Summary(
 
 def terrain_features(geo_layers: DataFrame, cells: CellIndex) -> DataFrame:
     """Median elevation, mean slope and mean clutter of each cell that has terrain points."""
-    points = layer_records(geo_layers, "terrain").select("latitude", "longitude", "terrain.*")
-    placed = materialize(cells.on_grid(points).select("h3_index", "elevation_m", "slope_deg", "clutter"))
+    points = layer_records(geo_layers, "terrain").select("geo_id", "latitude", "longitude", "terrain.*")
+    placed = materialize(cells.on_grid(points, ["geo_id"]).select("h3_index", "elevation_m", "slope_deg", "clutter"))
     return _TERRAIN.by(placed, ["h3_index"]).select(
         "h3_index", "terrain_points", "terrain_elevation_m", "terrain_slope_deg", "urban_clutter_index"
     )

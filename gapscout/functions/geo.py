@@ -34,7 +34,7 @@ def distance_sql(latitude: str, longitude: str, other_latitude: str, other_longi
         f" + cos(radians({latitude})) * cos(radians({other_latitude}))"
         f" * pow(sin(radians({other_longitude} - {longitude}) / 2), 2)"
     )
-    return f"{2 * EARTH_RADIUS_KM}D * asin(sqrt(least({haversine}, 1D)))"
+    return f"{2 * EARTH_RADIUS_KM}D * asin(sqrt({haversine}))"
 
 
 def longitude_reach_sql(latitude: str, radius_km: str | float) -> str:

@@ -50,7 +50,7 @@ def check_customers(records: DataFrame, cells: CellIndex) -> DataFrame:
     """Each current account with its cell, or else with an ``error`` and its ``record`` as JSON."""
     off_grid = F.expr("if(h3_index IS NULL, 'home lies in no grid cell', NULL)")
     return (
-        cells.assign_cells(current_accounts(records))
+        cells.assign_cells(current_accounts(records), ["subscriber_id"])
         .withColumn("error", F.coalesce(require_fields(REQUIRED_FIELDS), validate_coordinates(), off_grid))
         .withColumn("record", F.expr(f"if(error IS NULL, NULL, to_json(struct({', '.join(ACCOUNT_FIELDS)})))"))
     )

@@ -9,21 +9,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapscout.ingest.validation import dead_letters, missing_fields, require_fields
-from gapscout.sources.schemas import TELEMETRY_FIELDS
+from gapscout.sources.schemas import TELEMETRY_FIELDS, ddl
 
 DOMAIN = "rf_performance"
 REQUIRED_FIELDS = ("sector_id", "h3_index")
 # What a handset can report, bounds included: dBm, dB and a unitless index.
 READING_RANGES = {"rsrp_dbm": (-140, -44), "sinr_db": (-20, 30), "cqi": (0, 15)}
 
-# For each declared type, the starts of the variant type names that JSON values of that type have.
-_JSON_TYPES = {
-    "string": "'STRI'",
-    "double": "'DECI', 'BIGI', 'DOUB'",
-    "boolean": "'BOOL'",
-    "bigint": "'BIGI'",
-}
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
+_TEXT_FIELDS = tuple(field for field, data_type in TELEMETRY_FIELDS.items() if data_type == "string")
 
 
 def parse_telemetry(messages: DataFrame) -> DataFrame:
@@ -33,45 +27,47 @@ def parse_telemetry(messages: DataFrame) -> DataFrame:
     declared fields are null or of their declared type, and which names its sector and cell.
     """
     envelope = [column for column in messages.columns if column != "payload"]
-    # Fields are read as variants, because reading them as their types would turn "7.5" into 7.5.
-    mistyped = ", ".join(
-        f"if(left(schema_of_variant(body.{field}), 4) NOT IN ('VOID', {_JSON_TYPES[data_type]}), '{field}', NULL)"
-        for field, data_type in TELEMETRY_FIELDS.items()
-    )
-    typed = ", ".join(f"try_cast(body.{field} AS {kind}) AS {field}" for field, kind in TELEMETRY_FIELDS.items())
+    conditions = [
+        "json.fault IS NULL",
+        "get(json.values, 0)._mark = mark",
+        "get(json.values, 1) IS NOT NULL",
+        "get(json.values, 2)._mark = mark",
+        *[f"coalesce(schema_of_variant(get(json.values, 1).{field}), 'VOID') IN ('STRING', 'VOID')" for field in _TEXT_FIELDS],
+    ]
+    typed = [f"try_cast(get(json.values, 1).{field} AS {kind}) AS {field}" for field, kind in TELEMETRY_FIELDS.items()]
     # Generators make each step run once per message; later filters cannot copy it below themselves.
     parsed = (
-        messages.withColumn("text", F.expr("try_validate_utf8(string(payload))"))
-        .withColumn("values", F.explode(F.array(_parse_with_end_mark("text"))))
-        .withColumn("body", F.expr("if(try_cast(get(values, 1)._end AS bigint) = xxhash64(text), values[0], NULL)"))
-        .selectExpr("*", f"inline(array(struct({typed}, coalesce({mistyped}) AS mistyped)))")
-        .withColumn("missing_fields", missing_fields(REQUIRED_FIELDS))
+        messages.selectExpr("*", "try_validate_utf8(string(payload)) AS text", "string(xxhash64(payload)) AS mark")
+        .withColumn("json", F.explode(F.array(_parse_between_marks())))
+        .selectExpr("*", f"inline(array(struct({', '.join(typed)}, ({' AND '.join(conditions)}) IS TRUE AS is_sound)))")
+        .withColumn("missing_fields", F.when(F.expr("is_sound"), missing_fields(REQUIRED_FIELDS)))
     )
     reason = """CASE WHEN text IS NULL THEN 'encoding'
-                     WHEN body IS NULL OR mistyped IS NOT NULL THEN 'malformed'
+                     WHEN NOT is_sound THEN 'malformed'
                      WHEN missing_fields IS NOT NULL THEN 'missing_fields' END"""
     unreadable = """CASE WHEN text IS NULL THEN 'payload is not valid UTF-8'
-                         WHEN body IS NULL THEN 'payload is not exactly one JSON object'
-                         ELSE concat(mistyped, ' is not of its declared type') END"""
+                         WHEN NOT is_sound THEN 'payload is not one JSON object with the declared field types' END"""
     return parsed.withColumn("error", F.coalesce(F.expr(unreadable), require_fields(REQUIRED_FIELDS))).selectExpr(
         *envelope,
         *TELEMETRY_FIELDS,
         f"{reason} AS reason",
-        f"if({reason} = 'missing_fields', missing_fields, NULL) AS missing_fields",
+        "missing_fields",
         "error",
         "coalesce(text, concat('hex:', hex(payload))) AS record",
     )
 
 
-def _parse_with_end_mark(text: str) -> Column:
-    """Parse ``[<text>, {"_end": <hash of text>}]``.
+def _parse_between_marks() -> Column:
+    """Parse ``text`` as the middle one of three ``values``, the outer two holding its ``mark``.
 
-    Spark's JSON reader stops after the first value and ignores what follows. The mark is the second
-    element only if the text was one value with nothing behind it, and the text cannot imitate it.
+    Spark's JSON reader stops after the first value and ignores what follows. Both marks are in their
+    places only if the text was exactly one value, and being its hash they cannot be imitated by it.
+    The reader would also take any value for a string, so text fields are read as variants.
     """
-    marked = F.expr(f"""concat('[', {text}, ',{{"_end":', xxhash64({text}), '}}]')""")
-    fields = ", ".join(f"{field} variant" for field in [*TELEMETRY_FIELDS, "_end"])
-    return F.from_json(marked, f"array<struct<{fields}>>", _STRICT_JSON)
+    mark = """'{"_mark":"', mark, '"}'"""
+    document = F.expr(f"""concat('{{"values":[', {mark}, ',', text, ',', {mark}, ']}}')""")
+    fields = ddl({**TELEMETRY_FIELDS, **dict.fromkeys(_TEXT_FIELDS, "variant"), "_mark": "string"})
+    return F.from_json(document, f"values array<struct<{fields}>>, fault string", _STRICT_JSON)
 
 
 def in_range_sql(reading: str) -> str:

@@ -14,11 +14,18 @@ from gapscout.sources.scratch import materialize, scratch_path
 ROWS_PER_SHARD = 100_000
 
 
+def join_on(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, condition: str = "true", equals: str = "="
+) -> DataFrame:
+    """Join on equal ``keys`` and a further SQL ``condition``; the result has the keys of ``rows`` only."""
+    other_keys = {key: f"_other_{key}" for key in keys}
+    terms = [*(f"{key} {equals} {other_key}" for key, other_key in other_keys.items()), f"({condition})"]
+    return rows.join(other.withColumnsRenamed(other_keys), F.expr(" AND ".join(terms)), how).drop(*other_keys.values())
+
+
 def null_safe_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on ``keys`` the way ``groupBy`` compares them: null matches null."""
-    other_keys = {key: f"_other_{key}" for key in keys}
-    same_key = F.expr(" AND ".join(f"{key} <=> {other_key}" for key, other_key in other_keys.items()))
-    return rows.join(other.withColumnsRenamed(other_keys), same_key, how).drop(*other_keys.values())
+    return join_on(rows, other, keys, how, equals="<=>")
 
 
 def heavy_keys(rows: DataFrame, keys: Sequence[str], max_rows: int) -> DataFrame | None:
@@ -36,7 +43,12 @@ def split_heavy(rows: DataFrame, keys: Sequence[str], max_rows: int) -> tuple[Da
 
 
 def salted_join(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner", rows_per_shard: int = ROWS_PER_SHARD
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    condition: str = "true",
+    rows_per_shard: int = ROWS_PER_SHARD,
 ) -> DataFrame:
     """An inner or left shuffle join in which a key of ``rows`` may be of any size.
 
@@ -54,7 +66,7 @@ def salted_join(
         other = null_safe_join(other, heavy, keys, "left").withColumn("_shard", every_shard).drop("_rows")
         join_keys.append("_shard")
     partners = other.repartition(width, *join_keys).hint("merge")
-    return rows.repartition(width, *join_keys).join(partners, join_keys, how).drop("_shard")
+    return join_on(rows.repartition(width, *join_keys), partners, join_keys, how, condition).drop("_shard")
 
 
 class Lookup:

@@ -6,59 +6,60 @@ therefore bounded, however many points crowd into one spot.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gapscout.functions.geo import (
-    EARTH_RADIUS_KM,
-    KM_PER_DEGREE,
-    distance_sql,
-    explode_nearby_tiles,
-    is_located,
-    tile_of,
-)
-from gapscout.operators.skew import Lookup, salted_join
+from gapscout.functions.geo import EARTH_RADIUS_KM, distance_sql, explode_nearby_tiles, is_located, tile_of
+from gapscout.operators.ordering import first_rows
+from gapscout.operators.skew import join_on, salted_join
+from gapscout.session import broadcast_limit_bytes, shuffle_width
 from gapscout.sources.scratch import materialize
 
 CELL_REACH_KM = 1.5
 POINTS_PER_SHARD = 5_000
+# About 60 MB once every cell is listed in its nine or so tiles.
+MAX_BROADCAST_CELLS = 50_000
+
+_CELL_COLUMNS = ("h3_index", "market_id", "area_km2")
+_DISTANCE = distance_sql("latitude", "longitude", "_centre_latitude", "_centre_longitude") + " AS distance_km"
 
 
 class CellIndex:
     """Finds the grid cell of points: the nearest centre within reach, ties to the smallest id.
 
-    Each tile lists the few cells that can be in reach of it, so a point needs one lookup and no
-    aggregation. That also makes it usable on streams.
+    A grid that was counted and found small is broadcast, and points stay where they are. A larger
+    one meets them in a shuffle in which crowded tiles are split.
     """
 
     def __init__(self, grid: DataFrame, reach_km: float = CELL_REACH_KM):
-        cells = grid.select("h3_index", "market_id", "area_km2", "latitude", "longitude")
-        candidates = F.collect_list(F.struct(*cells.columns)).alias("_candidates")
-        self._reach_km = reach_km
-        self._tiles = Lookup(explode_nearby_tiles(cells, reach_km, reach_km).groupBy("tile").agg(candidates), ["tile"])
-
-    def assign_cells(self, points: DataFrame) -> DataFrame:
-        """Add the cell's ``h3_index``, ``market_id``, ``area_km2`` and ``distance_km``, or nulls."""
-        nothing_in_reach = (
-            f"struct({math.nextafter(self._reach_km, math.inf)}D AS distance_km,"
-            " string(NULL) AS h3_index, string(NULL) AS market_id, double(NULL) AS area_km2)"
-        )
-        distance = distance_sql("latitude", "longitude", "cell.latitude", "cell.longitude")
-        nearest = f"""aggregate(_candidates, {nothing_in_reach}, (best, cell) -> if(
-            abs(cell.latitude - latitude) * {KM_PER_DEGREE}D > best.distance_km,
-            best,
-            least(best, struct({distance} AS distance_km, cell.h3_index, cell.market_id, cell.area_km2))))"""
-        tiled = points.withColumn("tile", F.when(is_located(), tile_of(self._reach_km)))
-        # As a generator the search runs once per row; later filters cannot copy it below themselves.
-        placed = self._tiles.attach_to(tiled).selectExpr(*points.columns, f"inline(array({nearest}))")
-        return placed.withColumn("distance_km", F.expr("if(h3_index IS NULL, NULL, distance_km)"))
-
-    def on_grid(self, points: DataFrame) -> DataFrame:
+        cells = grid.select(*_CELL_COLUMNS, "latitude", "longitude")
+        self._reach_km = float(reach_km)
+        self._is_small = broadcast_limit_bytes(grid.sparkSession) >= 0 and cells.count() <= MAX_BROADCAST_CELLS
+        self._tiles = _in_nearby_tiles(cells if self._is_small else _dealt_out(cells), reach_km)
+
+    def assign_cells(self, points: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Add the cell's ``h3_index``, ``market_id``, ``area_km2`` and ``distance_km``, or nulls.
+
+        ``points`` has one row per ``key``.
+        """
+        in_reach = f"distance_km <= {self._reach_km}D"
+        found = [f"if({in_reach}, {name}, NULL) AS {name}" for name in [*_CELL_COLUMNS, "distance_km"]]
+        return self._nearest(points, key, "left").selectExpr(*points.columns, *found)
+
+    def on_grid(self, points: DataFrame, key: Sequence[str]) -> DataFrame:
         """:meth:`assign_cells`, keeping only the points that have a cell."""
-        return self.assign_cells(points.where(is_located())).where("h3_index IS NOT NULL")
+        return self._nearest(points.where(is_located()), key, "inner").where(f"distance_km <= {self._reach_km}D")
+
+    def _nearest(self, points: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+        tiled, near = _in_own_tile(points, self._reach_km), _roughly_within(self._reach_km)
+        if self._is_small:
+            pairs = join_on(tiled, F.broadcast(self._tiles), ["tile"], how, near)
+        else:
+            pairs = salted_join(tiled, self._tiles, ["tile"], how, near, POINTS_PER_SHARD)
+        measured = pairs.selectExpr(*points.columns, *_CELL_COLUMNS, _DISTANCE)
+        return first_rows(measured, key, ["distance_km", "h3_index"], 1).drop("list_position")
 
 
 def pairs_within(
@@ -71,58 +72,68 @@ def pairs_within(
     """Each centre with every point at most ``radius_km`` away that agrees with it in ``same``.
 
     Both sides have ``latitude`` and ``longitude``, and the centres are spaced like grid cells. The
-    radius is a number, or SQL over the ``same`` columns. The result has the centre's columns, the
-    point's other columns and ``distance_km``. Crowded tiles are looked for and split among tasks,
-    unless the points are known to be spaced as well.
+    radius is a number, or SQL over the ``same`` columns. The result has the other columns of both
+    sides and ``distance_km``. Crowded tiles are looked for and split among tasks, unless the points
+    are known to be spaced as well.
     """
-    radius = f"double({radius_km})"
-    reaching = explode_nearby_tiles(_with_direction(centres, "_c"), radius, radius)
-    placed = (
-        _with_direction(points, "_p")
-        .withColumn("tile", tile_of(radius))
-        .withColumnsRenamed({"latitude": "_latitude", "longitude": "_longitude"})
-    )
+    radius, keys = f"double({radius_km})", ["tile", *same]
+    placed = _in_own_tile(points.where(is_located()), radius)
     if points_may_crowd:
-        candidates = salted_join(placed, reaching, ["tile", *same], rows_per_shard=POINTS_PER_SHARD)
+        reaching = _in_nearby_tiles(_dealt_out(centres), radius)
+        pairs = salted_join(placed, reaching, keys, "inner", _roughly_within(radius), POINTS_PER_SHARD)
     else:
-        candidates = placed.join(reaching.hint("merge"), ["tile", *same])
-    # The dot product of the two directions discards most candidates before the exact distance.
-    roughly_near = f"_cx * _px + _cy * _py + _cz * _pz >= cos({radius} / {EARTH_RADIUS_KM}D) - 1e-14"
-    distance = distance_sql("latitude", "longitude", "_latitude", "_longitude")
-    point_columns = [column for column in points.columns if column not in centres.columns]
-    return (
-        candidates.where(roughly_near)
-        .selectExpr(*centres.columns, *point_columns, f"{distance} AS distance_km")
-        .where(f"distance_km <= {radius}")
-    )
-
-
-def nearest_distance(
-    centres: DataFrame, points: DataFrame, radii_km: Sequence[float], same: Sequence[str] = ()
-) -> DataFrame:
-    """The distinct centres that have a point within the last of ``radii_km``, with ``distance_km``.
+        pairs = join_on(placed, _in_nearby_tiles(centres, radius).hint("merge"), keys, "inner", _roughly_within(radius))
+    columns = [name for name in dict.fromkeys(centres.columns + points.columns) if name not in ("latitude", "longitude")]
+    return pairs.selectExpr(*columns, _DISTANCE).where(f"distance_km <= {radius}")
+
+
+def nearest_distance(grid: DataFrame, points: DataFrame, layers: Sequence[str], radii_km: Sequence[float]) -> DataFrame:
+    """Each cell's ``distance_km`` to the nearest point of every ``layer``, up to the last radius.
 
-    The search widens through the radii, and only centres that found nothing go on to the next. Where
-    points are dense, a centre thus meets only those close by.
+    The search widens through the radii, and a cell goes on only for the layers it has not found
+    yet. Where points are dense, it thus meets only those close by.
     """
 
-    def search(searching: DataFrame, radius_km: float) -> DataFrame:
-        pairs = pairs_within(searching, places, radius_km, same)
-        return pairs.groupBy(*centres.columns).agg(F.min("distance_km").alias("distance_km"))
+    def closest(pairs: DataFrame) -> DataFrame:
+        return pairs.groupBy("h3_index", "layer").agg(F.min("distance_km").alias("distance_km"))
 
-    places = materialize(points.where(is_located()).select(*same, "latitude", "longitude").distinct())
-    found = search(centres, radii_km[0])
+    wanted = points.where(is_located() & F.col("layer").isin(*layers))
+    places = materialize(wanted.select("layer", "latitude", "longitude").distinct())
+    centres = grid.select("h3_index", "latitude", "longitude")
+    searches = centres.withColumn("layer", F.explode(F.lit(list(layers))))
+    found = closest(pairs_within(centres, places, radii_km[0]))
     for radius_km in radii_km[1:]:
         found = materialize(found)
-        found = found.unionByName(search(centres.join(found, centres.columns, "left_anti"), radius_km))
+        unanswered = searches.join(found, ["h3_index", "layer"], "left_anti")
+        found = found.unionByName(closest(pairs_within(unanswered, places, radius_km, same=["layer"])))
     return found
 
 
-def _with_direction(points: DataFrame, prefix: str) -> DataFrame:
-    """The located points, with the unit vector from the Earth's centre to each."""
-    return points.where(is_located()).selectExpr(
-        "*",
-        f"cos(radians(latitude)) * cos(radians(longitude)) AS {prefix}x",
-        f"cos(radians(latitude)) * sin(radians(longitude)) AS {prefix}y",
-        f"sin(radians(latitude)) AS {prefix}z",
-    )
+def _dealt_out(centres: DataFrame) -> DataFrame:
+    """Spread centres over all tasks before tiling multiplies them about ninefold."""
+    return centres.repartition(shuffle_width(centres.sparkSession), "latitude", "longitude")
+
+
+def _in_nearby_tiles(centres: DataFrame, radius_km: float | str) -> DataFrame:
+    located = centres.where(is_located()).selectExpr("*", *_direction("_centre"))
+    tiled = explode_nearby_tiles(located, radius_km, radius_km)
+    return tiled.withColumnsRenamed({"latitude": "_centre_latitude", "longitude": "_centre_longitude"})
+
+
+def _in_own_tile(points: DataFrame, radius_km: float | str) -> DataFrame:
+    return points.selectExpr("*", *_direction("_point")).withColumn("tile", F.when(is_located(), tile_of(radius_km)))
+
+
+def _direction(name: str) -> list[str]:
+    """The unit vector from the Earth's centre to a position."""
+    return [
+        f"cos(radians(latitude)) * cos(radians(longitude)) AS {name}_x",
+        f"cos(radians(latitude)) * sin(radians(longitude)) AS {name}_y",
+        f"sin(radians(latitude)) AS {name}_z",
+    ]
+
+
+def _roughly_within(radius_km: float | str) -> str:
+    """A slightly generous test by dot product, which discards most pairs without any trigonometry."""
+    dot_product = "_centre_x * _point_x + _centre_y * _point_y + _centre_z * _point_z"
+    return f"{dot_product} >= cos({radius_km} / {EARTH_RADIUS_KM}D) - 1e-14"

@@ -24,7 +24,7 @@ def backtest(
     """Per market, how the sites that went live in the months after ``list_date`` had been ranked."""
     start = f"DATE '{list_date}'"
     in_period = f"commissioned_date >= {start} AND commissioned_date < add_months({start}, {int(months)})"
-    built = cells.on_grid(tower_sites(inventory).where(in_period)).select("tower_id", "h3_index", "market_id")
+    built = cells.on_grid(tower_sites(inventory).where(in_period), ["tower_id"]).select("h3_index", "market_id")
     ranks = best_ranked_cells(build_list).selectExpr("h3_index", "double(best_rank) AS rank")
     summary = Summary(
         quantiles={"median_rank": median("rank")},
@@ -43,7 +43,7 @@ def build_signal_impact(inventory: DataFrame, archive: DataFrame, cells: CellInd
     """
     launch = ["h3_index", "commissioned_date"]
     dated = tower_sites(inventory).where("commissioned_date IS NOT NULL")
-    sites = materialize(cells.on_grid(dated).select("tower_id", *launch))
+    sites = materialize(cells.on_grid(dated, ["tower_id"]).select("tower_id", *launch))
     readings = attributable(archive).where(in_range_sql("rsrp_dbm")).select("h3_index", "event_time", "rsrp_dbm")
     around_launch = (
         Lookup(sites.select(*launch).distinct(), ["h3_index"])

@@ -16,8 +16,12 @@ DEFAULT_RESOLUTION = 8
 MIN_RESOLUTION, MAX_RESOLUTION = 7, 9
 
 
-def place_requests(requests: DataFrame, grid: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """Each request's ``status``, cell and distinct known ``intervention_types``; also for streams.
+def buildable_cells(snapshot: DataFrame) -> Lookup:
+    return Lookup(scenario_candidates(snapshot).selectExpr("h3_index", "true AS is_buildable"), ["h3_index"])
+
+
+def place_requests(requests: DataFrame, cells: CellIndex, buildable: Lookup) -> DataFrame:
+    """Each request's ``status``, cell and distinct known ``intervention_types``.
 
     The status is ``submitted`` or the first reason why the request cannot be answered. A request
     that lists no types at all asks for every build.
@@ -33,14 +37,13 @@ def place_requests(requests: DataFrame, grid: DataFrame, snapshot: DataFrame) ->
         f"{is_valid} AS is_valid",
         f"array_intersect({every_build}, coalesce(intervention_types, {every_build})) AS intervention_types",
     )
-    buildable = Lookup(scenario_candidates(snapshot).selectExpr("h3_index", "true AS is_buildable"), ["h3_index"])
     status = f"""CASE WHEN NOT is_valid THEN 'invalid'
                       WHEN h3_index IS NULL THEN 'off_grid'
                       WHEN market_id != requested_market THEN 'wrong_market'
                       WHEN is_buildable IS NULL THEN 'not_buildable'
                       WHEN size(intervention_types) = 0 THEN 'nothing_to_score'
                       ELSE '{SUBMITTED}' END AS status"""
-    placed = buildable.attach_to(CellIndex(grid).assign_cells(asked))
+    placed = buildable.attach_to(cells.assign_cells(asked, ["request_id"]))
     return placed.selectExpr("request_id", status, "if(is_valid, h3_index, NULL) AS h3_index", "intervention_types")
 
 

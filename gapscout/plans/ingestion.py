@@ -95,7 +95,7 @@ def load_geospatial(geo_layers: DataFrame, grid: DataFrame, warehouse: Warehouse
 
     def with_cells(records: DataFrame) -> DataFrame:
         delivered = records.withColumnRenamed("ingested_at", "delivered_at")
-        return cells.assign_cells(delivered).drop("area_km2", "distance_km")
+        return cells.assign_cells(delivered, ["geo_id"]).drop("area_km2", "distance_km")
 
     checked = geospatial.check_geospatial(geo_layers)
     return ingest_domain(warehouse, geospatial.DOMAIN, checked, ["geo_id"], with_cells, partition_by=["layer"])

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from gapscout.model.ensemble import TreeEnsemble
 from gapscout.model.explanations import explain_cells
+from gapscout.operators.spatial import CellIndex
 from gapscout.planning import lookups
 from gapscout.planning.build_list import OPTION_COLUMNS, RANKS, Direction, rank_builds, worthwhile_builds
-from gapscout.planning.requests import SUBMITTED, place_requests, point_scenarios
+from gapscout.planning.requests import SUBMITTED, buildable_cells, place_requests, point_scenarios
 from gapscout.planning.scenarios import SCENARIO_COLUMNS, scenario_candidates, scenario_features
 from gapscout.session import run_together, shuffle_width
 from gapscout.sources.scratch import materialize
@@ -134,7 +135,7 @@ def answer_requests(
     requests: DataFrame, grid: DataFrame, snapshot: DataFrame, model: TreeEnsemble, warehouse: Warehouse
 ) -> DataFrame:
     """Store the answers to what-if requests, and the reason for each that has none; return the answers."""
-    placed = materialize(place_requests(requests, grid, snapshot))
+    placed = materialize(place_requests(requests, CellIndex(grid), buildable_cells(snapshot)))
     refused = placed.where(f"status != '{SUBMITTED}'").selectExpr("request_id", "status AS reason", "h3_index")
     answer_key = ["request_id", "intervention_type"]
     answers, _ = run_together(

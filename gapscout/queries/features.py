@@ -28,10 +28,10 @@ def cell_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cell and block of the home in every version of every customer account."""
     tables = SourceTables(spark, data_dir)
-    homes = tables.read("subscriber_records").select("subscriber_id", "updated_at", "latitude", "longitude").distinct()
-    return grid.index_points(homes, CellIndex(tables.read("grid_cells"))).select(
-        "subscriber_id", "updated_at", "status", "h3_index", "market_id", "block_id", "distance_km"
-    )
+    version = ["subscriber_id", "updated_at"]
+    homes = tables.read("subscriber_records").select(*version, "latitude", "longitude").distinct()
+    indexed = grid.index_points(homes, version, CellIndex(tables.read("grid_cells")))
+    return indexed.select(*version, "status", "h3_index", "market_id", "block_id", "distance_km")
 
 
 def nearest_distances(

@@ -1,19 +1,7 @@
-WITH mistyped AS (
-    SELECT *, list_filter(
-        [{'name': 'sector_id', 'types': 'VARCHAR'}, {'name': 'h3_index', 'types': 'VARCHAR'},
-         {'name': 'rsrp_dbm', 'types': 'DOUBLE UBIGINT'}, {'name': 'sinr_db', 'types': 'DOUBLE UBIGINT'},
-         {'name': 'cqi', 'types': 'DOUBLE UBIGINT'}, {'name': 'throughput_mbps', 'types': 'DOUBLE UBIGINT'},
-         {'name': 'is_peak_hour', 'types': 'BOOLEAN'},
-         {'name': 'call_attempts', 'types': 'UBIGINT'}, {'name': 'dropped_calls', 'types': 'UBIGINT'}],
-        lambda field: NOT contains(field.types || ' NULL', json_type(body, field.name))
-    )[1].name AS first_mistyped
-    FROM $checked_messages WHERE reason IS NOT NULL
-)
 SELECT message_id, 'rf_performance' AS domain, reason,
        CASE WHEN reason = 'missing_fields' THEN array_to_string(missing, ',') END AS missing_fields,
-       CASE WHEN reason = 'encoding' THEN 'payload is not valid UTF-8'
-            WHEN json_type(body) IS DISTINCT FROM 'OBJECT' THEN 'payload is not exactly one JSON object'
-            WHEN reason = 'malformed' THEN first_mistyped || ' is not of its declared type'
+       CASE reason WHEN 'encoding' THEN 'payload is not valid UTF-8'
+            WHEN 'malformed' THEN 'payload is not one JSON object with the declared field types'
             ELSE 'Missing required fields: [''' || array_to_string(missing, ''', ''') || ''']' END AS error,
        coalesce(text, 'hex:' || hex(payload)) AS record
-FROM mistyped
+FROM $checked_messages WHERE reason IS NOT NULL

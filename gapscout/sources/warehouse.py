@@ -113,8 +113,7 @@ class Warehouse:
     ) -> DataFrame:
         """Make ``rows`` the whole content of one partition, and return them as stored."""
         folder = self.path(table, partition)
-        absent = {column: F.lit(value) for column, value in partition.items() if column not in rows.columns}
-        labelled = rows.withColumns(absent) if absent else rows
+        labelled = rows.withColumns({column: F.lit(value) for column, value in partition.items()})
         old_file = files.any_data_file(self.spark, folder)
         self.replace_partitions(table, labelled, list(partition), order_by, file_format)
         wrote_nothing = files.exists(self.spark, old_file) if old_file else not files.exists(self.spark, folder)

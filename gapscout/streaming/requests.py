@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gapscout.planning.requests import place_requests
+from gapscout.operators.spatial import CellIndex
+from gapscout.planning.requests import buildable_cells, place_requests
 from gapscout.streaming.runner import StreamRunner
 
 REQUEST_STATUS = "request_status"
@@ -16,6 +17,11 @@ REQUEST_STATUS_SCHEMA = "request_id bigint, status string, h3_index string, inte
 def start_request_status(
     requests: DataFrame, runner: StreamRunner, grid: DataFrame, snapshot: DataFrame
 ) -> list[StreamingQuery]:
-    """Append the status of every request. The grid and snapshot are indexed once, when the stream starts."""
-    placed = place_requests(requests, grid, snapshot).withColumn("checked_at", F.current_timestamp())
-    return [runner.append_to(REQUEST_STATUS, placed)]
+    """Append the status of every request, judged by the grid and snapshot that the stream started with."""
+    cells, buildable = CellIndex(grid), buildable_cells(snapshot)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        placed = place_requests(batch, cells, buildable).withColumn("checked_at", F.current_timestamp())
+        runner.warehouse.replace(REQUEST_STATUS, placed, {"batch_id": batch_id})
+
+    return [runner.for_each_batch(REQUEST_STATUS, requests, publish)]

@@ -120,7 +120,7 @@ IDS = b'"sector_id":"S","h3_index":"C"'
 PAYLOAD_REASONS = {
     b"{%s}" % IDS: None,
     b' \n{"h3_index" : "", "sector_id":"", "cqi":null, "device":{"a":1,"a":[2]}}\n': None,
-    b'{%s,"cqi":7,"rsrp_dbm":-1e2,"call_attempts":-0,"is_peak_hour":false,"CQI":"x","_end":1}' % IDS: None,
+    b'{%s,"cqi":7,"rsrp_dbm":-1e2,"call_attempts":-0,"is_peak_hour":false,"CQI":"x","_mark":[1]}' % IDS: None,
     b'{"sector_id":"\xff","h3_index":"C"}': "encoding",
     b'{"sector_id":"\xed\xa0\x80","h3_index":"C"}': "encoding",
     b"": "malformed",
@@ -132,7 +132,8 @@ PAYLOAD_REASONS = {
     b"{%s} trailing" % IDS: "malformed",
     b"{%s}]" % IDS: "malformed",
     b"{%s}{%s}" % (IDS, IDS): "malformed",
-    b'{%s},{"_end":0}' % IDS: "malformed",
+    b'{%s},{"_mark":"0"}' % IDS: "malformed",
+    b'{}],"values":[{},{%s}' % IDS: "malformed",
     b"{'sector_id':'S','h3_index':'C'}": "malformed",
     b'{%s,"sinr_db":"7.5"}' % IDS: "malformed",
     b'{%s,"sinr_db":NaN}' % IDS: "malformed",

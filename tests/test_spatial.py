@@ -77,7 +77,8 @@ def test_nearest_distance_widens_until_it_finds_a_point(spark):
     crowd = [{"latitude": 0.1 + chance.gauss(0, 0.002), "longitude": chance.gauss(0, 0.002)} for _ in range(3000)]
     points = scattered_points(0.25)[::6] + crowd
     centres = source_rows(spark, "grid_cells", [*CELLS, grid_cell(400, 50.0, 50.0)]).select("h3_index", "latitude", "longitude")
-    found = nearest_distance(centres, literal_rows(spark, points + UNLOCATED, POINT_SCHEMA), (1.0, 4.0, 15.0))
+    roads = literal_rows(spark, points + UNLOCATED, POINT_SCHEMA).selectExpr("*", "'road' AS layer")
+    found = nearest_distance(centres, roads, ["road", "fiber"], (1.0, 4.0, 15.0))
     nearest = {cell["h3_index"]: min(distance_km(cell, point) for point in points) for cell in CELLS}
     in_reach = {cell: distance for cell, distance in nearest.items() if distance <= 15}
     assert column_by_key(found, "h3_index", "distance_km") == pytest.approx(in_reach)
