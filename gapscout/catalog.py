@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 
 @dataclass(frozen=True)
 class Feature:
+    """One input of the model."""
+
     name: str
     family: str
     meaning: str
@@ -71,6 +73,7 @@ GAP_THRESHOLD = 0.40
 
 
 def in_catalog_order(names: Iterable[str]) -> list[str]:
+    """The names in the order of the catalog; an unknown one raises ``ValueError``."""
     wanted = set(names)
     unknown = sorted(wanted.difference(FEATURE_NAMES))
     if unknown:
@@ -95,12 +98,18 @@ def feature_array(names: Sequence[str] = FEATURE_NAMES) -> Column:
     return F.expr(f"array({', '.join(f'double({name})' for name in names)})")
 
 
+def feature_name_array(names: Sequence[str] = FEATURE_NAMES) -> Column:
+    """The names that go with :func:`feature_array`."""
+    return F.expr(f"array({', '.join(map(repr, names))})")
+
+
 def feature_name_at(position: str, names: Sequence[str] = FEATURE_NAMES) -> Column:
     """The name at a zero-based position of :func:`feature_array`."""
-    return F.expr(f"array({', '.join(map(repr, names))})[{position}]")
+    return F.get(feature_name_array(names), position)
 
 
 def feature_family(name_column: str = "feature_name") -> Column:
+    """The family of the feature that a column names."""
     pairs = ", ".join(f"'{feature.name}', '{feature.family}'" for feature in FEATURES)
     return F.expr(f"map({pairs})[{name_column}]")
 

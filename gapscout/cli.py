@@ -37,6 +37,7 @@ _COMMAND_DEFAULTS = {
 
 
 def commands() -> dict[str, Callable]:
+    """Every public function of the query modules, the published lookups and the streams, by name."""
     functions = [
         function
         for module in (weekly, ingestion, radio, features, quality, modelling, planning, serving)
@@ -47,6 +48,7 @@ def commands() -> dict[str, Callable]:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with one subcommand per function, its options taken from the function's signature."""
     parser = argparse.ArgumentParser(prog="gapscout", description=__doc__)
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, function in commands().items():
@@ -94,6 +96,7 @@ def _reader(kind: type, is_optional: bool) -> Callable[[str], object]:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit code."""
     arguments = vars(build_parser().parse_args(argv))
     function = commands()[arguments.pop("command")]
     master, save, show = (arguments.pop(name) for name in ("master", "save", "show"))

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapscout.ingest.customers import cell_totals, current_accounts
-from gapscout.ingest.geospatial import layer_records
 from gapscout.operators.spatial import CellIndex
 
+DENSITY_LAYERS = ("population", "building")
 # Mean monthly revenue per account, in USD, at which tiers 2 and 3 begin.
 ARPU_TIER_STARTS_USD = (40.0, 60.0)
 
@@ -20,11 +20,13 @@ def customer_totals(subscriber_records: DataFrame, cells: CellIndex, as_of: date
     return cell_totals(cells.on_grid(current_accounts(subscriber_records, before=as_of), ["subscriber_id"]))
 
 
-def area_densities(grid: DataFrame, geo_layers: DataFrame, totals: DataFrame, cells: CellIndex) -> DataFrame:
-    """Residents, active subscribers and buildings per km² of every cell; zero where there are none."""
-    points = layer_records(geo_layers, "population", "building")
-    mapped = (
-        cells.on_grid(points.select("geo_id", "layer", "residents", "latitude", "longitude"), ["geo_id"])
+def area_densities(grid: DataFrame, mapped: DataFrame, totals: DataFrame) -> DataFrame:
+    """Residents, active subscribers and buildings per km² of every cell; zero where there are none.
+
+    ``mapped`` holds map records with their cell, and ``totals`` the :func:`customer_totals`.
+    """
+    counted = (
+        mapped.where(F.col("layer").isin(*DENSITY_LAYERS))
         .groupBy("h3_index")
         .agg(
             F.expr("sum(residents) FILTER (WHERE layer = 'population') AS residents"),
@@ -33,7 +35,7 @@ def area_densities(grid: DataFrame, geo_layers: DataFrame, totals: DataFrame, ce
     )
     active = totals.selectExpr("h3_index", "subscribers - churned_subscribers AS active_subscribers")
     return (
-        grid.join(mapped, "h3_index", "left")
+        grid.join(counted, "h3_index", "left")
         .join(active, "h3_index", "left")
         .selectExpr(
             "h3_index",

@@ -8,27 +8,36 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gapscout.catalog import GAP_LABEL
 from gapscout.functions.clock import dates_sql
-from gapscout.ingest.geospatial import layer_records
-from gapscout.operators.spatial import CellIndex
 
+LAYER = "drive_test"
 LOOKAHEAD_DAYS = 180
 
 
+def drive_tests(mapped: DataFrame) -> DataFrame:
+    """The drive tests among map records that have both a date and a finding."""
+    return mapped.where(F.col("layer") == LAYER).where("gap_found IS NOT NULL AND observed_date IS NOT NULL")
+
+
 def lookahead_labels(
-    geo_layers: DataFrame, cells: CellIndex, feature_dates: Iterable[date], lookahead_days: int = LOOKAHEAD_DAYS
+    mapped: DataFrame, feature_dates: Iterable[date], lookahead_days: int = LOOKAHEAD_DAYS
 ) -> DataFrame:
-    """One label per tested cell and date: a gap if any test up to ``lookahead_days`` later found one."""
-    tests = layer_records(geo_layers, "drive_test").where("gap_found IS NOT NULL AND observed_date IS NOT NULL")
-    in_window = f"datediff(observed_date, day) >= 0 AND datediff(observed_date, day) <= {int(lookahead_days)}"
+    """One label per tested cell and date: a gap if any test up to ``lookahead_days`` later found one.
+
+    ``mapped`` holds map records with their cell.
+    """
+    labelled_dates = F.filter(
+        F.expr(dates_sql(feature_dates)), lambda day: F.datediff("observed_date", day).between(0, lookahead_days)
+    )
     return (
-        cells.on_grid(tests.select("geo_id", "latitude", "longitude", "gap_found", "observed_date"), ["geo_id"])
-        .selectExpr("*", f"explode(filter({dates_sql(feature_dates)}, day -> {in_window})) AS feature_date")
+        drive_tests(mapped)
+        .withColumn("feature_date", F.explode(labelled_dates))
         .groupBy("h3_index", "feature_date")
         .agg(
-            F.expr("count(*) AS tests"),
-            F.expr("count_if(gap_found) AS gap_tests"),
-            F.expr("bigint(bool_or(gap_found)) AS coverage_gap_label"),
-            F.expr("min(observed_date) AS first_observed"),
+            F.count("*").alias("tests"),
+            F.count_if("gap_found").alias("gap_tests"),
+            F.bool_or("gap_found").cast("bigint").alias(GAP_LABEL),
+            F.min("observed_date").alias("first_observed"),
         )
     )

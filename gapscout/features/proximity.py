@@ -22,12 +22,10 @@ def nearest_distances(
 
     A distance is null if nothing of that kind lies within ``max_km``.
     """
-    kinds = ["tower", *DISTANCE_LAYERS]
     mapped = geo_layers.where(F.col("layer").isin(*DISTANCE_LAYERS)).select("layer", "latitude", "longitude")
     points = sectors.selectExpr("'tower' AS layer", "latitude", "longitude").unionByName(mapped)
-    columns = [F.expr(f"min(distance_km) FILTER (WHERE layer = '{kind}') AS dist_nearest_{kind}_km") for kind in kinds]
-    found = nearest_distance(grid.select("h3_index", "latitude", "longitude"), points, kinds, (max_km / 6, max_km))
-    return grid.select("h3_index").join(found.groupBy("h3_index").agg(*columns), "h3_index", "left")
+    columns = {kind: f"dist_nearest_{kind}_km" for kind in ("tower", *DISTANCE_LAYERS)}
+    return nearest_distance(grid, points, columns, radii_km=(max_km / 6, max_km))
 
 
 def sites_within(

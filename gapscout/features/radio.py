@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -12,14 +11,12 @@ from pyspark.sql import functions as F
 from gapscout.functions.clock import midnight_sql
 from gapscout.ingest.telemetry import attributable, in_range_sql, null_out_of_range
 from gapscout.operators.quantiles import MAX_GATHERED_ROWS, Summary, median, percentile
-from gapscout.operators.skew import split_heavy
-from gapscout.session import shuffle_width
+from gapscout.operators.windows import SlidingWindows, WindowSummary
 
 LOOKBACK_DAYS = 90
 WEAK_RSRP_DBM = -110
 POOR_SINR_DB = -3
-# Windows last this long, start every whole minute and exclude their end.
-WINDOW_MINUTES = 5
+KPI_WINDOWS = SlidingWindows(minutes=5)
 
 KPI_COLUMNS = (
     "rsrp_median_dbm",
@@ -34,38 +31,39 @@ KPI_COLUMNS = (
     "sample_count",
 )
 
-
-def weak_signal_share(rsrp: str = "rsrp_dbm") -> str:
-    """Aggregate SQL: the fraction of readings that are weak, null without readings."""
-    return f"try_divide(count_if({rsrp} < {WEAK_RSRP_DBM}), count({rsrp}))"
-
-
-POOR_SINR_SHARE = f"try_divide(count_if(sinr_db < {POOR_SINR_DB}), count(sinr_db))"
-# Summed as doubles, so that absurd counts in one message cannot overflow and fail a job.
-DROPPED_CALL_RATE = (
-    "if(sum(double(call_attempts)) > 0, coalesce(sum(double(dropped_calls)), 0) / sum(double(call_attempts)), NULL)"
-)
-
-_KPIS = Summary(
-    quantiles={
-        "rsrp_median_dbm": median("rsrp_dbm"),
-        "rsrp_p10_dbm": percentile("rsrp_dbm", 10),
-        "rsrp_p90_dbm": percentile("rsrp_dbm", 90),
-        "sinr_median_db": median("sinr_db"),
-        "sinr_p10_db": percentile("sinr_db", 10),
-        "cqi_median": median("cqi"),
-        "peak_median_mbps": median("peak_mbps"),
-        "off_peak_median_mbps": median("off_peak_mbps"),
-    },
-    aggregates={
-        "weak_signal_pct": weak_signal_share(),
-        "dropped_call_rate": DROPPED_CALL_RATE,
-        "sample_count": "count(rsrp_dbm)",
-    },
-)
-_SECTOR_KPIS = replace(
-    _KPIS, aggregates={**_KPIS.aggregates, "h3_index": "max(struct(event_time, h3_index)).h3_index"}
-)
+# What each range-checked sample adds to the sums that the ratios below are made of.
+RSRP_SUMS = {"sample_count": "int(rsrp_dbm IS NOT NULL)", "weak_samples": f"if(rsrp_dbm < {WEAK_RSRP_DBM}, 1, 0)"}
+SINR_SUMS = {"sinr_samples": "int(sinr_db IS NOT NULL)", "poor_samples": f"if(sinr_db < {POOR_SINR_DB}, 1, 0)"}
+# Calls are summed as doubles, so that absurd counts in one message cannot overflow and fail a job.
+CALL_SUMS = {"attempts": "coalesce(double(call_attempts), 0)", "drops": "coalesce(double(dropped_calls), 0)"}
+
+# Each ratio's numerator and divisor.
+_RATIOS = {
+    "weak_signal_pct": ("weak_samples", "sample_count"),
+    "poor_sinr_pct": ("poor_samples", "sinr_samples"),
+    "dropped_call_rate": ("drops", "attempts"),
+}
+_KPI_SUMS = {**RSRP_SUMS, **CALL_SUMS}
+_KPI_QUANTILES = {
+    "rsrp_median_dbm": median("rsrp_dbm"),
+    "rsrp_p10_dbm": percentile("rsrp_dbm", 10),
+    "rsrp_p90_dbm": percentile("rsrp_dbm", 90),
+    "sinr_median_db": median("sinr_db"),
+    "sinr_p10_db": percentile("sinr_db", 10),
+    "cqi_median": median("cqi"),
+    "peak_median_mbps": median("peak_mbps"),
+    "off_peak_median_mbps": median("off_peak_mbps"),
+}
+
+
+def with_signal_ratios(sums: DataFrame) -> DataFrame:
+    """Add each ratio whose sums are among the columns. It is null unless its divisor is positive."""
+    ratios = {
+        name: F.when(F.col(divisor) > 0, F.col(numerator) / F.col(divisor))
+        for name, (numerator, divisor) in _RATIOS.items()
+        if divisor in sums.columns
+    }
+    return sums.withColumns(ratios)
 
 
 def _split_throughput(samples: DataFrame) -> DataFrame:
@@ -78,69 +76,50 @@ def _split_throughput(samples: DataFrame) -> DataFrame:
 
 
 def _kpi_columns(summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
-    ratio = F.try_divide("peak_median_mbps", "off_peak_median_mbps")
-    return summaries.withColumn("throughput_degradation_ratio", ratio).selectExpr(*keys, *KPI_COLUMNS)
+    derived = {
+        "throughput_degradation_ratio": F.try_divide("peak_median_mbps", "off_peak_median_mbps"),
+        "sample_count": F.col("sample_count").cast("bigint"),
+    }
+    return with_signal_ratios(summaries).withColumns(derived).select(*keys, *KPI_COLUMNS)
 
 
-def in_lookback_sql(feature_date: date, lookback_days: int = LOOKBACK_DAYS) -> str:
-    """Whether a sample was taken in the days before ``feature_date``, that day itself excluded."""
+def _in_lookback_sql(feature_date: date, lookback_days: int) -> str:
     start = feature_date - timedelta(days=lookback_days)
     return f"event_time >= {midnight_sql(start)} AND event_time < {midnight_sql(feature_date)}"
 
 
-def rf_cell_features(archive: DataFrame, feature_date: date, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
-    """The radio features of each cell, from raw samples: medians of windows could not be combined."""
-    samples = null_out_of_range(attributable(archive).where(in_lookback_sql(feature_date, lookback_days)))
-    return _kpi_columns(_KPIS.by(_split_throughput(samples), ["h3_index"]), ["h3_index"])
-
-
-def window_span(windows: int) -> Column:
-    """The ``span`` of time that a run of ``windows`` consecutive sliding windows covers.
+def lookback_samples(archive: DataFrame, feature_date: date, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+    """The attributable samples of the days before ``feature_date``, that day itself excluded.
 
-    Every window lies in exactly one span. Samples are shuffled or held in state by span, and copied
-    into their five windows only afterwards, which moves each of them about once instead of five times.
+    Of an archive that is divided by ``event_date``, as the stream writes it, only those days are opened.
     """
-    return F.window("event_time", f"{windows + WINDOW_MINUTES - 1} minutes", f"{windows} minutes").alias("span")
+    if "event_date" in archive.columns:
+        archive = archive.where(F.datediff(F.lit(feature_date), "event_date").between(1, lookback_days))
+    return attributable(archive).where(_in_lookback_sql(feature_date, lookback_days))
 
 
-def sliding_windows(samples: DataFrame) -> DataFrame:
-    """Repeat each sample for every ``window_start`` that holds it; only within its ``span``, if it has one."""
-    last = "floor(unix_seconds(event_time) / 60)"
-    first = f"{last} - {WINDOW_MINUTES - 1}"
-    if "span" in samples.columns:
-        first = f"greatest({first}, unix_seconds(span.start) DIV 60)"
-        last = f"least({last}, unix_seconds(span.end) DIV 60 - {WINDOW_MINUTES})"
-    minutes = samples.selectExpr("*", f"explode(sequence({first}, {last})) AS window_start")
-    return minutes.withColumn("window_start", F.expr("timestamp_seconds(window_start * 60)"))
+def rf_cell_features(archive: DataFrame, feature_date: date, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+    """The radio features of each cell, from raw samples: medians of windows could not be combined."""
+    samples = null_out_of_range(lookback_samples(archive, feature_date, lookback_days))
+    summary = Summary(_KPI_QUANTILES, {name: f"sum({term})" for name, term in _KPI_SUMS.items()})
+    return _kpi_columns(summary.by(_split_throughput(samples), ["h3_index"]), ["h3_index"])
 
 
-def summarize_windows(
-    spanned: DataFrame, summary: Summary, counts_if: str = "true", max_gathered_rows: int = MAX_GATHERED_ROWS
-) -> DataFrame:
-    """Summarize samples that carry their :func:`window_span` by ``sector_id`` and ``window_start``.
+def rf_window_kpis(spanned: DataFrame, max_gathered_rows: int = MAX_GATHERED_ROWS) -> DataFrame:
+    """KPIs per sector and sliding window, with the cell of the window's latest sample.
 
-    ``counts_if`` is SQL that decides whether a sample counts for one of its windows.
+    The samples are range-checked and carry a span of :data:`KPI_WINDOWS`.
     """
-    # Time comes first because sorts compare a prefix of the first key, and sector ids all start alike.
-    keys, span_keys = ["window_start", "sector_id"], ["span_start", "sector_id"]
-    quiet, busy = split_heavy(spanned.selectExpr("*", "span.start AS span_start"), span_keys, max_gathered_rows)
-    windowed = sliding_windows(quiet.repartition(shuffle_width(spanned.sparkSession), *span_keys)).where(counts_if)
-    result = summary.of_small_groups(windowed, [*keys, "span_start"]).drop("span_start")
-    if busy is None:
-        return result
-    return result.unionByName(summary.of_large_groups(sliding_windows(busy).where(counts_if), keys))
-
-
-def rf_window_kpis(spanned: DataFrame, max_gathered_rows: int = MAX_GATHERED_ROWS) -> DataFrame:
-    """KPIs per sector and sliding window, with the cell of the window's latest sample."""
-    summaries = summarize_windows(_split_throughput(spanned), _SECTOR_KPIS, max_gathered_rows=max_gathered_rows)
-    return _kpi_columns(summaries, ["sector_id", "window_start", "h3_index"])
+    summary = WindowSummary(_KPI_QUANTILES, _KPI_SUMS, latest=["h3_index"])
+    samples = _split_throughput(spanned)
+    windows = KPI_WINDOWS.summarize(samples, "sector_id", summary, max_gathered_rows=max_gathered_rows)
+    return _kpi_columns(windows, ["sector_id", "window_start", "h3_index"])
 
 
 def archive_window_kpis(archive: DataFrame, max_gathered_rows: int = MAX_GATHERED_ROWS) -> DataFrame:
     """What the stream publishes, recomputed from the unchecked sample archive."""
     samples = null_out_of_range(attributable(archive))
-    return rf_window_kpis(samples.select("*", window_span(60)), max_gathered_rows)
+    return rf_window_kpis(samples.select("*", KPI_WINDOWS.span(60)), max_gathered_rows)
 
 
 def rolling_percentiles(
@@ -150,25 +129,30 @@ def rolling_percentiles(
 
     Samples are not copied per date: each cell keeps one fixed-size sketch for every date.
     """
-    rsrp_by_date = [
-        f"if({in_lookback_sql(day, lookback_days)}, rsrp_dbm, NULL) AS rsrp_{day:%Y%m%d}" for day in feature_dates
-    ]
-    statistics = ", ".join(
-        f"""struct(DATE '{day}' AS feature_date,
-                   count(rsrp_{day:%Y%m%d}) AS sample_count,
-                   {weak_signal_share(f"rsrp_{day:%Y%m%d}")} AS weak_signal_pct,
-                   percentile_approx(rsrp_{day:%Y%m%d}, array(0.1, 0.5, 0.9), {accuracy}) AS percentiles)"""
-        for day in feature_dates
-    )
+    rsrp_by_date = {day: f"rsrp_{day:%Y%m%d}" for day in feature_dates}
+
+    def statistics(day: date) -> Column:
+        rsrp = F.col(rsrp_by_date[day])
+        return F.struct(
+            F.lit(day).alias("feature_date"),
+            F.count(rsrp).alias("sample_count"),
+            F.count_if(rsrp < WEAK_RSRP_DBM).alias("weak_samples"),
+            F.percentile_approx(rsrp, [0.1, 0.5, 0.9], accuracy).alias("percentiles"),
+        )
+
     all_days = lookback_days + (max(feature_dates) - min(feature_dates)).days
+    readings = [
+        f"if({_in_lookback_sql(day, lookback_days)}, rsrp_dbm, NULL) AS {name}" for day, name in rsrp_by_date.items()
+    ]
     return (
-        attributable(archive)
-        .where(f"{in_range_sql('rsrp_dbm')} AND {in_lookback_sql(max(feature_dates), all_days)}")
-        .selectExpr("h3_index", *rsrp_by_date)
+        lookback_samples(archive, max(feature_dates), all_days)
+        .where(in_range_sql("rsrp_dbm"))
+        .selectExpr("h3_index", *readings)
         .groupBy("h3_index")
-        .agg(F.expr(f"array({statistics}) AS by_date"))
-        .selectExpr("h3_index", "inline(by_date)")
+        .agg(F.array(*map(statistics, rsrp_by_date)).alias("by_date"))
+        .select("h3_index", F.inline("by_date"))
         .where("sample_count > 0")
+        .transform(with_signal_ratios)
         .selectExpr(
             "feature_date",
             "h3_index",

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapscout.catalog import FEATURE_NAMES, GAP_LABEL, SYNTHETIC_FEATURES
-from gapscout.features.demand import area_densities, business_features, customer_totals
-from gapscout.features.labels import lookahead_labels
+from gapscout.features import demand, labels, terrain
 from gapscout.features.proximity import nearest_distances, sites_within
 from gapscout.features.radio import rf_cell_features
-from gapscout.features.terrain import terrain_features
 from gapscout.features.zones import constraint_overlay
+from gapscout.ingest.geospatial import records_in_cells
 from gapscout.ingest.inventory import live_sectors
 from gapscout.operators.spatial import CellIndex
 from gapscout.operators.versions import latest
@@ -26,43 +27,52 @@ from gapscout.sources.tables import SourceTables
 def build_snapshot(tables: SourceTables, feature_date: date) -> DataFrame:
     """One row of features for every grid cell, as they could be known when ``feature_date`` began.
 
-    Only the label looks ahead. The feature families do not depend on each other, so their
-    preparatory Spark jobs are submitted side by side.
+    Only the label looks ahead. The feature families do not depend on each other, so they are computed
+    side by side, each into a narrow table of one row per cell, and joined at the end.
     """
     grid, geo_layers = tables.read("grid_cells"), tables.read("geo_layers")
     sectors = live_sectors(tables.read("network_inventory"), feature_date)
-    families = run_together(
-        tables.spark,
-        [
-            lambda: [nearest_distances(grid, sectors, geo_layers)],
-            lambda: [sites_within(grid, sectors, geo_layers)],
-            lambda: [constraint_overlay(grid, geo_layers)],
-            lambda: [rf_cell_features(tables.read("rf_samples"), feature_date)],
-            lambda: [_simulated_features(tables.read("feature_snapshots"), feature_date)],
-            lambda: _features_of_points_in_cells(tables, feature_date),
-        ],
-    )
+    families = [
+        partial(nearest_distances, grid, sectors, geo_layers),
+        partial(_features_of_points_in_cells, tables, feature_date),
+        partial(sites_within, grid, sectors, geo_layers),
+        partial(constraint_overlay, grid, geo_layers),
+        partial(rf_cell_features, tables.read("rf_samples"), feature_date),
+        partial(_simulated_features, tables.read("feature_snapshots"), feature_date),
+    ]
+
+    def compute(family: Callable[[], DataFrame]) -> DataFrame:
+        return materialize(family())
+
     snapshot = grid.select("h3_index", "market_id", "h3_resolution")
-    for family in (family for group in families for family in group):
-        snapshot = snapshot.join(family, "h3_index", "left")
+    for features in run_together(tables.spark, [partial(compute, family) for family in families]):
+        snapshot = snapshot.join(features, "h3_index", "left")
     constants = {
         "feature_date": F.lit(feature_date),
-        "roi_label_usd": F.expr("double(NULL)"),
+        "roi_label_usd": F.lit(None).cast("double"),
         "created_at": F.current_timestamp(),
     }
     return snapshot.withColumns(constants).selectExpr(*SNAPSHOT_FIELDS)
 
 
-def _features_of_points_in_cells(tables: SourceTables, feature_date: date) -> list[DataFrame]:
-    grid, geo_layers = tables.read("grid_cells"), tables.read("geo_layers")
+def _features_of_points_in_cells(tables: SourceTables, feature_date: date) -> DataFrame:
+    """Densities, business and terrain features and the label; each point is placed in its cell once."""
+    grid = tables.read("grid_cells")
     cells = CellIndex(grid)
-    totals = materialize(customer_totals(tables.read("subscriber_records"), cells, feature_date))
-    return [
-        area_densities(grid, geo_layers, totals, cells),
-        business_features(totals),
-        terrain_features(geo_layers, cells),
-        lookahead_labels(geo_layers, cells, [feature_date]).select("h3_index", GAP_LABEL),
-    ]
+    layers = [*demand.DENSITY_LAYERS, terrain.LAYER, labels.LAYER]
+    mapped, totals = run_together(
+        tables.spark,
+        [
+            lambda: materialize(records_in_cells(tables.read("geo_layers"), cells, *layers)),
+            lambda: materialize(demand.customer_totals(tables.read("subscriber_records"), cells, feature_date)),
+        ],
+    )
+    return (
+        demand.area_densities(grid, mapped, totals)
+        .join(demand.business_features(totals), "h3_index", "left")
+        .join(terrain.terrain_features(mapped), "h3_index", "left")
+        .join(labels.lookahead_labels(mapped, [feature_date]).select("h3_index", GAP_LABEL), "h3_index", "left")
+    )
 
 
 def _simulated_features(stored_snapshots: DataFrame, feature_date: date) -> DataFrame:

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from gapscout.ingest.geospatial import layer_records
 from gapscout.operators.quantiles import Summary, median
-from gapscout.operators.spatial import CellIndex
-from gapscout.sources.scratch import materialize
+
+LAYER = "terrain"
 
 _TERRAIN = Summary(
     quantiles={"terrain_elevation_m": median("elevation_m")},
@@ -19,10 +19,12 @@ _TERRAIN = Summary(
 )
 
 
-def terrain_features(geo_layers: DataFrame, cells: CellIndex) -> DataFrame:
-    """Median elevation, mean slope and mean clutter of each cell that has terrain points."""
-    points = layer_records(geo_layers, "terrain").select("geo_id", "latitude", "longitude", "terrain.*")
-    placed = materialize(cells.on_grid(points, ["geo_id"]).select("h3_index", "elevation_m", "slope_deg", "clutter"))
-    return _TERRAIN.by(placed, ["h3_index"]).select(
+def terrain_features(mapped: DataFrame) -> DataFrame:
+    """Median elevation, mean slope and mean clutter of each cell that has terrain points.
+
+    ``mapped`` holds map records with their cell. It is read more than once, so it should be stored.
+    """
+    points = mapped.where(F.col("layer") == LAYER).select("h3_index", "terrain.*")
+    return _TERRAIN.by(points, ["h3_index"]).select(
         "h3_index", "terrain_points", "terrain_elevation_m", "terrain_slope_deg", "urban_clutter_index"
     )

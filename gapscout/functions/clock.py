@@ -21,6 +21,7 @@ def dates_sql(days: Iterable[date]) -> str:
 
 
 def utc_date(timestamp: str) -> Column:
+    """The day in UTC that an instant falls on."""
     return F.expr(f"date_from_unix_date(int(floor(unix_seconds({timestamp}) / 86400)))")
 
 

@@ -19,6 +19,7 @@ _TILES_PER_ROW_LIMIT = 1 << 32
 
 
 def located_sql(latitude: str = "latitude", longitude: str = "longitude") -> str:
+    """:func:`is_located` as SQL."""
     return f"coalesce(abs({latitude}) <= 90 AND abs({longitude}) <= 180, false)"
 
 

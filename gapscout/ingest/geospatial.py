@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gapscout.functions.geo import located_sql
 from gapscout.ingest.validation import require_fields, validate_coordinates
+from gapscout.operators.spatial import CellIndex
 from gapscout.operators.versions import latest
 
 DOMAIN = "geospatial_external"
@@ -23,6 +24,16 @@ def layer_records(geo_layers: DataFrame, *layers: str) -> DataFrame:
     return latest(wanted, ["geo_id"], "ingested_at")
 
 
+def records_in_cells(geo_layers: DataFrame, cells: CellIndex, *layers: str) -> DataFrame:
+    """What the points of the given layers measure, each with its ``h3_index`` and ``market_id``.
+
+    Points that lie in no cell are left out.
+    """
+    measurements = ["layer", "residents", "terrain", "gap_found", "observed_date"]
+    points = layer_records(geo_layers, *layers).select("geo_id", "latitude", "longitude", *measurements)
+    return cells.on_grid(points, ["geo_id"]).select("h3_index", "market_id", *measurements)
+
+
 def check_geospatial(geo_layers: DataFrame) -> DataFrame:
     """Each record once; a bad one has an ``error`` and its ``record`` as JSON."""
     shapeless = F.expr(f"if(layer = 'zone' AND NOT {HAS_SHAPE}, 'zone has no usable radius or outline', NULL)")

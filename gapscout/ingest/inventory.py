@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gapscout.functions.clock import midnight_sql
 from gapscout.functions.text import csv_fields, decimal_numeral, iso_date, stripped_word
 from gapscout.ingest.validation import require_fields, validate_coordinates
-from gapscout.operators.ordering import first_rows
+from gapscout.operators.ordering import first_row
 from gapscout.operators.skew import Lookup
 from gapscout.operators.versions import latest, validity_periods
 from gapscout.sources.schemas import SECTOR_FIELDS
@@ -85,9 +85,9 @@ def live_sectors(inventory: DataFrame, as_of: date) -> DataFrame:
 
 
 def tower_sites(inventory: DataFrame) -> DataFrame:
-    """Each tower's position and go-live date, from its newest row; ties to the first sector."""
-    newest = first_rows(inventory, ["tower_id"], [F.desc("ingested_at"), "sector_id"], 1)
-    return newest.select("tower_id", "latitude", "longitude", "commissioned_date")
+    """Each tower's position, status and go-live date, from its newest row; ties to the first sector."""
+    newest = first_row(inventory, ["tower_id"], [F.desc("ingested_at"), "sector_id"])
+    return newest.select("tower_id", "latitude", "longitude", "status", "commissioned_date")
 
 
 def sector_history(inventory: DataFrame) -> DataFrame:

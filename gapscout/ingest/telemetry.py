@@ -5,6 +5,9 @@ Everything here works row by row, so it serves streams and batches alike.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +23,52 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
 _TEXT_FIELDS = tuple(field for field, data_type in TELEMETRY_FIELDS.items() if data_type == "string")
 
 
+def _plain_message_pattern() -> str:
+    """Matches the usual message: a flat object of declared fields with everyday values, none missing.
+
+    Such a message is certainly good. Any other may be good or bad, and gets the full check.
+    """
+    space, integer = r"[ \t\r\n]*+", r"-?+(?:0|[1-9][0-9]{0,17}+)"
+    values = {
+        "string": r'"[^"\\\x00-\x1f]{0,999}+"',
+        "double": rf"(?:{integer}(?:\.[0-9]{{1,18}}+)?+|null)",
+        "bigint": rf"(?:{integer}|null)",
+        "boolean": "(?:true|false|null)",
+    }
+    has_required = "".join(f'(?=.*?"{field}"{space}:)' for field in REQUIRED_FIELDS)
+    member = "|".join(f'{field}"{space}:{space}{values[data_type]}' for field, data_type in TELEMETRY_FIELDS.items())
+    return rf'(?s)\A{has_required}{space}\{{{space}(?:"(?:{member}){space}(?:,{space}(?=")|(?=\}})))++\}}{space}\z'
+
+
+def _is_plain() -> Column:
+    return F.is_valid_utf8("text") & F.col("text").rlike(_plain_message_pattern())
+
+
+def _parse_strictly() -> Column:
+    """The typed fields of ``text``; null unless it is exactly one JSON object with the declared types.
+
+    Spark's JSON reader stops after the first value and ignores what follows. The text is therefore
+    parsed between two marks, which are in their places only if it was exactly one value; being its
+    hash, they cannot be imitated by it. The reader would also take any value for a string, so text
+    fields are read as variants and their type is looked at.
+    """
+    mark = F.xxhash64("text").cast("string")
+    marker = F.concat(F.lit('{"_mark":"'), mark, F.lit('"}'))
+    document = F.concat(F.lit('{"values":['), marker, F.lit(","), F.col("text"), F.lit(","), marker, F.lit("]}"))
+    fields = ddl({**TELEMETRY_FIELDS, **dict.fromkeys(_TEXT_FIELDS, "variant"), "_mark": "string"})
+
+    def checked(parsed: Column) -> Column:
+        before, body, after = (F.get(parsed["values"], position) for position in range(3))
+        conditions = [parsed["fault"].isNull(), body.isNotNull(), before["_mark"] == mark, after["_mark"] == mark]
+        for field in _TEXT_FIELDS:
+            conditions.append(body[field].isNull() | F.schema_of_variant(body[field]).isin("STRING", "VOID"))
+        typed = [body[field].try_cast(data_type).alias(field) for field, data_type in TELEMETRY_FIELDS.items()]
+        return F.when(reduce(and_, conditions), F.struct(*typed))
+
+    parsed = F.from_json(document, f"values array<struct<{fields}>>, fault string", _STRICT_JSON)
+    return F.transform(F.array(parsed), checked)[0]
+
+
 def parse_telemetry(messages: DataFrame) -> DataFrame:
     """Replace ``payload`` by its typed fields, and add ``reason``, ``error`` and ``record``.
 
@@ -27,50 +76,30 @@ def parse_telemetry(messages: DataFrame) -> DataFrame:
     declared fields are null or of their declared type, and which names its sector and cell.
     """
     envelope = [column for column in messages.columns if column != "payload"]
-    conditions = [
-        "json.fault IS NULL",
-        "get(json.values, 0)._mark = mark",
-        "get(json.values, 1) IS NOT NULL",
-        "get(json.values, 2)._mark = mark",
-        *[f"coalesce(schema_of_variant(get(json.values, 1).{field}), 'VOID') IN ('STRING', 'VOID')" for field in _TEXT_FIELDS],
-    ]
-    typed = [f"try_cast(get(json.values, 1).{field} AS {kind}) AS {field}" for field, kind in TELEMETRY_FIELDS.items()]
-    # Generators make each step run once per message; later filters cannot copy it below themselves.
-    parsed = (
-        messages.selectExpr("*", "try_validate_utf8(string(payload)) AS text", "string(xxhash64(payload)) AS mark")
-        .withColumn("json", F.explode(F.array(_parse_between_marks())))
-        .selectExpr("*", f"inline(array(struct({', '.join(typed)}, ({' AND '.join(conditions)}) IS TRUE AS is_sound)))")
-        .withColumn("missing_fields", F.when(F.expr("is_sound"), missing_fields(REQUIRED_FIELDS)))
-    )
-    reason = """CASE WHEN text IS NULL THEN 'encoding'
-                     WHEN NOT is_sound THEN 'malformed'
-                     WHEN missing_fields IS NOT NULL THEN 'missing_fields' END"""
-    unreadable = """CASE WHEN text IS NULL THEN 'payload is not valid UTF-8'
-                         WHEN NOT is_sound THEN 'payload is not one JSON object with the declared field types' END"""
-    return parsed.withColumn("error", F.coalesce(F.expr(unreadable), require_fields(REQUIRED_FIELDS))).selectExpr(
-        *envelope,
-        *TELEMETRY_FIELDS,
-        f"{reason} AS reason",
-        "missing_fields",
-        "error",
-        "coalesce(text, concat('hex:', hex(payload))) AS record",
-    )
-
-
-def _parse_between_marks() -> Column:
-    """Parse ``text`` as the middle one of three ``values``, the outer two holding its ``mark``.
-
-    Spark's JSON reader stops after the first value and ignores what follows. Both marks are in their
-    places only if the text was exactly one value, and being its hash they cannot be imitated by it.
-    The reader would also take any value for a string, so text fields are read as variants.
-    """
-    mark = """'{"_mark":"', mark, '"}'"""
-    document = F.expr(f"""concat('{{"values":[', {mark}, ',', text, ',', {mark}, ']}}')""")
-    fields = ddl({**TELEMETRY_FIELDS, **dict.fromkeys(_TEXT_FIELDS, "variant"), "_mark": "string"})
-    return F.from_json(document, f"values array<struct<{fields}>>, fault string", _STRICT_JSON)
+    is_text, is_sound = F.is_valid_utf8("text"), F.col("fields").isNotNull()
+    fields = F.when(_is_plain(), F.from_json("text", ddl(TELEMETRY_FIELDS))).when(is_text, _parse_strictly())
+    missing = missing_fields(REQUIRED_FIELDS)
+    verdict = {
+        "reason": F.when(is_sound, F.when(missing.isNotNull(), "missing_fields"))
+        .when(is_text, "malformed")
+        .otherwise("encoding"),
+        "missing_fields": F.when(is_sound, missing),
+        "error": F.when(is_sound, require_fields(REQUIRED_FIELDS))
+        .when(is_text, "payload is not one JSON object with the declared field types")
+        .otherwise("payload is not valid UTF-8"),
+        "record": F.when(is_text, F.col("text")).otherwise(F.concat(F.lit("hex:"), F.hex("text"))),
+    }
+    # As a generator the parser runs once per message; later filters cannot copy it below themselves.
+    parsed = _with_text(messages).withColumn("fields", F.explode(F.array(fields)))
+    return parsed.select("*", "fields.*").withColumns(verdict).select(*envelope, *TELEMETRY_FIELDS, *verdict)
+
+
+def _with_text(messages: DataFrame) -> DataFrame:
+    return messages.withColumn("text", F.col("payload").cast("string"))
 
 
 def in_range_sql(reading: str) -> str:
+    """SQL for whether a reading is one that a handset can report."""
     low, high = READING_RANGES[reading]
     return f"({reading} >= {low} AND {reading} <= {high})"
 
@@ -89,7 +118,9 @@ def accepted_samples(messages: DataFrame) -> DataFrame:
 
 
 def rejected_messages(messages: DataFrame) -> DataFrame:
-    return dead_letters(parse_telemetry(messages), DOMAIN, ["message_id", "arrived_at", "reason", "missing_fields"])
+    """The bad messages as dead letters. Those that are plainly good are not parsed."""
+    unusual = _with_text(messages).where(~_is_plain()).drop("text")
+    return dead_letters(parse_telemetry(unusual), DOMAIN, ["message_id", "arrived_at", "reason", "missing_fields"])
 
 
 def attributable(samples: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ def missing_fields(required: Sequence[str], separator: str = ",") -> Column:
 
 
 def require_fields(required: Sequence[str]) -> Column:
+    """Check that none of the fields is null; the error lists those that are."""
     return F.concat(F.lit("Missing required fields: ['"), missing_fields(required, "', '"), F.lit("']"))
 
 
@@ -45,4 +46,5 @@ def dead_letters(checked: DataFrame, domain: str, keep: Sequence[str]) -> DataFr
 
 
 def stamp_ingestion(rows: DataFrame) -> DataFrame:
+    """Set ``ingested_at`` to the time of the write, or of the batch in a stream."""
     return rows.withColumn("ingested_at", F.current_timestamp())

@@ -23,7 +23,8 @@ def market_morans_i(labeled: DataFrame, grid: DataFrame) -> DataFrame:
         cells.groupBy("market_id")
         .agg(F.expr("count(*) AS cells"), *map(F.expr, _MOMENTS))
         .join(pair_sums, "market_id", "left")
-        .selectExpr("market_id", "cells", "coalesce(pairs, 0) AS links", _MORANS_I, "try_divide(-1, cells - 1) AS expected_i")
+        .selectExpr("market_id", "cells", "coalesce(pairs, 0) AS links", _MORANS_I)
+        .withColumn("expected_i", F.expr("try_divide(-1, cells - 1)"))
     )
 
 

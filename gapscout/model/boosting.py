@@ -13,16 +13,21 @@ from pyspark.sql import functions as F
 
 from gapscout.catalog import FEATURE_NAMES, GAP_LABEL, GAP_SCORE
 from gapscout.sources.schemas import TREE_NODES_TYPE
-from gapscout.sources.scratch import scratch_path
+from gapscout.sources.scratch import enable_checkpoints, scratch_path
 
 SEED = 42
-ROWS_PER_FIT_TASK = 50_000
 # MLlib's trees take no missing values. One that lies below every real value always goes left.
 MISSING_VALUE = -1e30
+# Every job of a fit ships all trees grown since the last checkpoint, so deep trees need one sooner.
+_LEVELS_PER_CHECKPOINT = 18
+# Scheduling one more task takes about as long as a task needs for this many rows.
+_TASK_OVERHEAD_ROWS = 10_000
 
 
 @dataclass(frozen=True)
 class BoostingSettings:
+    """The shape of a boosted model. ``subsample`` is a share of the rows, ``colsample`` of the features."""
+
     n_estimators: int = 20
     max_depth: int = 3
     learning_rate: float = 0.1
@@ -48,12 +53,14 @@ def tree_input() -> Column:
 def arrange_for_fit(rows: DataFrame) -> DataFrame:
     """Lay out training rows by their ids alone, so that a seed gives one model however they were read.
 
-    A fit runs a job for every level of every tree, so tasks are kept large.
+    A fit runs a short job for every level of every tree. Scheduling and computing are in balance when
+    the number of tasks grows with the square root of the rows.
     """
     count = rows.count()
     if count == 0:
         raise ValueError("there are no labelled rows to learn from")
-    return rows.repartition(math.ceil(count / ROWS_PER_FIT_TASK), "h3_index").sortWithinPartitions("h3_index")
+    tasks = math.ceil(math.sqrt(count / _TASK_OVERHEAD_ROWS))
+    return rows.repartition(tasks, "h3_index").sortWithinPartitions("h3_index")
 
 
 def fit_boosted_trees(labeled: DataFrame, settings: BoostingSettings, seed: int = SEED) -> GBTClassificationModel:
@@ -73,8 +80,10 @@ def fit_boosted_trees(labeled: DataFrame, settings: BoostingSettings, seed: int
         minInstancesPerNode=settings.min_leaf_rows,
         minInfoGain=settings.min_gain,
         weightCol="weight",
+        checkpointInterval=max(2, _LEVELS_PER_CHECKPOINT // settings.max_depth),
         seed=seed,
     )
+    enable_checkpoints(labeled.sparkSession)
     return estimator.fit(arrange_for_fit(examples))
 
 

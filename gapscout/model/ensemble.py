@@ -35,20 +35,25 @@ class TreeEnsemble:
 
     @classmethod
     def named(cls, model_trees: DataFrame, model_name: str) -> TreeEnsemble:
+        """One of the models of a table that holds several by ``model_name``."""
         return cls(model_trees.where(F.col("model_name") == model_name))
 
     def score(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns and the gap probability of each row's features."""
         return self._per_batch(rows, keep, StructField(GAP_SCORE, DoubleType()), _probabilities)
 
+    def shapley_arrays(self, snapshot: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The ``keep`` columns and each cell's exact ``shap_values``, in log-odds and catalog order."""
+        # Explaining costs far more per byte than adaptive execution assumes when it sizes tasks.
+        spread = snapshot.repartition(shuffle_width(snapshot.sparkSession), "h3_index")
+        return self._per_batch(spread, keep, StructField("shap_values", ArrayType(DoubleType())), _attributions)
+
     def explain(self, snapshot: DataFrame, keep: Sequence[str] = ("h3_index",)) -> DataFrame:
-        """One row per cell and ``feature_name`` with its exact ``shap_value``, in log-odds.
+        """One row per cell and ``feature_name`` with its ``shap_value``.
 
         A cell's values and ``base_value`` add up to its log-odds.
         """
-        # Explaining costs far more per byte than adaptive execution assumes when it sizes tasks.
-        spread = snapshot.repartition(shuffle_width(snapshot.sparkSession), "h3_index")
-        wide = self._per_batch(spread, keep, StructField("shap_values", ArrayType(DoubleType())), _attributions)
+        wide = self.shapley_arrays(snapshot, keep)
         return wide.selectExpr(*keep, "posexplode(shap_values) AS (position, shap_value)").select(
             *keep,
             feature_name_at("position").alias("feature_name"),

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gapscout.catalog import SYNTHETIC_FEATURES, feature_family, feature_values
+from gapscout.catalog import SYNTHETIC_FEATURES, feature_array, feature_family, feature_name_array
 from gapscout.model.ensemble import TreeEnsemble
-from gapscout.planning.lookups import best_ranked_cells, top_attributions
-from gapscout.sources.scratch import materialize
+from gapscout.planning.lookups import best_ranked_cells, strongest_features
 
 
 def explain_cells(snapshot: DataFrame, model: TreeEnsemble) -> DataFrame:
@@ -42,13 +41,34 @@ def feature_importance(snapshot: DataFrame, model: TreeEnsemble) -> DataFrame:
     )
 
 
-def explain_best_cells(build_list: DataFrame, snapshot: DataFrame, model: TreeEnsemble, max_rank: int = 100) -> DataFrame:
+def attribution_lists(snapshot: DataFrame, model: TreeEnsemble) -> DataFrame:
+    """Each cell with one array of ``attributions``, which has an entry for each feature."""
+    explained = model.shapley_arrays(snapshot, keep=["h3_index"])
+    return explained.select("h3_index", _entries().alias("attributions"))
+
+
+def explain_best_cells(
+    build_list: DataFrame, snapshot: DataFrame, model: TreeEnsemble, max_rank: int = 100
+) -> DataFrame:
     """The strongest features, with their values, of the cells that rank up to ``max_rank`` in their market.
 
     Only those cells are explained.
     """
-    best = materialize(snapshot.join(best_ranked_cells(build_list, max_rank), "h3_index"))
-    strongest = top_attributions(model.explain(best, keep=["h3_index", "best_rank"]))
-    return strongest.join(feature_values(best, ["h3_index"]).hint("merge"), ["h3_index", "feature_name"]).selectExpr(
-        "h3_index", "list_position", "best_rank", "feature_name", "value AS feature_value", "shap_value"
+    best = snapshot.join(best_ranked_cells(build_list, max_rank), "h3_index")
+    return (
+        model.shapley_arrays(best.withColumn("values", feature_array()), keep=["h3_index", "best_rank", "values"])
+        .select("*", F.posexplode(strongest_features(_entries("values"))).alias("position", "entry"))
+        .selectExpr(
+            "h3_index",
+            "position + 1L AS list_position",
+            "best_rank",
+            "entry.feature_name",
+            "entry.values AS feature_value",
+            "entry.shap_value",
+        )
     )
+
+
+def _entries(*further_arrays: str) -> Column:
+    names, values = feature_name_array().alias("feature_name"), F.col("shap_values").alias("shap_value")
+    return F.arrays_zip(names, values, *further_arrays)

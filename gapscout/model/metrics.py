@@ -28,7 +28,7 @@ _THRESHOLD_METRICS = (
 
 def scores_with_labels(predictions: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Each baseline prediction next to the label that its cell has on the same date."""
-    labels = snapshot.where(f"{GAP_LABEL} IS NOT NULL").selectExpr("h3_index", "feature_date AS scenario_date", GAP_LABEL)
+    labels = snapshot.selectExpr("h3_index", "feature_date AS scenario_date", GAP_LABEL).where(F.isnotnull(GAP_LABEL))
     return baseline_predictions(predictions).join(labels, ["h3_index", "scenario_date"])
 
 
@@ -60,6 +60,7 @@ def classification_metrics(scored: DataFrame, keys: Sequence[str], threshold: fl
     scores from ``threshold`` on gaps, and are 0 where they would divide by 0.
     """
     pairs_in_order = "sum(others * (gaps_called - gaps / 2))"
+    precision_at_gaps = "sum(gaps_called / (gaps_called + others_called) * gaps)"
     return (
         _score_curve(scored, keys)
         .groupBy(*keys)
@@ -67,7 +68,7 @@ def classification_metrics(scored: DataFrame, keys: Sequence[str], threshold: fl
             F.expr("sum(gaps + others) AS cells"),
             F.expr("sum(gaps) AS gap_cells"),
             F.expr(f"try_divide({pairs_in_order}, double(sum(gaps)) * sum(others)) AS roc_auc"),
-            F.expr("try_divide(sum(gaps_called / (gaps_called + others_called) * gaps), sum(gaps)) AS average_precision"),
+            F.expr(f"try_divide({precision_at_gaps}, sum(gaps)) AS average_precision"),
             *_confusion_counts(threshold),
         )
         .selectExpr(*keys, "cells", "gap_cells", "roc_auc", "average_precision", *_THRESHOLD_METRICS)

@@ -26,6 +26,8 @@ def run_partition(feature_date: date, market_id: str | None) -> dict[str, object
 
 @dataclass(frozen=True)
 class ModelRegistry:
+    """The models of one warehouse, each under the date and market that it was trained on."""
+
     warehouse: Warehouse
 
     def save_model(self, trees: DataFrame, feature_date: date, market_id: str | None = None) -> None:
@@ -33,9 +35,11 @@ class ModelRegistry:
         self.warehouse.replace(MODELS, trees, run_partition(feature_date, market_id))
 
     def load_model(self, feature_date: date, market_id: str | None = None) -> TreeEnsemble:
+        """A saved model, whether or not it was registered."""
         return TreeEnsemble(self.warehouse.read(MODELS, run_partition(feature_date, market_id), _SCHEMA))
 
     def record_run(self, run: DataFrame) -> None:
+        """Append to the log of training runs, which is never rewritten."""
         self.warehouse.append(MODEL_RUNS, run.withColumn("recorded_at", F.current_timestamp()))
 
     def register(self, feature_date: date, market_id: str | None = None) -> None:

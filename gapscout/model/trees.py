@@ -64,6 +64,7 @@ def _leaf_reached(nodes: list[tuple], position: int, columns: np.ndarray) -> np.
 
 
 def gap_probability(trees: Sequence[np.recarray], columns: np.ndarray) -> np.ndarray:
+    """The logistic function of the sum of the leaves that each cell reaches."""
     log_odds = np.zeros(columns.shape[1])
     for tree in trees:
         log_odds += tree["value"].take(_leaf_reached(tree.tolist(), 0, columns))

@@ -122,7 +122,9 @@ def tune_model(
     candidates = space.sample(n_trials, seed)
     scores = held_out_scores(folded, candidates, seed)
     metrics = materialize(classification_metrics(scores, ["trial_no", "fold"]))
-    means = metrics.groupBy("trial_no").agg(F.expr("count(roc_auc) AS folds_scored"), F.expr("avg(roc_auc) AS mean_auc"))
+    means = metrics.groupBy("trial_no").agg(
+        F.count("roc_auc").alias("folds_scored"), F.avg("roc_auc").alias("mean_auc")
+    )
     measured = {row.trial_no: row.asDict() for row in means.collect()}
     trials = [
         {"trial_no": trial_no, **asdict(settings), "folds_scored": 0, "mean_auc": None, **measured.get(trial_no, {})}

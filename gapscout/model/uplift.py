@@ -32,6 +32,7 @@ def fit_uplift_model(cells: DataFrame, seed: int = SEED) -> RandomForestRegressi
 
 
 def predict_uplift(cells: DataFrame, model: RandomForestRegressionModel) -> DataFrame:
+    """Every cell's ``predicted_uplift_usd``, beside the uplift that was observed there, if any."""
     return model.transform(cells.withColumn("features", tree_input())).selectExpr(
         "h3_index", "market_id", "is_held_out", UPLIFT_LABEL, "prediction AS predicted_uplift_usd"
     )

@@ -8,17 +8,21 @@ before it contribute from a summary that has one row per piece and group.
 from __future__ import annotations
 
 import math
+from bisect import bisect_left, bisect_right
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gapscout.operators.skew import null_safe_join
 from gapscout.session import shuffle_width
 from gapscout.sources.scratch import materialize
 
+# From the name of a new column to the SQL for the value that each row contributes to it.
+Terms = Mapping[str, str]
+
 
 def first_rows(
     rows: DataFrame,
@@ -33,124 +37,161 @@ def first_rows(
     task sends at most ``count`` rows per group into the shuffle however large the group is.
     """
     number = F.row_number().over(Window.partitionBy(*group_by).orderBy(*order_by))
-    kept = rows.withColumn(position, number).where(f"{position} <= {int(count)}")
-    return kept.withColumn(position, F.expr(f"bigint({position})"))
+    kept = rows.withColumn(position, number).where(F.col(position) <= count)
+    return kept.withColumn(position, F.col(position).cast("bigint"))
+
+
+def first_row(rows: DataFrame, group_by: Sequence[str], order_by: Sequence[Column | str]) -> DataFrame:
+    """The first row of each group; see :func:`first_rows`."""
+    return first_rows(rows, group_by, order_by, 1, "_position").drop("_position")
 
 
 def rank_descending(rows: DataFrame, value: str, ranks: Mapping[str, Sequence[str]]) -> DataFrame:
     """Add ``RANK() OVER (PARTITION BY group ORDER BY value DESC NULLS LAST)`` for several groupings.
 
-    ``ranks`` maps each new column to its group columns. All ranks share one shuffle of the rows.
+    ``ranks`` maps each new column to its group columns. All ranks share one shuffle, which leaves the
+    partitions in descending order of the value: sorting within them is enough to sort the result.
     """
-    ranged = _value_ranges(materialize(rows), value)
-    in_range = {
-        name: F.rank().over(Window.partitionBy("_range", "_shard", *group).orderBy(F.desc(value)))
-        for name, group in ranks.items()
-    }
-    ranked = ranged.repartition("_range", "_shard").withColumns(in_range)
+    pieces = shuffle_width(rows.sparkSession)
+    ranged = _cut_into_ranges(materialize(rows), value, pieces)
+    with_offsets = ranged
     for name, group in ranks.items():
         higher = Window.partitionBy(*group).orderBy(F.desc("_range")).rowsBetween(Window.unboundedPreceding, -1)
         sizes = ranged.groupBy("_range", *group).count()
-        offsets = sizes.select("_range", *group, F.sum("count").over(higher).alias("_rows_above"))
-        ranked = null_safe_join(ranked, offsets, ["_range", *group], "left")
-        ranked = ranked.withColumn(name, F.expr(f"{name} + coalesce(_rows_above, 0L)")).drop("_rows_above")
-    return ranked.drop("_range", "_shard")
+        offsets = sizes.select("_range", *group, F.zeroifnull(F.sum("count").over(higher)).alias(f"_above_{name}"))
+        with_offsets = null_safe_join(with_offsets, offsets, ["_range", *group], "left")
+
+    def rank(name: str) -> Column:
+        in_range = Window.partitionBy("_piece", "_range", *ranks[name]).orderBy(F.desc(value))
+        return (F.col(f"_above_{name}") + F.rank().over(in_range)).alias(name)
+
+    return with_offsets.repartitionById(pieces, "_piece").select(*rows.columns, *map(rank, ranks))
 
 
-def _value_ranges(rows: DataFrame, value: str) -> DataFrame:
-    """Add ``_range``, which rises with the value and is the same for equal values, and ``_shard``.
+def _cut_into_ranges(rows: DataFrame, value: str, pieces: int) -> DataFrame:
+    """Add ``_range``, which rises with the value, and ``_piece``, a task number that falls with it.
 
-    Quantiles of the value are the borders. Each border is a range of its own (an odd number), as is
-    null (-1). A very common value always becomes a border, and because all rows of such a range tie,
-    they can be dealt to any number of shards without changing a rank.
+    Quantiles of the value are the borders between the pieces. Each border is a range of its own, as
+    is null. A very common value is the quantile of several pieces at once, and because all rows of
+    its range tie, they can be dealt out to those pieces without changing a rank.
     """
-    pieces = 2 * shuffle_width(rows.sparkSession)
     # Adding zero turns -0.0 into 0.0, which SQL takes as equal but the bucket search does not.
-    valued = rows.withColumn("_value", F.expr(f"double({value}) + 0D"))
-    quantiles = valued.approxQuantile("_value", [step / pieces for step in range(1, pieces)], 0.25 / pieces)
-    borders: list[float] = []
+    valued = rows.withColumn("_value", F.coalesce(F.col(value).cast("double") + 0.0, F.lit(-math.inf)))
+    quantiles = valued.approxQuantile("_value", [step / pieces for step in range(1, pieces)], 0.1 / pieces)
+    starts = [-math.inf]
     for border in sorted(filter(math.isfinite, {0.0, *quantiles})):
-        if not borders or border > borders[-1]:
-            borders += [border, math.nextafter(border, math.inf)]
-    splits = sorted({-math.inf, *borders, math.inf})
-    bucketizer = Bucketizer(splits=splits, inputCol="_value", outputCol="_bucket", handleInvalid="keep")
-    content = ", ".join(rows.columns)
+        if border > starts[-1]:
+            starts += [border, math.nextafter(border, math.inf)]
+    # With null put in front as range 0, the ranges that hold a single value have the even numbers.
+    first_pieces, piece_counts = [], []
+    for number, start in enumerate([-math.inf, *starts]):
+        first_pieces.append(len(quantiles) - bisect_right(quantiles, start))
+        piece_counts.append(1 if number % 2 else 1 + bisect_right(quantiles, start) - bisect_left(quantiles, start))
+
+    def of_range(numbers: Sequence[int]) -> Column:
+        return F.expr(f"array({', '.join(map(str, numbers))})[_range]")
+
+    splits = sorted({*starts, math.inf})
     return (
-        bucketizer.transform(valued)
-        .selectExpr(*rows.columns, "coalesce(int(_bucket), -1) AS _range")
-        .selectExpr("*", f"if(_range % 2 = 0, 0, pmod(hash({content}), {pieces})) AS _shard")
+        Bucketizer(splits=splits, inputCol="_value", outputCol="_bucket", handleInvalid="keep")
+        .transform(valued)
+        .withColumn("_range", F.expr(f"if({value} IS NULL, 0, least(int(_bucket) + 1, {len(starts)}))"))
+        .withColumn("_piece", of_range(first_pieces) + F.pmod(F.hash(*rows.columns), of_range(piece_counts)))
     )
 
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Window computations over groups of any size, in ascending order of ``order_by``.
+    """Computations along groups of rows, in ascending order of ``order_by``, which must have no ties.
 
-    The order must have no ties within a group. :meth:`slice` cuts the rows into ranges of that order
-    once; :meth:`scan` may then be applied to them, or to any filtered part of them, repeatedly.
+    A scan adds three kinds of columns. ``sums`` gives the running total up to and including the row,
+    and the group's total as ``<name>_total``. ``previous`` and ``following`` give the nearest non-null
+    value strictly before and after the row.
     """
 
     group_by: Sequence[str]
     order_by: Sequence[str]
 
+    def scan_small_groups(
+        self, rows: DataFrame, sums: Terms | None = None, previous: Terms | None = None, following: Terms | None = None
+    ) -> DataFrame:
+        """Scan with plain windows, each group in one task. The caller has checked the group sizes."""
+        return rows.withColumns(self._along(self.group_by, sums or {}, previous or {}, following or {}))
+
     def slice(self, rows: DataFrame) -> DataFrame:
-        """Add ``_slice``. It is stored, so a recomputed task cannot land on other borders."""
+        """Cut the rows into ranges of their order and add ``_slice``.
+
+        The result is stored, so a recomputed task cannot land on other borders.
+        """
         ranged = rows.repartitionByRange(*self.group_by, *self.order_by)
         return materialize(ranged.withColumn("_slice", F.spark_partition_id()))
 
     def scan(
         self,
         sliced: DataFrame,
-        sums: Mapping[str, str] | None = None,
-        previous: Mapping[str, str] | None = None,
-        following: Mapping[str, str] | None = None,
+        sums: Terms | None = None,
+        previous: Terms | None = None,
+        following: Terms | None = None,
     ) -> DataFrame:
-        """Add columns computed along each group. Each mapping is from new name to SQL expression.
-
-        ``sums`` gives the running total up to and including the row, and the group's total as
-        ``<name>_total``. ``previous`` and ``following`` give the nearest non-null value strictly
-        before and after the row.
-        """
-        order = ", ".join(self.order_by)
-        group = f"PARTITION BY {', '.join(self.group_by)}" if self.group_by else ""
-        piece = f"PARTITION BY {', '.join([*self.group_by, '_slice'])}"
-        per_slice, carried, results = {}, {}, {}
-        for name, term in (sums or {}).items():
-            per_slice[name] = f"sum({term})"
-            carried[f"_{name}"] = (
-                f"sum({name}) OVER ({group} ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-            )
-            carried[f"_{name}_total"] = f"sum({name}) OVER ({group})"
-            running = f"sum({term}) OVER ({piece} ORDER BY {order} ROWS UNBOUNDED PRECEDING)"
-            results[name] = f"coalesce(_{name}, 0) + coalesce({running}, 0)"
-            results[f"{name}_total"] = f"coalesce(_{name}_total, sum({term}) OVER ({piece}), 0)"
-        for terms, step, nearest in ((previous, "lag", "max_by"), (following, "lead", "min_by")):
-            for name, term in (terms or {}).items():
-                per_slice[name] = f"{nearest}({term}, struct({order})) FILTER (WHERE {term} IS NOT NULL)"
-                carried[f"_{name}"] = f"{step}({name}) IGNORE NULLS OVER ({group} ORDER BY _slice)"
-                results[name] = f"coalesce({step}({term}) IGNORE NULLS OVER ({piece} ORDER BY {order}), _{name})"
-
-        keys = [*self.group_by, "_slice"]
-        crossings = (
-            sliced.groupBy(*keys)
-            .agg(*[F.expr(summary) for summary in _named(per_slice)])
-            .selectExpr(*keys, *_named(carried), f"count(*) OVER ({group}) AS _slices")
-            .where("_slices > 1")
-            .drop("_slices")
-        )
+        """Scan groups of any size. ``sliced`` is the result of :meth:`slice`, or a filtered part of it."""
+        sums, previous, following = sums or {}, previous or {}, following or {}
+        piece = [*self.group_by, "_slice"]
+        in_slice = self._along(piece, sums, previous, following)
+        results = {}
+        for name in sums:
+            results[name] = in_slice[name] + F.zeroifnull(f"_{name}")
+            results[f"{name}_total"] = F.coalesce(f"_{name}_total", in_slice[f"{name}_total"])
+        for name in [*previous, *following]:
+            results[name] = F.coalesce(in_slice[name], f"_{name}")
         # Only the first and last group of a slice can reach into another, so this is at most two
         # rows per shuffle partition.
-        joined = null_safe_join(sliced, F.broadcast(crossings), keys, "left")
-        return joined.selectExpr(*sliced.columns, *_named(results))
+        carried = F.broadcast(self._from_other_slices(sliced, sums, previous, following))
+        return null_safe_join(sliced, carried, piece, "left").withColumns(results).select(*sliced.columns, *results)
+
+    def _along(self, partition: Sequence[str], sums: Terms, previous: Terms, following: Terms) -> dict[str, Column]:
+        whole = Window.partitionBy(*partition)
+        ordered = whole.orderBy(*self.order_by)
+        columns = {}
+        for name, term in sums.items():
+            columns[name] = F.zeroifnull(F.sum(F.expr(term)).over(_up_to(ordered, Window.currentRow)))
+            columns[f"{name}_total"] = F.zeroifnull(F.sum(F.expr(term)).over(whole))
+        for terms, step in ((previous, "lag"), (following, "lead")):
+            columns |= {name: _nearest_known(step, term, partition, self.order_by) for name, term in terms.items()}
+        return columns
+
+    def _from_other_slices(self, sliced: DataFrame, sums: Terms, previous: Terms, following: Terms) -> DataFrame:
+        """For each slice of a group that has several, what its other slices add, as ``_<name>``."""
+        group = Window.partitionBy(*self.group_by)
+        summaries, carried = [], {}
+        for name, term in sums.items():
+            summaries.append(F.expr(f"sum({term}) AS {name}"))
+            carried[f"_{name}"] = F.sum(name).over(_up_to(group.orderBy("_slice"), -1))
+            carried[f"_{name}_total"] = F.sum(name).over(group)
+        order = f"struct({', '.join(self.order_by)})"
+        for terms, step, outermost in ((previous, "lag", "max_by"), (following, "lead", "min_by")):
+            for name, term in terms.items():
+                summaries.append(F.expr(f"{outermost}({term}, {order}) FILTER (WHERE {term} IS NOT NULL) AS {name}"))
+                carried[f"_{name}"] = _nearest_known(step, name, self.group_by, ["_slice"])
+        return (
+            sliced.groupBy(*self.group_by, "_slice")
+            .agg(*summaries)
+            .withColumns({**carried, "_slices": F.count("*").over(group)})
+            .where("_slices > 1")
+            .select(*self.group_by, "_slice", *carried)
+        )
 
 
-def running_totals(
-    rows: DataFrame, group_by: Sequence[str], order_by: Sequence[str], sums: Mapping[str, str]
-) -> DataFrame:
-    """Add running and whole-group totals; see :meth:`OrderedGroups.scan`."""
+def running_totals(rows: DataFrame, group_by: Sequence[str], order_by: Sequence[str], sums: Terms) -> DataFrame:
+    """Add running and whole-group totals for groups of any size; see :class:`OrderedGroups`."""
     groups = OrderedGroups(group_by, order_by)
     return groups.scan(groups.slice(rows), sums).drop("_slice")
 
 
-def _named(expressions: Mapping[str, str]) -> list[str]:
-    return [f"{expression} AS {name}" for name, expression in expressions.items()]
+def _up_to(ordered: WindowSpec, last_row: int) -> WindowSpec:
+    return ordered.rowsBetween(Window.unboundedPreceding, last_row)
+
+
+def _nearest_known(step: str, term: str, partition: Sequence[str], order: Sequence[str]) -> Column:
+    """``lag`` or ``lead`` that skips nulls, which only SQL offers."""
+    partition_clause = f"PARTITION BY {', '.join(partition)}" if partition else ""
+    return F.expr(f"{step}({term}) IGNORE NULLS OVER ({partition_clause} ORDER BY {', '.join(order)})")

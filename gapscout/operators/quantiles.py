@@ -21,40 +21,72 @@ MAX_GATHERED_ROWS = 100_000
 
 @dataclass(frozen=True)
 class Quantile:
-    """The mean of a column's sorted non-null values at two zero-based positions.
+    """The mean of a column's ``n`` sorted non-null values at one or two zero-based positions.
 
-    The positions are SQL in terms of ``{n}``, the number of such values.
+    Each of the ``shifts`` stands for the position ``(n - shift) * percent // 100``.
     """
 
     column: str
-    lower: str
-    upper: str
+    percent: int
+    shifts: tuple[int, ...]
 
-    def of(self, value_at: str, count: str) -> str:
-        """SQL for the quantile, given SQL for the value at ``{position}`` and for the count."""
-        lower, upper = (value_at.format(position=place.format(n=count)) for place in (self.lower, self.upper))
-        return lower if lower == upper else f"({lower} + {upper}) / 2"
+    def sql(self, value_at: str, count: str) -> str:
+        """SQL for the quantile, given SQL for the value at ``{position}`` and for ``n``."""
+        positions = [f"({count} - {shift}) * {self.percent}L DIV 100" for shift in self.shifts]
+        return f"({' + '.join(value_at.format(position=position) for position in positions)}) / {len(positions)}"
+
+
+Quantiles = Mapping[str, Quantile]
 
 
 def median(column: str) -> Quantile:
-    return Quantile(column, "({n} - 1) DIV 2", "{n} DIV 2")
+    """The middle value, or the mean of the middle two."""
+    return Quantile(column, 50, (1, 0))
 
 
 def lower_median(column: str) -> Quantile:
-    return Quantile(column, "({n} - 1) DIV 2", "({n} - 1) DIV 2")
+    """The middle value, or the lower of the middle two."""
+    return Quantile(column, 50, (1,))
 
 
 def percentile(column: str, percent: int) -> Quantile:
     """The value at position ``floor(n * percent / 100)``: one higher than ``percentile_disc`` at times."""
-    position = f"least({{n}} * {int(percent)}L DIV 100, {{n}} - 1)"
-    return Quantile(column, position, position)
+    if not 0 <= percent < 100:
+        raise ValueError(f"percent must be 0 to 99, got {percent}")
+    return Quantile(column, percent, (0,))
+
+
+def measured_columns(quantiles: Quantiles) -> list[str]:
+    """The distinct columns that the quantiles are taken of."""
+    return list(dict.fromkeys(quantile.column for quantile in quantiles.values()))
+
+
+def value_counts(rows: DataFrame, keys: Sequence[str], quantiles: Quantiles, weight: str = "1") -> DataFrame:
+    """How many ``_rows`` of each group have each ``_value`` in each measured ``_column``."""
+    values = F.array(*[F.col(column).cast("double") for column in measured_columns(quantiles)])
+    return (
+        rows.select("*", F.posexplode(values).alias("_column", "_value"))
+        .where("_value IS NOT NULL")
+        .groupBy(*keys, "_column", "_value")
+        .agg(F.sum(F.expr(weight)).alias("_rows"))
+    )
+
+
+def quantiles_from_counts(counts: DataFrame, keys: Sequence[str], quantiles: Quantiles) -> DataFrame:
+    """The quantiles of each group that has :func:`value_counts`."""
+    picked = []
+    for name, quantile in quantiles.items():
+        column_no = measured_columns(quantiles).index(quantile.column)
+        value_at = f"min(_value) FILTER (WHERE _column = {column_no} AND seen > {{position}})"
+        picked.append(F.expr(quantile.sql(value_at, "seen_total")).alias(name))
+    return running_totals(counts, [*keys, "_column"], ["_value"], {"seen": "_rows"}).groupBy(*keys).agg(*picked)
 
 
 @dataclass(frozen=True)
 class Summary:
     """What to compute per group: exact quantiles, and ordinary SQL aggregates beside them."""
 
-    quantiles: Mapping[str, Quantile]
+    quantiles: Quantiles
     aggregates: Mapping[str, str] = field(default_factory=dict)
 
     def by(self, rows: DataFrame, keys: Sequence[str], max_gathered_rows: int = MAX_GATHERED_ROWS) -> DataFrame:
@@ -68,36 +100,24 @@ class Summary:
 
     def of_small_groups(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """One aggregation that sorts each group in memory. The caller has checked the group sizes."""
-        gathered = [F.expr(f"sort_array(collect_list({column})) AS _sorted_{column}") for column in self._columns]
-        picked = [
-            quantile.of(f"get(_sorted_{quantile.column}, int({{position}}))", f"size(_sorted_{quantile.column})")
-            + f" AS {name}"
-            for name, quantile in self.quantiles.items()
-        ]
-        return rows.groupBy(*keys).agg(*gathered, *self._aggregates()).selectExpr(*keys, *picked, *self.aggregates)
-
-    def of_large_groups(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The same result from value counts, with no group ever held by one task."""
-        values = ", ".join(f"double({column})" for column in self._columns)
-        counts = (
-            rows.selectExpr(*keys, f"posexplode(array({values})) AS (_column, _value)")
-            .where("_value IS NOT NULL")
-            .groupBy(*keys, "_column", "_value")
-            .agg(F.count("*").alias("_rows"))
-        )
+        columns = measured_columns(self.quantiles)
+        gathered = [F.sort_array(F.collect_list(column)).alias(f"_sorted_{column}") for column in columns]
         picked = []
         for name, quantile in self.quantiles.items():
-            column_no = self._columns.index(quantile.column)
-            value_at = f"min(_value) FILTER (WHERE _column = {column_no} AND seen > {{position}})"
-            picked.append(F.expr(quantile.of(value_at, "seen_total")).alias(name))
-        cumulative = running_totals(counts, [*keys, "_column"], ["_value"], {"seen": "_rows"})
-        groups = rows.groupBy(*keys).agg(F.count("*").alias("_rows"), *self._aggregates())
-        joined = null_safe_join(groups, cumulative.groupBy(*keys).agg(*picked), keys, "left")
-        return joined.select(*keys, *self.quantiles, *self.aggregates)
+            values = f"_sorted_{quantile.column}"
+            picked.append(F.expr(quantile.sql(f"get({values}, int({{position}}))", f"size({values})")).alias(name))
+        # Lists are no smaller than their rows, so building them before the shuffle would only add work.
+        groups = rows.repartition(*keys).groupBy(*keys)
+        return groups.agg(*gathered, *self._aggregates()).select(*keys, *picked, *self.aggregates)
 
-    @property
-    def _columns(self) -> list[str]:
-        return list(dict.fromkeys(quantile.column for quantile in self.quantiles.values()))
+    def of_large_groups(self, rows: DataFrame, keys: Sequence[str], weight: str = "1") -> DataFrame:
+        """The same result from value counts, with no group ever held by one task.
+
+        For the quantiles, a row that is itself a tally counts ``weight`` times.
+        """
+        quantiles = quantiles_from_counts(value_counts(rows, keys, self.quantiles, weight), keys, self.quantiles)
+        groups = rows.groupBy(*keys).agg(F.count("*").alias("_rows"), *self._aggregates())
+        return null_safe_join(groups, quantiles, keys, "left").select(*keys, *self.quantiles, *self.aggregates)
 
     def _aggregates(self) -> list[Column]:
-        return [F.expr(f"{aggregate} AS {name}") for name, aggregate in self.aggregates.items()]
+        return [F.expr(aggregate).alias(name) for name, aggregate in self.aggregates.items()]

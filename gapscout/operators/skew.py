@@ -12,15 +12,19 @@ from gapscout.sources.files import stored_bytes
 from gapscout.sources.scratch import materialize, scratch_path
 
 ROWS_PER_SHARD = 100_000
+# Shards are placed by hash, so a key needs several per task to load the tasks evenly.
+_MAX_SHARDS_PER_TASK = 8
 
 
 def join_on(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, condition: str = "true", equals: str = "="
 ) -> DataFrame:
-    """Join on equal ``keys`` and a further SQL ``condition``; the result has the keys of ``rows`` only."""
+    """Join on equal ``keys`` and a further SQL ``condition``; as in a join by name, the keys come first and once."""
     other_keys = {key: f"_other_{key}" for key in keys}
     terms = [*(f"{key} {equals} {other_key}" for key, other_key in other_keys.items()), f"({condition})"]
-    return rows.join(other.withColumnsRenamed(other_keys), F.expr(" AND ".join(terms)), how).drop(*other_keys.values())
+    joined = rows.join(other.withColumnsRenamed(other_keys), F.expr(" AND ".join(terms)), how)
+    key_columns = {*keys, *other_keys.values()}
+    return joined.selectExpr(*keys, *[column for column in joined.columns if column not in key_columns])
 
 
 def null_safe_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -30,7 +34,7 @@ def null_safe_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how:
 
 def heavy_keys(rows: DataFrame, keys: Sequence[str], max_rows: int) -> DataFrame | None:
     """The keys that have more than ``max_rows`` rows, with their ``_rows``; ``None`` if none has."""
-    heavy = materialize(rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(f"_rows > {max_rows}"))
+    heavy = materialize(rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > max_rows))
     return None if heavy.isEmpty() else heavy
 
 
@@ -42,31 +46,38 @@ def split_heavy(rows: DataFrame, keys: Sequence[str], max_rows: int) -> tuple[Da
     return null_safe_join(rows, heavy, keys, "left_anti"), null_safe_join(rows, heavy, keys, "left_semi")
 
 
-def salted_join(
-    rows: DataFrame,
-    other: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    condition: str = "true",
-    rows_per_shard: int = ROWS_PER_SHARD,
-) -> DataFrame:
-    """An inner or left shuffle join in which a key of ``rows`` may be of any size.
+def co_partition(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], rows_per_shard: int = ROWS_PER_SHARD
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Shuffle both sides of a join in which a key of ``rows`` may be of any size.
 
     A heavy key's rows are dealt into shards by a hash of their content, which a retried task
     repeats exactly, and its partners in ``other`` are copied to each shard. Other keys pay nothing.
+    Returns the two sides and the columns to join them on, which include ``_shard`` if a key is heavy.
     """
     width = shuffle_width(rows.sparkSession)
     join_keys = list(keys)
     heavy = heavy_keys(rows, keys, rows_per_shard)
     if heavy is not None:
-        shards = f"int(least(ceil(coalesce(_rows, 1) / {rows_per_shard}), {8 * width}))"
-        shard = F.pmod(F.hash(*rows.columns), F.expr(shards))
-        every_shard = F.expr(f"explode(sequence(0, {shards} - 1))")
-        rows = null_safe_join(rows, heavy, keys, "left").withColumn("_shard", shard).drop("_rows")
+        shards = F.expr(f"int(least(ceil(coalesce(_rows, 1) / {rows_per_shard}), {_MAX_SHARDS_PER_TASK * width}))")
+        own_shard = F.pmod(F.hash(*rows.columns), shards)
+        every_shard = F.explode(F.sequence(F.lit(0), shards - 1))
+        rows = null_safe_join(rows, heavy, keys, "left").withColumn("_shard", own_shard).drop("_rows")
         other = null_safe_join(other, heavy, keys, "left").withColumn("_shard", every_shard).drop("_rows")
         join_keys.append("_shard")
-    partners = other.repartition(width, *join_keys).hint("merge")
-    return join_on(rows.repartition(width, *join_keys), partners, join_keys, how, condition).drop("_shard")
+    return rows.repartition(width, *join_keys), other.repartition(width, *join_keys).hint("merge"), join_keys
+
+
+def salted_join(
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    condition: str = "true",
+    rows_per_shard: int = ROWS_PER_SHARD,
+) -> DataFrame:
+    """An inner, left or semi shuffle join that splits the heavy keys of ``rows``; see :func:`co_partition`."""
+    return join_on(*co_partition(rows, other, keys, rows_per_shard), how, condition).drop("_shard")
 
 
 class Lookup:
@@ -83,10 +94,8 @@ class Lookup:
         self.table = materialize(table, path)
         self.fits_broadcast = stored_bytes(spark, path) <= broadcast_limit_bytes(spark)
 
-    def attach_to(self, rows: DataFrame, how: str = "left") -> DataFrame:
+    def attach_to(self, rows: DataFrame, how: str = "left", condition: str = "true") -> DataFrame:
+        """Join ``rows`` to the table on its keys and a further SQL ``condition``."""
         if self.fits_broadcast:
-            return rows.join(F.broadcast(self.table), self.keys, how)
-        if rows.isStreaming:
-            # A stream cannot be counted ahead; the size of its batches bounds a heavy key instead.
-            return rows.join(self.table, self.keys, how)
-        return salted_join(rows, self.table, self.keys, how)
+            return join_on(rows, F.broadcast(self.table), self.keys, how, condition)
+        return salted_join(rows, self.table, self.keys, how, condition)

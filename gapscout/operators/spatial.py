@@ -6,24 +6,25 @@ therefore bounded, however many points crowd into one spot.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapscout.functions.geo import EARTH_RADIUS_KM, distance_sql, explode_nearby_tiles, is_located, tile_of
-from gapscout.operators.ordering import first_rows
-from gapscout.operators.skew import join_on, salted_join
+from gapscout.operators.ordering import first_row
+from gapscout.operators.skew import co_partition, join_on, salted_join
 from gapscout.session import broadcast_limit_bytes, shuffle_width
 from gapscout.sources.scratch import materialize
 
 CELL_REACH_KM = 1.5
 POINTS_PER_SHARD = 5_000
-# About 60 MB once every cell is listed in its nine or so tiles.
-MAX_BROADCAST_CELLS = 50_000
+# About 50 MB once every cell is listed in its four or so tiles.
+MAX_BROADCAST_CELLS = 100_000
 
+_POSITION = ("latitude", "longitude")
 _CELL_COLUMNS = ("h3_index", "market_id", "area_km2")
-_DISTANCE = distance_sql("latitude", "longitude", "_centre_latitude", "_centre_longitude") + " AS distance_km"
+_DISTANCE = distance_sql(*_POSITION, "_centre_latitude", "_centre_longitude")
 
 
 class CellIndex:
@@ -34,32 +35,32 @@ class CellIndex:
     """
 
     def __init__(self, grid: DataFrame, reach_km: float = CELL_REACH_KM):
-        cells = grid.select(*_CELL_COLUMNS, "latitude", "longitude")
-        self._reach_km = float(reach_km)
+        cells = grid.select(*_CELL_COLUMNS, *_POSITION)
+        self._reach = f"double({reach_km})"
         self._is_small = broadcast_limit_bytes(grid.sparkSession) >= 0 and cells.count() <= MAX_BROADCAST_CELLS
-        self._tiles = _in_nearby_tiles(cells if self._is_small else _dealt_out(cells), reach_km)
+        self._tiles = _in_nearby_tiles(cells if self._is_small else _dealt_out(cells), self._reach)
 
     def assign_cells(self, points: DataFrame, key: Sequence[str]) -> DataFrame:
         """Add the cell's ``h3_index``, ``market_id``, ``area_km2`` and ``distance_km``, or nulls.
 
         ``points`` has one row per ``key``.
         """
-        in_reach = f"distance_km <= {self._reach_km}D"
-        found = [f"if({in_reach}, {name}, NULL) AS {name}" for name in [*_CELL_COLUMNS, "distance_km"]]
-        return self._nearest(points, key, "left").selectExpr(*points.columns, *found)
+        return self._nearest(points, key, "left")
 
     def on_grid(self, points: DataFrame, key: Sequence[str]) -> DataFrame:
         """:meth:`assign_cells`, keeping only the points that have a cell."""
-        return self._nearest(points.where(is_located()), key, "inner").where(f"distance_km <= {self._reach_km}D")
+        return self._nearest(points.where(is_located()), key, "inner")
 
     def _nearest(self, points: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-        tiled, near = _in_own_tile(points, self._reach_km), _roughly_within(self._reach_km)
+        placed = _in_own_tile(points, self._reach)
         if self._is_small:
-            pairs = join_on(tiled, F.broadcast(self._tiles), ["tile"], how, near)
+            cells, join_keys = F.broadcast(self._tiles), ["tile"]
         else:
-            pairs = salted_join(tiled, self._tiles, ["tile"], how, near, POINTS_PER_SHARD)
-        measured = pairs.selectExpr(*points.columns, *_CELL_COLUMNS, _DISTANCE)
-        return first_rows(measured, key, ["distance_km", "h3_index"], 1).drop("list_position")
+            placed, cells, join_keys = co_partition(placed, self._tiles, ["tile"], POINTS_PER_SHARD)
+        pairs = join_on(placed, cells, join_keys, how, _within(self._reach))
+        measured = pairs.selectExpr(*points.columns, *join_keys, *_CELL_COLUMNS, f"{_DISTANCE} AS distance_km")
+        # A point's pairs already lie in one task. Naming the join keys tells Spark so, and saves a shuffle.
+        return first_row(measured, [*key, *join_keys], ["distance_km", "h3_index"]).drop(*join_keys)
 
 
 def pairs_within(
@@ -72,56 +73,68 @@ def pairs_within(
     """Each centre with every point at most ``radius_km`` away that agrees with it in ``same``.
 
     Both sides have ``latitude`` and ``longitude``, and the centres are spaced like grid cells. The
-    radius is a number, or SQL over the ``same`` columns. The result has the other columns of both
-    sides and ``distance_km``. Crowded tiles are looked for and split among tasks, unless the points
-    are known to be spaced as well.
+    radius is a number, or SQL over the ``same`` columns. The result has the centre's columns, the
+    point's others and ``distance_km``. Crowded tiles are looked for and split among tasks, unless the
+    points are known to be spaced as well.
     """
     radius, keys = f"double({radius_km})", ["tile", *same]
     placed = _in_own_tile(points.where(is_located()), radius)
+    reaching = _in_nearby_tiles(_dealt_out(centres), radius)
     if points_may_crowd:
-        reaching = _in_nearby_tiles(_dealt_out(centres), radius)
-        pairs = salted_join(placed, reaching, keys, "inner", _roughly_within(radius), POINTS_PER_SHARD)
+        pairs = salted_join(placed, reaching, keys, "inner", _within(radius), POINTS_PER_SHARD)
     else:
-        pairs = join_on(placed, _in_nearby_tiles(centres, radius).hint("merge"), keys, "inner", _roughly_within(radius))
-    columns = [name for name in dict.fromkeys(centres.columns + points.columns) if name not in ("latitude", "longitude")]
-    return pairs.selectExpr(*columns, _DISTANCE).where(f"distance_km <= {radius}")
+        pairs = join_on(placed, reaching.hint("merge"), keys, "inner", _within(radius))
+    columns = dict.fromkeys(centres.columns + points.columns)
+    selected = [f"_centre_{column} AS {column}" if column in _POSITION else column for column in columns]
+    return pairs.selectExpr(*selected, f"{_DISTANCE} AS distance_km")
 
 
-def nearest_distance(grid: DataFrame, points: DataFrame, layers: Sequence[str], radii_km: Sequence[float]) -> DataFrame:
-    """Each cell's ``distance_km`` to the nearest point of every ``layer``, up to the last radius.
+def nearest_distance(
+    grid: DataFrame, points: DataFrame, layers: Mapping[str, str], radii_km: Sequence[float]
+) -> DataFrame:
+    """Every cell's distance to the nearest point of each ``layer``; null beyond the last radius.
 
-    The search widens through the radii, and a cell goes on only for the layers it has not found
-    yet. Where points are dense, it thus meets only those close by.
+    ``layers`` maps each layer to the column for its distance. The search widens through the radii,
+    and a cell goes on only for the layers it has not found yet. Where points are dense, it thus meets
+    only those close by.
     """
+    cell = ["h3_index", *_POSITION]
+    wanted = points.where(is_located() & F.col("layer").isin(*layers))
+    places = materialize(wanted.select("layer", *_POSITION).distinct())
 
-    def closest(pairs: DataFrame) -> DataFrame:
-        return pairs.groupBy("h3_index", "layer").agg(F.min("distance_km").alias("distance_km"))
+    def with_closest(known: DataFrame, pairs: DataFrame) -> DataFrame:
+        in_columns = [F.when(F.col("layer") == layer, F.col("distance_km")).alias(layers[layer]) for layer in layers]
+        candidates = known.unionByName(pairs.select(*cell, *in_columns), allowMissingColumns=True)
+        return candidates.groupBy(*cell).agg(*[F.min(column).alias(column) for column in layers.values()])
 
-    wanted = points.where(is_located() & F.col("layer").isin(*layers))
-    places = materialize(wanted.select("layer", "latitude", "longitude").distinct())
-    centres = grid.select("h3_index", "latitude", "longitude")
-    searches = centres.withColumn("layer", F.explode(F.lit(list(layers))))
-    found = closest(pairs_within(centres, places, radii_km[0]))
+    found = with_closest(grid.select(*cell), pairs_within(grid.select(*cell), places, radii_km[0]))
+    unfound_layers = F.array(*[F.when(F.isnull(column), layer) for layer, column in layers.items()])
     for radius_km in radii_km[1:]:
         found = materialize(found)
-        unanswered = searches.join(found, ["h3_index", "layer"], "left_anti")
-        found = found.unionByName(closest(pairs_within(unanswered, places, radius_km, same=["layer"])))
-    return found
+        searches = found.select(*cell, F.explode(unfound_layers).alias("layer")).where("layer IS NOT NULL")
+        found = with_closest(found, pairs_within(searches, places, radius_km, same=["layer"]))
+    return found.drop(*_POSITION)
 
 
 def _dealt_out(centres: DataFrame) -> DataFrame:
-    """Spread centres over all tasks before tiling multiplies them about ninefold."""
-    return centres.repartition(shuffle_width(centres.sparkSession), "latitude", "longitude")
+    """Spread centres over all tasks before tiling multiplies them."""
+    return centres.repartition(shuffle_width(centres.sparkSession), *_POSITION)
+
 
+def _tile_km(radius: str) -> str:
+    """Tiles are as wide as the search circle: smaller ones copy each centre more, larger ones test more pairs."""
+    return f"(2 * {radius})"
 
-def _in_nearby_tiles(centres: DataFrame, radius_km: float | str) -> DataFrame:
+
+def _in_nearby_tiles(centres: DataFrame, radius: str) -> DataFrame:
     located = centres.where(is_located()).selectExpr("*", *_direction("_centre"))
-    tiled = explode_nearby_tiles(located, radius_km, radius_km)
-    return tiled.withColumnsRenamed({"latitude": "_centre_latitude", "longitude": "_centre_longitude"})
+    tiled = explode_nearby_tiles(located, _tile_km(radius), radius)
+    return tiled.withColumnsRenamed({column: f"_centre_{column}" for column in _POSITION})
 
 
-def _in_own_tile(points: DataFrame, radius_km: float | str) -> DataFrame:
-    return points.selectExpr("*", *_direction("_point")).withColumn("tile", F.when(is_located(), tile_of(radius_km)))
+def _in_own_tile(points: DataFrame, radius: str) -> DataFrame:
+    tile = F.when(is_located(), tile_of(_tile_km(radius)))
+    return points.selectExpr("*", *_direction("_point")).withColumn("tile", tile)
 
 
 def _direction(name: str) -> list[str]:
@@ -133,7 +146,12 @@ def _direction(name: str) -> list[str]:
     ]
 
 
-def _roughly_within(radius_km: float | str) -> str:
-    """A slightly generous test by dot product, which discards most pairs without any trigonometry."""
+def _within(radius: str) -> str:
+    """Whether a pair is at most ``radius`` apart.
+
+    The dot product of the two directions decides without trigonometry; only pairs within its rounding
+    error of the limit have their distance worked out.
+    """
     dot_product = "_centre_x * _point_x + _centre_y * _point_y + _centre_z * _point_z"
-    return f"{dot_product} >= cos({radius_km} / {EARTH_RADIUS_KM}D) - 1e-14"
+    margin = f"{dot_product} - cos({radius} / {EARTH_RADIUS_KM}D)"
+    return f"{margin} > -1e-14 AND ({margin} > 1e-14 OR {_DISTANCE} <= {radius})"

@@ -2,101 +2,88 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gapscout.operators.ordering import OrderedGroups, first_rows
-from gapscout.operators.skew import Lookup, heavy_keys
-from gapscout.sources.scratch import materialize
+from gapscout.operators.ordering import OrderedGroups, first_row
+from gapscout.operators.skew import ROWS_PER_SHARD, Lookup, heavy_keys, null_safe_join, split_heavy
 
-MAX_LISTED_VERSIONS = 64
+MAX_JOINED_PERIODS = 64
 
 
 def latest(rows: DataFrame, keys: Sequence[str], *order_by: str) -> DataFrame:
     """Each key's last row by ``order_by``, once. Tasks thin their own rows before the shuffle."""
-    return first_rows(rows, keys, [F.desc(column) for column in order_by], 1, "_version").drop("_version")
+    return first_row(rows, keys, [F.desc(column) for column in order_by])
 
 
 def earliest(rows: DataFrame, keys: Sequence[str], *order_by: str) -> DataFrame:
     """Each key's first row by ``order_by``, once."""
-    return first_rows(rows, keys, order_by, 1, "_version").drop("_version")
+    return first_row(rows, keys, order_by)
 
 
-def changes(rows: DataFrame, key: str, time: str, attributes: Sequence[str]) -> DataFrame:
-    """Each key's first observation, and those whose attributes differ from the one before."""
-    return _run_starts(rows, OrderedGroups([key], [time]), attributes).select(key, time, "state.*")
-
-
-def _run_starts(rows: DataFrame, timeline: OrderedGroups, attributes: Sequence[str]) -> DataFrame:
-    """The observations that begin a run of equal ``state``; ``seen`` numbers them among all of the key."""
-    identity = [*timeline.group_by, *timeline.order_by]
-    observations = rows.selectExpr(*identity, *attributes).distinct()
-    states = timeline.slice(observations.selectExpr(*identity, f"struct({', '.join(attributes)}) AS state"))
-    compared = timeline.scan(states, sums={"seen": "1"}, previous={"earlier_state": "state"})
-    return compared.where("NOT state <=> earlier_state").drop("earlier_state")
-
-
-def validity_periods(rows: DataFrame, key: str, time: str, attributes: Sequence[str]) -> DataFrame:
+def validity_periods(
+    rows: DataFrame, key: str, time: str, attributes: Sequence[str], max_rows_in_task: int = ROWS_PER_SHARD
+) -> DataFrame:
     """Collapse repeated observations of a key into one row per unbroken run of equal attributes.
 
     Adds ``version_no``, ``valid_from``, ``valid_to`` (null for the last) and ``times_loaded``. Rows
-    that share key and time must be copies, and count once.
+    that share key and time must be copies, and count once. A key with more than ``max_rows_in_task``
+    rows is divided among tasks by time.
     """
     timeline = OrderedGroups([key], [time])
-    starts = materialize(_run_starts(rows, timeline, attributes))
-    numbered = timeline.scan(starts, sums={"version_no": "1"}, following={"successor": f"struct({time}, seen)"})
-    return numbered.selectExpr(
-        key,
-        "version_no",
-        "state.*",
-        f"{time} AS valid_from",
-        f"successor.{time} AS valid_to",
-        "coalesce(successor.seen, seen_total + 1) - seen AS times_loaded",
-    )
+
+    def periods(observations: DataFrame, scan: Callable[..., DataFrame]) -> DataFrame:
+        states = observations.withColumn("state", F.struct(*attributes)).drop(*attributes)
+        compared = scan(states, sums={"seen": "1"}, previous={"earlier_state": "state"})
+        changes = compared.where("NOT state <=> earlier_state")
+        numbered = scan(changes, sums={"version_no": "1"}, following={"successor": f"struct({time}, seen)"})
+        return numbered.selectExpr(
+            key,
+            "version_no",
+            "state.*",
+            f"{time} AS valid_from",
+            f"successor.{time} AS valid_to",
+            "coalesce(successor.seen, seen_total + 1) - seen AS times_loaded",
+        )
+
+    short, long = split_heavy(rows.select(key, time, *attributes), [key], max_rows_in_task)
+    result = periods(short.repartition(key).distinct(), timeline.scan_small_groups)
+    return result if long is None else result.unionByName(periods(timeline.slice(long.distinct()), timeline.scan))
 
 
 def as_of_join(
-    events: DataFrame,
-    versions: DataFrame,
-    key: str,
-    event_time: str,
-    version_time: str,
-    max_listed_versions: int = MAX_LISTED_VERSIONS,
+    events: DataFrame, periods: DataFrame, key: str, event_time: str, max_joined_periods: int = MAX_JOINED_PERIODS
 ) -> DataFrame:
-    """Give every event the other columns of its key's newest version at or before the event.
+    """Give every event the attributes that its key had at the time, or nulls before the first period.
 
-    They are null where there is no such version. ``versions`` has one row per key and time. A key
-    with a short history carries it as a list that each event searches. The events of a key with a
-    long one are merged with its versions into one distributed timeline, so no event is ever paired
-    with more than ``max_listed_versions`` of them.
+    ``periods`` has the key, ``valid_from`` and ``valid_to`` of :func:`validity_periods`, and the
+    attributes. A key with a short history is joined to all its periods. The events of a key with a
+    long one are merged with its periods into one distributed timeline, so no event is ever compared
+    with more than ``max_joined_periods`` of them.
     """
-    attributes = ", ".join(column for column in versions.columns if column not in (key, version_time))
-    states = materialize(versions.selectExpr(key, f"{version_time} AS _time", f"struct({attributes}) AS _state"))
-    long_histories = heavy_keys(states, [key], max_listed_versions)
-    if long_histories is None:
-        return _search_listed_history(events, states, key, event_time)
-
-    def part(rows: DataFrame, how: str) -> DataFrame:
-        return rows.join(long_histories, key, how).select(*rows.columns)
+    attributes = [column for column in periods.columns if column not in (key, "valid_from", "valid_to")]
+    history = Lookup(periods, [key])
 
-    searched = _search_listed_history(part(events, "left_anti"), part(states, "left_anti"), key, event_time)
-    return searched.unionByName(_merge_timelines(part(events, "left_semi"), part(states, "left_semi"), key, event_time))
+    def joined(some_events: DataFrame) -> DataFrame:
+        in_force = f"valid_from <= {event_time} AND ({event_time} < valid_to OR valid_to IS NULL)"
+        return history.attach_to(some_events, "left", in_force).select(*events.columns, *attributes)
 
-
-def _search_listed_history(events: DataFrame, states: DataFrame, key: str, event_time: str) -> DataFrame:
-    histories = states.groupBy(key).agg(F.expr("sort_array(collect_list(struct(_time, _state)), false) AS _history"))
-    in_force = f"get(filter(_history, version -> version._time <= {event_time}), 0)._state"
-    attached = Lookup(histories, [key]).attach_to(events)
-    return attached.selectExpr(*events.columns, f"inline(array({in_force}))")
+    long_histories = heavy_keys(history.table, [key], max_joined_periods)
+    if long_histories is None:
+        return joined(events)
+    their_events = null_safe_join(events, long_histories, [key], "left_semi")
+    their_periods = history.table.join(long_histories, key, "left_semi").withColumn("_state", F.struct(*attributes))
+    merged = _merge_timelines(their_events, their_periods, key, event_time)
+    return joined(null_safe_join(events, long_histories, [key], "left_anti")).unionByName(merged)
 
 
-def _merge_timelines(events: DataFrame, states: DataFrame, key: str, event_time: str) -> DataFrame:
-    # A version sorts before the events of its own instant; the hash lets simultaneous events split.
+def _merge_timelines(events: DataFrame, periods: DataFrame, key: str, event_time: str) -> DataFrame:
+    # A period sorts before the events of its first instant; the hash lets simultaneous events split.
     timeline = OrderedGroups([key], ["_time", "_is_event", "_spread"])
     marked_events = events.selectExpr("*", f"{event_time} AS _time", "true AS _is_event", "hash(*) AS _spread")
-    marked_states = states.selectExpr("*", "false AS _is_event", "0 AS _spread")
-    merged = timeline.slice(marked_events.unionByName(marked_states, allowMissingColumns=True))
+    marked_periods = periods.selectExpr(key, "_state", "valid_from AS _time", "false AS _is_event", "0 AS _spread")
+    merged = timeline.slice(marked_events.unionByName(marked_periods, allowMissingColumns=True))
     filled = timeline.scan(merged, previous={"in_force": "_state"})
     return filled.where("_is_event").select(*events.columns, "in_force.*")

@@ -7,7 +7,7 @@ from enum import StrEnum
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gapscout.operators.ordering import first_rows, rank_descending
+from gapscout.operators.ordering import first_row, rank_descending
 from gapscout.planning.scenarios import BASELINE, name_intervention
 
 OPTION_COLUMNS = (
@@ -98,6 +98,7 @@ def price_scenarios(
 
 
 def keep_improving(priced: DataFrame) -> DataFrame:
+    """The builds whose uplift is positive."""
     return priced.where(f"intervention_type > {BASELINE.type} AND score_uplift > 0")
 
 
@@ -109,10 +110,18 @@ def worthwhile_builds(
 
 
 def rank_builds(builds: DataFrame) -> DataFrame:
-    """Rank each date's builds by return, within their market and overall. Unknown returns come last."""
+    """Rank each date's builds by return, within their market and overall. Unknown returns come last.
+
+    The partitions of the result follow each other in rank order.
+    """
     return rank_descending(builds, "roi_ratio", RANKS)
 
 
+def rank_in_market(builds: DataFrame) -> DataFrame:
+    """:func:`rank_builds` for readers that do not need the global rank."""
+    return rank_descending(builds, "roi_ratio", {"roi_rank_in_market": RANKS["roi_rank_in_market"]})
+
+
 def build_list(
     predictions: DataFrame, snapshot: DataFrame, direction: Direction = Direction.SCORE_INCREASE
 ) -> DataFrame:
@@ -123,5 +132,4 @@ def build_list(
 def best_build_per_cell(builds: DataFrame) -> DataFrame:
     """Each cell's build with the highest known return, ties to the lowest type."""
     by_return = [F.desc("roi_ratio"), "intervention_type"]
-    best = first_rows(builds.where("roi_ratio IS NOT NULL"), ["h3_index", "scenario_date"], by_return, 1)
-    return best.drop("list_position")
+    return first_row(builds.where("roi_ratio IS NOT NULL"), ["h3_index", "scenario_date"], by_return)

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from gapscout.catalog import GAP_THRESHOLD
 from gapscout.features.grid import neighbour_pairs
 from gapscout.functions.cells import parent_cell
+from gapscout.ingest.geospatial import records_in_cells
+from gapscout.ingest.inventory import tower_sites
 from gapscout.operators.graphs import choose_spaced, connected_components
 from gapscout.operators.skew import Lookup
 from gapscout.operators.spatial import pairs_within
@@ -21,6 +23,15 @@ ZOOM_RESOLUTIONS = (4, 5, 6)
 TOWER_SPACING_KM = 5.0
 
 
+def _by_zoom_level(finest: DataFrame, resolutions: Sequence[int]) -> GroupedData:
+    """Group the totals of each ``finest_parent`` under its ``parent_index`` at every ``zoom_resolution``."""
+    zooms = [
+        F.struct(F.expr(f"{level}L AS zoom_resolution"), parent_cell(level, "finest_parent").alias("parent_index"))
+        for level in resolutions
+    ]
+    return finest.select("*", F.inline(F.array(*zooms))).groupBy("zoom_resolution", "parent_index")
+
+
 def score_heatmap(
     predictions: DataFrame, snapshot: DataFrame, resolutions: Sequence[int] = ZOOM_RESOLUTIONS
 ) -> DataFrame:
@@ -43,21 +54,33 @@ def score_heatmap(
             F.expr("sum(weight) AS weight"),
         )
     )
-    zooms = [
-        F.struct(F.expr(f"{level}L AS zoom_resolution"), parent_cell(level, "finest_parent").alias("parent_index"))
-        for level in resolutions
-    ]
-    return (
-        finest.select("*", F.inline(F.array(*zooms)))
-        .groupBy("zoom_resolution", "parent_index")
-        .agg(
-            F.expr("sum(cells) AS cells"),
-            F.expr("sum(gap_cells) AS gap_cells"),
-            F.expr("sum(score_sum) / sum(cells) AS mean_score"),
-            F.expr("max(max_score) AS max_score"),
-            F.expr("sum(weighted_sum) / sum(weight) AS population_weighted_score"),
-        )
+    return _by_zoom_level(finest, resolutions).agg(
+        F.expr("sum(cells) AS cells"),
+        F.expr("sum(gap_cells) AS gap_cells"),
+        F.expr("sum(score_sum) / sum(cells) AS mean_score"),
+        F.expr("max(max_score) AS max_score"),
+        F.expr("sum(weighted_sum) / sum(weight) AS population_weighted_score"),
+    )
+
+
+def map_layers(
+    inventory: DataFrame, geo_layers: DataFrame, cells: CellIndex, resolutions: Sequence[int] = ZOOM_RESOLUTIONS
+) -> DataFrame:
+    """What a map lays over :func:`score_heatmap`: active towers, competitors, residents and roads per hexagon."""
+    towers = cells.on_grid(tower_sites(inventory).where("status = 'active'"), ["tower_id"])
+    mapped = records_in_cells(geo_layers, cells, "competitor", "population", "road")
+    totals = {
+        "towers": "count_if(layer = 'tower')",
+        "competitor_sites": "count_if(layer = 'competitor')",
+        "residents": "coalesce(sum(residents) FILTER (WHERE layer = 'population'), 0)",
+        "road_points": "count_if(layer = 'road')",
+    }
+    finest = (
+        mapped.unionByName(towers.selectExpr("h3_index", "'tower' AS layer"), allowMissingColumns=True)
+        .groupBy(parent_cell(max(resolutions)).alias("finest_parent"))
+        .agg(*[F.expr(total).alias(name) for name, total in totals.items()])
     )
+    return _by_zoom_level(finest, resolutions).agg(*[F.sum(name).alias(name) for name in totals])
 
 
 def coverage_gap_regions(predictions: DataFrame, grid: DataFrame, threshold: float = GAP_THRESHOLD) -> DataFrame:

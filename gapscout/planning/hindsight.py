@@ -1,22 +1,26 @@
-"""Looking back at real builds: did the list foresee them, and did they improve the signal?"""
+"""Real builds against the model: did the list foresee them, and did they improve coverage?"""
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gapscout.features.radio import weak_signal_share
+from gapscout.features.labels import drive_tests
+from gapscout.features.radio import WEAK_RSRP_DBM
 from gapscout.functions.clock import utc_date
 from gapscout.ingest.inventory import tower_sites
 from gapscout.ingest.telemetry import attributable, in_range_sql
 from gapscout.operators.quantiles import Summary, median
 from gapscout.operators.skew import Lookup
-from gapscout.operators.spatial import CellIndex
+from gapscout.operators.spatial import CellIndex, pairs_within
 from gapscout.planning.lookups import best_ranked_cells
 from gapscout.sources.scratch import materialize
 
+IMPACT_DAYS = 90
+ALTERNATIVE_RADIUS_KM = 5.0
+
 
 def backtest(
     build_list: DataFrame, inventory: DataFrame, cells: CellIndex, list_date: date, top_n: int = 100, months: int = 12
@@ -35,33 +39,113 @@ def backtest(
     )
 
 
-def build_signal_impact(inventory: DataFrame, archive: DataFrame, cells: CellIndex, days: int = 90) -> DataFrame:
-    """Signal in each site's cell in the ``days`` before and after it went live.
+def planned_site_review(
+    build_list: DataFrame,
+    inventory: DataFrame,
+    grid: DataFrame,
+    top_n: int = 100,
+    radius_km: float = ALTERNATIVE_RADIUS_KM,
+) -> DataFrame:
+    """Whether the list backs each planned tower on the grid, and where nearby it would rather build.
+
+    The ``verdict`` is ``agrees`` if the tower's cell ranks up to ``top_n`` in its market, otherwise
+    ``ranked_low`` or ``unlisted``. ``better_cell`` is the best of the market's top cells within
+    ``radius_km``, if that outranks the tower's own.
+    """
+    ranks = materialize(best_ranked_cells(build_list))
+    planned = CellIndex(grid).on_grid(tower_sites(inventory).where("status = 'planned'"), ["tower_id"])
+    sites = materialize(planned.join(ranks, "h3_index", "left").drop("distance_km"))
+    top_cells = grid.join(ranks.where(F.col("best_rank") <= top_n), "h3_index").selectExpr(
+        "h3_index AS better_cell", "best_rank AS better_rank", "market_id", "latitude", "longitude"
+    )
+    alternatives = (
+        pairs_within(top_cells, sites, radius_km, same=["market_id"])
+        .where("better_rank < best_rank OR best_rank IS NULL")
+        .groupBy("tower_id")
+        .agg(F.min(F.struct("better_rank", "better_cell", "distance_km")).alias("best"))
+    )
+    verdict = F.when(F.col("best_rank") <= top_n, "agrees").when(F.col("best_rank") > top_n, "ranked_low")
+    return sites.join(alternatives, "tower_id", "left").select(
+        "tower_id",
+        "h3_index",
+        "market_id",
+        "best_rank",
+        verdict.otherwise("unlisted").alias("verdict"),
+        "best.better_cell",
+        "best.better_rank",
+        F.col("best.distance_km").alias("better_cell_km"),
+    )
+
+
+def drive_test_impact(inventory: DataFrame, mapped: DataFrame, cells: CellIndex, days: int = IMPACT_DAYS) -> DataFrame:
+    """Per market, how often drive tests found a gap in the ``days`` before and after a cell's newest launch.
 
-    Sites that share a cell and a date share one measurement, so a sample is used at most once per
-    day of the period however many towers stand in its cell. Sites need samples on both sides.
+    Revenue takes a year or more to show whether a build worked; this is the early sign. ``mapped``
+    holds map records with their cell.
+    """
+    towers = cells.on_grid(tower_sites(inventory), ["tower_id"])
+    launches = Lookup(towers.groupBy("h3_index").agg(F.max("commissioned_date").alias("launched")), ["h3_index"])
+    before, after = "FILTER (WHERE observed_date < launched)", "FILTER (WHERE observed_date >= launched)"
+    return (
+        launches.attach_to(drive_tests(mapped), "inner")
+        .where(F.datediff("observed_date", "launched").between(-days, days - 1))
+        .groupBy("market_id")
+        .agg(
+            F.expr("count(DISTINCT h3_index) AS cells"),
+            F.expr(f"count(*) {before} AS tests_before"),
+            F.expr(f"count(*) {after} AS tests_after"),
+            F.expr(f"avg(double(gap_found)) {before} AS gap_rate_before"),
+            F.expr(f"avg(double(gap_found)) {after} AS gap_rate_after"),
+        )
+        .withColumn("gap_rate_change", F.col("gap_rate_after") - F.col("gap_rate_before"))
+    )
+
+
+def build_signal_impact(
+    inventory: DataFrame, archive: DataFrame, cells: CellIndex, days: int = IMPACT_DAYS
+) -> DataFrame:
+    """Signal in each site's cell in the ``days`` before and after it went live; both sides need samples.
+
+    Samples are first counted by cell, day and reading, and sites that share a cell and a date share
+    one measurement. The work is therefore bounded however many samples and towers a cell has.
     """
     launch = ["h3_index", "commissioned_date"]
     dated = tower_sites(inventory).where("commissioned_date IS NOT NULL")
     sites = materialize(cells.on_grid(dated, ["tower_id"]).select("tower_id", *launch))
-    readings = attributable(archive).where(in_range_sql("rsrp_dbm")).select("h3_index", "event_time", "rsrp_dbm")
-    around_launch = (
-        Lookup(sites.select(*launch).distinct(), ["h3_index"])
-        .attach_to(readings, "inner")
-        .withColumn("day", F.datediff(utc_date("event_time"), "commissioned_date"))
-        .where(f"day >= -{int(days)} AND day < {int(days)}")
-        .selectExpr(*launch, "if(day < 0, rsrp_dbm, NULL) AS before", "if(day >= 0, rsrp_dbm, NULL) AS after")
+
+    def period(day: str) -> Column:
+        return F.floor(F.unix_date(day) / days)
+
+    # A launch is compared only with the samples of its own period of ``days`` and the two beside it.
+    nearby_periods = F.explode(F.sequence(period("commissioned_date") - 1, period("commissioned_date") + 1))
+    launches = Lookup(sites.select(*launch).distinct().withColumn("period", nearby_periods), ["h3_index", "period"])
+    readings = (
+        attributable(archive)
+        .where(in_range_sql("rsrp_dbm"))
+        .select("h3_index", utc_date("event_time").alias("day"), "rsrp_dbm")
+        .withColumn("period", period("day"))
+    )
+    tallies = launches.attach_to(readings, "left_semi").groupBy(*readings.columns).agg(F.count("*").alias("samples"))
+    around_launch = materialize(
+        launches.attach_to(tallies, "inner")
+        .where(F.datediff("day", "commissioned_date").between(-days, days - 1))
+        .groupBy(
+            *launch,
+            F.expr("if(day < commissioned_date, rsrp_dbm, NULL) AS before"),
+            F.expr("if(day >= commissioned_date, rsrp_dbm, NULL) AS after"),
+        )
+        .agg(F.sum("samples").alias("samples"))
     )
     sides = ("before", "after")
-    counts = {f"samples_{side}": f"count({side})" for side in sides}
+    counts = {f"samples_{side}": f"sum(if({side} IS NULL, 0, samples))" for side in sides}
+    weak_counts = {f"weak_{side}": f"sum(if({side} < {WEAK_RSRP_DBM}, samples, 0))" for side in sides}
     medians = {f"rsrp_median_{side}": median(side) for side in sides}
-    weak_shares = {f"weak_pct_{side}": weak_signal_share(side) for side in sides}
-    measured = Summary(medians, {**counts, **weak_shares}).by(around_launch, launch)
+    measured = Summary(medians, {**counts, **weak_counts}).of_large_groups(around_launch, launch, weight="samples")
     return sites.join(measured.where("samples_before > 0 AND samples_after > 0"), launch).selectExpr(
         "tower_id",
         *launch,
         *counts,
         *medians,
-        *weak_shares,
+        *[f"weak_{side} / samples_{side} AS weak_pct_{side}" for side in sides],
         "round(rsrp_median_after - rsrp_median_before, 2) AS rsrp_gain_db",
     )

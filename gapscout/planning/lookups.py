@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapscout.functions.clock import utc_text
@@ -49,22 +49,29 @@ def latest_cell_score(scores: DataFrame) -> DataFrame:
 
 
 def with_time_as_text(scores: DataFrame) -> DataFrame:
+    """``scored_at`` as ISO text in UTC, the way callers are shown it."""
     return scores.withColumn("scored_at", utc_text("scored_at"))
 
 
-def top_attributions(attributions: DataFrame, count: int = TOP_FEATURES) -> DataFrame:
-    """Each cell's features that weigh most, in either direction, from the rows of one run."""
-    return first_rows(attributions, ["h3_index"], [F.expr("-abs(shap_value)"), "feature_name"], count)
+def strongest_features(attributions: Column, count: int = TOP_FEATURES) -> Column:
+    """The entries that weigh most, in either direction, of an array of ``feature_name`` and ``shap_value``."""
+    weighed = F.transform(attributions, lambda entry: F.struct(-F.abs(entry["shap_value"]), entry.alias("entry")))
+    return F.slice(F.sort_array(weighed), 1, count)["entry"]
 
 
-def cell_report(latest_scores: DataFrame, attributions: DataFrame, count: int = TOP_FEATURES) -> DataFrame:
-    """Each cell's newest score with a list of its strongest features, empty if it was not explained."""
-    in_order = "sort_array(collect_list(struct(list_position, feature_name, double(shap_value) AS shap_value)))"
-    listed = f"transform({in_order}, top -> struct(top.feature_name, top.shap_value)) AS strongest"
-    reasons = top_attributions(attributions, count).groupBy("h3_index").agg(F.expr(listed))
+def attribution_lists(stored_attributions: DataFrame) -> DataFrame:
+    """The stored rows of one run as one array of ``attributions`` per cell, with an entry for each feature."""
+    entry = F.struct("feature_name", F.col("shap_value").cast("double").alias("shap_value"))
+    return stored_attributions.groupBy("h3_index").agg(F.collect_list(entry).alias("attributions"))
+
+
+def cell_report(latest_scores: DataFrame, explained: DataFrame, count: int = TOP_FEATURES) -> DataFrame:
+    """Each cell's newest score with the strongest of its ``attributions``; none if it was not explained."""
+    reasons = explained.select("h3_index", strongest_features(F.col("attributions"), count).alias("strongest"))
+    # Spark takes an array for one entry when it estimates sizes, and would broadcast too many of these.
     return (
         with_time_as_text(latest_scores)
-        .join(reasons, "h3_index", "left")
+        .join(reasons.hint("merge"), "h3_index", "left")
         .selectExpr(
             "h3_index",
             "market_id",

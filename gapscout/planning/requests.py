@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gapscout.functions.geo import located_sql
 from gapscout.model.ensemble import TreeEnsemble
@@ -17,6 +18,7 @@ MIN_RESOLUTION, MAX_RESOLUTION = 7, 9
 
 
 def buildable_cells(snapshot: DataFrame) -> Lookup:
+    """The cells of a snapshot that requests may ask about."""
     return Lookup(scenario_candidates(snapshot).selectExpr("h3_index", "true AS is_buildable"), ["h3_index"])
 
 
@@ -27,8 +29,8 @@ def place_requests(requests: DataFrame, cells: CellIndex, buildable: Lookup) ->
     that lists no types at all asks for every build.
     """
     every_build = f"array({', '.join(f'{build.type}L' for build in BUILDS)})"
-    resolution = f"coalesce(h3_resolution, {DEFAULT_RESOLUTION})"
-    is_valid = f"{located_sql()} AND market_id IS NOT NULL AND {resolution} BETWEEN {MIN_RESOLUTION} AND {MAX_RESOLUTION}"
+    known_resolution = f"coalesce(h3_resolution, {DEFAULT_RESOLUTION}) BETWEEN {MIN_RESOLUTION} AND {MAX_RESOLUTION}"
+    is_valid = f"{located_sql()} AND market_id IS NOT NULL AND {known_resolution}"
     asked = requests.selectExpr(
         "request_id",
         "latitude",
@@ -61,3 +63,33 @@ def point_scenarios(
     questions = submitted.selectExpr("request_id", "h3_index", "explode(intervention_types) AS intervention_type")
     details = [column for column in OPTION_COLUMNS if column not in ("scenario_date", "intervention_type")]
     return returns.attach_to(questions, "inner").selectExpr("request_id", "intervention_type", *details)
+
+
+def recommendation_cards(answers: DataFrame) -> DataFrame:
+    """For each request in :func:`point_scenarios`, the helpful build with the best return, also as a sentence."""
+    option = F.struct("intervention_name", "capex_usd", "coverage_opportunity_score", "roi_ratio")
+    preference = F.expr("if(score_uplift > 0 AND roi_ratio > 0, struct(roi_ratio, -intervention_type), NULL)")
+    advice = F.format_string(
+        "A %s for $%,.0f takes the gap score from %.1f to %.1f and pays back in %,d months.",
+        F.translate("best.intervention_name", "_", " "),
+        "best.capex_usd",
+        "baseline_score",
+        "best.coverage_opportunity_score",
+        "payback_months",
+    )
+    no_advice = "None of the builds asked about is known to pay back here."
+    return (
+        answers.groupBy("request_id", "h3_index", "market_id", "baseline_score")
+        .agg(F.count("*").alias("options_compared"), F.max_by(option, preference).alias("best"))
+        .withColumn("payback_months", F.ceil(12 / F.col("best.roi_ratio")))
+        .select(
+            "request_id",
+            "h3_index",
+            "market_id",
+            "options_compared",
+            F.col("best.intervention_name").alias("recommended"),
+            "best.roi_ratio",
+            "payback_months",
+            F.when(F.col("best").isNull(), no_advice).otherwise(advice).alias("advice"),
+        )
+    )

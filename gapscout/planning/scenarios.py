@@ -35,6 +35,8 @@ class Effect:
 
 @dataclass(frozen=True)
 class Intervention:
+    """Something that can be built in a cell: its cost, and its effect on each feature that it changes."""
+
     type: int
     name: str
     capex_usd: float

@@ -40,12 +40,13 @@ def _stamped(rows: DataFrame) -> DataFrame:
     return rows.withColumn("scored_at", F.current_timestamp())
 
 
-def _ranked_in_order(stamped_builds: DataFrame) -> DataFrame:
-    ranked = rank_builds(stamped_builds).selectExpr(*OPTION_COLUMNS, *RANKS, "scored_at")
-    return ranked.repartitionByRange("scenario_date", *_LIST_ORDER)
+def _ranked(stamped_builds: DataFrame) -> DataFrame:
+    return rank_builds(stamped_builds).selectExpr(*OPTION_COLUMNS, *RANKS, "scored_at")
 
 
-def write_scenarios(snapshot: DataFrame, warehouse: Warehouse, run_date: date, market_id: str | None = None) -> DataFrame:
+def write_scenarios(
+    snapshot: DataFrame, warehouse: Warehouse, run_date: date, market_id: str | None = None
+) -> DataFrame:
     """Store the scenarios of a date's snapshot in cell order. Cells are sorted before they are multiplied."""
     cells = scenario_candidates(in_market(snapshot, market_id))
     scenarios = scenario_features(cells.repartitionByRange(shuffle_width(warehouse.spark), "h3_index"))
@@ -64,7 +65,8 @@ def write_cell_scores(
     predictions: DataFrame, warehouse: Warehouse, run_date: date, market_id: str | None = None
 ) -> DataFrame:
     """Store each cell's score as it stands, and bring the table of newest scores up to date."""
-    scores = warehouse.replace_market(CELL_SCORES, lookups.cell_scores(predictions), {"scenario_date": run_date}, market_id)
+    day = {"scenario_date": run_date}
+    scores = warehouse.replace_market(CELL_SCORES, lookups.cell_scores(predictions), day, market_id)
     return merge_latest_scores(scores, warehouse)
 
 
@@ -105,7 +107,7 @@ def publish_build_list(
     builds = _stamped(worthwhile_builds(of_run, snapshot, direction))
     if market_id is not None:
         builds = builds.unionByName(warehouse.other_markets(BUILD_LIST, day, market_id, builds.schema))
-    return warehouse.replace(BUILD_LIST, _ranked_in_order(builds), day, _LIST_ORDER)
+    return warehouse.replace(BUILD_LIST, _ranked(builds), day, _LIST_ORDER)
 
 
 def backfill_build_lists(
@@ -119,7 +121,7 @@ def backfill_build_lists(
     if resume:
         stored_dates = map(date.fromisoformat, warehouse.partition_values(BUILD_LIST, "scenario_date"))
         predictions = predictions.where(~F.col("scenario_date").isin(list(stored_dates)))
-    history = _ranked_in_order(_stamped(worthwhile_builds(predictions, tables.snapshot(), direction)))
+    history = _ranked(_stamped(worthwhile_builds(predictions, tables.snapshot(), direction)))
     warehouse.replace_partitions(BUILD_LIST, history, ["scenario_date"], _LIST_ORDER)
     return warehouse.read(BUILD_LIST, schema=history.schema)
 

@@ -26,7 +26,8 @@ def published_cells(spark: SparkSession, warehouse_dir: str, *, cells: Sequence[
     if scores is None:
         raise LookupError(f"no scores have been published in {warehouse_dir}")
     attributions = _one_run(warehouse, ATTRIBUTIONS, "run_date", ATTRIBUTION_SCHEMA)
-    return lookups.cell_report(lookups.only_cells(scores, cells), lookups.only_cells(attributions, cells))
+    explained = lookups.attribution_lists(lookups.only_cells(attributions, cells))
+    return lookups.cell_report(lookups.only_cells(scores, cells), explained)
 
 
 def published_list(

@@ -29,6 +29,7 @@ SHARED_MARKET_MODEL = "shared_market_model"
 UPLIFT_MODELS = "uplift_models"
 MODEL_AUDIT = "model_audit"
 
+_CELL_COLUMNS = ("h3_index", "market_id", GAP_LABEL)
 _RUN_SCHEMA = (
     "scope string, feature_date date, market_id string, n_folds bigint, n_trials bigint, n_samples bigint,"
     f" n_features bigint, label_positive_rate double, threshold double, {SETTINGS_SCHEMA},"
@@ -38,6 +39,8 @@ _RUN_SCHEMA = (
 
 @dataclass(frozen=True)
 class TrainingOptions:
+    """How widely to search for the gap model's settings, and the recall that it must reach."""
+
     n_folds: int = N_FOLDS
     n_trials: int = N_TRIALS
     space: SearchSpace = SearchSpace()
@@ -56,10 +59,8 @@ class TrainedModel:
     def score_cells(self, snapshot: DataFrame) -> DataFrame:
         """Every cell's final score, beside its score from the fold model that never saw it."""
         unseen = self.held_out.selectExpr("h3_index", "fold", f"{GAP_SCORE} AS held_out_score")
-        scored = self.model.score(snapshot, keep=["h3_index", "market_id", GAP_LABEL])
-        return scored.join(unseen, "h3_index", "left").select(
-            "h3_index", "market_id", GAP_LABEL, "fold", "held_out_score", GAP_SCORE
-        )
+        scored = self.model.score(snapshot, keep=_CELL_COLUMNS)
+        return scored.join(unseen, "h3_index", "left").select(*_CELL_COLUMNS, "fold", "held_out_score", GAP_SCORE)
 
 
 def export_training_set(
@@ -140,16 +141,17 @@ def train_market_models(
     def with_own_models() -> DataFrame:
         fitted = market_models.fit_market_models(labeled, markets, settings, seed)
         saved = warehouse.replace(MARKET_MODELS, fitted, day, order_by=["market_id", "tree_no"])
-        return market_models.score_with_market_models(snapshot, markets, saved).withColumn("model_scope", F.lit("market"))
+        scored = market_models.score_with_market_models(snapshot, markets, saved)
+        return scored.withColumn("model_scope", F.lit("market"))
 
     def with_shared_model() -> DataFrame:
         fitted = as_model_table(spark, fit_boosted_trees(labeled, settings, seed))
         saved = TreeEnsemble(warehouse.replace(SHARED_MARKET_MODEL, fitted, day))
-        scored = saved.score(snapshot.join(markets, "market_id", "left_anti"), keep=["h3_index", "market_id", GAP_LABEL])
+        scored = saved.score(snapshot.join(markets, "market_id", "left_anti"), keep=_CELL_COLUMNS)
         return scored.selectExpr("*", "'all' AS model_scope", f"{labeled.count()}L AS training_cells")
 
     own, shared = run_together(spark, [with_own_models, with_shared_model])
-    return own.unionByName(shared).select("h3_index", "market_id", GAP_LABEL, "model_scope", "training_cells", GAP_SCORE)
+    return own.unionByName(shared).select(*_CELL_COLUMNS, "model_scope", "training_cells", GAP_SCORE)
 
 
 def train_uplift_model(tables: SourceTables, warehouse: Warehouse, feature_date: date, seed: int = SEED) -> DataFrame:

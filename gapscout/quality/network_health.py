@@ -7,59 +7,61 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gapscout.features.radio import DROPPED_CALL_RATE, POOR_SINR_DB, in_lookback_sql, weak_signal_share
+from gapscout.features.radio import CALL_SUMS, RSRP_SUMS, SINR_SUMS, lookback_samples, with_signal_ratios
 from gapscout.ingest.telemetry import attributable, in_range_sql, null_out_of_range
 from gapscout.operators.ordering import first_rows
 from gapscout.operators.quantiles import Summary, median, percentile
 from gapscout.operators.skew import Lookup
-from gapscout.operators.versions import as_of_join, changes
+from gapscout.operators.versions import as_of_join, validity_periods
 from gapscout.sources.scratch import materialize
 
-_BAND_SUMMARY = Summary(
-    quantiles={"rsrp_median_dbm": median("rsrp_dbm")},
-    aggregates={
-        "samples": "count(*)",
-        "sectors": "count(DISTINCT sector_id)",
-        "weak_signal_pct": weak_signal_share(),
-        "dropped_call_rate": DROPPED_CALL_RATE,
-    },
-)
+MIN_SECTOR_SAMPLES = 20
 
 
 def band_performance(archive: DataFrame, inventory: DataFrame) -> DataFrame:
-    """Signal per market and band, by the inventory as it stood when each sample was taken."""
+    """Signal per market and band, by the inventory as it stood when each sample was taken.
+
+    The archive is read once, into two small sets of tallies per band: by sector, and by reading.
+    """
     band = ["market_id", "spectrum_band"]
+    sums = {"samples": "1", **RSRP_SUMS, **CALL_SUMS}
     samples = null_out_of_range(attributable(archive)).select(
         "sector_id", "event_time", "rsrp_dbm", "call_attempts", "dropped_calls"
     )
-    assignments = changes(inventory, "sector_id", "ingested_at", band)
-    banded = as_of_join(samples, assignments, "sector_id", "event_time", "ingested_at").fillna("unknown", band)
-    return _BAND_SUMMARY.of_large_groups(banded, band).select(
+    assignments = validity_periods(inventory, "sector_id", "ingested_at", band).drop("version_no", "times_loaded")
+    tallies = materialize(
+        as_of_join(samples, assignments, "sector_id", "event_time")
+        .fillna("unknown", band)
+        .groupingSets([[*band, "sector_id"], [*band, "rsrp_dbm"]], *band, "sector_id", "rsrp_dbm")
+        .agg(*[F.sum(F.expr(term)).alias(name) for name, term in sums.items()])
+    )
+    over_sectors = {name: f"sum({name}) FILTER (WHERE sector_id IS NOT NULL)" for name in sums}
+    summary = Summary({"rsrp_median_dbm": median("rsrp_dbm")}, {"sectors": "count(sector_id)", **over_sectors})
+    return with_signal_ratios(summary.of_large_groups(tallies, band, weight="samples")).select(
         *band, "samples", "sectors", "rsrp_median_dbm", "weak_signal_pct", "dropped_call_rate"
     )
 
 
 def worst_sectors(
-    archive: DataFrame, grid: DataFrame, as_of: date, top_n: int = 10, min_samples: int = 20
+    archive: DataFrame, grid: DataFrame, as_of: date, top_n: int = 10, min_samples: int = MIN_SECTOR_SAMPLES
 ) -> DataFrame:
     """Each market's sectors with the largest share of poor-quality samples in the lookback.
 
     Sectors are ranked from counts alone; readings are gathered only for those that make the list.
     """
     sector = ["market_id", "sector_id"]
-    samples = attributable(archive).where(f"{in_lookback_sql(as_of)} AND {in_range_sql('sinr_db')}")
+    samples = lookback_samples(archive, as_of).where(in_range_sql("sinr_db"))
     per_cell = materialize(
         samples.groupBy("h3_index", "sector_id")
-        .agg(F.expr("count(*) AS samples"), F.expr(f"count_if(sinr_db < {POOR_SINR_DB}) AS poor"))
+        .agg(*[F.sum(F.expr(term)).alias(name) for name, term in SINR_SUMS.items()])
         .join(grid.select("h3_index", "market_id"), "h3_index")
     )
-    shares = (
-        per_cell.groupBy(*sector)
-        .agg(F.expr("sum(samples) AS sinr_samples"), F.expr("sum(poor) / sum(samples) AS poor_sinr_pct"))
-        .where(f"sinr_samples >= {int(min_samples)}")
-    )
-    worst = first_rows(shares, ["market_id"], [F.desc("poor_sinr_pct"), F.desc("sinr_samples"), "sector_id"], top_n)
-    their_cells = Lookup(per_cell.select("h3_index", *sector).join(worst, sector), ["h3_index", "sector_id"])
-    readings = their_cells.attach_to(samples.select("h3_index", "sector_id", "event_time", "sinr_db"), "inner")
+    per_sector = with_signal_ratios(per_cell.groupBy(*sector).agg(*[F.sum(name).alias(name) for name in SINR_SUMS]))
+    worst_first = [F.desc("poor_sinr_pct"), F.desc("sinr_samples"), "sector_id"]
+    worst = first_rows(per_sector.where(F.col("sinr_samples") >= min_samples), ["market_id"], worst_first, top_n)
     listing = ["market_id", "list_position", "sector_id", "sinr_samples", "poor_sinr_pct"]
+    their_cells = per_cell.select("h3_index", *sector).join(worst.select(*listing), sector)
+    readings = Lookup(their_cells, ["h3_index", "sector_id"]).attach_to(
+        samples.select("h3_index", "sector_id", "event_time", "sinr_db"), "inner"
+    )
     return Summary({"sinr_p10_db": percentile("sinr_db", 10)}).by(readings, listing)

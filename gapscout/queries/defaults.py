@@ -24,10 +24,12 @@ REGISTERED = "registered"
 
 
 def warehouse_at(spark: SparkSession, out: str | None) -> Warehouse:
+    """The warehouse under ``out``, or a new one in scratch space for ``None``."""
     return Warehouse.scratch(spark) if out is None else Warehouse(spark, out)
 
 
 def saved_model(tables: SourceTables, warehouse: Warehouse, name: str, as_of: date) -> TreeEnsemble:
+    """A model of the ``model_trees`` table, or for :data:`REGISTERED` the one in use on a date."""
     if name == REGISTERED:
         return ModelRegistry(warehouse).registered_model(as_of)
     return TreeEnsemble.named(tables.read("model_trees"), name)

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gapscout import catalog
 from gapscout.features import demand, grid, labels, proximity, terrain, zones
+from gapscout.ingest.geospatial import records_in_cells
 from gapscout.ingest.inventory import live_sectors
 from gapscout.operators.spatial import CellIndex
 from gapscout.plans import snapshots
 from gapscout.queries.defaults import REBUILD_DATE, RUN_DATE, snapshot_dates, warehouse_at
+from gapscout.sources.scratch import materialize
 from gapscout.sources.tables import SourceTables
 
 
@@ -29,7 +31,7 @@ def assign_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cell and block of the home in every version of every customer account."""
     tables = SourceTables(spark, data_dir)
     version = ["subscriber_id", "updated_at"]
-    homes = tables.read("subscriber_records").select(*version, "latitude", "longitude").distinct()
+    homes = tables.read("subscriber_records").select(*version, "latitude", "longitude").dropDuplicates(version)
     indexed = grid.index_points(homes, version, CellIndex(tables.read("grid_cells")))
     return indexed.select(*version, "status", "h3_index", "market_id", "block_id", "distance_km")
 
@@ -61,7 +63,8 @@ def area_densities(spark: SparkSession, data_dir: str, *, feature_date: date = R
     tables = SourceTables(spark, data_dir)
     cells = CellIndex(tables.read("grid_cells"))
     totals = demand.customer_totals(tables.read("subscriber_records"), cells, feature_date)
-    return demand.area_densities(tables.read("grid_cells"), tables.read("geo_layers"), totals, cells)
+    mapped = records_in_cells(tables.read("geo_layers"), cells, *demand.DENSITY_LAYERS)
+    return demand.area_densities(tables.read("grid_cells"), mapped, totals)
 
 
 def business_features(spark: SparkSession, data_dir: str, *, feature_date: date = REBUILD_DATE) -> DataFrame:
@@ -74,7 +77,8 @@ def business_features(spark: SparkSession, data_dir: str, *, feature_date: date
 def terrain_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Elevation, slope and clutter of each cell that has terrain samples."""
     tables = SourceTables(spark, data_dir)
-    return terrain.terrain_features(tables.read("geo_layers"), CellIndex(tables.read("grid_cells")))
+    mapped = records_in_cells(tables.read("geo_layers"), CellIndex(tables.read("grid_cells")), terrain.LAYER)
+    return terrain.terrain_features(materialize(mapped.select("h3_index", "layer", "terrain")))
 
 
 def constraint_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,8 +90,8 @@ def constraint_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookahead_labels(spark: SparkSession, data_dir: str, *, feature_date: date = REBUILD_DATE) -> DataFrame:
     """Gap labels from later drive tests, for every stored snapshot date and for ``feature_date``."""
     tables = SourceTables(spark, data_dir)
-    cells = CellIndex(tables.read("grid_cells"))
-    return labels.lookahead_labels(tables.read("geo_layers"), cells, [*snapshot_dates(tables), feature_date])
+    mapped = records_in_cells(tables.read("geo_layers"), CellIndex(tables.read("grid_cells")), labels.LAYER)
+    return labels.lookahead_labels(mapped, [*snapshot_dates(tables), feature_date])
 
 
 def feature_snapshot_job(

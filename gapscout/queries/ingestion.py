@@ -15,7 +15,9 @@ from gapscout.sources.tables import SourceTables
 
 
 def _export_lines(spark: SparkSession, data_dir: str, exports: str | None) -> DataFrame:
-    return SourceTables(spark, data_dir).read("inventory_lines") if exports is None else read_export_lines(spark, exports)
+    if exports is None:
+        return SourceTables(spark, data_dir).read("inventory_lines")
+    return read_export_lines(spark, exports)
 
 
 def inventory_load_job(

@@ -15,7 +15,7 @@ from gapscout.model.ensemble import TreeEnsemble
 from gapscout.model.folds import N_FOLDS, labeled_rows
 from gapscout.model.metrics import MIN_RECALL
 from gapscout.model.tuning import SearchSpace
-from gapscout.planning.build_list import build_list
+from gapscout.planning.build_list import rank_in_market, worthwhile_builds
 from gapscout.plans import scoring, training
 from gapscout.plans.training import TrainingOptions
 from gapscout.queries.defaults import LAST_RUN_DATE, RUN_DATE, saved_model, warehouse_at
@@ -40,7 +40,8 @@ def export_training_set_job(
     out: str | None = None,
 ) -> DataFrame:
     """Write a date's labelled cells and their geographic blocks to Parquet, and read them back."""
-    return training.export_training_set(SourceTables(spark, data_dir), warehouse_at(spark, out), feature_date, market_id)
+    tables, warehouse = SourceTables(spark, data_dir), warehouse_at(spark, out)
+    return training.export_training_set(tables, warehouse, feature_date, market_id)
 
 
 def assign_block_folds(
@@ -90,7 +91,8 @@ def block_cross_validate(
 ) -> DataFrame:
     """How well a small gap model does in regions that it has not seen, per fold and on average."""
     settings = BoostingSettings(n_estimators=20, max_depth=3, learning_rate=0.1, scale_pos_weight=2.0)
-    return tuning.block_cross_validate(tuning.training_folds(_labeled(spark, data_dir, feature_date), n_folds), settings)
+    folded = tuning.training_folds(_labeled(spark, data_dir, feature_date), n_folds)
+    return tuning.block_cross_validate(folded, settings)
 
 
 def tune_gap_model(
@@ -161,7 +163,8 @@ def champion_challenger(
     out: str | None = None,
 ) -> DataFrame:
     """Measure every saved model on a date's labels, and record which one should be in use."""
-    return training.audit_saved_models(SourceTables(spark, data_dir), warehouse_at(spark, out), feature_date, min_recall)
+    tables, warehouse = SourceTables(spark, data_dir), warehouse_at(spark, out)
+    return training.audit_saved_models(tables, warehouse, feature_date, min_recall)
 
 
 def ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,7 +207,8 @@ def feature_importance(
 ) -> DataFrame:
     """Which features move a model's scores most, market by market."""
     tables = SourceTables(spark, data_dir)
-    return explanations.feature_importance(tables.snapshot(run_date), TreeEnsemble.named(tables.read("model_trees"), model))
+    ensemble = TreeEnsemble.named(tables.read("model_trees"), model)
+    return explanations.feature_importance(tables.snapshot(run_date), ensemble)
 
 
 def top_attributions(
@@ -214,4 +218,5 @@ def top_attributions(
     tables = SourceTables(spark, data_dir)
     snapshot = tables.snapshot(run_date)
     ensemble = TreeEnsemble.named(tables.read("model_trees"), model)
-    return explanations.explain_best_cells(build_list(tables.predictions(run_date), snapshot), snapshot, ensemble, max_rank)
+    ranked = rank_in_market(worthwhile_builds(tables.predictions(run_date), snapshot))
+    return explanations.explain_best_cells(ranked, snapshot, ensemble, max_rank)

@@ -8,12 +8,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gapscout.features import labels
+from gapscout.ingest.geospatial import records_in_cells
 from gapscout.model.comparison import CHAMPION
 from gapscout.model.ensemble import TreeEnsemble
+from gapscout.model.explanations import attribution_lists
 from gapscout.operators.spatial import CellIndex
 from gapscout.operators.versions import earliest
-from gapscout.planning import coverage_map, hindsight, lookups, portfolio
-from gapscout.planning.build_list import Direction, build_list, price_scenarios, worthwhile_builds
+from gapscout.planning import coverage_map, hindsight, lookups, portfolio, requests
+from gapscout.planning.build_list import Direction, build_list, price_scenarios, rank_in_market, worthwhile_builds
 from gapscout.planning.scenarios import SMALL_CELL, scenario_features
 from gapscout.plans import scoring
 from gapscout.queries.defaults import LAST_RUN_DATE, RUN_DATE, YEAR_AGO_DATE, saved_model, warehouse_at
@@ -30,7 +33,12 @@ def _run(spark: SparkSession, data_dir: str, run_date: date) -> tuple[DataFrame,
 
 
 def scenario_features_job(
-    spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, market_id: str | None = None, out: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_date: date = RUN_DATE,
+    market_id: str | None = None,
+    out: str | None = None,
 ) -> DataFrame:
     """Store each buildable cell's features as they are and as each of the four builds would leave them."""
     snapshot = SourceTables(spark, data_dir).snapshot(run_date)
@@ -58,7 +66,8 @@ def build_list_job(
 ) -> DataFrame:
     """Price a date's scored scenarios, rank the worthwhile ones by return on capital, and publish them."""
     predictions, snapshot = _run(spark, data_dir, run_date)
-    published = scoring.publish_build_list(predictions, snapshot, warehouse_at(spark, out), run_date, market_id, direction)
+    warehouse = warehouse_at(spark, out)
+    published = scoring.publish_build_list(predictions, snapshot, warehouse, run_date, market_id, direction)
     return published.drop("scored_at")
 
 
@@ -67,7 +76,9 @@ def build_list_gap_reduction(spark: SparkSession, data_dir: str, *, run_date: da
     return build_list(*_run(spark, data_dir, run_date), Direction.GAP_REDUCTION)
 
 
-def build_list_backfill(spark: SparkSession, data_dir: str, *, resume: bool = False, out: str | None = None) -> DataFrame:
+def build_list_backfill(
+    spark: SparkSession, data_dir: str, *, resume: bool = False, out: str | None = None
+) -> DataFrame:
     """Publish the build list of every date that has predictions; ``resume`` skips those already stored."""
     history = scoring.backfill_build_lists(SourceTables(spark, data_dir), warehouse_at(spark, out), resume=resume)
     return history.drop("scored_at")
@@ -123,7 +134,7 @@ def ranked_list_filtered(
     min_roi: float | None = 0.25,
 ) -> DataFrame:
     """Each market's best builds of one type that reach a minimum return; ``None`` lifts either filter."""
-    ranked = build_list(*_run(spark, data_dir, run_date))
+    ranked = rank_in_market(worthwhile_builds(*_run(spark, data_dir, run_date)))
     return lookups.ranked_list(ranked, top_n, intervention_type=intervention_type, min_roi=min_roi)
 
 
@@ -147,7 +158,8 @@ def cell_report(
     tables = SourceTables(spark, data_dir)
     scores = lookups.latest_cell_score(lookups.cell_scores(lookups.only_cells(tables.predictions(), cells)))
     ensemble = TreeEnsemble.named(tables.read("model_trees"), model)
-    return lookups.cell_report(scores, ensemble.explain(lookups.only_cells(tables.snapshot(run_date), cells)))
+    explained = attribution_lists(lookups.only_cells(tables.snapshot(run_date), cells), ensemble)
+    return lookups.cell_report(scores, explained)
 
 
 def what_if_job(
@@ -155,9 +167,21 @@ def what_if_job(
 ) -> DataFrame:
     """Answer planners' requests with the return of each build they ask about at their proposed site."""
     tables, warehouse = SourceTables(spark, data_dir), warehouse_at(spark, out)
-    requests, grid = tables.read("scenario_requests"), tables.read("grid_cells")
+    asked, grid = tables.read("scenario_requests"), tables.read("grid_cells")
     ensemble = saved_model(tables, warehouse, model, run_date)
-    return scoring.answer_requests(requests, grid, tables.snapshot(run_date), ensemble, warehouse)
+    return scoring.answer_requests(asked, grid, tables.snapshot(run_date), ensemble, warehouse)
+
+
+def recommendation_cards(
+    spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, model: str = CHAMPION
+) -> DataFrame:
+    """One sentence for each answerable request: which build closes the gap best for its cost, if any does."""
+    tables = SourceTables(spark, data_dir)
+    snapshot, cells = tables.snapshot(run_date), CellIndex(tables.read("grid_cells"))
+    ensemble = TreeEnsemble.named(tables.read("model_trees"), model)
+    placed = requests.place_requests(tables.read("scenario_requests"), cells, requests.buildable_cells(snapshot))
+    answers = requests.point_scenarios(materialize(placed), snapshot, ensemble, Direction.GAP_REDUCTION)
+    return requests.recommendation_cards(answers)
 
 
 def request_status_stream(
@@ -170,8 +194,8 @@ def request_status_stream(
 ) -> DataFrame:
     """Stream the what-if requests into a table that says whether each can be answered, and if not, why."""
     tables, warehouse = SourceTables(spark, data_dir), warehouse_at(spark, out)
-    requests = tables.stream("scenario_requests", files_per_batch)
-    wait_for(start_request_status(requests, StreamRunner(warehouse), tables.read("grid_cells"), tables.snapshot(run_date)))
+    asked, grid = tables.stream("scenario_requests", files_per_batch), tables.read("grid_cells")
+    wait_for(start_request_status(asked, StreamRunner(warehouse), grid, tables.snapshot(run_date)))
     return warehouse.read(REQUEST_STATUS, schema=REQUEST_STATUS_SCHEMA)
 
 
@@ -202,6 +226,13 @@ def score_heatmap(spark: SparkSession, data_dir: str, *, run_date: date = LAST_R
     return coverage_map.score_heatmap(*_run(spark, data_dir, run_date))
 
 
+def map_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Towers, competitors, residents and roads in the heatmap's hexagons, for the map's overlays."""
+    tables = SourceTables(spark, data_dir)
+    cells = CellIndex(tables.read("grid_cells"))
+    return coverage_map.map_layers(tables.read("network_inventory"), tables.read("geo_layers"), cells)
+
+
 def coverage_gap_regions(spark: SparkSession, data_dir: str, *, run_date: date = LAST_RUN_DATE) -> DataFrame:
     """Predicted gap cells grouped into contiguous regions, each of which could be one project."""
     tables = SourceTables(spark, data_dir)
@@ -225,12 +256,36 @@ def backtest_builds(
 ) -> DataFrame:
     """Store how an old build list ranked the sites that were in fact built in the year after it."""
     tables = SourceTables(spark, data_dir)
-    old_list, cells = build_list(*_run(spark, data_dir, list_date)), CellIndex(tables.read("grid_cells"))
+    old_list = rank_in_market(worthwhile_builds(*_run(spark, data_dir, list_date)))
+    cells = CellIndex(tables.read("grid_cells"))
     report = hindsight.backtest(old_list, tables.read("network_inventory"), cells, list_date, top_n)
     return warehouse_at(spark, out).write_report("backtest", report, {"list_date": list_date})
 
 
-def build_signal_impact(spark: SparkSession, data_dir: str, *, days: int = 90) -> DataFrame:
+def planned_site_review(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_date: date = LAST_RUN_DATE,
+    top_n: int = 100,
+    radius_km: float = hindsight.ALTERNATIVE_RADIUS_KM,
+) -> DataFrame:
+    """Where planners follow the build list and where they override it, with a better cell nearby if there is one."""
+    tables = SourceTables(spark, data_dir)
+    ranked = rank_in_market(worthwhile_builds(*_run(spark, data_dir, run_date)))
+    inventory, grid = tables.read("network_inventory"), tables.read("grid_cells")
+    return hindsight.planned_site_review(ranked, inventory, grid, top_n, radius_km)
+
+
+def drive_test_impact(spark: SparkSession, data_dir: str, *, days: int = hindsight.IMPACT_DAYS) -> DataFrame:
+    """Whether drive tests find fewer gaps after a cell gets a new site, market by market."""
+    tables = SourceTables(spark, data_dir)
+    cells = CellIndex(tables.read("grid_cells"))
+    mapped = records_in_cells(tables.read("geo_layers"), cells, labels.LAYER)
+    return hindsight.drive_test_impact(tables.read("network_inventory"), mapped, cells, days)
+
+
+def build_signal_impact(spark: SparkSession, data_dir: str, *, days: int = hindsight.IMPACT_DAYS) -> DataFrame:
     """Signal in each new site's cell before and after the site went live."""
     tables = SourceTables(spark, data_dir)
     cells = CellIndex(tables.read("grid_cells"))

@@ -11,6 +11,7 @@ from gapscout.catalog import check_feature_schema
 from gapscout.ingest import customers, geospatial, inventory, telemetry
 from gapscout.operators.spatial import CellIndex
 from gapscout.planning.build_list import worthwhile_builds
+from gapscout.planning.lookups import cell_scores
 from gapscout.planning.scenarios import BASELINE, MACRO_TOWER
 from gapscout.plans.monitoring import monitor_drift
 from gapscout.quality import audits, drift, gates
@@ -37,7 +38,8 @@ def completeness_gate(
     spark: SparkSession, data_dir: str, *, expected_dates: Sequence[date] = (NEXT_RUN_DATE,), out: str | None = None
 ) -> DataFrame:
     """Whether each snapshot has enough signal and population values; the report is stored as JSON."""
-    report = materialize(gates.completeness_gate(SourceTables(spark, data_dir).read("feature_snapshots"), expected_dates))
+    stored_rows = SourceTables(spark, data_dir).read("feature_snapshots")
+    report = materialize(gates.completeness_gate(stored_rows, expected_dates))
     warehouse_at(spark, out).replace_partitions("reports/completeness", report, ["feature_date"], file_format="json")
     return report
 
@@ -60,9 +62,10 @@ def reconcile_counts(spark: SparkSession, data_dir: str, *, max_loss_share: floa
     """The share of each domain's source records that ingestion rejects, and whether that is tolerable."""
     tables = SourceTables(spark, data_dir)
     cells = CellIndex(tables.read("grid_cells"))
+    messages = telemetry.parse_telemetry(tables.read("rf_messages"))
     checked = {
         inventory.DOMAIN: inventory.check_inventory(tables.read("inventory_lines")),
-        telemetry.DOMAIN: telemetry.parse_telemetry(tables.read("rf_messages")).select("message_id", "error").distinct(),
+        telemetry.DOMAIN: messages.select("message_id", "error").distinct(),
         customers.DOMAIN: customers.check_customers(tables.read("subscriber_records"), cells),
         geospatial.DOMAIN: geospatial.check_geospatial(tables.read("geo_layers")),
     }
@@ -123,6 +126,14 @@ def score_drift(
     return drift.score_drift(drift.macro_tower_scores(builds), *dates)
 
 
+def score_stability(
+    spark: SparkSession, data_dir: str, *, run_date: date = LAST_RUN_DATE, baseline_date: date | None = None
+) -> DataFrame:
+    """How far the shape of each market's score distribution has moved, by default over four weeks."""
+    dates = run_date, baseline_date or run_date - drift.BASELINE_AGE
+    return drift.score_stability(cell_scores(SourceTables(spark, data_dir).predictions(*dates)), *dates)
+
+
 def drift_monitor_job(
     spark: SparkSession,
     data_dir: str,

@@ -54,7 +54,9 @@ def rf_late_data_stream(
     """Each sector window as it stood at its deadline, with the number of messages that came after."""
     warehouse = warehouse_at(spark, out)
     # Stored files are in no particular order, and nobody waits for the windows of a backlog one by one.
-    job = partial(windows.start_on_time_windows, allowed_delay=allowed_delay, disorder=QUEUE_RETENTION, windows_per_span=30)
+    job = partial(
+        windows.start_on_time_windows, allowed_delay=allowed_delay, disorder=QUEUE_RETENTION, windows_per_span=30
+    )
     run_to_end(job, SourceTables(spark, data_dir), warehouse, files_per_batch)
     return windows.windows_with_late_counts(warehouse)
 
@@ -87,7 +89,9 @@ def rf_cell_features(spark: SparkSession, data_dir: str, *, feature_date: date =
     return radio.rf_cell_features(SourceTables(spark, data_dir).read("rf_samples"), feature_date)
 
 
-def rf_rolling_percentiles(spark: SparkSession, data_dir: str, *, last_date: date = RUN_DATE, weeks: int = 7) -> DataFrame:
+def rf_rolling_percentiles(
+    spark: SparkSession, data_dir: str, *, last_date: date = RUN_DATE, weeks: int = 7
+) -> DataFrame:
     """Each cell's approximate 90-day signal percentiles for a series of weekly dates."""
     feature_dates = [last_date - timedelta(weeks=back) for back in range(weeks)]
     return radio.rolling_percentiles(SourceTables(spark, data_dir).read("rf_samples"), feature_dates)

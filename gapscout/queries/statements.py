@@ -15,6 +15,7 @@ _PLACEHOLDER = re.compile(r"\$(\w+)(?:\((\w+)\))?")
 
 
 def has_expected_sql(name: str) -> bool:
+    """Whether SQL states this result. It cannot for fitted models and estimates."""
     return (_FOLDER / f"{name}.sql").is_file()
 
 

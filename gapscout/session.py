@@ -32,6 +32,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
+    """Whether all executors share this machine and its disks."""
     return spark.sparkContext.master.startswith("local")
 
 

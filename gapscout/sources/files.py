@@ -12,6 +12,7 @@ def hadoop_path(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
     file_system, location = hadoop_path(spark, path)
     return file_system.exists(location)
 
@@ -38,10 +39,12 @@ def any_data_file(spark: SparkSession, folder: str) -> str | None:
 
 
 def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of everything under ``path``."""
     file_system, location = hadoop_path(spark, path)
     return file_system.getContentSummary(location).getLength()
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless it exists."""
     file_system, location = hadoop_path(spark, path)
     file_system.mkdirs(location)

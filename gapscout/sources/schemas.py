@@ -8,6 +8,7 @@ from gapscout.catalog import FEATURES
 
 
 def ddl(fields: Mapping[str, str]) -> str:
+    """Names and types as the schema text that Spark reads."""
     return ", ".join(f"{name} {data_type}" for name, data_type in fields.items())
 
 

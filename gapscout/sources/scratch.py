@@ -33,6 +33,13 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Let MLlib cut the lineage of long fits. It ignores a folder that was set after the session began."""
+    folder = shared_folder(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(folder)
+
+
 def _run_folder(spark: SparkSession) -> str:
     """A folder that this application makes for itself, and that goes when the application ends."""
     parent = shared_folder(spark)

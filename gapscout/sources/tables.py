@@ -33,6 +33,7 @@ class SourceTables:
     root: str
 
     def path(self, table: str) -> str:
+        """Where a table is first found; raises ``FileNotFoundError`` if nowhere."""
         for folder in str(self.root).split(","):
             for name in (f"{table}.parquet", table):
                 path = f"{folder.rstrip('/')}/{name}"
@@ -45,6 +46,7 @@ class SourceTables:
         return self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(self.path(table))
 
     def stored_schema(self, table: str) -> StructType:
+        """The schema that the files have, which may differ from the declared one."""
         return self.spark.read.parquet(self.path(table)).schema
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:

@@ -35,6 +35,8 @@ def _folder_name(column: str, value: object) -> str:
 
 @dataclass(frozen=True)
 class Warehouse:
+    """The tables under ``root``, which may be on any file system that Spark can write to."""
+
     spark: SparkSession
     root: str
 
@@ -44,10 +46,12 @@ class Warehouse:
         return cls(spark, scratch_path(spark))
 
     def path(self, table: str, partition: Partition | None = None) -> str:
+        """The folder of a table or of one partition of it."""
         folders = [_folder_name(column, value) for column, value in (partition or {}).items()]
         return "/".join([str(self.root).rstrip("/"), table, *folders])
 
     def exists(self, table: str, partition: Partition | None = None) -> bool:
+        """Whether a table or one partition of it has been written."""
         return files.exists(self.spark, self.path(table, partition))
 
     def partition_values(self, table: str, column: str) -> list[str]:
@@ -60,15 +64,21 @@ class Warehouse:
 
         Given a ``schema``, exactly those columns are returned, and a table not yet written is empty.
         """
-        reader = self.spark.read.option("basePath", self.path(table))
         if schema is None:
-            return reader.parquet(self.path(table, partition))
+            return self.spark.read.option("basePath", self.path(table)).parquet(self.path(table, partition))
+        return self.read_partitions(table, [partition or {}], schema)
+
+    def read_partitions(self, table: str, partitions: Sequence[Partition], schema: StructType | str) -> DataFrame:
+        """The ``schema`` columns of those partitions that exist. The table's other folders are not listed."""
         declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        if not self.exists(table, partition):
+        folders = [self.path(table, partition) for partition in partitions if self.exists(table, partition)]
+        if not folders:
             return literal_rows(self.spark, [], declared)
-        return reader.schema(declared).parquet(self.path(table, partition)).selectExpr(*declared.names)
+        reader = self.spark.read.option("basePath", self.path(table)).schema(declared)
+        return reader.parquet(*folders).selectExpr(*declared.names)
 
     def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Add rows to a log-like table, creating it if it is absent."""
         rows.write.partitionBy(*partition_by).parquet(self.path(table), mode="append")
 
     def append_new(

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gapscout.features.radio import DROPPED_CALL_RATE, POOR_SINR_SHARE, WEAK_RSRP_DBM, weak_signal_share
+from gapscout.features.radio import CALL_SUMS, RSRP_SUMS, SINR_SUMS, WEAK_RSRP_DBM, with_signal_ratios
 from gapscout.functions.clock import utc_date
 from gapscout.ingest.telemetry import accepted_samples
 from gapscout.ingest.validation import stamp_ingestion
 from gapscout.operators.skew import Lookup
 from gapscout.streaming.runner import StreamRunner, interval
-from gapscout.streaming.telemetry import QUEUE_RETENTION
+from gapscout.streaming.telemetry import QUEUE_RETENTION, first_deliveries
 
 EPISODE_GAP = timedelta(minutes=5)
 MIN_EPISODE_SAMPLES = 3
@@ -24,45 +24,57 @@ MARKET_HEALTH_SCHEMA = (
     "market_id string, hour_start timestamp, messages bigint, weak_signal_pct double, poor_sinr_pct double,"
     " dropped_call_rate double, reporting_sectors bigint"
 )
+HEALTH_TALLIES = "rf_market_health_tallies"
 WEAK_EPISODES = "rf_weak_episodes"
 WEAK_EPISODE_SCHEMA = (
-    "sector_id string, first_seen timestamp, last_seen timestamp, weak_samples bigint, min_rsrp_dbm double, cells bigint"
+    "sector_id string, first_seen timestamp, last_seen timestamp, weak_samples bigint, min_rsrp_dbm double,"
+    " cells bigint"
 )
 
+_HEALTH_SUMS = {"messages": "1", **RSRP_SUMS, **SINR_SUMS, **CALL_SUMS}
+# A sketch has two to this power of registers, for a standard error of about 1%.
+_SKETCH_BITS = 13
 
-def start_market_health(
-    messages: DataFrame, runner: StreamRunner, grid: DataFrame, lateness: timedelta = QUEUE_RETENTION
-) -> list[StreamingQuery]:
-    """Keep one row per market and hour up to date, revising it as late messages come in.
 
-    ``reporting_sectors`` is an estimate from a fixed-size sketch; all other figures are exact.
+def start_market_health(messages: DataFrame, runner: StreamRunner, grid: DataFrame) -> list[StreamingQuery]:
+    """Keep one row per market and hour up to date, however late a message comes in.
+
+    Each batch stores its own tallies, and the days that it touches are then summed afresh. A batch that
+    is repeated after a stop replaces its tallies, so nothing counts twice. ``reporting_sectors`` is an
+    estimate from a fixed-size sketch; all other figures are exact.
     """
-    key = ["market_id", "hour_start"]
-
-    def upsert(changed: DataFrame, _batch_id: int) -> None:
-        dates = changed.agg(F.collect_set("event_date")).first()[0]
-        stored = runner.warehouse.read(MARKET_HEALTH, schema=changed.schema).where(F.col("event_date").isin(dates))
-        merged = changed.unionByName(stored.join(changed, key, "left_anti"))
-        runner.warehouse.replace_partitions(MARKET_HEALTH, merged.hint("rebalance", "event_date"), ["event_date"])
-
-    samples = accepted_samples(messages).withWatermark("event_time", interval(lateness))
-    hourly = (
-        Lookup(grid.select("h3_index", "market_id"), ["h3_index"])
-        .attach_to(samples.dropDuplicates(["message_id", "event_time"]))
-        .groupBy(F.expr("coalesce(market_id, 'unmapped') AS market_id"), F.window("event_time", "1 hour"))
-        .agg(
-            F.expr("count(*) AS messages"),
-            F.expr(f"{weak_signal_share()} AS weak_signal_pct"),
-            F.expr(f"{POOR_SINR_SHARE} AS poor_sinr_pct"),
-            F.expr(f"{DROPPED_CALL_RATE} AS dropped_call_rate"),
-            # Hashed first, because the sketch would skip an empty id.
-            F.expr("hll_sketch_estimate(hll_sketch_agg(xxhash64(sector_id), 13)) AS reporting_sectors"),
-        )
-        .withColumn("hour_start", F.expr("window.start"))
+    warehouse = runner.warehouse
+    markets = Lookup(grid.select("h3_index", "market_id"), ["h3_index"])
+
+    def publish(samples: DataFrame, batch_id: int) -> None:
+        tallies = _tally(markets.attach_to(samples)).withColumn("batch_id", F.lit(batch_id))
+        warehouse.replace_partitions(HEALTH_TALLIES, tallies, ["event_date", "batch_id"])
+        days = samples.agg(F.collect_set(utc_date("event_time"))).first()[0]
+        of_days = warehouse.read_partitions(HEALTH_TALLIES, [{"event_date": day} for day in days], tallies.schema)
+        warehouse.replace_partitions(MARKET_HEALTH, _hourly_health(of_days), ["event_date"])
+
+    readings = ["sector_id", "h3_index", "rsrp_dbm", "sinr_db", "call_attempts", "dropped_calls"]
+    samples = accepted_samples(messages).select("message_id", "arrived_at", "event_time", *readings)
+    return [runner.for_each_batch(MARKET_HEALTH, first_deliveries(samples).select("event_time", *readings), publish)]
+
+
+def _tally(samples: DataFrame) -> DataFrame:
+    """Sums and a sketch of the sectors per market and hour, which can be merged across batches."""
+    hour_start = F.timestamp_seconds(F.floor(F.unix_seconds("event_time") / 3600) * 3600)
+    # Ids are hashed first, because the sketch would skip an empty one.
+    sectors = F.hll_sketch_agg(F.xxhash64("sector_id"), _SKETCH_BITS)
+    return (
+        samples.fillna("unmapped", "market_id")
+        .groupBy("market_id", hour_start.alias("hour_start"))
+        .agg(sectors.alias("sectors"), *[F.sum(F.expr(term)).alias(name) for name, term in _HEALTH_SUMS.items()])
         .withColumn("event_date", utc_date("hour_start"))
-        .drop("window")
     )
-    return [runner.for_each_batch(MARKET_HEALTH, hourly, upsert, output_mode="update")]
+
+
+def _hourly_health(tallies: DataFrame) -> DataFrame:
+    sectors = F.hll_sketch_estimate(F.hll_union_agg("sectors")).alias("reporting_sectors")
+    sums = [F.sum(name).alias(name) for name in _HEALTH_SUMS]
+    return with_signal_ratios(tallies.groupBy("event_date", "market_id", "hour_start").agg(sectors, *sums))
 
 
 def start_weak_episodes(
@@ -75,20 +87,21 @@ def start_weak_episodes(
     """Append each run of a sector's weak readings, none more than ``gap`` after the last, once it is over.
 
     An episode stays in state for ``lateness``, since a late reading may extend it or join it to another.
+    Its state is a few totals and the cells that the sector reaches, however many readings it has.
     """
-    weak = accepted_samples(messages).where(f"rsrp_dbm < {WEAK_RSRP_DBM}")
+    samples = accepted_samples(messages).select("message_id", "event_time", "sector_id", "h3_index", "rsrp_dbm")
     episodes = (
-        runner.with_watermark(weak.select("message_id", "event_time", "sector_id", "h3_index", "rsrp_dbm"), lateness, gap)
+        runner.with_watermark(samples.where(F.col("rsrp_dbm") < WEAK_RSRP_DBM), lateness, gap)
         .dropDuplicates(["message_id", "event_time"])
         .groupBy("sector_id", F.session_window("event_time", interval(gap)))
         .agg(
-            F.expr("min(event_time) AS first_seen"),
-            F.expr("max(event_time) AS last_seen"),
-            F.expr("count(message_id) AS weak_samples"),
-            F.expr("min(rsrp_dbm) AS min_rsrp_dbm"),
-            F.expr("bigint(size(collect_set(h3_index))) AS cells"),
+            F.min("event_time").alias("first_seen"),
+            F.max("event_time").alias("last_seen"),
+            F.count("message_id").alias("weak_samples"),
+            F.min("rsrp_dbm").alias("min_rsrp_dbm"),
+            F.size(F.collect_set("h3_index")).cast("bigint").alias("cells"),
         )
-        .where(f"weak_samples >= {max(1, int(min_samples))}")
+        .where(F.col("weak_samples") >= max(1, min_samples))
         .drop("session_window")
     )
-    return [runner.append_to(WEAK_EPISODES, stamp_ingestion(episodes))]
+    return [runner.append_to(WEAK_EPISODES, stamp_ingestion(episodes), closes_windows=True)]

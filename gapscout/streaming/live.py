@@ -17,6 +17,8 @@ from gapscout.streaming.runner import StreamRunner, wait_for
 
 
 class Stream(StrEnum):
+    """The streams that can be run continuously."""
+
     WINDOW_KPIS = "window_kpis"
     ARCHIVE = "archive"
     ON_TIME_WINDOWS = "on_time_windows"
@@ -47,7 +49,7 @@ def start_stream(
         case Stream.ON_TIME_WINDOWS:
             return windows.start_on_time_windows(messages, runner, allowed_delay)
         case Stream.MARKET_HEALTH:
-            return health.start_market_health(messages, runner, tables.read("grid_cells"), lateness)
+            return health.start_market_health(messages, runner, tables.read("grid_cells"))
         case Stream.WEAK_EPISODES:
             return health.start_weak_episodes(messages, runner, lateness=lateness)
 

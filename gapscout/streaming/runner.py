@@ -36,19 +36,23 @@ def interval(duration: timedelta) -> str:
 class StreamRunner:
     """Starts streams whose checkpoints lie in the warehouse, so a restart resumes where they stopped.
 
-    With a ``trigger_interval`` they run until stopped; without, until they have caught up.
+    With a ``trigger_interval`` they run until stopped; without, until they have caught up. A stream
+    that ``closes_windows`` gets an extra batch whenever its watermark has moved, so that finished
+    windows do not wait for more input. Others are spared that batch.
     """
 
     warehouse: Warehouse
     trigger_interval: timedelta | None = None
 
-    def append_to(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> StreamingQuery:
+    def append_to(
+        self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), closes_windows: bool = False
+    ) -> StreamingQuery:
         """Append to a table. The file sink's own log makes each batch visible exactly once."""
         writer = rows.writeStream.format("parquet").option("path", self.warehouse.path(table))
-        return self._start(table, writer.partitionBy(*partition_by))
+        return self._start(table, writer.partitionBy(*partition_by), closes_windows)
 
     def for_each_batch(
-        self, table: str, rows: DataFrame, publish: Callable[[DataFrame, int], None], output_mode: str = "append"
+        self, table: str, rows: DataFrame, publish: Callable[[DataFrame, int], None], closes_windows: bool = False
     ) -> StreamingQuery:
         """Call ``publish`` with every non-empty batch and its id; after a stop it may see one again."""
         spark = self.warehouse.spark
@@ -62,7 +66,7 @@ class StreamRunner:
                 if not stored.isEmpty():
                     publish(stored, batch_id)
 
-        return self._start(table, rows.writeStream.outputMode(output_mode).foreachBatch(handle))
+        return self._start(table, rows.writeStream.foreachBatch(handle), closes_windows)
 
     def with_watermark(self, samples: DataFrame, lateness: timedelta, open_for: timedelta) -> DataFrame:
         """Watermark ``event_time`` such that :meth:`mark_end_of_input` closes everything still open.
@@ -82,10 +86,11 @@ class StreamRunner:
         mark = delivered.agg(F.max(time_column).alias("complete_through")).where("complete_through IS NOT NULL")
         self.warehouse.append(_END_MARKS, mark)
 
-    def _start(self, table: str, writer: DataStreamWriter) -> StreamingQuery:
+    def _start(self, table: str, writer: DataStreamWriter, closes_windows: bool) -> StreamingQuery:
         spark = self.warehouse.spark
         settings = {key: spark.conf.get(key, None) or value for key, value in _STREAM_DEFAULTS.items()}
         settings["spark.sql.shuffle.partitions"] = str(shuffle_width(spark))
+        settings["spark.sql.streaming.noDataMicroBatches.enabled"] = str(closes_windows).lower()
         if self.trigger_interval is None:
             writer = writer.trigger(availableNow=True)
         else:

@@ -26,7 +26,9 @@ QUEUE_RETENTION = timedelta(hours=24)
 ARCHIVE = "rf_samples"
 ARCHIVE_SCHEMA = f"message_id bigint, event_time timestamp, {ddl(TELEMETRY_FIELDS)}, rsrp_clipped boolean"
 DEAD_LETTERS = f"dead_letter_{DOMAIN}"
-DEAD_LETTER_SCHEMA = "message_id bigint, domain string, reason string, missing_fields string, error string, record string"
+DEAD_LETTER_SCHEMA = (
+    "message_id bigint, domain string, reason string, missing_fields string, error string, record string"
+)
 
 StreamJob = Callable[[DataFrame, StreamRunner], list[StreamingQuery]]
 

@@ -13,18 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gapscout.features.radio import (
-    KPI_COLUMNS,
-    WINDOW_MINUTES,
-    rf_window_kpis,
-    sliding_windows,
-    summarize_windows,
-    weak_signal_share,
-    window_span,
-)
+from gapscout.features.radio import KPI_COLUMNS, KPI_WINDOWS, RSRP_SUMS, rf_window_kpis, with_signal_ratios
 from gapscout.ingest.telemetry import DOMAIN, accepted_samples
 from gapscout.ingest.validation import stamp_ingestion
-from gapscout.operators.quantiles import Summary, median
+from gapscout.operators.quantiles import median
+from gapscout.operators.windows import WindowSummary
 from gapscout.sources.schemas import TELEMETRY_FIELDS
 from gapscout.sources.warehouse import Warehouse
 from gapscout.streaming.runner import StreamRunner, interval
@@ -40,25 +33,18 @@ WINDOW_KPI_SCHEMA = "sector_id string, window_start timestamp, h3_index string,
 ON_TIME_WINDOWS = "rf_on_time_windows"
 LATE_MESSAGES = "rf_late_messages"
 
-_ON_TIME_SUMMARY = Summary(
-    quantiles={"rsrp_median_dbm": median("rsrp_dbm")},
-    aggregates={
-        "on_time_messages": "count(*)",
-        "sample_count": "count(rsrp_dbm)",
-        "weak_signal_pct": weak_signal_share(),
-    },
-)
+_ON_TIME_SUMMARY = WindowSummary({"rsrp_median_dbm": median("rsrp_dbm")}, {"on_time_messages": "1", **RSRP_SUMS})
 
 
 def _closed_spans(samples: DataFrame, runner: StreamRunner, lateness: timedelta, windows_per_span: int) -> DataFrame:
-    """Each sample once per :func:`window_span`, when the watermark has passed the span's end.
+    """Each sample once per span of windows, when the watermark has passed the span's end.
 
     A state row holds at most ``MESSAGES_PER_BUNDLE`` samples, and as a set it absorbs redeliveries.
     """
-    open_for = timedelta(minutes=windows_per_span + WINDOW_MINUTES - 1)
+    open_for = timedelta(minutes=windows_per_span + KPI_WINDOWS.minutes - 1)
     return (
         runner.with_watermark(samples, lateness, open_for)
-        .groupBy(window_span(windows_per_span), F.expr(f"message_id DIV {MESSAGES_PER_BUNDLE} AS bundle"))
+        .groupBy(KPI_WINDOWS.span(windows_per_span), F.expr(f"message_id DIV {MESSAGES_PER_BUNDLE} AS bundle"))
         .agg(F.collect_set(F.struct(*samples.columns)).alias("samples"))
         .selectExpr("span", "inline(samples)")
         .where("message_id IS NOT NULL")
@@ -79,7 +65,8 @@ def start_window_kpis(
 
     samples = accepted_samples(messages).select("message_id", "event_time", *TELEMETRY_FIELDS)
     closed = _closed_spans(samples, runner, lateness, windows_per_span)
-    return [runner.for_each_batch(WINDOW_KPIS, closed, publish), *start_dead_letters(messages, runner)]
+    kpis = runner.for_each_batch(WINDOW_KPIS, closed, publish, closes_windows=True)
+    return [kpis, *start_dead_letters(messages, runner)]
 
 
 def start_on_time_windows(
@@ -95,19 +82,25 @@ def start_on_time_windows(
     it. Nothing is published later than it arrives, so once the watermark has passed a window, all
     that was on time for it has arrived. ``disorder`` is how far the source may stray from arrival order.
     """
-    is_on_time = f"arrived_at < window_start + INTERVAL {interval(timedelta(minutes=WINDOW_MINUTES) + allowed_delay)}"
+    # A message is too late for the windows that start at this time or before.
+    missed_up_to = F.expr(f"arrived_at - INTERVAL {interval(timedelta(minutes=KPI_WINDOWS.minutes) + allowed_delay)}")
 
     def publish(spanned: DataFrame, batch_id: int) -> None:
-        windows = summarize_windows(spanned, _ON_TIME_SUMMARY, counts_if=is_on_time)
+        sums = KPI_WINDOWS.summarize(spanned, "sector_id", _ON_TIME_SUMMARY, starting_after=missed_up_to)
+        counts = {name: F.col(name).cast("bigint") for name in _ON_TIME_SUMMARY.sums}
+        windows = with_signal_ratios(sums.withColumns(counts))
         runner.warehouse.replace(ON_TIME_WINDOWS, stamp_ingestion(windows), {"batch_id": batch_id})
 
     columns = ["message_id", "event_time", "arrived_at", "sector_id", "rsrp_dbm"]
     samples = accepted_samples(messages).select(*columns)
     closed = _closed_spans(samples, runner, allowed_delay + disorder, windows_per_span)
     # Only a message that took longer than the allowed delay can be late, so few are parsed twice.
-    delayed = messages.where(f"arrived_at >= publish_time + INTERVAL {interval(allowed_delay)}")
-    late = sliding_windows(first_deliveries(accepted_samples(delayed).select(*columns))).where(f"NOT {is_on_time}")
-    return [runner.for_each_batch(ON_TIME_WINDOWS, closed, publish), runner.append_to(LATE_MESSAGES, late)]
+    delayed = accepted_samples(messages.where(f"arrived_at >= publish_time + INTERVAL {interval(allowed_delay)}"))
+    late = KPI_WINDOWS.explode(first_deliveries(delayed.select(*columns))).where(F.col("window_start") <= missed_up_to)
+    return [
+        runner.for_each_batch(ON_TIME_WINDOWS, closed, publish, closes_windows=True),
+        runner.append_to(LATE_MESSAGES, late),
+    ]
 
 
 def windows_with_late_counts(warehouse: Warehouse) -> DataFrame:

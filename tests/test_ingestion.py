@@ -1,14 +1,16 @@
 """Parsing, validation and repeatable loads. The corrupt lines and personal data here are made up."""
 
+import json
 from datetime import date
 
 import pytest
 
 from gapscout.ingest.inventory import check_inventory
-from gapscout.ingest.telemetry import accepted_samples, parse_telemetry
+from gapscout.ingest.telemetry import accepted_samples, parse_telemetry, rejected_messages
 from gapscout.plans import ingestion
 from gapscout.session import session_settings
 from gapscout.sources.exports import read_export_lines
+from gapscout.sources.schemas import TELEMETRY_FIELDS
 from gapscout.sources.warehouse import Warehouse
 from tests.helpers import assert_same_rows, at, column_by_key, grid_cell, records, source_rows
 
@@ -158,6 +160,42 @@ def test_only_strict_json_objects_of_the_declared_types_pass(spark):
     assert all(bool(row["error"]) == bool(row["reason"]) and row["record"] is not None for row in parsed)
 
 
+def reason_by_python(payload: bytes) -> str | None:
+    """What a strict reading with the standard library's parser makes of a payload."""
+
+    def refuse(constant: str) -> None:
+        raise ValueError(constant)
+
+    try:
+        body = json.loads(payload.decode(), parse_constant=refuse)
+    except ValueError as problem:
+        return "encoding" if isinstance(problem, UnicodeDecodeError) else "malformed"
+    if not isinstance(body, dict):
+        return "malformed"
+    python_types = {"string": (str,), "double": (int, float), "bigint": (int,), "boolean": (bool,)}
+    sent = {field: value for field, value in body.items() if field in TELEMETRY_FIELDS and value is not None}
+    if any(type(value) not in python_types[TELEMETRY_FIELDS[field]] for field, value in sent.items()):
+        return "malformed"
+    return None if {"sector_id", "h3_index"} <= set(sent) else "missing_fields"
+
+
+def test_every_one_byte_corruption_is_judged_like_a_strict_parser_and_lands_in_one_table(spark):
+    good = b'{"cqi":10, "sector_id":"S","rsrp_dbm":-90.5,"is_peak_hour":true,"dropped_calls":0,"h3_index":"C"}'
+    replacements = [b"", *(bytes([byte]) for byte in b'{}[]",:.-+0e\\ \n\x00\xff')]
+    payloads = [
+        good[:position] + replacement + good[position + cut :]
+        for position in range(len(good) + 1)
+        for replacement in replacements
+        for cut in (0, 1)
+    ]
+    queue = messages(spark, payloads)
+    accepted = accepted_samples(queue).selectExpr("message_id", "string(NULL) AS reason")
+    found = accepted.union(rejected_messages(queue).select("message_id", "reason")).collect()
+    assert [(payloads[number], reason) for number, reason in sorted(found)] == [
+        (payload, reason_by_python(payload)) for payload in payloads
+    ]
+
+
 def test_missing_fields_are_named(spark):
     found = parse_telemetry(messages(spark, [b"{}"])).select("missing_fields", "error").first()
     assert found == ("sector_id,h3_index", "Missing required fields: ['sector_id', 'h3_index']")

@@ -3,6 +3,7 @@
 import math
 import random
 import statistics
+from collections import Counter
 
 import pytest
 
@@ -41,6 +42,13 @@ def test_ranks_equal_the_window_function(skewed):
     assert_same_rows(rank_descending(skewed, "value", {"in_part": ["part"], "overall": []}), expected)
 
 
+def test_ranked_partitions_are_in_order_and_even_although_most_values_tie(spark):
+    rows = spark.range(9000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 5D WHEN 1 THEN id / 900 END AS value")
+    ranked = rank_descending(rows, "value", {"rank": []}).selectExpr("spark_partition_id()", "rank").collect()
+    assert [rank for _, rank in sorted(ranked)] == sorted(rank for _, rank in ranked)
+    assert max(Counter(task for task, _ in ranked).values()) < 9000 / 4
+
+
 @pytest.mark.parametrize(
     ("values", "ranks"), [([2.0, 2.0, 1.0, None], [1, 1, 3, 4]), ([None, None], [1, 1]), ([], [])]
 )
@@ -109,15 +117,16 @@ def test_latest_keeps_one_row_with_its_nulls(spark):
     assert sorted(latest(rows, ["id"], "time").collect()) == [(1, 2, None), (2, 1, "only")]
 
 
-def test_going_back_to_earlier_values_starts_a_new_period(spark):
+@pytest.mark.parametrize("max_rows_in_task", [11, 12])
+def test_going_back_to_earlier_values_starts_a_new_period(spark, max_rows_in_task):
     states = ["a", "a", None, None, None, "a"]
     rows = frame(spark, "id int, time int, band string", [(1, time, state) for time, state in enumerate(states)] * 2)
-    periods = validity_periods(rows, "id", "time", ["band"]).orderBy("version_no")
+    periods = validity_periods(rows, "id", "time", ["band"], max_rows_in_task).orderBy("version_no")
     assert periods.collect() == [(1, 1, "a", 0, 2, 2), (1, 2, None, 2, 5, 3), (1, 3, "a", 5, None, 1)]
 
 
-@pytest.mark.parametrize("max_listed_versions", [0, 5, 1000])
-def test_as_of_join_takes_the_version_in_force(spark, max_listed_versions):
+@pytest.mark.parametrize("max_joined_periods", [0, 5, 1000])
+def test_as_of_join_takes_the_version_in_force(spark, max_joined_periods):
     chance = random.Random(3)
     versions = [("busy", at(hours=hour), chance.choice([None, f"v{hour}"])) for hour in range(2, 60, 2)]
     versions += [("calm", at(hours=10), "first"), ("calm", at(hours=30), "second"), ("unused", at(), "never")]
@@ -126,12 +135,7 @@ def test_as_of_join_takes_the_version_in_force(spark, max_listed_versions):
     def in_force(key, time):
         return max([(since, band) for owner, since, band in versions if owner == key and since <= time], default=(0, None))[1]
 
-    joined = as_of_join(
-        frame(spark, "id string, time timestamp", events),
-        frame(spark, "id string, since timestamp, band string", versions),
-        "id",
-        "time",
-        "since",
-        max_listed_versions,
-    )
+    periods = validity_periods(frame(spark, "id string, since timestamp, band string", versions), "id", "since", ["band"])
+    history = periods.select("id", "valid_from", "valid_to", "band")
+    joined = as_of_join(frame(spark, "id string, time timestamp", events), history, "id", "time", max_joined_periods)
     assert_same_rows(joined, [{"id": key, "time": time, "band": in_force(key, time)} for key, time in events])

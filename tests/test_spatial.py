@@ -15,6 +15,7 @@ from gapscout.queries.planning import spaced_site_selection
 from gapscout.sources.literals import literal_rows
 from gapscout.sources.schemas import TABLE_SCHEMAS
 from tests.helpers import (
+    assert_same_rows,
     column_by_key,
     distance_km,
     expected_rows,
@@ -48,19 +49,24 @@ def scattered_points(spread: float) -> list[dict]:
 UNLOCATED = [{"id": -1}, {"id": -2, "latitude": 91.0, "longitude": 40.0}, {"id": -3, "latitude": 0.0, "longitude": 360.0}]
 
 
-def test_points_get_the_nearest_cell_in_reach(spark):
+@pytest.mark.parametrize("max_broadcast_cells", [len(CELLS), len(CELLS) - 1])
+def test_points_get_the_nearest_cell_in_reach(spark, monkeypatch, max_broadcast_cells):
+    monkeypatch.setattr(spatial, "MAX_BROADCAST_CELLS", max_broadcast_cells)
+    monkeypatch.setattr(spatial, "POINTS_PER_SHARD", 2)
     points = scattered_points(0.015)
-    placed = CellIndex(source_rows(spark, "grid_cells", CELLS)).assign_cells(literal_rows(spark, points + UNLOCATED, POINT_SCHEMA))
+    cells = CellIndex(source_rows(spark, "grid_cells", CELLS))
+    placed = cells.assign_cells(literal_rows(spark, points + UNLOCATED, POINT_SCHEMA), ["id"])
     expected = {point["id"]: None for point in UNLOCATED}
     for point in points:
         distance, cell = min((distance_km(point, cell), cell["h3_index"]) for cell in CELLS)
         expected[point["id"]] = cell if distance <= 1.5 else None
-    assert column_by_key(placed, "id", "h3_index") == expected
+    assert sorted(placed.select("id", "h3_index").collect()) == sorted(expected.items())
 
 
 def test_a_point_midway_goes_to_the_smaller_id(spark):
     grid = [grid_cell(2, 10.0, 20 - 2**-8), grid_cell(1, 10.0, 20 + 2**-8)]
-    placed = CellIndex(source_rows(spark, "grid_cells", grid)).assign_cells(frame(spark, POINT_SCHEMA, [(1, 10.0, 20.0)]))
+    midway = frame(spark, POINT_SCHEMA, [(1, 10.0, 20.0)])
+    placed = CellIndex(source_rows(spark, "grid_cells", grid)).assign_cells(midway, ["id"])
     assert placed.first().h3_index == grid[1]["h3_index"]
 
 
@@ -76,12 +82,23 @@ def test_nearest_distance_widens_until_it_finds_a_point(spark):
     chance = random.Random(5)
     crowd = [{"latitude": 0.1 + chance.gauss(0, 0.002), "longitude": chance.gauss(0, 0.002)} for _ in range(3000)]
     points = scattered_points(0.25)[::6] + crowd
-    centres = source_rows(spark, "grid_cells", [*CELLS, grid_cell(400, 50.0, 50.0)]).select("h3_index", "latitude", "longitude")
+    cells = [*CELLS, grid_cell(400, 50.0, 50.0)]
     roads = literal_rows(spark, points + UNLOCATED, POINT_SCHEMA).selectExpr("*", "'road' AS layer")
-    found = nearest_distance(centres, roads, ["road", "fiber"], (1.0, 4.0, 15.0))
-    nearest = {cell["h3_index"]: min(distance_km(cell, point) for point in points) for cell in CELLS}
-    in_reach = {cell: distance for cell, distance in nearest.items() if distance <= 15}
-    assert column_by_key(found, "h3_index", "distance_km") == pytest.approx(in_reach)
+    layers = {"road": "road_km", "fiber": "fiber_km"}
+    found = nearest_distance(source_rows(spark, "grid_cells", cells), roads, layers, (1.0, 4.0, 15.0))
+    nearest = {cell["h3_index"]: min(distance_km(cell, point) for point in points) for cell in cells}
+    expected = [
+        {"h3_index": cell, "road_km": distance if distance <= 15 else None, "fiber_km": None}
+        for cell, distance in nearest.items()
+    ]
+    assert_same_rows(found, expected)
+
+
+def test_a_point_a_micrometre_beyond_the_radius_is_out(spark):
+    centre, point = grid_cell(1, 47.0, 8.0), {"id": 1, "latitude": 47.01, "longitude": 8.01}
+    sides = source_rows(spark, "grid_cells", [centre]), literal_rows(spark, [point], POINT_SCHEMA)
+    radii = [distance_km(centre, point) + slack for slack in (1e-9, -1e-9)]
+    assert [pairs_within(*sides, radius, points_may_crowd=False).count() for radius in radii] == [1, 0]
 
 
 def test_parents_and_blocks(spark):
