@@ -43,9 +43,4 @@ def stripped_word(text: str) -> Column:
 
 def plain_decimal(number: str) -> Column:
     """A double of magnitude 1 or more in its shortest form without exponent, like ``91.0``."""
-    text = f"string({number})"
-    digits = f"replace(substring_index(string(abs({number})), 'E', 1), '.', '')"
-    whole_digits = f"(int(substring_index({text}, 'E', -1)) + 1)"
-    whole = f"rpad({digits}, {whole_digits}, '0')"
-    fraction = f"coalesce(nullif(substring({digits}, {whole_digits} + 1), ''), '0')"
-    return F.expr(f"if(contains({text}, 'E'), concat(if({number} < 0, '-', ''), {whole}, '.', {fraction}), {text})")
+    return F.expr(f"format_number({number}, '0.0################')")

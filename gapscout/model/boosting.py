@@ -11,7 +11,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gapscout.catalog import FEATURE_NAMES, GAP_LABEL, GAP_SCORE
+from gapscout.catalog import FEATURE_NAMES, GAP_LABEL, GAP_SCORE, feature_array
 from gapscout.sources.schemas import TREE_NODES_TYPE
 from gapscout.sources.scratch import enable_checkpoints, scratch_path
 
@@ -46,8 +46,8 @@ SETTINGS_SCHEMA = (
 
 def tree_input() -> Column:
     """The catalog features as the vector that MLlib's trees take."""
-    filled = ", ".join(f"coalesce(nanvl(double({name}), NULL), {MISSING_VALUE}D)" for name in FEATURE_NAMES)
-    return array_to_vector(F.expr(f"array({filled})"))
+    missing = F.lit(MISSING_VALUE)
+    return array_to_vector(F.transform(feature_array(), lambda value: F.nanvl(F.coalesce(value, missing), missing)))
 
 
 def arrange_for_fit(rows: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from gapscout.catalog import feature_array, feature_name_at
 from gapscout.features.radio import LOOKBACK_DAYS
 from gapscout.functions.clock import dates_sql, utc_date
+from gapscout.operators.skew import Lookup
 from gapscout.quality.gates import CRITICAL_FEATURES, MIN_COMPLETENESS
 from gapscout.sources.tables import SNAPSHOT_KEY, SourceTables
 
@@ -131,9 +132,10 @@ def feature_parity(stored_snapshots: DataFrame) -> DataFrame:
     Corrections are rare, so the rewritten cells are found from their keys before any feature moves.
     """
     key = list(SNAPSHOT_KEY)
-    rewritten = stored_snapshots.groupBy(*key).agg(F.expr("min(created_at) < max(created_at) AS rewritten"))
+    versions = stored_snapshots.groupBy(*key).agg(F.expr("min(created_at) < max(created_at) AS was_rewritten"))
+    rewritten = Lookup(versions.where("was_rewritten").select(*key), key)
     return (
-        stored_snapshots.join(rewritten.where("rewritten"), key, "left_semi")
+        rewritten.attach_to(stored_snapshots, "left_semi")
         .withColumn("features", feature_array())
         .groupBy(*key)
         .agg(F.expr("min_by(features, created_at) AS training"), F.expr("max_by(features, created_at) AS serving"))

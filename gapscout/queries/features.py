@@ -18,17 +18,27 @@ from gapscout.sources.tables import SourceTables
 
 
 def market_grid(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
-    """Fill every market's bounding box with hexagons sized for its density, and store the grid."""
+    """Fill every market's bounding box with hexagons sized for its density, and store the grid.
+
+    For opening a market that has no cells yet. Urban hexagons cover 0.74 km² and all others 5.16 km².
+    """
     return snapshots.write_market_grid(SourceTables(spark, data_dir).read("markets"), warehouse_at(spark, out))
 
 
 def cell_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which grid cells adjoin which, and whether they share a block."""
+    """Which grid cells adjoin which, and whether they share a block.
+
+    Every pair is listed in both directions. Cells of different markets or resolutions never adjoin.
+    """
     return grid.cell_neighbours(SourceTables(spark, data_dir).read("grid_cells"))
 
 
 def assign_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cell and block of the home in every version of every customer account."""
+    """The cell and block of the home in every version of every customer account.
+
+    A point belongs to the nearest cell centre within 1.5 km. Without one its status is ``off_grid``, or
+    ``invalid`` if its coordinates are missing or impossible.
+    """
     tables = SourceTables(spark, data_dir)
     version = ["subscriber_id", "updated_at"]
     homes = tables.read("subscriber_records").select(*version, "latitude", "longitude").dropDuplicates(version)
@@ -39,7 +49,10 @@ def assign_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_distances(
     spark: SparkSession, data_dir: str, *, feature_date: date = REBUILD_DATE, max_km: float = proximity.MAX_DISTANCE_KM
 ) -> DataFrame:
-    """How far each cell is from a live sector, a competitor, a road, housing and fiber."""
+    """How far each cell is from a live sector, a competitor, a road, housing and fiber.
+
+    Points count across market borders and off the grid. A distance beyond ``max_km`` is null.
+    """
     tables = SourceTables(spark, data_dir)
     sectors = live_sectors(tables.read("network_inventory"), feature_date)
     return proximity.nearest_distances(tables.read("grid_cells"), sectors, tables.read("geo_layers"), max_km)
@@ -52,14 +65,21 @@ def sites_within_radius(
     feature_date: date = REBUILD_DATE,
     propagation_km: float = proximity.PROPAGATION_KM,
 ) -> DataFrame:
-    """Own towers and competitor sites within 5 km of each cell, and whether any sector reaches it."""
+    """Own towers and competitor sites within 5 km of each cell, and whether any sector reaches it.
+
+    A tower counts once, however many sectors it has. A cell with no live sector within
+    ``propagation_km`` is a coverage hole.
+    """
     tables = SourceTables(spark, data_dir)
     sectors = live_sectors(tables.read("network_inventory"), feature_date)
     return proximity.sites_within(tables.read("grid_cells"), sectors, tables.read("geo_layers"), propagation_km)
 
 
 def area_densities(spark: SparkSession, data_dir: str, *, feature_date: date = REBUILD_DATE) -> DataFrame:
-    """Residents, subscribers and buildings per km² in each cell."""
+    """Residents, subscribers and buildings per km² in each cell.
+
+    These measure demand. Churned accounts do not count, and an empty cell has densities of zero.
+    """
     tables = SourceTables(spark, data_dir)
     cells = CellIndex(tables.read("grid_cells"))
     totals = demand.customer_totals(tables.read("subscriber_records"), cells, feature_date)
@@ -68,27 +88,42 @@ def area_densities(spark: SparkSession, data_dir: str, *, feature_date: date = R
 
 
 def business_features(spark: SparkSession, data_dir: str, *, feature_date: date = REBUILD_DATE) -> DataFrame:
-    """Revenue, churn, complaints and satisfaction per cell, from the accounts as they stood on a date."""
+    """Revenue, churn, complaints and satisfaction per cell, from the accounts as they stood on a date.
+
+    These say what a cell is worth and how much its customers suffer. Revenue is that of active
+    accounts; cells without subscribers have no row.
+    """
     tables = SourceTables(spark, data_dir)
     cells = CellIndex(tables.read("grid_cells"))
     return demand.business_features(demand.customer_totals(tables.read("subscriber_records"), cells, feature_date))
 
 
 def terrain_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Elevation, slope and clutter of each cell that has terrain samples."""
+    """Elevation, slope and clutter of each cell that has terrain samples.
+
+    Hills and buildings explain weak signal that distance alone does not.
+    """
     tables = SourceTables(spark, data_dir)
     mapped = records_in_cells(tables.read("geo_layers"), CellIndex(tables.read("grid_cells")), terrain.LAYER)
     return terrain.terrain_features(materialize(mapped.select("h3_index", "layer", "terrain")))
 
 
 def constraint_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many zones with building restrictions touch each cell."""
+    """How many zones with building restrictions touch each cell.
+
+    Zones are circles or polygons, and a cell is taken as a disc of its area. No builds are proposed in
+    a cell that any zone touches.
+    """
     tables = SourceTables(spark, data_dir)
     return zones.constraint_overlay(tables.read("grid_cells"), tables.read("geo_layers"))
 
 
 def lookahead_labels(spark: SparkSession, data_dir: str, *, feature_date: date = REBUILD_DATE) -> DataFrame:
-    """Gap labels from later drive tests, for every stored snapshot date and for ``feature_date``."""
+    """Gap labels from later drive tests, for every stored snapshot date and for ``feature_date``.
+
+    A cell is a gap if any test in the 180 days from the date on found one. Features look back and
+    labels look ahead, so the model learns to predict rather than to describe.
+    """
     tables = SourceTables(spark, data_dir)
     mapped = records_in_cells(tables.read("geo_layers"), CellIndex(tables.read("grid_cells")), labels.LAYER)
     return labels.lookahead_labels(mapped, [*snapshot_dates(tables), feature_date])
@@ -97,17 +132,28 @@ def lookahead_labels(spark: SparkSession, data_dir: str, *, feature_date: date =
 def feature_snapshot_job(
     spark: SparkSession, data_dir: str, *, feature_date: date = REBUILD_DATE, out: str | None = None
 ) -> DataFrame:
-    """Build a date's features for every grid cell from the raw tables, and store the snapshot."""
+    """Build a date's features for every grid cell from the raw tables, and store the snapshot.
+
+    Samples, accounts and inventory from the date on are ignored, so an old date can be rebuilt without
+    leaking its future. Reports on null shares and completeness are stored with it.
+    """
     stored = snapshots.write_snapshot(SourceTables(spark, data_dir), warehouse_at(spark, out), feature_date)
     return stored.drop("created_at")
 
 
 def feature_matrix(spark: SparkSession, data_dir: str, *, feature_date: date = RUN_DATE) -> DataFrame:
-    """Each cell's features as the ordered vector that training and scoring both use."""
+    """Each cell's features as the ordered vector that training and scoring both use.
+
+    Booleans become 0 and 1. Nulls stay null, because the trees treat a missing value as information.
+    """
     return catalog.feature_matrix(SourceTables(spark, data_dir).snapshot(feature_date))
 
 
 def fill_missing_signal(spark: SparkSession, data_dir: str, *, feature_date: date = RUN_DATE) -> DataFrame:
-    """Signal strength for every cell, with unmeasured cells filled inwards from their neighbours."""
+    """Signal strength for every cell, with unmeasured cells filled inwards from their neighbours.
+
+    Keeps holes out of maps. ``fill_round`` is the number of steps from the nearest measurement, and so
+    tells how far to trust a value.
+    """
     tables = SourceTables(spark, data_dir)
     return grid.fill_from_neighbours(tables.read("grid_cells"), tables.snapshot(feature_date), "rsrp_median_dbm")

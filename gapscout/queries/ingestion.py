@@ -25,7 +25,9 @@ def inventory_load_job(
 ) -> DataFrame:
     """Load tower exports into the curated inventory, set bad records aside, and return what is stored.
 
-    ``exports`` is a path of headed CSV files; without it the ``inventory_lines`` table is loaded.
+    Each file is read by its own header, since exporters reorder columns. A line is known by its file
+    and number, so a retried load stores nothing twice. ``exports`` is a path of headed CSV files;
+    without it the ``inventory_lines`` table is loaded.
     """
     loaded = ingestion.load_inventory(_export_lines(spark, data_dir, exports), warehouse_at(spark, out))
     return loaded.curated.selectExpr(*inventory.LINE_KEY, *SECTOR_FIELDS)
@@ -34,7 +36,10 @@ def inventory_load_job(
 def inventory_dead_letters(
     spark: SparkSession, data_dir: str, *, exports: str | None = None, out: str | None = None
 ) -> DataFrame:
-    """Store and list the export lines that cannot be loaded, each with what is wrong with it."""
+    """Store and list the export lines that cannot be loaded, each with what is wrong with it.
+
+    Meant for the team that produces the exports: the line is kept unchanged, with only its first fault.
+    """
     checked = inventory.check_inventory(_export_lines(spark, data_dir, exports))
     stored = ingestion.write_dead_letters(warehouse_at(spark, out), inventory.DOMAIN, checked, inventory.LINE_KEY)
     return stored.drop("ingested_at")
@@ -43,20 +48,32 @@ def inventory_dead_letters(
 def inventory_daily_upsert(
     spark: SparkSession, data_dir: str, *, exports: str | None = None, out: str | None = None
 ) -> DataFrame:
-    """Apply daily exports to the one-row-per-sector table, and show which sectors they added or changed."""
+    """Apply daily exports to the one-row-per-sector table, and show which sectors they added or changed.
+
+    Exports are partial, so a sector that is not listed stays as it is. A sector's last good line
+    replaces all its fields, which makes it safe to apply a day again or out of order.
+    """
     earlier_loads = SourceTables(spark, data_dir).read("network_inventory")
     return ingestion.upsert_inventory(_export_lines(spark, data_dir, exports), earlier_loads, warehouse_at(spark, out))
 
 
 def inventory_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sector's configurations over time, with the period in which each was valid."""
+    """Each sector's configurations over time, with the period in which each was valid.
+
+    Loads repeat unchanged sectors. Folding them into periods lets other jobs ask what the network
+    looked like at any past moment.
+    """
     return inventory.sector_history(SourceTables(spark, data_dir).read("network_inventory"))
 
 
 def customer_ingest_job(
     spark: SparkSession, data_dir: str, *, load_date: date = RUN_DATE, out: str | None = None
 ) -> DataFrame:
-    """Reduce customer accounts to anonymous totals per cell, and store those."""
+    """Reduce customer accounts to anonymous totals per cell, and store those.
+
+    This is the privacy boundary: names and care notes are never read. An account whose newest version
+    has no home on the grid becomes a dead letter.
+    """
     tables = SourceTables(spark, data_dir)
     records, grid = tables.read("subscriber_records"), tables.read("grid_cells")
     loaded = ingestion.load_customers(records, grid, warehouse_at(spark, out), load_date)
@@ -64,7 +81,11 @@ def customer_ingest_job(
 
 
 def geospatial_ingest_job(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
-    """Validate suppliers' map records and store them with the grid cell that each lies in."""
+    """Validate suppliers' map records and store them with the grid cell that each lies in.
+
+    A record without a possible position, or a zone without a usable shape, becomes a dead letter. A
+    good record off the grid is kept without a cell, because it still counts for distances.
+    """
     tables = SourceTables(spark, data_dir)
     loaded = ingestion.load_geospatial(tables.read("geo_layers"), tables.read("grid_cells"), warehouse_at(spark, out))
     return loaded.curated.select("geo_id", "layer", "latitude", "longitude", "h3_index", "market_id")

@@ -39,7 +39,10 @@ def export_training_set_job(
     market_id: str | None = None,
     out: str | None = None,
 ) -> DataFrame:
-    """Write a date's labelled cells and their geographic blocks to Parquet, and read them back."""
+    """Write a date's labelled cells and their geographic blocks to Parquet, and read them back.
+
+    Snapshots get corrected later; the export fixes what a model was trained on.
+    """
     tables, warehouse = SourceTables(spark, data_dir), warehouse_at(spark, out)
     return training.export_training_set(tables, warehouse, feature_date, market_id)
 
@@ -47,7 +50,11 @@ def export_training_set_job(
 def assign_block_folds(
     spark: SparkSession, data_dir: str, *, feature_date: date = RUN_DATE, n_folds: int = N_FOLDS
 ) -> DataFrame:
-    """The block and cross-validation fold of each labelled cell."""
+    """The block and cross-validation fold of each labelled cell.
+
+    Adjoining cells are near copies of each other, so whole blocks go to one fold. Blocks left over from
+    the even split have no fold and always train.
+    """
     folded = folds.assign_block_folds(_labeled(spark, data_dir, feature_date), n_folds)
     return folded.select("h3_index", "market_id", "block_id", "fold")
 
@@ -65,7 +72,10 @@ def fold_splits(
 
 
 def fold_report(spark: SparkSession, data_dir: str, *, n_folds: int = N_FOLDS, out: str | None = None) -> DataFrame:
-    """The size, gap rate and blocks of every date's training set; the report is stored as JSON."""
+    """The size, gap rate and blocks of every date's training set; the report is stored as JSON.
+
+    Read it before a long search: few or tiny blocks make cross-validation unreliable.
+    """
     report = materialize(folds.fold_report(_labeled(spark, data_dir), n_folds))
     scoped = report.withColumn("scope", F.lit("all"))
     warehouse_at(spark, out).replace_partitions("reports/folds", scoped, ["scope", "feature_date"], file_format="json")
@@ -73,7 +83,11 @@ def fold_report(spark: SparkSession, data_dir: str, *, n_folds: int = N_FOLDS, o
 
 
 def market_morans_i(spark: SparkSession, data_dir: str, *, feature_date: date = RUN_DATE) -> DataFrame:
-    """How strongly each market's gaps cluster in space."""
+    """How strongly each market's gaps cluster in space.
+
+    Moran's I is near 1 where adjoining cells share their label, and near ``expected_i`` where labels
+    lie at random. High values are why folds are geographic.
+    """
     grid = SourceTables(spark, data_dir).read("grid_cells")
     return autocorrelation.market_morans_i(_labeled(spark, data_dir, feature_date), grid)
 
@@ -81,7 +95,10 @@ def market_morans_i(spark: SparkSession, data_dir: str, *, feature_date: date =
 def fold_boundary_morans_i(
     spark: SparkSession, data_dir: str, *, feature_date: date = RUN_DATE, n_folds: int = N_FOLDS
 ) -> DataFrame:
-    """How alike the labels on the two sides of each fold's border are."""
+    """How alike the labels on the two sides of each fold's border are.
+
+    Where they are much alike, a model has half seen its test set, and that fold's metrics flatter it.
+    """
     folded = folds.assign_block_folds(_labeled(spark, data_dir, feature_date), n_folds)
     return autocorrelation.fold_boundary_morans_i(folded, SourceTables(spark, data_dir).read("grid_cells"))
 
@@ -89,7 +106,10 @@ def fold_boundary_morans_i(
 def block_cross_validate(
     spark: SparkSession, data_dir: str, *, feature_date: date = RUN_DATE, n_folds: int = N_FOLDS
 ) -> DataFrame:
-    """How well a small gap model does in regions that it has not seen, per fold and on average."""
+    """How well a small gap model does in regions that it has not seen, per fold and on average.
+
+    The row with fold -1 holds the plain means over the folds that have a gap.
+    """
     settings = BoostingSettings(n_estimators=20, max_depth=3, learning_rate=0.1, scale_pos_weight=2.0)
     folded = tuning.training_folds(_labeled(spark, data_dir, feature_date), n_folds)
     return tuning.block_cross_validate(folded, settings)
@@ -105,7 +125,11 @@ def tune_gap_model(
     max_trees: int = 30,
     out: str | None = None,
 ) -> DataFrame:
-    """Try random boosting settings on geographic folds and store the trials; a short search by default."""
+    """Try random boosting settings on geographic folds and store the trials; a short search by default.
+
+    All trials share the folds, and the one with the highest mean ROC AUC is marked best. The command
+    line defaults to the full search of 50 trials with 200 to 1,000 trees.
+    """
     options = TrainingOptions(n_trials=n_trials, space=SearchSpace(n_estimators=(min_trees, max_trees)))
     labeled = _labeled(spark, data_dir, feature_date)
     search = training.search_settings(labeled, warehouse_at(spark, out), feature_date, None, options)
@@ -124,7 +148,11 @@ def train_gap_model_job(
     max_trees: int = 30,
     out: str | None = None,
 ) -> DataFrame:
-    """Tune, fit and save the gap model after a short search, and score every cell with the saved copy."""
+    """Tune, fit and save the gap model after a short search, and score every cell with the saved copy.
+
+    ``held_out_score`` comes from a model that never saw the cell's fold, and is the one to judge by.
+    The run is recorded, and marked as not promotable if its held-out recall is below 0.70.
+    """
     tables = SourceTables(spark, data_dir)
     options = TrainingOptions(n_folds, n_trials, SearchSpace(n_estimators=(min_trees, max_trees)))
     trained = training.train_gap_model(tables, warehouse_at(spark, out), feature_date, market_id, options)
@@ -136,21 +164,31 @@ def train_gap_model_job(
 def market_gap_models(
     spark: SparkSession, data_dir: str, *, feature_date: date = RUN_DATE, out: str | None = None
 ) -> DataFrame:
-    """Score every cell with its market's own model, or with a shared one where labels are too few."""
+    """Score every cell with its market's own model, or with a shared one where labels are too few.
+
+    Dense and rural markets fail for different reasons. A market needs 25 labelled cells of each class
+    for a model of its own.
+    """
     return training.train_market_models(SourceTables(spark, data_dir), warehouse_at(spark, out), feature_date)
 
 
 def holdout_baselines(
     spark: SparkSession, data_dir: str, *, feature_date: date = RUN_DATE, out: str | None = None
 ) -> DataFrame:
-    """Scores of a held-out region from boosted trees, a logistic regression and the plain gap rate."""
+    """Scores of a held-out region from boosted trees, a logistic regression and the plain gap rate.
+
+    The boosted model has to earn its complexity; a stored report says whether it beats both.
+    """
     return training.compare_with_baselines(SourceTables(spark, data_dir), warehouse_at(spark, out), feature_date)
 
 
 def revenue_uplift_model(
     spark: SparkSession, data_dir: str, *, feature_date: date = RUN_DATE, out: str | None = None
 ) -> DataFrame:
-    """The revenue that a build would add in each cell, learned from what past builds brought in."""
+    """The revenue that a build would add in each cell, learned from what past builds brought in.
+
+    Every fifth block is held out, and the error there is saved with the model.
+    """
     return training.train_uplift_model(SourceTables(spark, data_dir), warehouse_at(spark, out), feature_date)
 
 
@@ -162,19 +200,29 @@ def champion_challenger(
     min_recall: float = MIN_RECALL,
     out: str | None = None,
 ) -> DataFrame:
-    """Measure every saved model on a date's labels, and record which one should be in use."""
+    """Measure every saved model on a date's labels, and record which one should be in use.
+
+    The best ROC AUC wins among the models that meet ``min_recall``; a tie keeps the champion.
+    """
     tables, warehouse = SourceTables(spark, data_dir), warehouse_at(spark, out)
     return training.audit_saved_models(tables, warehouse, feature_date, min_recall)
 
 
 def ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well each past run's scores put gaps above other cells: ROC AUC and average precision."""
+    """How well each past run's scores put gaps above other cells: ROC AUC and average precision.
+
+    Both are exact, and neither depends on the decision threshold.
+    """
     measured = metrics.classification_metrics(_past_scores(SourceTables(spark, data_dir)), ["scenario_date"])
     return measured.select("scenario_date", "cells", "gap_cells", "roc_auc", "average_precision")
 
 
 def recall_gate(spark: SparkSession, data_dir: str, *, min_recall: float = MIN_RECALL) -> DataFrame:
-    """Each past run's hits and misses at the decision threshold, and whether it found enough gaps."""
+    """Each past run's hits and misses at the decision threshold, and whether it found enough gaps.
+
+    A missed gap costs more than a wasted site visit, so recall alone decides. The newest run that
+    passes is marked current.
+    """
     tables = SourceTables(spark, data_dir)
     return metrics.recall_gate(_past_scores(tables), tables.read("scenario_predictions"), min_recall)
 
@@ -182,12 +230,18 @@ def recall_gate(spark: SparkSession, data_dir: str, *, min_recall: float = MIN_R
 def precision_recall_curve(
     spark: SparkSession, data_dir: str, *, run_date: date = LAST_RUN_DATE, min_recall: float = MIN_RECALL
 ) -> DataFrame:
-    """What every possible decision threshold would have done to a run's precision and recall."""
+    """What every possible decision threshold would have done to a run's precision and recall.
+
+    For choosing the threshold: the highest one that still meets ``min_recall`` is marked.
+    """
     return metrics.precision_recall_curve(_past_scores(SourceTables(spark, data_dir), run_date), min_recall)
 
 
 def metrics_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each past run's quality in urban, suburban and rural markets."""
+    """Each past run's quality in urban, suburban and rural markets.
+
+    Cities have most of the cells, so a national figure can hide a model that fails in the countryside.
+    """
     tables = SourceTables(spark, data_dir)
     tiered = with_density_tier(_past_scores(tables), tables.read("markets"))
     return metrics.classification_metrics(tiered, ["scenario_date", "density_tier"])
@@ -196,7 +250,11 @@ def metrics_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
 def explain_cells_job(
     spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, model: str = CHAMPION, out: str | None = None
 ) -> DataFrame:
-    """Store how much each feature adds to or takes from each cell's score."""
+    """Store how much each feature adds to or takes from each cell's score.
+
+    The values are exact Shapley values in log-odds, since estimates could change the order of the
+    features. With ``base_value`` they add up to the cell's log-odds.
+    """
     tables, warehouse = SourceTables(spark, data_dir), warehouse_at(spark, out)
     ensemble = saved_model(tables, warehouse, model, run_date)
     return scoring.write_attributions(tables.snapshot(run_date), ensemble, warehouse, run_date)
@@ -205,7 +263,10 @@ def explain_cells_job(
 def feature_importance(
     spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, model: str = CHAMPION
 ) -> DataFrame:
-    """Which features move a model's scores most, market by market."""
+    """Which features move a model's scores most, market by market.
+
+    Features that describe a tower not yet built are marked synthetic, so that reliance on them shows.
+    """
     tables = SourceTables(spark, data_dir)
     ensemble = TreeEnsemble.named(tables.read("model_trees"), model)
     return explanations.feature_importance(tables.snapshot(run_date), ensemble)
@@ -214,7 +275,10 @@ def feature_importance(
 def top_attributions(
     spark: SparkSession, data_dir: str, *, run_date: date = LAST_RUN_DATE, model: str = CHAMPION, max_rank: int = 100
 ) -> DataFrame:
-    """The ten features behind the score of each cell near the top of its market's build list."""
+    """The ten features behind the score of each cell near the top of its market's build list.
+
+    Answers a planner's first question about a recommendation: why here?
+    """
     tables = SourceTables(spark, data_dir)
     snapshot = tables.snapshot(run_date)
     ensemble = TreeEnsemble.named(tables.read("model_trees"), model)

@@ -40,7 +40,11 @@ def scenario_features_job(
     market_id: str | None = None,
     out: str | None = None,
 ) -> DataFrame:
-    """Store each buildable cell's features as they are and as each of the four builds would leave them."""
+    """Store each buildable cell's features as they are and as each of the four builds would leave them.
+
+    Type 0 is the unchanged cell, against which the builds are later compared. Cells that are or may be
+    restricted are left out.
+    """
     snapshot = SourceTables(spark, data_dir).snapshot(run_date)
     return scoring.write_scenarios(snapshot, warehouse_at(spark, out), run_date, market_id)
 
@@ -48,7 +52,10 @@ def scenario_features_job(
 def score_scenarios_job(
     spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, model: str = CHAMPION, out: str | None = None
 ) -> DataFrame:
-    """Store a saved model's gap probability for every scenario of a date."""
+    """Store a saved model's gap probability for every scenario of a date.
+
+    Returns are worked out from these in a separate step, so their formula can change without rescoring.
+    """
     tables, warehouse = SourceTables(spark, data_dir), warehouse_at(spark, out)
     scenarios = scenario_features(tables.snapshot(run_date))
     ensemble = saved_model(tables, warehouse, model, run_date)
@@ -64,7 +71,11 @@ def build_list_job(
     direction: Direction = Direction.SCORE_INCREASE,
     out: str | None = None,
 ) -> DataFrame:
-    """Price a date's scored scenarios, rank the worthwhile ones by return on capital, and publish them."""
+    """Price a date's scored scenarios, rank the worthwhile ones by return on capital, and publish them.
+
+    A build's yearly revenue is its score uplift as a share of the cell's revenue, and its return is
+    that over its cost. Builds whose return is unknown stay on the list and rank last.
+    """
     predictions, snapshot = _run(spark, data_dir, run_date)
     warehouse = warehouse_at(spark, out)
     published = scoring.publish_build_list(predictions, snapshot, warehouse, run_date, market_id, direction)
@@ -72,14 +83,20 @@ def build_list_job(
 
 
 def build_list_gap_reduction(spark: SparkSession, data_dir: str, *, run_date: date = LAST_RUN_DATE) -> DataFrame:
-    """The build list that rewards making a gap less likely, rather than raising the score."""
+    """The build list that rewards making a gap less likely, rather than raising the score.
+
+    No build is on both lists of a date.
+    """
     return build_list(*_run(spark, data_dir, run_date), Direction.GAP_REDUCTION)
 
 
 def build_list_backfill(
     spark: SparkSession, data_dir: str, *, resume: bool = False, out: str | None = None
 ) -> DataFrame:
-    """Publish the build list of every date that has predictions; ``resume`` skips those already stored."""
+    """Publish the build list of every date that has predictions; ``resume`` skips those already stored.
+
+    Drift checks and backtests need the older lists. Dates are priced and ranked apart from each other.
+    """
     history = scoring.backfill_build_lists(SourceTables(spark, data_dir), warehouse_at(spark, out), resume=resume)
     return history.drop("scored_at")
 
@@ -117,7 +134,10 @@ def ranked_list(
     market_id: str | None = None,
     out: str | None = None,
 ) -> DataFrame:
-    """The builds with the best return in each market, or in one; also exported as CSV."""
+    """The builds with the best return in each market, or in one; also exported as CSV.
+
+    ``top_n`` may be 1 to 1,000. Ties at the limit are cut by cell and type, so the list is repeatable.
+    """
     predictions, snapshot = _run(spark, data_dir, run_date)
     best = materialize(lookups.best_builds(worthwhile_builds(in_market(predictions, market_id), snapshot), top_n))
     scoring.export_ranked_list(best, warehouse_at(spark, out), run_date)
@@ -133,7 +153,10 @@ def ranked_list_filtered(
     intervention_type: int | None = SMALL_CELL.type,
     min_roi: float | None = 0.25,
 ) -> DataFrame:
-    """Each market's best builds of one type that reach a minimum return; ``None`` lifts either filter."""
+    """Each market's best builds of one type that reach a minimum return; ``None`` lifts either filter.
+
+    Filters apply before the limit, and ranks stay those of the market's whole list.
+    """
     ranked = rank_in_market(worthwhile_builds(*_run(spark, data_dir, run_date)))
     return lookups.ranked_list(ranked, top_n, intervention_type=intervention_type, min_roi=min_roi)
 
@@ -141,7 +164,10 @@ def ranked_list_filtered(
 def latest_cell_score(
     spark: SparkSession, data_dir: str, *, run_dates: Sequence[date] = (), out: str | None = None
 ) -> DataFrame:
-    """Merge the given runs, or all runs, into the table of each cell's newest score."""
+    """Merge the given runs, or all runs, into the table of each cell's newest score.
+
+    This is the table that cell lookups are served from. Runs may be merged in any order or twice.
+    """
     scores = lookups.cell_scores(SourceTables(spark, data_dir).predictions(*run_dates))
     return lookups.with_time_as_text(scoring.merge_latest_scores(scores, warehouse_at(spark, out)))
 
@@ -154,7 +180,10 @@ def cell_report(
     run_date: date = RUN_DATE,
     model: str = CHAMPION,
 ) -> DataFrame:
-    """The newest score of all or some cells, each with the ten features that weigh most on ``run_date``."""
+    """The newest score of all or some cells, each with the ten features that weigh most on ``run_date``.
+
+    A cell without features on that date has an empty list, and an unknown cell has no row.
+    """
     tables = SourceTables(spark, data_dir)
     scores = lookups.latest_cell_score(lookups.cell_scores(lookups.only_cells(tables.predictions(), cells)))
     ensemble = TreeEnsemble.named(tables.read("model_trees"), model)
@@ -165,7 +194,11 @@ def cell_report(
 def what_if_job(
     spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, model: str = CHAMPION, out: str | None = None
 ) -> DataFrame:
-    """Answer planners' requests with the return of each build they ask about at their proposed site."""
+    """Answer planners' requests with the return of each build they ask about at their proposed site.
+
+    Builds that would not help are answered too. A request that cannot be answered is stored with the
+    reason instead.
+    """
     tables, warehouse = SourceTables(spark, data_dir), warehouse_at(spark, out)
     asked, grid = tables.read("scenario_requests"), tables.read("grid_cells")
     ensemble = saved_model(tables, warehouse, model, run_date)
@@ -175,7 +208,10 @@ def what_if_job(
 def recommendation_cards(
     spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, model: str = CHAMPION
 ) -> DataFrame:
-    """One sentence for each answerable request: which build closes the gap best for its cost, if any does."""
+    """One sentence for each answerable request: which build closes the gap best for its cost, if any does.
+
+    A build is recommended only if it lowers the gap score and has a known, positive return.
+    """
     tables = SourceTables(spark, data_dir)
     snapshot, cells = tables.snapshot(run_date), CellIndex(tables.read("grid_cells"))
     ensemble = TreeEnsemble.named(tables.read("model_trees"), model)
@@ -192,7 +228,10 @@ def request_status_stream(
     files_per_batch: int | None = None,
     out: str | None = None,
 ) -> DataFrame:
-    """Stream the what-if requests into a table that says whether each can be answered, and if not, why."""
+    """Stream the what-if requests into a table that says whether each can be answered, and if not, why.
+
+    Callers poll this table. The requests marked ``submitted`` are those that ``what_if_job`` answers.
+    """
     tables, warehouse = SourceTables(spark, data_dir), warehouse_at(spark, out)
     asked, grid = tables.stream("scenario_requests", files_per_batch), tables.read("grid_cells")
     wait_for(start_request_status(asked, StreamRunner(warehouse), grid, tables.snapshot(run_date)))
@@ -200,21 +239,32 @@ def request_status_stream(
 
 
 def scenario_comparison(spark: SparkSession, data_dir: str, *, run_date: date = LAST_RUN_DATE) -> DataFrame:
-    """The four builds side by side for each cell, with a recommendation."""
+    """The four builds side by side for each cell, with a recommendation.
+
+    Unlike the build list it also shows builds that do not help. The one recommended has the best return
+    among those that do.
+    """
     return portfolio.scenario_comparison(price_scenarios(*_run(spark, data_dir, run_date)))
 
 
 def capex_frontier(
     spark: SparkSession, data_dir: str, *, run_date: date = LAST_RUN_DATE, budget_usd: float | None = None
 ) -> DataFrame:
-    """Cumulative cost and revenue down the national list, and how far a budget reaches."""
+    """Cumulative cost and revenue down the national list, and how far a budget reaches.
+
+    Each cell enters with its best build. Funding stops at the first build that does not fit; without
+    ``budget_usd``, the budget is a tenth of the whole list's cost.
+    """
     return portfolio.capex_frontier(worthwhile_builds(*_run(spark, data_dir, run_date)), budget_usd)
 
 
 def executive_kpis(
     spark: SparkSession, data_dir: str, *, run_date: date = LAST_RUN_DATE, out: str | None = None
 ) -> DataFrame:
-    """Store a run's headline figures on coverage, churn and capital, from market level up to the total."""
+    """Store a run's headline figures on coverage, churn and capital, from market level up to the total.
+
+    Each cell counts with its best build only, so that alternatives for one place are not added up.
+    """
     predictions, snapshot = _run(spark, data_dir, run_date)
     markets = SourceTables(spark, data_dir).read("markets")
     kpis = portfolio.executive_kpis(predictions, snapshot, worthwhile_builds(predictions, snapshot), markets)
@@ -222,19 +272,28 @@ def executive_kpis(
 
 
 def score_heatmap(spark: SparkSession, data_dir: str, *, run_date: date = LAST_RUN_DATE) -> DataFrame:
-    """A run's cell scores summed up into the larger hexagons that a map shows when zoomed out."""
+    """A run's cell scores summed up into the larger hexagons that a map shows when zoomed out.
+
+    The population-weighted score shows where gaps affect people rather than area.
+    """
     return coverage_map.score_heatmap(*_run(spark, data_dir, run_date))
 
 
 def map_layers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Towers, competitors, residents and roads in the heatmap's hexagons, for the map's overlays."""
+    """Towers, competitors, residents and roads in the heatmap's hexagons, for the map's overlays.
+
+    Points are counted through their grid cell, so the layers line up with the scores.
+    """
     tables = SourceTables(spark, data_dir)
     cells = CellIndex(tables.read("grid_cells"))
     return coverage_map.map_layers(tables.read("network_inventory"), tables.read("geo_layers"), cells)
 
 
 def coverage_gap_regions(spark: SparkSession, data_dir: str, *, run_date: date = LAST_RUN_DATE) -> DataFrame:
-    """Predicted gap cells grouped into contiguous regions, each of which could be one project."""
+    """Predicted gap cells grouped into contiguous regions, each of which could be one project.
+
+    A region is named after its smallest cell id, and never crosses a market border.
+    """
     tables = SourceTables(spark, data_dir)
     return coverage_map.coverage_gap_regions(tables.predictions(run_date), tables.read("grid_cells"))
 
@@ -246,7 +305,11 @@ def spaced_site_selection(
     run_date: date = LAST_RUN_DATE,
     spacing_km: float = coverage_map.TOWER_SPACING_KM,
 ) -> DataFrame:
-    """Which listed macro towers to build so that none overlap, and which of them serves each of the rest."""
+    """Which listed macro towers to build so that none overlap, and which of them serves each of the rest.
+
+    Adjoining cells rank alike, so the plain list would put several towers into one gap. Sites are taken
+    in order of return unless a chosen one is within ``spacing_km``.
+    """
     builds = worthwhile_builds(*_run(spark, data_dir, run_date))
     return coverage_map.spaced_site_selection(builds, SourceTables(spark, data_dir).read("grid_cells"), spacing_km)
 
@@ -254,7 +317,10 @@ def spaced_site_selection(
 def backtest_builds(
     spark: SparkSession, data_dir: str, *, list_date: date = YEAR_AGO_DATE, top_n: int = 100, out: str | None = None
 ) -> DataFrame:
-    """Store how an old build list ranked the sites that were in fact built in the year after it."""
+    """Store how an old build list ranked the sites that were in fact built in the year after it.
+
+    ``hit_rate`` is the share of a market's new sites whose cell ranked up to ``top_n``.
+    """
     tables = SourceTables(spark, data_dir)
     old_list = rank_in_market(worthwhile_builds(*_run(spark, data_dir, list_date)))
     cells = CellIndex(tables.read("grid_cells"))
@@ -270,7 +336,10 @@ def planned_site_review(
     top_n: int = 100,
     radius_km: float = hindsight.ALTERNATIVE_RADIUS_KM,
 ) -> DataFrame:
-    """Where planners follow the build list and where they override it, with a better cell nearby if there is one."""
+    """Where planners follow the build list and where they override it, with a better cell nearby if there is one.
+
+    Covers the towers that the inventory lists as planned, while their position can still change.
+    """
     tables = SourceTables(spark, data_dir)
     ranked = rank_in_market(worthwhile_builds(*_run(spark, data_dir, run_date)))
     inventory, grid = tables.read("network_inventory"), tables.read("grid_cells")
@@ -278,7 +347,10 @@ def planned_site_review(
 
 
 def drive_test_impact(spark: SparkSession, data_dir: str, *, days: int = hindsight.IMPACT_DAYS) -> DataFrame:
-    """Whether drive tests find fewer gaps after a cell gets a new site, market by market."""
+    """Whether drive tests find fewer gaps after a cell gets a new site, market by market.
+
+    Compares the ``days`` before and after each cell's newest launch.
+    """
     tables = SourceTables(spark, data_dir)
     cells = CellIndex(tables.read("grid_cells"))
     mapped = records_in_cells(tables.read("geo_layers"), cells, labels.LAYER)
@@ -286,7 +358,10 @@ def drive_test_impact(spark: SparkSession, data_dir: str, *, days: int = hindsig
 
 
 def build_signal_impact(spark: SparkSession, data_dir: str, *, days: int = hindsight.IMPACT_DAYS) -> DataFrame:
-    """Signal in each new site's cell before and after the site went live."""
+    """Signal in each new site's cell before and after the site went live.
+
+    Checks the signal gains that the scenarios assume against what real builds achieved.
+    """
     tables = SourceTables(spark, data_dir)
     cells = CellIndex(tables.read("grid_cells"))
     return hindsight.build_signal_impact(tables.read("network_inventory"), tables.read("rf_samples"), cells, days)

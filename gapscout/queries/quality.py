@@ -30,14 +30,21 @@ def _macro_tower_builds(tables: SourceTables, *dates: date) -> DataFrame:
 def freshness_gate(
     spark: SparkSession, data_dir: str, *, as_of_dates: Sequence[date] = (RUN_DATE, NEXT_RUN_DATE)
 ) -> DataFrame:
-    """Whether each source domain's data is recent enough for a run on each of the dates."""
+    """Whether each source domain's data is recent enough for a run on each of the dates.
+
+    A run on stale data would publish a list that looks current. The inventory may be 2 days old, radio
+    data 1, customer data 7 and map data 30.
+    """
     return gates.freshness_gate(SourceTables(spark, data_dir), as_of_dates)
 
 
 def completeness_gate(
     spark: SparkSession, data_dir: str, *, expected_dates: Sequence[date] = (NEXT_RUN_DATE,), out: str | None = None
 ) -> DataFrame:
-    """Whether each snapshot has enough signal and population values; the report is stored as JSON."""
+    """Whether each snapshot has enough signal and population values; the report is stored as JSON.
+
+    Both must be filled in 95% of the stored rows. An expected date without any rows fails.
+    """
     stored_rows = SourceTables(spark, data_dir).read("feature_snapshots")
     report = materialize(gates.completeness_gate(stored_rows, expected_dates))
     warehouse_at(spark, out).replace_partitions("reports/completeness", report, ["feature_date"], file_format="json")
@@ -45,21 +52,31 @@ def completeness_gate(
 
 
 def output_gate(spark: SparkSession, data_dir: str, *, expected_dates: Sequence[date] = (RUN_DATE,)) -> DataFrame:
-    """Whether each run's build list is long enough to be plausible."""
+    """Whether each run's build list is long enough to be plausible.
+
+    A list of 1,000 rows or fewer usually means that a step upstream lost data.
+    """
     tables = SourceTables(spark, data_dir)
     run_dates = tables.read("scenario_predictions").selectExpr("collect_set(scenario_date)").first()[0]
     return gates.output_gate(worthwhile_builds(tables.predictions(), tables.snapshot()), [*run_dates, *expected_dates])
 
 
 def validate_features(spark: SparkSession, data_dir: str, *, required: Sequence[str] = REQUIRED_FEATURES) -> DataFrame:
-    """Check the snapshot table's columns against the catalog, and list rows that lack a required feature."""
+    """Check the snapshot table's columns against the catalog, and list rows that lack a required feature.
+
+    Training and scoring read features by catalog position, so a missing or retyped column raises an
+    error.
+    """
     tables = SourceTables(spark, data_dir)
     check_feature_schema(tables.stored_schema("feature_snapshots"))
     return gates.validate_features(tables.snapshot(), required)
 
 
 def reconcile_counts(spark: SparkSession, data_dir: str, *, max_loss_share: float = audits.MAX_LOSS_SHARE) -> DataFrame:
-    """The share of each domain's source records that ingestion rejects, and whether that is tolerable."""
+    """The share of each domain's source records that ingestion rejects, and whether that is tolerable.
+
+    Dead letters keep a load going, so without this check a broken feed could thin the data unnoticed.
+    """
     tables = SourceTables(spark, data_dir)
     cells = CellIndex(tables.read("grid_cells"))
     messages = telemetry.parse_telemetry(tables.read("rf_messages"))
@@ -73,54 +90,85 @@ def reconcile_counts(spark: SparkSession, data_dir: str, *, max_loss_share: floa
 
 
 def source_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well the critical fields of each source table were filled, day by day."""
+    """How well the critical fields of each source table were filled, day by day.
+
+    Shows on which day a feed began to drop a field. A day passes if more than 95% of its rows have it.
+    """
     return audits.source_completeness(SourceTables(spark, data_dir))
 
 
 def snapshot_grid_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each market's cells every snapshot misses or leaves without critical features."""
+    """How many of each market's cells every snapshot misses or leaves without critical features.
+
+    A cell that is absent can never be recommended, and a national gate would not notice one small
+    market.
+    """
     tables = SourceTables(spark, data_dir)
     return audits.snapshot_grid_coverage(tables.snapshot(), tables.read("grid_cells"), snapshot_dates(tables))
 
 
 def leakage_audit(spark: SparkSession, data_dir: str, *, feature_date: date = REBUILD_DATE) -> DataFrame:
-    """For every stored snapshot date and ``feature_date``, how many source rows may and may not feed it."""
+    """For every stored snapshot date and ``feature_date``, how many source rows may and may not feed it.
+
+    Rows from the date on would leak the future. Late rows belong to the lookback but landed after the
+    date, and explain why a rebuilt snapshot differs from the original.
+    """
     tables = SourceTables(spark, data_dir)
     return audits.leakage_audit(tables, [*snapshot_dates(tables), feature_date])
 
 
 def feature_parity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature values that were corrected after training had read them."""
+    """The feature values that were corrected after training had read them.
+
+    Each is a value on which training and serving disagree about the same cell and date.
+    """
     return audits.feature_parity(SourceTables(spark, data_dir).read("feature_snapshots"))
 
 
 def feature_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean and standard deviation of the monitored features in every snapshot."""
+    """Mean and standard deviation of the monitored features in every snapshot.
+
+    The cheapest sign that a feed has changed its units or its population.
+    """
     return drift.feature_stats(SourceTables(spark, data_dir).snapshot())
 
 
 def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Null share, range and approximate percentiles of all features in every snapshot."""
+    """Null share, range and approximate percentiles of all features in every snapshot.
+
+    Feeds the data-quality dashboard. Booleans count as 0 and 1.
+    """
     return drift.feature_profile(SourceTables(spark, data_dir).snapshot())
 
 
 def feature_drift(
     spark: SparkSession, data_dir: str, *, run_date: date = LAST_RUN_DATE, baseline_date: date | None = None
 ) -> DataFrame:
-    """How each market's monitored features moved since the baseline, by default four weeks earlier."""
+    """How each market's monitored features moved since the baseline, by default four weeks earlier.
+
+    The shift is in baseline standard deviations, so features of different units can be compared. A
+    rising null share is flagged as well.
+    """
     dates = run_date, baseline_date or run_date - drift.BASELINE_AGE
     return drift.feature_drift(SourceTables(spark, data_dir).snapshot(*dates), *dates)
 
 
 def score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spread of listed macro-tower scores in each market and run."""
+    """The spread of listed macro-tower scores in each market and run.
+
+    One build type is used so that each cell counts once. Percentiles are approximate; the rest is
+    exact.
+    """
     return drift.score_distribution(drift.macro_tower_scores(_macro_tower_builds(SourceTables(spark, data_dir))))
 
 
 def score_drift(
     spark: SparkSession, data_dir: str, *, run_date: date = LAST_RUN_DATE, baseline_date: date | None = None
 ) -> DataFrame:
-    """How each market's mean macro-tower score moved since the baseline, by default four weeks earlier."""
+    """How each market's mean macro-tower score moved since the baseline, by default four weeks earlier.
+
+    A move of more than ten points raises an alert. A market without a baseline raises none.
+    """
     dates = run_date, baseline_date or run_date - drift.BASELINE_AGE
     builds = _macro_tower_builds(SourceTables(spark, data_dir), *dates)
     return drift.score_drift(drift.macro_tower_scores(builds), *dates)
@@ -129,7 +177,10 @@ def score_drift(
 def score_stability(
     spark: SparkSession, data_dir: str, *, run_date: date = LAST_RUN_DATE, baseline_date: date | None = None
 ) -> DataFrame:
-    """How far the shape of each market's score distribution has moved, by default over four weeks."""
+    """How far the shape of each market's score distribution has moved, by default over four weeks.
+
+    Covers all scored cells, listed or not. A population stability index above 0.25 raises an alert.
+    """
     dates = run_date, baseline_date or run_date - drift.BASELINE_AGE
     return drift.score_stability(cell_scores(SourceTables(spark, data_dir).predictions(*dates)), *dates)
 
@@ -142,7 +193,11 @@ def drift_monitor_job(
     baseline_date: date | None = None,
     out: str | None = None,
 ) -> DataFrame:
-    """Publish a run's score and feature metrics, and store an alert for every market that drifted."""
+    """Publish a run's score and feature metrics, and store an alert for every market that drifted.
+
+    Meant to follow every weekly run: labels arrive months later, so drifting scores are the first sign
+    of a model going wrong.
+    """
     tables = SourceTables(spark, data_dir)
     builds = _macro_tower_builds(tables)
     return monitor_drift(builds, tables.snapshot(run_date), warehouse_at(spark, out), run_date, baseline_date)

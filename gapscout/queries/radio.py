@@ -1,4 +1,8 @@
-"""Radio telemetry: the streams run over all stored messages, and batch views of the sample archive."""
+"""Radio telemetry: the streams run over all stored messages, and batch views of the sample archive.
+
+The queries that close windows or episodes take the stored messages to be complete. For a queue that
+keeps growing, use :func:`gapscout.streaming.live.run_streams`.
+"""
 
 from __future__ import annotations
 
@@ -19,7 +23,11 @@ from gapscout.streaming.telemetry import QUEUE_RETENTION, catch_up, run_to_end
 def rf_stream_job(
     spark: SparkSession, data_dir: str, *, files_per_batch: int | None = None, out: str | None = None
 ) -> DataFrame:
-    """Stream the messages into five-minute sliding KPIs per sector, with bad messages set aside."""
+    """Stream the messages into five-minute sliding KPIs per sector, with bad messages set aside.
+
+    A window starts every minute and is published once, when no message for it can still arrive or the
+    input has ended. Redelivered messages count once, and percentiles are exact.
+    """
     warehouse = warehouse_at(spark, out)
     run_to_end(windows.start_window_kpis, SourceTables(spark, data_dir), warehouse, files_per_batch)
     return warehouse.read(windows.WINDOW_KPIS, schema=windows.WINDOW_KPI_SCHEMA)
@@ -28,7 +36,11 @@ def rf_stream_job(
 def rf_archive_stream(
     spark: SparkSession, data_dir: str, *, files_per_batch: int | None = None, out: str | None = None
 ) -> DataFrame:
-    """Stream the good messages into the typed sample archive."""
+    """Stream the good messages into the typed sample archive.
+
+    Cell features need raw samples, because window medians cannot be combined. An impossible reading is
+    blanked, but its sample is kept.
+    """
     warehouse = warehouse_at(spark, out)
     catch_up(telemetry.start_archive, SourceTables(spark, data_dir), warehouse, files_per_batch)
     return warehouse.read(telemetry.ARCHIVE, schema=telemetry.ARCHIVE_SCHEMA)
@@ -37,7 +49,11 @@ def rf_archive_stream(
 def rf_dead_letters_stream(
     spark: SparkSession, data_dir: str, *, files_per_batch: int | None = None, out: str | None = None
 ) -> DataFrame:
-    """Stream the bad messages into the dead-letter table, each with why it was refused."""
+    """Stream the bad messages into the dead-letter table, each with why it was refused.
+
+    The reason is ``encoding``, ``malformed`` or ``missing_fields``. The whole payload is kept so that
+    it can be replayed once its sender is fixed.
+    """
     warehouse = warehouse_at(spark, out)
     catch_up(telemetry.start_dead_letters, SourceTables(spark, data_dir), warehouse, files_per_batch)
     return warehouse.read(telemetry.DEAD_LETTERS, schema=telemetry.DEAD_LETTER_SCHEMA)
@@ -51,7 +67,11 @@ def rf_late_data_stream(
     files_per_batch: int | None = None,
     out: str | None = None,
 ) -> DataFrame:
-    """Each sector window as it stood at its deadline, with the number of messages that came after."""
+    """Each sector window as it stood at its deadline, with the number of messages that came after.
+
+    For readers who need windows promptly rather than complete. The late counts show what a given
+    ``allowed_delay`` costs.
+    """
     warehouse = warehouse_at(spark, out)
     # Stored files are in no particular order, and nobody waits for the windows of a backlog one by one.
     job = partial(
@@ -64,7 +84,11 @@ def rf_late_data_stream(
 def rf_market_health_stream(
     spark: SparkSession, data_dir: str, *, files_per_batch: int | None = None, out: str | None = None
 ) -> DataFrame:
-    """Stream the messages into a table of signal health per market and hour."""
+    """Stream the messages into a table of signal health per market and hour.
+
+    The live view for operations: rows are revised as late messages come in. Messages from cells that
+    the grid does not know are listed under the market ``unmapped``.
+    """
     tables, warehouse = SourceTables(spark, data_dir), warehouse_at(spark, out)
     catch_up(partial(health.start_market_health, grid=tables.read("grid_cells")), tables, warehouse, files_per_batch)
     return warehouse.read(health.MARKET_HEALTH, schema=health.MARKET_HEALTH_SCHEMA)
@@ -73,37 +97,59 @@ def rf_market_health_stream(
 def rf_weak_episodes_stream(
     spark: SparkSession, data_dir: str, *, files_per_batch: int | None = None, out: str | None = None
 ) -> DataFrame:
-    """Stream the messages into episodes during which a sector kept reporting weak signal."""
+    """Stream the messages into episodes during which a sector kept reporting weak signal.
+
+    An episode is at least three weak readings with no pause of more than five minutes. Single weak
+    readings are normal; episodes point to faults.
+    """
     warehouse = warehouse_at(spark, out)
     run_to_end(health.start_weak_episodes, SourceTables(spark, data_dir), warehouse, files_per_batch)
     return warehouse.read(health.WEAK_EPISODES, schema=health.WEAK_EPISODE_SCHEMA)
 
 
 def rf_window_backfill(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
-    """Recompute and store the stream's sliding KPIs for the whole sample archive."""
+    """Recompute and store the stream's sliding KPIs for the whole sample archive.
+
+    For history from before the stream ran, and after a KPI's definition has changed.
+    """
     return backfill_window_kpis(SourceTables(spark, data_dir).read("rf_samples"), warehouse_at(spark, out))
 
 
 def rf_cell_features(spark: SparkSession, data_dir: str, *, feature_date: date = REBUILD_DATE) -> DataFrame:
-    """Each cell's radio features from the samples of the 90 days before a date."""
+    """Each cell's radio features from the samples of the 90 days before a date.
+
+    The date itself is left out, so the features hold nothing that could not be known when it began.
+    """
     return radio.rf_cell_features(SourceTables(spark, data_dir).read("rf_samples"), feature_date)
 
 
 def rf_rolling_percentiles(
     spark: SparkSession, data_dir: str, *, last_date: date = RUN_DATE, weeks: int = 7
 ) -> DataFrame:
-    """Each cell's approximate 90-day signal percentiles for a series of weekly dates."""
+    """Each cell's approximate 90-day signal percentiles for a series of weekly dates.
+
+    One scan serves all dates. Counts and the weak share are exact; a percentile is off by at most half
+    a percent of the samples.
+    """
     feature_dates = [last_date - timedelta(weeks=back) for back in range(weeks)]
     return radio.rolling_percentiles(SourceTables(spark, data_dir).read("rf_samples"), feature_dates)
 
 
 def rf_band_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Signal per market and spectrum band, with each sample under the band its sector had at the time."""
+    """Signal per market and spectrum band, with each sample under the band its sector had at the time.
+
+    Sectors are retuned now and then, so today's inventory would credit old samples to the wrong band.
+    What the inventory did not yet know is listed as ``unknown``.
+    """
     tables = SourceTables(spark, data_dir)
     return network_health.band_performance(tables.read("rf_samples"), tables.read("network_inventory"))
 
 
 def rf_worst_sectors(spark: SparkSession, data_dir: str, *, as_of: date = RUN_DATE, top_n: int = 10) -> DataFrame:
-    """The sectors of each market whose signal quality is most often poor."""
+    """The sectors of each market whose signal quality is most often poor.
+
+    A work list for radio engineers over the 90 days before ``as_of``. Sectors with under 20 samples are
+    left out as too noisy.
+    """
     tables = SourceTables(spark, data_dir)
     return network_health.worst_sectors(tables.read("rf_samples"), tables.read("grid_cells"), as_of, top_n)

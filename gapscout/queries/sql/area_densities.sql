@@ -1,5 +1,6 @@
 WITH mapped AS (
-    SELECT h3_index, sum(residents) FILTER (layer = 'population') AS people, count(*) FILTER (layer = 'building') AS buildings
+    SELECT h3_index, sum(residents) FILTER (layer = 'population') AS people,
+           count(*) FILTER (layer = 'building') AS buildings
     FROM $placed_map_records GROUP BY ALL
 ),
 active AS (SELECT h3_index, count(*) AS subscribers FROM $placed_accounts WHERE churned IS NOT TRUE GROUP BY ALL)

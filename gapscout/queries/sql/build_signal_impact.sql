@@ -1,5 +1,6 @@
 WITH readings AS (
-    SELECT tower_id, h3_index, commissioned_date, rsrp_dbm, (event_time AT TIME ZONE 'UTC')::DATE - commissioned_date AS day
+    SELECT tower_id, h3_index, commissioned_date, rsrp_dbm,
+           (event_time AT TIME ZONE 'UTC')::DATE - commissioned_date AS day
     FROM $placed_towers JOIN $archived_samples USING (h3_index)
     WHERE rsrp_dbm IS NOT NULL AND day BETWEEN -90 AND 89
 )

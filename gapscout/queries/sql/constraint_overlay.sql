@@ -16,9 +16,11 @@ planar AS (
            (a.longitude - c.longitude) * east AS ax, (a.latitude - c.latitude) * 111.195 AS ay,
            (b.longitude - c.longitude) * east AS bx, (b.latitude - c.latitude) * 111.195 AS b_y,
            bx - ax AS dx, b_y - ay AS dy,
-           CASE WHEN dx = 0 AND dy = 0 THEN 0 ELSE greatest(0, least(1, -(ax * dx + ay * dy) / (dx * dx + dy * dy))) END AS t
+           CASE WHEN dx = 0 AND dy = 0 THEN 0
+                ELSE greatest(0, least(1, -(ax * dx + ay * dy) / (dx * dx + dy * dy))) END AS t
     FROM edges JOIN cells c
-      ON c.latitude + reach / 100 >= least(a.latitude, b.latitude) AND c.latitude - reach / 100 <= greatest(a.latitude, b.latitude)
+      ON c.latitude + reach / 100 >= least(a.latitude, b.latitude)
+     AND c.latitude - reach / 100 <= greatest(a.latitude, b.latitude)
 ),
 polygons AS (
     SELECT h3_index, geo_id FROM planar GROUP BY ALL

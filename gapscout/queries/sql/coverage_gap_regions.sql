@@ -1,5 +1,6 @@
 WITH RECURSIVE gaps AS (
-    SELECT g.*, predicted_gap_score FROM grid_cells g JOIN $scored_cells USING (h3_index) WHERE predicted_gap_score >= 0.40
+    SELECT g.*, predicted_gap_score FROM grid_cells g JOIN $scored_cells USING (h3_index)
+    WHERE predicted_gap_score >= 0.40
 ),
 reached (h3_index, origin) AS (
     SELECT h3_index, h3_index FROM gaps

@@ -1,5 +1,6 @@
 WITH figures AS (
-    SELECT feature_date, market_id, feature_name, avg(value) AS mean, count(*) FILTER (value IS NULL) / count(*) AS nulls,
+    SELECT feature_date, market_id, feature_name, avg(value) AS mean,
+           count(*) FILTER (value IS NULL) / count(*) AS nulls,
            CASE WHEN count(DISTINCT value) > 1 THEN stddev_samp(value) END AS spread
     FROM $monitored_values GROUP BY ALL
 )

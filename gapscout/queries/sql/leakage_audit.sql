@@ -2,6 +2,8 @@ WITH timed (table_name, effective_at, ingested_at) AS (
     SELECT 'rf_samples', event_time, ingested_at FROM rf_samples
     UNION ALL SELECT 'subscriber_records', updated_at, ingested_at FROM subscriber_records
     UNION ALL SELECT 'network_inventory', ingested_at, ingested_at FROM network_inventory
+    -- A row without times for each table, so that an empty one is reported too.
+    UNION ALL SELECT unnest(['rf_samples', 'subscriber_records', 'network_inventory']), NULL, NULL
 ),
 aged AS (
     SELECT *, feature_date - (effective_at AT TIME ZONE 'UTC')::DATE AS age

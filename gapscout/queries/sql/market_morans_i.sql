@@ -4,7 +4,9 @@ WITH cells AS (
 ),
 pairs AS (
     SELECT a.market_id, count(*) AS pairs, sum(a.z * b.z) AS products
-    FROM $cell_neighbours link JOIN cells a ON a.h3_index = link.h3_index JOIN cells b ON b.h3_index = link.neighbour_index
+    FROM $cell_neighbours link
+    JOIN cells a ON a.h3_index = link.h3_index
+    JOIN cells b ON b.h3_index = link.neighbour_index
     GROUP BY ALL
 )
 SELECT market_id, count(*) AS cells, coalesce(pairs, 0) AS links,

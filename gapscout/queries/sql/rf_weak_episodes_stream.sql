@@ -1,5 +1,6 @@
 WITH weak AS (
-    SELECT *, event_time > lag(event_time) OVER (PARTITION BY sector_id ORDER BY event_time) + INTERVAL 5 MINUTES AS is_new
+    SELECT *,
+           event_time > lag(event_time) OVER (PARTITION BY sector_id ORDER BY event_time) + INTERVAL 5 MINUTES AS is_new
     FROM $rf_archive_stream WHERE rsrp_dbm < -110
 ),
 numbered AS (SELECT *, count(*) FILTER (is_new) OVER (PARTITION BY sector_id ORDER BY event_time) AS episode FROM weak)

@@ -6,6 +6,7 @@ WITH sectors AS (
     GROUP BY ALL HAVING count(*) >= 20
 )
 SELECT market_id,
-       row_number() OVER (PARTITION BY market_id ORDER BY poor_sinr_pct DESC, sinr_samples DESC, sector_id) AS list_position,
+       row_number() OVER (PARTITION BY market_id ORDER BY poor_sinr_pct DESC, sinr_samples DESC, sector_id)
+           AS list_position,
        * EXCLUDE (market_id)
 FROM sectors QUALIFY list_position <= 10

@@ -9,5 +9,6 @@ WITH fields (table_name, ingested_at, field_name, is_null) AS (
            unnest([latitude IS NULL, longitude IS NULL]) FROM geo_layers
 )
 SELECT table_name, (ingested_at AT TIME ZONE 'UTC')::DATE AS ingest_date, field_name, count(*) AS total_rows,
-       count(*) FILTER (NOT is_null) AS filled_rows, filled_rows / total_rows AS completeness, completeness > 0.95 AS passed
+       count(*) FILTER (NOT is_null) AS filled_rows,
+       filled_rows / total_rows AS completeness, completeness > 0.95 AS passed
 FROM fields GROUP BY table_name, ingest_date, field_name

@@ -5,6 +5,7 @@ WITH cells AS (
     UNION SELECT h3_index FROM scenario_predictions
 )
 SELECT h3_index, resolution, printf('%015x',
-    (('0x' || h3_index)::BIGINT & ~(15::BIGINT << 52)) | (resolution << 52) | ((1::BIGINT << (3 * (15 - resolution))) - 1)
+    (('0x' || h3_index)::BIGINT & ~(15::BIGINT << 52)) | (resolution << 52)
+    | ((1::BIGINT << (3 * (15 - resolution))) - 1)
 ) AS parent_index
 FROM (SELECT h3_index, unnest(range(4, 7)) AS resolution FROM cells)

@@ -1,3 +1,4 @@
+-- The newest labelled cells with their fold.
 WITH blocks AS (
     SELECT block_id, (row_number() OVER (ORDER BY block_id) - 1) // greatest(1, count(*) OVER () // 5) AS part
     FROM $export_training_set_job GROUP BY block_id

@@ -1,3 +1,4 @@
+-- The stored predictions priced by how far they lower the score.
 SELECT * REPLACE (
     -score_uplift AS score_uplift,
     0 - predicted_annual_revenue_uplift_usd AS predicted_annual_revenue_uplift_usd,

@@ -8,7 +8,8 @@ SELECT kpi_group,
        list(sinr_db ORDER BY sinr_db)[count(sinr_db) * 10 // 100 + 1] AS sinr_p10_db,
        median(cqi) AS cqi_median,
        avg((rsrp_dbm < -110)::INTEGER) AS weak_signal_pct,
-       CASE WHEN sum(call_attempts) > 0 THEN coalesce(sum(dropped_calls), 0) / sum(call_attempts) END AS dropped_call_rate,
+       CASE WHEN sum(call_attempts) > 0 THEN coalesce(sum(dropped_calls), 0) / sum(call_attempts) END
+           AS dropped_call_rate,
        median(throughput_mbps) FILTER (throughput_mbps <> 0 AND is_peak_hour)
            / nullif(median(throughput_mbps) FILTER (throughput_mbps <> 0 AND is_peak_hour IS NOT TRUE), 0)
            AS throughput_degradation_ratio,

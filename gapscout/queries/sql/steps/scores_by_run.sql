@@ -1 +1,2 @@
+-- The labelled scores, to be measured per date.
 SELECT *, scenario_date AS scope FROM $labelled_scores

@@ -1,8 +1,8 @@
 """Plain DuckDB SQL that states what a query returns with its default arguments.
 
 The files in ``sql/`` favour being obviously right over being fast, and the tests compare the queries
-with them. In a file, ``$name`` stands for the result of ``name.sql``, and ``$name(other)`` for that
-result when ``$input`` in it means ``$other``.
+with them; ``sql/steps/`` holds the parts that they share. In a file, ``$name`` stands for the result
+of ``name.sql``, and ``$name(other)`` for that result when ``$input`` in it means ``$other``.
 """
 
 from __future__ import annotations
@@ -26,10 +26,15 @@ def expected_sql(name: str) -> str:
     def include(file: str, given: str | None = None) -> str:
         step = f"{file}_of_{given}" if given else f"{file}_rows"
         if step not in steps:
-            text = (_FOLDER / f"{file}.sql").read_text(encoding="utf-8").replace("$input", f"${given}")
+            text = _read(file).replace("$input", f"${given}")
             steps[step] = _PLACEHOLDER.sub(lambda used: include(*used.groups()), text)
         return step
 
     result = include(name)
     definitions = ",\n".join(f"{step} AS MATERIALIZED (\n{text})" for step, text in steps.items())
     return f"WITH {definitions}\nSELECT * FROM {result}"
+
+
+def _read(name: str) -> str:
+    folder = _FOLDER if has_expected_sql(name) else _FOLDER / "steps"
+    return (folder / f"{name}.sql").read_text(encoding="utf-8")

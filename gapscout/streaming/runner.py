@@ -82,8 +82,17 @@ class StreamRunner:
         return samples.unionByName(ticks, allowMissingColumns=True).withWatermark("event_time", interval(lateness))
 
     def mark_end_of_input(self, delivered: DataFrame, time_column: str) -> None:
-        """Declare that nothing up to the newest time in ``delivered`` is still to come."""
-        mark = delivered.agg(F.max(time_column).alias("complete_through")).where("complete_through IS NOT NULL")
+        """Declare that ``delivered`` is all the input that the warehouse's streams will get.
+
+        Declaring the same end again is harmless. If the input has grown since, its new rows could fall
+        into closed windows and be lost, so that raises ``ValueError``.
+        """
+        totals = delivered.agg(F.max(time_column).alias("complete_through"), F.count("*").alias("delivered_rows"))
+        mark = totals.where("delivered_rows > 0")
+        if self.warehouse.exists(_END_MARKS):
+            declared = self.warehouse.read(_END_MARKS, schema=mark.schema)
+            if not declared.subtract(mark).isEmpty():
+                raise ValueError("the input has changed since its end was declared; use a new warehouse")
         self.warehouse.append(_END_MARKS, mark)
 
     def _start(self, table: str, writer: DataStreamWriter, closes_windows: bool) -> StreamingQuery:

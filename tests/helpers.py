@@ -108,10 +108,10 @@ def grid_cell(number: int, latitude: float, longitude: float, market_id: str = "
 
 def hexagons(rows: int, columns: int, south: float, west: float, first_number: int = 0) -> list[dict]:
     """A patch of adjoining urban cells, row by row."""
-    step = 0.924 / 111.195
-    stretch = 1 / math.cos(math.radians(south))
+    spacing = 0.924 / 111.195
+    north, east = spacing * 0.866, spacing / math.cos(math.radians(south))
     return [
-        grid_cell(first_number + row * columns + column, south + row * step * 0.866, west + (column + row % 2 / 2) * step * stretch)
+        grid_cell(first_number + row * columns + column, south + row * north, west + (column + row % 2 / 2) * east)
         for row in range(rows)
         for column in range(columns)
     ]

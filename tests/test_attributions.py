@@ -114,7 +114,8 @@ def test_stored_attributions_are_exact_and_add_up(explained, champion, snapshots
     assert set(explained) == set(cells)
     for cell, rows in explained.items():
         total = rows[FEATURE_NAMES[0]]["base_value"] + sum(rows[name]["shap_value"] for name in FEATURE_NAMES)
-        assert total == pytest.approx(sum(worth(nodes, cells[cell], frozenset(FEATURE_NAMES)) for nodes in champion), abs=1e-5)
+        log_odds = sum(worth(nodes, cells[cell], frozenset(FEATURE_NAMES)) for nodes in champion)
+        assert total == pytest.approx(log_odds, abs=1e-5)
     by_nulls = sorted(cells, key=lambda cell: sum(value is None for value in cells[cell].values()))
     for cell in (by_nulls[0], by_nulls[-1]):
         found = {name: row["shap_value"] for name, row in explained[cell].items()}
@@ -168,5 +169,6 @@ def test_only_the_best_ranked_cells_are_explained(spark, tiny_dir, champion, sna
     cell = snapshots[min(best), date(2025, 3, 3)]
     values = brute_force_shapley(champion, cell)
     rows = sorted((row for row in found if row["h3_index"] == min(best)), key=lambda row: row["list_position"])
-    assert [(row["feature_name"], row["feature_value"]) for row in rows] == [(name, cell[name]) for name in strongest(values)]
+    assert [row["feature_name"] for row in rows] == strongest(values)
+    assert [row["feature_value"] for row in rows] == [cell[name] for name in strongest(values)]
     assert [row["shap_value"] for row in rows] == pytest.approx([values[name] for name in strongest(values)])

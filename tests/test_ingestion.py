@@ -41,7 +41,8 @@ LINE_ERRORS = {
 
 def export(spark, lines, first_line_no=1):
     numbered = enumerate(lines, first_line_no)
-    rows = [{"file_name": "a.csv", "line_no": no, "export_date": date(2025, 3, 8), "line_text": text} for no, text in numbered]
+    file = {"file_name": "a.csv", "export_date": date(2025, 3, 8)}
+    rows = [{**file, "line_no": no, "line_text": text} for no, text in numbered]
     return source_rows(spark, "inventory_lines", rows)
 
 
@@ -55,9 +56,18 @@ def test_a_file_without_header_is_malformed(spark):
 
 def test_bands_are_stripped_and_other_text_is_kept(spark):
     long_text = 'a ""long"", note ' * 5000
-    lines = [f"\ufeff{HEADER}", "T,1,1,2,\t700 ,, château ,", 'T,2,1,2,mmwave,,"pole ""slim""",', f'T,3,1,2,mmWave,,"{long_text}",']
-    found = check_inventory(export(spark, lines)).orderBy("line_no").select("spectrum_band", "site_type", "error").collect()
-    assert found == [("700", " château ", None), (None, 'pole "slim"', None), ("mmWave", long_text.replace('""', '"'), None)]
+    lines = [
+        f"\ufeff{HEADER}",
+        "T,1,1,2,\t700 ,, château ,",
+        'T,2,1,2,mmwave,,"pole ""slim""",',
+        f'T,3,1,2,mmWave,,"{long_text}",',
+    ]
+    found = check_inventory(export(spark, lines)).orderBy("line_no").select("spectrum_band", "site_type", "error")
+    assert found.collect() == [
+        ("700", " château ", None),
+        (None, 'pole "slim"', None),
+        ("mmWave", long_text.replace('""', '"'), None),
+    ]
 
 
 def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(spark, tmp_path):
@@ -92,17 +102,20 @@ def test_upserts_do_not_depend_on_how_days_are_applied(spark, tiny, warehouse, t
 
 def test_customer_load_stores_no_personal_text_and_nothing_twice(spark, warehouse):
     person = {"holder_name": "Invented Person", "care_note": "invented note", "ingested_at": at()}
-    home = {"latitude": 10.0, "longitude": 20.0}
+    at_home = {"updated_at": at(), "latitude": 10.0, "longitude": 20.0, **person}
     accounts = [
-        {"subscriber_id": 1, "updated_at": at(), **home, "monthly_revenue_usd": -5.0, "nps": 11, **person},
-        {"subscriber_id": 2, "updated_at": at(), **home, "monthly_revenue_usd": 50.0, "churned": True, "nps": 0, **person},
-        {"subscriber_id": 3, "updated_at": at(), **home, **person},
+        {"subscriber_id": 1, **at_home, "monthly_revenue_usd": -5.0, "nps": 11},
+        {"subscriber_id": 2, **at_home, "monthly_revenue_usd": 50.0, "churned": True, "nps": 0},
+        {"subscriber_id": 3, **at_home},
         {"subscriber_id": 3, "updated_at": at(days=1), "latitude": 0.0, "longitude": 0.0, **person},
     ]
-    inputs = source_rows(spark, "subscriber_records", accounts), source_rows(spark, "grid_cells", [grid_cell(1, 10.0, 20.0)])
+    delivered = source_rows(spark, "subscriber_records", accounts)
+    grid = source_rows(spark, "grid_cells", [grid_cell(1, 10.0, 20.0)])
     for _ in range(2):
-        loaded = ingestion.load_customers(*inputs, warehouse, date(2025, 3, 10))
-    totals = loaded.curated.select("subscribers", "churned_subscribers", "monthly_revenue_usd", "nps_answers", "detractors")
+        loaded = ingestion.load_customers(delivered, grid, warehouse, date(2025, 3, 10))
+    totals = loaded.curated.select(
+        "subscribers", "churned_subscribers", "monthly_revenue_usd", "nps_answers", "detractors"
+    )
     assert totals.collect() == [(2, 1, -5.0, 1, 1)]
     assert loaded.dead_letters.select("subscriber_id").collect() == [(3,)]
     curated, rejects = warehouse.read("customer_commercial"), warehouse.read("dead_letter_customer_commercial")

@@ -1,6 +1,8 @@
 """What the jobs leave in the warehouse after first runs, reruns, stops and failed gates."""
 
+import re
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -28,7 +30,8 @@ def contents(warehouse, tables=RUN_TABLES):
 
 
 def test_replacing_a_partition_leaves_the_others_even_with_no_rows(spark, warehouse):
-    for part, ids in [("a/b=c", [1]), ("other", [2]), ("a/b=c", [3, 4]), ("emptied", [5]), ("emptied", []), ("new", [])]:
+    writes = [("a/b=c", [1]), ("other", [2]), ("a/b=c", [3, 4]), ("emptied", [5]), ("emptied", []), ("new", [])]
+    for part, ids in writes:
         stored = warehouse.replace("table", frame(spark, "id int", [(number,) for number in ids]), {"part": part})
         assert sorted(row.id for row in stored.collect()) == ids
     assert sorted(warehouse.read("table").collect()) == [(2, "other"), (3, "a/b=c"), (4, "a/b=c")]
@@ -36,12 +39,14 @@ def test_replacing_a_partition_leaves_the_others_even_with_no_rows(spark, wareho
 
 def test_a_failed_write_leaves_the_stored_rows(spark, warehouse):
     good, failing = spark.range(3), spark.range(100).selectExpr("if(id = 99, raise_error('lost'), id) AS id")
-    for write in (lambda rows: warehouse.replace("dated", rows, {"day": DAY}), lambda rows: warehouse.publish_version("merged", rows)):
+    replace = partial(warehouse.replace, "dated", partition={"day": DAY})
+    publish = partial(warehouse.publish_version, "merged")
+    for write in (replace, publish):
         write(good)
         with pytest.raises(Exception, match="lost"):
             write(failing)
     assert warehouse.read("dated").count() == warehouse.current_version("merged").count() == 3
-    assert warehouse.publish_version("merged", spark.range(5)).count() == warehouse.current_version("merged").count() == 5
+    assert publish(spark.range(5)).count() == warehouse.current_version("merged").count() == 5
 
 
 def test_scratch_tables_lie_in_the_shared_folder_and_scoped_ones_are_removed(spark):
@@ -98,7 +103,8 @@ def test_the_monitor_appends_metrics_and_alerts_on_drift(spark, small_dir, wareh
     drifting = {row["market_id"] for row in expected_rows("score_drift", small_dir) if row["alert"]}
     assert drifting and {row["market_id"] for row in records(warehouse.read("drift_alerts"))} == drifting
     assert "drifted" in caplog.text
-    assert_same_rows(warehouse.read("monitoring_metrics").where("recorded_at IS NOT NULL").select(metrics.columns), metrics)
+    stored = warehouse.read("monitoring_metrics").where("recorded_at IS NOT NULL")
+    assert_same_rows(stored.select(metrics.columns), metrics)
 
 
 def test_weekly_scoring_can_be_repeated_for_one_market_and_then_looked_up(spark, small_dir, warehouse):
@@ -122,8 +128,9 @@ def test_no_list_is_published_without_attributions(tiny, warehouse, monkeypatch)
         raise OSError("the machine was lost")
 
     monkeypatch.setattr(scoring, "write_attributions", fail)
+    champion = TreeEnsemble.named(tiny.read("model_trees"), "champion")
     with pytest.raises(OSError, match="lost"):
-        weekly.score_and_publish(tiny.snapshot(DAY), TreeEnsemble.named(tiny.read("model_trees"), "champion"), warehouse, DAY)
+        weekly.score_and_publish(tiny.snapshot(DAY), champion, warehouse, DAY)
     assert not warehouse.exists(scoring.BUILD_LIST)
 
 
@@ -167,3 +174,8 @@ def test_command_line_reports_failures_in_its_exit_code(spark, tiny_dir, tmp_pat
     assert cli.main(["weekly_scoring_job", tiny_dir, "--run-date", "2025-06-02"]) == cli.EXIT_GATE_FAILED
     assert cli.main(["ranked_list", tiny_dir, "--top-n", "0"]) == cli.EXIT_BAD_INPUT
     assert cli.main(["ranked_list", str(tmp_path)]) == cli.EXIT_BAD_INPUT
+
+
+def test_every_command_is_documented():
+    manual = (Path(__file__).parents[1] / "docs" / "commands.md").read_text(encoding="utf-8")
+    assert re.findall(r"^### `(\w+)`", manual, re.MULTILINE) == list(cli.commands())

@@ -93,17 +93,21 @@ def test_quantiles_are_exact_whichever_way_a_group_goes(skewed, max_gathered_row
     for part in {row["part"] for row in stored}:
         group = [row["value"] for row in stored if row["part"] == part]
         values = sorted(value for value in group if value is not None)
-        picked = [statistics.median(values), statistics.median_low(values), values[len(values) * 9 // 10]] if values else [None] * 3
+        picked = [None] * 3
+        if values:
+            picked = [statistics.median(values), statistics.median_low(values), values[len(values) * 9 // 10]]
         expected.append({"part": part, **dict(zip(quantiles, picked)), "rows": len(group)})
     assert_same_rows(Summary(quantiles, {"rows": "count(*)"}).by(rows, ["part"], max_gathered_rows), expected)
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_salted_join_equals_a_plain_join_and_spreads_the_heavy_key(spark, skewed, how):
-    other = frame(spark, "part string, note string", [("hot", "a"), ("hot", "b"), ("cold", "c"), (None, "d"), ("x", "e")])
+    notes = [("hot", "a"), ("hot", "b"), ("cold", "c"), (None, "d"), ("x", "e")]
+    other = frame(spark, "part string, note string", notes)
     joined = salted_join(skewed, other, ["part"], how, rows_per_shard=20)
     assert_same_rows(joined, skewed.join(other, "part", how))
-    assert len({row["task"] for row in records(joined.selectExpr("part", "spark_partition_id() AS task")) if row["part"] == "hot"}) > 3
+    placed = records(joined.selectExpr("part", "spark_partition_id() AS task"))
+    assert len({row["task"] for row in placed if row["part"] == "hot"}) > 3
 
 
 def test_lookup_is_not_broadcast_beyond_the_limit(spark, skewed):
@@ -130,12 +134,15 @@ def test_as_of_join_takes_the_version_in_force(spark, max_joined_periods):
     chance = random.Random(3)
     versions = [("busy", at(hours=hour), chance.choice([None, f"v{hour}"])) for hour in range(2, 60, 2)]
     versions += [("calm", at(hours=10), "first"), ("calm", at(hours=30), "second"), ("unused", at(), "never")]
-    events = [(chance.choice(["busy", "busy", "calm", "unknown", None]), at(hours=chance.randrange(64))) for _ in range(300)]
+    owners = ["busy", "busy", "calm", "unknown", None]
+    events = [(chance.choice(owners), at(hours=chance.randrange(64))) for _ in range(300)]
 
     def in_force(key, time):
-        return max([(since, band) for owner, since, band in versions if owner == key and since <= time], default=(0, None))[1]
+        earlier = [(since, band) for owner, since, band in versions if owner == key and since <= time]
+        return max(earlier)[1] if earlier else None
 
-    periods = validity_periods(frame(spark, "id string, since timestamp, band string", versions), "id", "since", ["band"])
+    observed = frame(spark, "id string, since timestamp, band string", versions)
+    periods = validity_periods(observed, "id", "since", ["band"])
     history = periods.select("id", "valid_from", "valid_to", "band")
     joined = as_of_join(frame(spark, "id string, time timestamp", events), history, "id", "time", max_joined_periods)
     assert_same_rows(joined, [{"id": key, "time": time, "band": in_force(key, time)} for key, time in events])

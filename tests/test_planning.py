@@ -1,5 +1,6 @@
 """The catalog, scenarios, returns, lookups and gates on hand-computed cases."""
 
+import math
 from datetime import date
 
 import pytest
@@ -9,10 +10,11 @@ from gapscout.model.autocorrelation import market_morans_i
 from gapscout.planning.build_list import Direction, build_list
 from gapscout.planning.lookups import best_builds, ranked_list
 from gapscout.planning.portfolio import capex_frontier
+from gapscout.planning.requests import recommendation_cards
 from gapscout.planning.scenarios import scenario_features
-from gapscout.quality.drift import feature_drift, score_drift
-from gapscout.quality.gates import completeness_gate, output_gate, validate_features
-from tests.helpers import frame, hexagons, source_rows
+from gapscout.quality.drift import feature_drift, score_drift, score_stability
+from gapscout.quality.gates import completeness_gate, freshness_gate, output_gate, validate_features
+from tests.helpers import column_by_key, frame, hexagons, source_rows
 
 DAY, EARLIER = date(2025, 3, 3), date(2025, 2, 3)
 
@@ -50,8 +52,9 @@ def test_interventions_rewrite_five_features(spark):
         "weak_signal_pct": 0.5,
         "dist_nearest_fiber_km": 0.6,
     }
-    cells = [{**start, "sim_coverage_radius_km": 1.5, "is_regulatory_constrained": flag} for flag in (False, True, None)]
-    found = scenario_features(snapshot(spark, *cells)).orderBy("intervention_type").select("capex_usd", *start).collect()
+    cell = {**start, "sim_coverage_radius_km": 1.5}
+    cells = snapshot(spark, *({**cell, "is_regulatory_constrained": flag} for flag in (False, True, None)))
+    found = scenario_features(cells).orderBy("intervention_type").select("capex_usd", *start).collect()
     assert [tuple(row) for row in found] == [
         (0, 2.0, 3.0, None, 0.5, 0.6),
         (350_000, 0.5, 4.0, -105, 0.0, 0.6),
@@ -73,19 +76,21 @@ def run(spark):
     """One full cell, and cells that lack revenue, a baseline, a baseline in their market, or a snapshot row."""
     costs = [0.0, 350_000.0, 45_000.0, 80_000.0, 120_000.0]
     scores = [("a", "m", kind, score) for kind, score in enumerate([0.40, 0.65, 0.50, 0.40, 0.30])]
-    scores += [(cell, "m", 1, 0.9) for cell in "bcde"] + [("b", "m", 0, 0.1), ("d", "other", 0, 0.1), ("e", "m", 0, 0.1)]
+    scores += [(cell, "m", 1, 0.9) for cell in "bcde"]
+    scores += [("b", "m", 0, 0.1), ("d", "other", 0, 0.1), ("e", "m", 0, 0.1)]
     predictions = frame(
         spark,
         "h3_index string, market_id string, intervention_type bigint, predicted_gap_score double,"
         " capex_usd double, scenario_date date",
         [(*score, costs[score[2]], DAY) for score in scores],
     )
-    return predictions, snapshot(spark, {"h3_index": "b"}, *({"h3_index": cell, "revenue_per_km2": 1e5} for cell in "acd"))
+    earning = [{"h3_index": cell, "revenue_per_km2": 1e5} for cell in "acd"]
+    return predictions, snapshot(spark, {"h3_index": "b"}, *earning)
 
 
 def summary(builds):
-    columns = ["h3_index", "intervention_name", "predicted_annual_revenue_uplift_usd", "round(roi_ratio, 4)", "roi_rank_global"]
-    return builds.orderBy("roi_rank_global").selectExpr(*columns).collect()
+    figures = ["predicted_annual_revenue_uplift_usd", "round(roi_ratio, 4)", "roi_rank_global"]
+    return builds.orderBy("roi_rank_global").selectExpr("h3_index", "intervention_name", *figures).collect()
 
 
 def test_builds_rank_by_return_with_unknown_revenue_last(run):
@@ -108,18 +113,24 @@ def test_zero_is_a_filter_value_and_an_unknown_market_is_empty(run):
 
 
 def test_no_cheaper_build_jumps_the_queue(spark):
-    builds = frame(
-        spark, "h3_index string, roi_ratio double, capex_usd double", [("a", 3.0, 50.0), ("b", 2.0, 100.0), ("c", 1.0, 1.0)]
-    ).selectExpr(
-        "*", "'m' AS market_id", "1 AS scenario_date", "1 AS intervention_type", "1D AS predicted_annual_revenue_uplift_usd"
+    queue = [("a", 3.0, 50.0), ("b", 2.0, 100.0), ("c", 1.0, 1.0)]
+    unused = ("market_id", "scenario_date", "intervention_type", "predicted_annual_revenue_uplift_usd")
+    builds = frame(spark, "h3_index string, roi_ratio double, capex_usd double", queue).selectExpr(
+        "*", *(f"1 AS {column}" for column in unused)
     )
     frontier = capex_frontier(builds, budget_usd=60).orderBy("list_position").select("cumulative_capex_usd", "funded")
     assert frontier.collect() == [(50, True), (150, False), (151, False)]
 
 
+def test_a_stale_domain_still_reports_its_latest_date(tiny):
+    fresh, stale = (freshness_gate(tiny, [day]) for day in (date(2025, 3, 10), date(2030, 1, 7)))
+    assert column_by_key(stale, "domain", "latest_date") == column_by_key(fresh, "domain", "latest_date")
+    assert stale.select("fresh_rows", "passed").distinct().collect() == [(0, False)]
+
+
 @pytest.mark.parametrize(("filled", "passed"), [(95, True), (94, False)])
 def test_completeness_of_exactly_the_minimum_passes(spark, filled, passed):
-    cells = [{"pop_density_per_km2": 1.0, "rsrp_median_dbm": -90.0 if number < filled else None} for number in range(100)]
+    cells = [{"pop_density_per_km2": 1.0, "rsrp_median_dbm": -90.0 if no < filled else None} for no in range(100)]
     report = completeness_gate(snapshot(spark, *cells), [EARLIER, DAY]).orderBy("feature_date")
     assert report.select("total_rows", "null_h3", "passed").collect() == [(0, 0, False), (100, 100, passed)]
 
@@ -131,7 +142,8 @@ def test_output_must_exceed_the_minimum(spark, rows, passed):
 
 
 def test_drift_alerts_only_above_ten_points(spark):
-    scores = [(EARLIER, "a", 40.0), (DAY, "a", 50.0), (EARLIER, "b", 50.5), (DAY, "b", 40.0), (DAY, "c", 9.0), (EARLIER, "d", 9.0)]
+    scores = [(EARLIER, "a", 40.0), (EARLIER, "b", 50.5), (EARLIER, "d", 9.0)]
+    scores += [(DAY, "a", 50.0), (DAY, "b", 40.0), (DAY, "c", 9.0)]
     found = score_drift(frame(spark, "scenario_date date, market_id string, score double", scores), DAY, EARLIER)
     assert sorted(found.select("market_id", "score_drift", "alert").collect()) == [
         ("a", 10.0, False),
@@ -140,6 +152,39 @@ def test_drift_alerts_only_above_ten_points(spark):
     ]
 
 
+def test_stability_notices_a_new_shape_with_the_same_mean(spark):
+    runs = {"split": ([50.0, 50.0], [0.0, 100.0]), "same": ([10.0, 95.0], [19.9, 100.0]), "new": ([], [5.0])}
+    rows = [
+        (day, market, score)
+        for market, both_runs in runs.items()
+        for day, scores in zip((EARLIER, DAY), both_runs)
+        for score in scores
+    ]
+    scores = frame(spark, "scenario_date date, market_id string, coverage_opportunity_score double", rows)
+    found = score_stability(scores, DAY, EARLIER).select("market_id", "stability_index", "alert").collect()
+    split_index = 0.9999 * math.log(10_000) + 2 * 0.4999 * math.log(5000)
+    assert sorted(found) == [("new", None, False), ("same", 0.0, False), ("split", pytest.approx(split_index), True)]
+
+
+def test_a_card_recommends_only_a_build_that_helps_and_pays(spark):
+    schema = (
+        "request_id int, intervention_type int, intervention_name string, capex_usd double,"
+        " coverage_opportunity_score double, roi_ratio double"
+    )
+    options = [
+        (1, 3, "spectrum_upgrade", 80_000.0, 20.0, 0.5),
+        (1, 2, "small_cell", 45_000.0, 35.5, 0.5),
+        (2, 1, "macro_tower", 350_000.0, 70.0, 0.9),
+        (2, 2, "small_cell", 45_000.0, 10.0, None),
+    ]
+    cell = ["'c' AS h3_index", "'m' AS market_id", "60D AS baseline_score"]
+    answers = frame(spark, schema, options).selectExpr("*", *cell, "60 - coverage_opportunity_score AS score_uplift")
+    assert column_by_key(recommendation_cards(answers), "request_id", "advice") == {
+        1: "A small cell for $45,000 takes the gap score from 60.0 to 35.5 and pays back in 24 months.",
+        2: "None of the builds asked about is known to pay back here.",
+    }
+
+
 def test_a_constant_baseline_gives_no_standardized_shift(spark):
     cells = [{"feature_date": EARLIER, "churn_rate": 0.1}] * 7 + [{"churn_rate": 0.3}, {}]
     found = feature_drift(snapshot(spark, *cells), DAY, EARLIER, ["churn_rate"]).first()
@@ -148,6 +193,6 @@ def test_a_constant_baseline_gives_no_standardized_shift(spark):
 
 def test_morans_i_of_a_rising_chain(spark):
     chain = hexagons(1, 4, 10.0, 10.0)
-    labels = snapshot(spark, *({"h3_index": cell["h3_index"], "coverage_gap_label": no} for no, cell in enumerate(chain, 1)))
+    labels = snapshot(spark, *({**cell, "coverage_gap_label": no} for no, cell in enumerate(chain, 1)))
     found = market_morans_i(labels, source_rows(spark, "grid_cells", chain)).first()
     assert (found.links, found.morans_i, found.expected_i) == pytest.approx((6, 1 / 3, -1 / 3))

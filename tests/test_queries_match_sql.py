@@ -85,7 +85,8 @@ def test_approximate_percentiles_stay_within_their_rank_error(spark, small_dir,
 
 
 def test_market_health_is_exact_but_for_the_estimated_sectors(spark, small_dir):
-    found, expected = records(radio.rf_market_health_stream(spark, small_dir)), expected_rows("exact_market_health", small_dir)
+    found = records(radio.rf_market_health_stream(spark, small_dir))
+    expected = expected_rows("exact_market_health", small_dir)
     sectors = {(row["market_id"], row["hour_start"]): row.pop("reporting_sectors") for row in expected}
     for row in found:
         exact = sectors[row["market_id"], row["hour_start"]]
@@ -94,7 +95,8 @@ def test_market_health_is_exact_but_for_the_estimated_sectors(spark, small_dir):
 
 
 def test_raw_tables_lead_to_the_stated_builds_with_consistent_ranks(spark, small_dir):
-    found, expected = records(weekly.raw_to_build_list_job(spark, small_dir)), expected_rows("rebuilt_builds", small_dir)
+    found = records(weekly.raw_to_build_list_job(spark, small_dir))
+    expected = expected_rows("rebuilt_builds", small_dir)
     returns = [(row["market_id"], -math.inf if row["roi_ratio"] is None else row["roi_ratio"]) for row in found]
     cents = "predicted_annual_revenue_uplift_usd"
     revenue = {(row["h3_index"], row["intervention_type"]): row.pop(cents) for row in expected}

@@ -24,7 +24,8 @@ def cell_features(spark, readings):
 def test_percentiles_take_the_value_above_an_exact_boundary(spark):
     found = cell_features(spark, [{"rsrp_dbm": float(rsrp)} for rsrp in [*range(-120, -100, 2), 32767]] + [{}])
     assert (found.rsrp_p10_dbm, found.rsrp_median_dbm, found.rsrp_p90_dbm) == (-118, -111, -102)
-    assert (found.weak_signal_pct, found.sample_count, found.sinr_median_db, found.dropped_call_rate) == (0.5, 10, None, None)
+    assert (found.weak_signal_pct, found.sample_count) == (0.5, 10)
+    assert (found.sinr_median_db, found.dropped_call_rate) == (None, None)
 
 
 def test_throughput_ratio_ignores_zeros_and_takes_unflagged_hours_as_off_peak(spark):
@@ -47,7 +48,8 @@ def test_busy_sectors_get_the_same_kpis_from_value_counts(tiny, tiny_dir, like_l
 
 def message(number, minute, delay=0.0, rsrp=-120.0, cell="C"):
     payload = json.dumps({"sector_id": "S", "h3_index": cell, "rsrp_dbm": rsrp}).encode()
-    return {"message_id": number, "publish_time": at(minutes=minute), "arrived_at": at(minutes=minute + delay), "payload": payload}
+    times = {"publish_time": at(minutes=minute), "arrived_at": at(minutes=minute + delay)}
+    return {"message_id": number, **times, "payload": payload}
 
 
 def read_kpis(warehouse):
@@ -58,7 +60,9 @@ def read_episodes(warehouse):
     return warehouse.read(health.WEAK_EPISODES, schema=health.WEAK_EPISODE_SCHEMA)
 
 
-def test_streams_give_the_same_tables_across_redeliveries_batches_and_a_restart(spark, tiny, tiny_dir, warehouse, tmp_path):
+def test_streams_give_the_same_tables_across_redeliveries_batches_and_a_restart(
+    spark, tiny, tiny_dir, warehouse, tmp_path
+):
     arrivals = sorted(stored_rows(tiny_dir, "rf_messages"), key=lambda row: row["arrived_at"])
     third, queue = len(arrivals) // 3, SourceTables(spark, str(tmp_path))
 
@@ -105,6 +109,14 @@ def test_a_batch_that_failed_after_writing_is_not_stored_twice(spark, warehouse,
     assert [row["sample_count"] for row in records(read_kpis(warehouse))] == [2] * 5
 
 
+def test_input_that_grows_after_its_end_is_refused_rather_than_dropped(spark, warehouse):
+    runner, delivered = StreamRunner(warehouse), [message(1, 0)]
+    for so_far in ([], delivered, delivered):
+        runner.mark_end_of_input(source_rows(spark, "rf_messages", so_far), "publish_time")
+    with pytest.raises(ValueError, match="changed since its end"):
+        runner.mark_end_of_input(source_rows(spark, "rf_messages", [*delivered, message(2, -1)]), "publish_time")
+
+
 def test_windows_are_published_at_their_deadline_and_stragglers_are_counted(spark, warehouse, tmp_path):
     queue, job = SourceTables(spark, str(tmp_path)), partial(windows.start_on_time_windows, disorder=timedelta(0))
 

@@ -39,14 +39,22 @@ CELLS = [
 def scattered_points(spread: float) -> list[dict]:
     chance = random.Random(11)
     near_cells = [
-        (min(90.0, cell["latitude"] + chance.gauss(0, spread)), (cell["longitude"] + chance.gauss(0, spread) + 180) % 360 - 180)
+        (
+            min(90.0, cell["latitude"] + chance.gauss(0, spread)),
+            (cell["longitude"] + chance.gauss(0, spread) + 180) % 360 - 180,
+        )
         for cell in CELLS * 4
     ]
-    places = [*near_cells, (90.0, -140.0), (89.996, -139.0), (-41.0, 180.0), (-41.0, -180.0), (10.0, 10.0), near_cells[0]]
+    far_out = [(90.0, -140.0), (89.996, -139.0), (-41.0, 180.0), (-41.0, -180.0), (10.0, 10.0)]
+    places = [*near_cells, *far_out, near_cells[0]]
     return [{"id": number, "latitude": lat, "longitude": lon} for number, (lat, lon) in enumerate(places)]
 
 
-UNLOCATED = [{"id": -1}, {"id": -2, "latitude": 91.0, "longitude": 40.0}, {"id": -3, "latitude": 0.0, "longitude": 360.0}]
+UNLOCATED = [
+    {"id": -1},
+    {"id": -2, "latitude": 91.0, "longitude": 40.0},
+    {"id": -3, "latitude": 0.0, "longitude": 360.0},
+]
 
 
 @pytest.mark.parametrize("max_broadcast_cells", [len(CELLS), len(CELLS) - 1])
@@ -73,7 +81,8 @@ def test_a_point_midway_goes_to_the_smaller_id(spark):
 def test_pairs_within_finds_each_pair_once_when_tiles_are_split(spark, monkeypatch):
     monkeypatch.setattr(spatial, "POINTS_PER_SHARD", 5)
     points = scattered_points(0.04)
-    pairs = pairs_within(source_rows(spark, "grid_cells", CELLS), literal_rows(spark, points + UNLOCATED, POINT_SCHEMA), 3.0)
+    centres = source_rows(spark, "grid_cells", CELLS)
+    pairs = pairs_within(centres, literal_rows(spark, points + UNLOCATED, POINT_SCHEMA), 3.0)
     expected = [(cell["h3_index"], point["id"]) for cell in CELLS for point in points if distance_km(cell, point) <= 3]
     assert sorted(pairs.select("h3_index", "id").collect()) == sorted(expected)
 
@@ -119,16 +128,19 @@ def test_zones_overlap_by_shape_not_by_bounding_box(spark):
         {"outline": outline((0, 0), (9, 0), (95, 9))},
         {"radius_km": 0.0},
     ]
-    layers = [{"geo_id": no, "layer": "zone", "latitude": 5.0, "longitude": 5.0, **zone} for no, zone in enumerate(zones)]
-    overlaps = {(2, 0.5): 2, (1, 0.5): 2, (2, 1.5): 0, (2, 1.004): 2, (2, 1.005): 0, (-0.004, 1): 2, (5.013, 5): 1, (5.014, 5): 0}
+    anchor = {"layer": "zone", "latitude": 5.0, "longitude": 5.0}
+    layers = [{"geo_id": no, **anchor, **zone} for no, zone in enumerate(zones)]
+    overlaps = {(2, 0.5): 2, (1, 0.5): 2, (2, 1.5): 0, (2, 1.004): 2, (2, 1.005): 0, (-0.004, 1): 2}
+    overlaps |= {(5.013, 5): 1, (5.014, 5): 0}
     grid = [grid_cell(no, float(lat), float(lon)) for no, (lat, lon) in enumerate(overlaps)]
     found = constraint_overlay(source_rows(spark, "grid_cells", grid), source_rows(spark, "geo_layers", layers * 2))
-    assert column_by_key(found, "h3_index", "zones") == {cell["h3_index"]: n for cell, n in zip(grid, overlaps.values())}
+    expected = {cell["h3_index"]: count for cell, count in zip(grid, overlaps.values())}
+    assert column_by_key(found, "h3_index", "zones") == expected
 
 
 def neighbours_of(cells: list[dict]) -> dict[str, list[str]]:
     return {
-        cell["h3_index"]: [other["h3_index"] for other in cells if other is not cell and distance_km(cell, other) <= 1.2]
+        cell["h3_index"]: [other["h3_index"] for other in cells if 0 < distance_km(cell, other) <= 1.2]
         for cell in cells
     }
 
@@ -161,7 +173,12 @@ def test_values_spread_ring_by_ring_over_many_passes(spark):
     neighbours = neighbours_of(cells)
     measured = {cell["h3_index"]: float(-70 - number) for number, cell in enumerate(cells[::45])}
     values, rings, ring = dict(measured), {}, 1
-    while fed := {c: known for c in neighbours if c not in values and (known := [values[n] for n in neighbours[c] if n in values])}:
+
+    def donors() -> dict[str, list[float]]:
+        known = {cell: [values[other] for other in others if other in values] for cell, others in neighbours.items()}
+        return {cell: found for cell, found in known.items() if found and cell not in values}
+
+    while fed := donors():
         values.update({cell: statistics.fmean(known) for cell, known in fed.items()})
         rings.update(dict.fromkeys(fed, ring))
         ring += 1

@@ -21,18 +21,23 @@ QUICK = BoostingSettings(n_estimators=3, max_depth=3, subsample=0.8, colsample=0
 
 
 def blocks(spark, count):
-    cells = [{"h3_index": cell_id(343 * block + cell), "coverage_gap_label": cell} for block in range(count) for cell in (0, 1)]
+    cells = [
+        {"h3_index": cell_id(343 * block + no), "coverage_gap_label": no} for block in range(count) for no in (0, 1)
+    ]
     return labeled_rows(source_rows(spark, "feature_snapshots", [*cells, {"h3_index": cell_id(343 * 99)}]))
 
 
-@pytest.mark.parametrize(("count", "folds"), [(12, [0, 0, 1, 1, 2, 2, 3, 3, 4, 4, None, None]), (3, [0, 1, 2]), (1, [0])])
+@pytest.mark.parametrize(
+    ("count", "folds"), [(12, [0, 0, 1, 1, 2, 2, 3, 3, 4, 4, None, None]), (3, [0, 1, 2]), (1, [0])]
+)
 def test_blocks_are_dealt_to_folds_in_order(spark, count, folds):
     found = column_by_key(assign_block_folds(blocks(spark, count)), "block_id", "fold")
     assert [found[block] for block in sorted(found)] == folds
 
 
 def test_leftover_blocks_always_train_and_no_block_is_on_both_sides(spark):
-    train, test = (set(column_by_key(side, "block_id", "fold")) for side in split_fold(assign_block_folds(blocks(spark, 12)), 4))
+    sides = split_fold(assign_block_folds(blocks(spark, 12)), 4)
+    train, test = (set(column_by_key(side, "block_id", "fold")) for side in sides)
     assert (len(train), len(test), train & test) == (10, 2, set())
 
 
@@ -77,7 +82,12 @@ def test_a_model_table_scores_exactly_like_the_fitted_model(spark, tiny):
     splits = [node for row in records(table) for node in row["nodes"] if node["feature_name"]]
     doubles = {name for name, kind in snapshot.dtypes if kind == "double"}
     cells = records(snapshot)
-    on_thresholds = [{**cell, s["feature_name"]: s["threshold"]} for s in splits if s["feature_name"] in doubles for cell in cells]
+    on_thresholds = [
+        {**cell, split["feature_name"]: split["threshold"]}
+        for split in splits
+        if split["feature_name"] in doubles
+        for cell in cells
+    ]
     numbered = [{**cell, "h3_index": str(number)} for number, cell in enumerate([*cells, *on_thresholds, {}])]
     rows = source_rows(spark, "feature_snapshots", numbered)
     expected = boosting.with_probability(rows, fitted).select("h3_index", "predicted_gap_score")
@@ -89,7 +99,8 @@ def test_cross_validation_carries_over_to_unseen_blocks(spark, small_dir):
     sides = {(row["fold"], row["side"]): row for row in expected_rows("fold_splits", small_dir)}
     for fold in folds:
         train, test = sides[fold["fold"], "train"], sides[fold["fold"], "test"]
-        assert (fold["train_cells"], fold["test_cells"], fold["test_gaps"]) == (train["cells"], test["cells"], test["gap_cells"])
+        assert fold["train_cells"] == train["cells"]
+        assert (fold["test_cells"], fold["test_gaps"]) == (test["cells"], test["gap_cells"])
         assert fold["f1"] == pytest.approx(statistics.harmonic_mean([fold["gap_precision"], fold["gap_recall"]]))
     assert (len(folds), mean["fold"], mean["test_cells"]) == (5, -1, None)
     assert mean["roc_auc"] == pytest.approx(statistics.fmean(fold["roc_auc"] for fold in folds))
@@ -97,7 +108,8 @@ def test_cross_validation_carries_over_to_unseen_blocks(spark, small_dir):
 
 
 def test_tuning_marks_and_stores_the_best_trial(spark, small_dir, warehouse):
-    trials = records(modelling.tune_gap_model(spark, small_dir, n_trials=2, min_trees=3, max_trees=5, out=warehouse.root))
+    search = {"n_trials": 2, "min_trees": 3, "max_trees": 5}
+    trials = records(modelling.tune_gap_model(spark, small_dir, **search, out=warehouse.root))
     (best,) = [trial for trial in trials if trial["is_best"]]
     assert best["mean_auc"] == max(trial["mean_auc"] for trial in trials) >= 0.8
     assert [(trial["trial_no"], trial["folds_scored"]) for trial in trials] == [(1, 5), (2, 5)]
@@ -105,7 +117,8 @@ def test_tuning_marks_and_stores_the_best_trial(spark, small_dir, warehouse):
 
 
 def test_training_saves_a_model_and_records_the_run(spark, small_dir, warehouse):
-    cells = records(modelling.train_gap_model_job(spark, small_dir, n_trials=1, min_trees=5, max_trees=5, out=warehouse.root))
+    search = {"n_trials": 1, "min_trees": 5, "max_trees": 5}
+    cells = records(modelling.train_gap_model_job(spark, small_dir, **search, out=warehouse.root))
     folds = {row["h3_index"]: row["fold"] for row in expected_rows("assign_block_folds", small_dir)}
     assert len(cells) == len(expected_rows("newest_snapshot", small_dir))
     for cell in cells:
@@ -141,7 +154,8 @@ def test_markets_with_few_labels_share_a_model(spark, tiny_dir, small_dir):
             own = [cell for cell in labelled if cell["market_id"] == market]
             gaps = sum(cell["coverage_gap_label"] for cell in own)
             expected = ("market", len(own)) if min(gaps, len(own) - gaps) >= 25 else ("all", len(labelled))
-            assert {(cell["model_scope"], cell["training_cells"]) for cell in cells if cell["market_id"] == market} == {expected}
+            scopes = {(cell["model_scope"], cell["training_cells"]) for cell in cells if cell["market_id"] == market}
+            assert scopes == {expected}
             assert expected[0] == "all" or roc_auc(own, "predicted_gap_score") >= 0.9
 
 
