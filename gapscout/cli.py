@@ -52,13 +52,16 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="gapscout", description=__doc__)
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, function in commands().items():
-        description = inspect.getdoc(function)
+        description = inspect.getdoc(function).replace("``", "")
         command = subparsers.add_parser(name, help=description.splitlines()[0], description=description)
         _, folder, *options = inspect.signature(function).parameters.values()
         command.add_argument(folder.name)
         for option in options:
             _add_option(command, option, get_type_hints(function)[option.name])
         command.add_argument("--master", help="Spark master; leave out under spark-submit")
+        command.add_argument(
+            "--conf", action="append", default=[], type=_setting, metavar="KEY=VALUE", help="a Spark setting"
+        )
         command.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print if not saving")
     return parser
@@ -81,6 +84,13 @@ def _add_option(command: argparse.ArgumentParser, option: inspect.Parameter, kin
     command.add_argument(f"--{option.name.replace('_', '-')}", **settings)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, separator, value = text.partition("=")
+    if not separator:
+        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, got {text!r}")
+    return key, value
+
+
 def _describe(default: object) -> str:
     return f"default: {' '.join(map(str, default)) if isinstance(default, tuple) else default}"
 
@@ -99,10 +109,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit code."""
     arguments = vars(build_parser().parse_args(argv))
     function = commands()[arguments.pop("command")]
-    master, save, show = (arguments.pop(name) for name in ("master", "save", "show"))
+    master, settings, save, show = (arguments.pop(name) for name in ("master", "conf", "save", "show"))
     logging.basicConfig(level=logging.WARNING, format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     try:
-        result = function(build_session(master), **arguments)
+        result = function(build_session(master, dict(settings)), **arguments)
     except (GateFailed, FileNotFoundError, LookupError, ValueError) as problem:
         print(f"gapscout: {problem}", file=sys.stderr)
         return EXIT_GATE_FAILED if isinstance(problem, GateFailed) else EXIT_BAD_INPUT

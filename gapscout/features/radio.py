@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from gapscout.functions.clock import midnight_sql
 from gapscout.ingest.telemetry import attributable, in_range_sql, null_out_of_range
 from gapscout.operators.quantiles import MAX_GATHERED_ROWS, Summary, median, percentile
+from gapscout.operators.skew import split_heavy
 from gapscout.operators.windows import SlidingWindows, WindowSummary
+from gapscout.session import shuffle_width
 
 LOOKBACK_DAYS = 90
 WEAK_RSRP_DBM = -110
@@ -123,16 +125,21 @@ def archive_window_kpis(archive: DataFrame, max_gathered_rows: int = MAX_GATHERE
 
 
 def rolling_percentiles(
-    archive: DataFrame, feature_dates: Sequence[date], lookback_days: int = LOOKBACK_DAYS, accuracy: int = 200
+    archive: DataFrame,
+    feature_dates: Sequence[date],
+    lookback_days: int = LOOKBACK_DAYS,
+    accuracy: int = 200,
+    max_gathered_rows: int = MAX_GATHERED_ROWS,
 ) -> DataFrame:
-    """RSRP percentiles per cell for many feature dates in one scan, to a rank error of 1 / ``accuracy``.
+    """RSRP percentiles per cell for many feature dates at once, to a rank error of 1 / ``accuracy``.
 
-    Samples are not copied per date: each cell keeps one fixed-size sketch for every date.
+    Samples are not copied per date: each cell keeps one fixed-size sketch for every date. A task that
+    sees few samples of a cell would send more in sketches than it read, so only the cells that were
+    counted and found busy are sketched before the shuffle.
     """
-    rsrp_by_date = {day: f"rsrp_{day:%Y%m%d}" for day in feature_dates}
 
     def statistics(day: date) -> Column:
-        rsrp = F.col(rsrp_by_date[day])
+        rsrp = F.when(F.expr(_in_lookback_sql(day, lookback_days)), F.col("rsrp_dbm"))
         return F.struct(
             F.lit(day).alias("feature_date"),
             F.count(rsrp).alias("sample_count"),
@@ -140,17 +147,17 @@ def rolling_percentiles(
             F.percentile_approx(rsrp, [0.1, 0.5, 0.9], accuracy).alias("percentiles"),
         )
 
+    def sketch(samples: DataFrame) -> DataFrame:
+        return samples.groupBy("h3_index").agg(F.array(*map(statistics, sorted(set(feature_dates)))).alias("by_date"))
+
     all_days = lookback_days + (max(feature_dates) - min(feature_dates)).days
-    readings = [
-        f"if({_in_lookback_sql(day, lookback_days)}, rsrp_dbm, NULL) AS {name}" for day, name in rsrp_by_date.items()
-    ]
+    readings = lookback_samples(archive, max(feature_dates), all_days).where(in_range_sql("rsrp_dbm"))
+    quiet, busy = split_heavy(readings, ["h3_index"], max_gathered_rows)
+    per_cell = sketch(quiet.repartition(shuffle_width(archive.sparkSession), "h3_index"))
+    if busy is not None:
+        per_cell = per_cell.unionByName(sketch(busy))
     return (
-        lookback_samples(archive, max(feature_dates), all_days)
-        .where(in_range_sql("rsrp_dbm"))
-        .selectExpr("h3_index", *readings)
-        .groupBy("h3_index")
-        .agg(F.array(*map(statistics, rsrp_by_date)).alias("by_date"))
-        .select("h3_index", F.inline("by_date"))
+        per_cell.select("h3_index", F.inline("by_date"))
         .where("sample_count > 0")
         .transform(with_signal_ratios)
         .selectExpr(

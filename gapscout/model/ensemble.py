@@ -24,11 +24,13 @@ MAX_NODES = 4_000_000
 class TreeEnsemble:
     """A model whose size has been checked, broadcast to the executors."""
 
-    def __init__(self, trees: DataFrame):
+    def __init__(self, trees: DataFrame, name: str = "the model"):
         stored = trees.select("tree_no", "nodes")
         node_count = stored.selectExpr("coalesce(sum(size(nodes)), 0)").first()[0]
-        if not 0 < node_count <= MAX_NODES:
-            raise ValueError(f"a model needs 1 to {MAX_NODES} nodes, found {node_count}")
+        if node_count == 0:
+            raise ValueError(f"no tree nodes are saved for {name}")
+        if node_count > MAX_NODES:
+            raise ValueError(f"{name} has {node_count} nodes; at most {MAX_NODES} can be broadcast")
         decoded = decode_trees(stored.toArrow())
         self.base_value = expected_log_odds(decoded)
         self._trees = trees.sparkSession.sparkContext.broadcast(decoded)
@@ -36,7 +38,7 @@ class TreeEnsemble:
     @classmethod
     def named(cls, model_trees: DataFrame, model_name: str) -> TreeEnsemble:
         """One of the models of a table that holds several by ``model_name``."""
-        return cls(model_trees.where(F.col("model_name") == model_name))
+        return cls(model_trees.where(F.col("model_name") == model_name), f"the model {model_name!r}")
 
     def score(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns and the gap probability of each row's features."""

@@ -59,7 +59,7 @@ def strongest_features(attributions: Column, count: int = TOP_FEATURES) -> Colum
     return F.slice(F.sort_array(weighed), 1, count)["entry"]
 
 
-def attribution_lists(stored_attributions: DataFrame) -> DataFrame:
+def gather_attributions(stored_attributions: DataFrame) -> DataFrame:
     """The stored rows of one run as one array of ``attributions`` per cell, with an entry for each feature."""
     entry = F.struct("feature_name", F.col("shap_value").cast("double").alias("shap_value"))
     return stored_attributions.groupBy("h3_index").agg(F.collect_list(entry).alias("attributions"))

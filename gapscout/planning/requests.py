@@ -70,12 +70,13 @@ def recommendation_cards(answers: DataFrame) -> DataFrame:
     option = F.struct("intervention_name", "capex_usd", "coverage_opportunity_score", "roi_ratio")
     preference = F.expr("if(score_uplift > 0 AND roi_ratio > 0, struct(roi_ratio, -intervention_type), NULL)")
     advice = F.format_string(
-        "A %s for $%,.0f takes the gap score from %.1f to %.1f and pays back in %,d months.",
+        "A %s for $%,.0f takes the gap score from %.1f to %.1f and pays back in %,d %s.",
         F.translate("best.intervention_name", "_", " "),
         "best.capex_usd",
         "baseline_score",
         "best.coverage_opportunity_score",
         "payback_months",
+        F.expr("if(payback_months = 1, 'month', 'months')"),
     )
     no_advice = "None of the builds asked about is known to pay back here."
     return (

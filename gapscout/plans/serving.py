@@ -15,8 +15,8 @@ from gapscout.sources.warehouse import Warehouse
 
 def _one_run(warehouse: Warehouse, table: str, date_column: str, schema: str, day: date | None = None) -> DataFrame:
     """A table's rows of one date; by default the newest."""
-    chosen = day or max(warehouse.partition_values(table, date_column), default=None)
-    return warehouse.read(table, {date_column: chosen}, schema)
+    newest = max(warehouse.partition_values(table, date_column), default=None)
+    return warehouse.read(table, {date_column: day or newest}, schema)
 
 
 def published_cells(spark: SparkSession, warehouse_dir: str, *, cells: Sequence[str] | None = None) -> DataFrame:
@@ -26,7 +26,7 @@ def published_cells(spark: SparkSession, warehouse_dir: str, *, cells: Sequence[
     if scores is None:
         raise LookupError(f"no scores have been published in {warehouse_dir}")
     attributions = _one_run(warehouse, ATTRIBUTIONS, "run_date", ATTRIBUTION_SCHEMA)
-    explained = lookups.attribution_lists(lookups.only_cells(attributions, cells))
+    explained = lookups.gather_attributions(lookups.only_cells(attributions, cells))
     return lookups.cell_report(lookups.only_cells(scores, cells), explained)
 
 
@@ -41,5 +41,8 @@ def published_list(
     min_roi: float | None = None,
 ) -> DataFrame:
     """The best builds of a published list, by default the newest, after the optional filters."""
-    build_list = _one_run(Warehouse(spark, warehouse_dir), BUILD_LIST, "scenario_date", BUILD_LIST_SCHEMA, run_date)
+    warehouse = Warehouse(spark, warehouse_dir)
+    if not warehouse.exists(BUILD_LIST):
+        raise LookupError(f"no build list has been published in {warehouse_dir}")
+    build_list = _one_run(warehouse, BUILD_LIST, "scenario_date", BUILD_LIST_SCHEMA, run_date)
     return lookups.ranked_list(build_list, top_n, market_id, intervention_type, min_roi)

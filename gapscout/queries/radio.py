@@ -128,7 +128,7 @@ def rf_rolling_percentiles(
 ) -> DataFrame:
     """Each cell's approximate 90-day signal percentiles for a series of weekly dates.
 
-    One scan serves all dates. Counts and the weak share are exact; a percentile is off by at most half
+    All dates share one shuffle. Counts and the weak share are exact; a percentile is off by at most half
     a percent of the samples.
     """
     feature_dates = [last_date - timedelta(weeks=back) for back in range(weeks)]

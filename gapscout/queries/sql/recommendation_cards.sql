@@ -13,8 +13,8 @@ SELECT request_id, h3_index, market_id, options_compared,
        CASE WHEN pays THEN roi END AS roi_ratio,
        CASE WHEN pays THEN ceil(12 / roi)::BIGINT END AS payback_months,
        CASE WHEN pays
-            THEN format('A {} for ${:,} takes the gap score from {:.1f} to {:.1f} and pays back in {:,} months.',
+            THEN format('A {} for ${:,} takes the gap score from {:.1f} to {:.1f} and pays back in {:,} {}.',
                         replace(intervention_name, '_', ' '), capex_usd::BIGINT, baseline_score,
-                        coverage_opportunity_score, payback_months)
+                        coverage_opportunity_score, payback_months, if(payback_months = 1, 'month', 'months'))
             ELSE 'None of the builds asked about is known to pay back here.' END AS advice
 FROM best

@@ -9,7 +9,9 @@ walk AS (
     SELECT id, model_name, tree_no, 0 AS position FROM $input JOIN model_trees USING (model_name)
     UNION ALL
     SELECT id, model_name, tree_no, if(coalesce(value < threshold, missing_left), left_child, right_child)
-    FROM walk JOIN nodes USING (model_name, tree_no, position) JOIN feature_values USING (id, feature_name)
+    -- The outer join fixes the join order; nodes and values alone would pair every row with every split.
+    FROM walk JOIN nodes USING (model_name, tree_no, position) LEFT JOIN feature_values USING (id, feature_name)
+    WHERE nodes.feature_name IS NOT NULL
 )
 SELECT id, 1 / (1 + exp(-sum(leaf_value ORDER BY tree_no))) AS score
 FROM walk JOIN nodes USING (model_name, tree_no, position) WHERE feature_name IS NULL GROUP BY id

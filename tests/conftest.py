@@ -6,8 +6,7 @@ import pytest
 from gapscout.session import build_session, session_settings
 from gapscout.sources.tables import SourceTables
 from gapscout.sources.warehouse import Warehouse
-
-pytest.register_assert_rewrite("tests.helpers")
+from tests.helpers import LIKE_LARGE_DATA
 
 
 @pytest.fixture(scope="session")
@@ -45,7 +44,5 @@ def warehouse(spark, tmp_path) -> Warehouse:
 
 @pytest.fixture
 def like_large_data(spark):
-    """Makes small inputs take the plans of large ones: many partitions and no automatic broadcast."""
-    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with session_settings(spark, settings):
+    with session_settings(spark, LIKE_LARGE_DATA):
         yield

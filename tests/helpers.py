@@ -19,6 +19,11 @@ from gapscout.sources.literals import literal_rows
 from gapscout.sources.schemas import TABLE_SCHEMAS
 
 NOON = datetime(2025, 3, 9, 12, tzinfo=UTC)
+# Settings under which small inputs take the plans of large ones: many partitions and no automatic broadcast.
+LIKE_LARGE_DATA = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
 
 
 def at(**offset: float) -> datetime:

@@ -174,6 +174,7 @@ def test_command_line_reports_failures_in_its_exit_code(spark, tiny_dir, tmp_pat
     assert cli.main(["weekly_scoring_job", tiny_dir, "--run-date", "2025-06-02"]) == cli.EXIT_GATE_FAILED
     assert cli.main(["ranked_list", tiny_dir, "--top-n", "0"]) == cli.EXIT_BAD_INPUT
     assert cli.main(["ranked_list", str(tmp_path)]) == cli.EXIT_BAD_INPUT
+    assert cli.main(["published_list", str(tmp_path)]) == cli.EXIT_BAD_INPUT
 
 
 def test_every_command_is_documented():

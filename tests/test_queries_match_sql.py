@@ -2,16 +2,20 @@
 
 import math
 import random
+from concurrent.futures import ThreadPoolExecutor
+from datetime import date, timedelta
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from gapscout.cli import commands
+from gapscout.features.radio import rolling_percentiles
 from gapscout.queries import quality, radio, weekly
 from gapscout.queries.statements import has_expected_sql
 from gapscout.session import session_settings
-from tests.helpers import assert_same_rows, expected_rows, records
+from gapscout.sources.tables import SourceTables
+from tests.helpers import LIKE_LARGE_DATA, assert_same_rows, expected_rows, records
 
 STATED = {name: query for name, query in commands().items() if has_expected_sql(name)}
 
@@ -45,17 +49,53 @@ def rough_dir(tiny_dir, tmp_path_factory):
     return str(folder)
 
 
+def computed_ahead(request, spark, data_dir, settings):
+    """For each selected test of a fixture, a future of the query's rows and its SQL's.
+
+    A small query keeps about one core busy, so several run at once, each in a session of its own.
+    """
+
+    def both_results(name):
+        session = spark.newSession()
+        with session_settings(session, settings):
+            return records(STATED[name](session, data_dir)), expected_rows(name, data_dir)
+
+    selected = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        names = [test.callspec.params["name"] for test in selected]
+        yield {name: pool.submit(both_results, name) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="module")
+def plain_results(request, spark, small_dir):
+    yield from computed_ahead(request, spark, small_dir, {})
+
+
+@pytest.fixture(scope="module")
+def rough_results(request, spark, rough_dir):
+    elsewhere = {"spark.sql.session.timeZone": "Asia/Kathmandu", "spark.sql.shuffle.partitions": "3"}
+    yield from computed_ahead(request, spark, rough_dir, {**LIKE_LARGE_DATA, **elsewhere})
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_query_returns_what_its_sql_states(spark, small_dir, name):
-    expected = expected_rows(name, small_dir)
+def test_query_returns_what_its_sql_states(plain_results, name):
+    found, expected = plain_results[name].result()
     assert expected
-    assert_same_rows(STATED[name](spark, small_dir), expected)
+    assert_same_rows(found, expected)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_query_is_right_on_rough_data_with_large_plans_in_another_time_zone(spark, rough_dir, like_large_data, name):
-    with session_settings(spark, {"spark.sql.session.timeZone": "Asia/Kathmandu", "spark.sql.shuffle.partitions": "3"}):
-        assert_same_rows(STATED[name](spark, rough_dir), expected_rows(name, rough_dir))
+def test_query_is_right_on_rough_data_with_large_plans_in_another_time_zone(rough_results, name):
+    assert_same_rows(*rough_results[name].result())
+
+
+def rolling_percentiles_of_busy_cells(spark, data_dir):
+    mondays = [date(2025, 3, 10) - timedelta(weeks=back) for back in range(7)]
+    return rolling_percentiles(SourceTables(spark, data_dir).read("rf_samples"), mondays, max_gathered_rows=20)
+
+
+ROLLING = ("rolling_readings", ("feature_date", "h3_index"), ("rsrp_p10_dbm", "rsrp_median_dbm", "rsrp_p90_dbm"), 0.02)
 
 
 @pytest.mark.parametrize(
@@ -63,13 +103,8 @@ def test_query_is_right_on_rough_data_with_large_plans_in_another_time_zone(spar
     [
         (quality.feature_profile, "profiled_values", ("feature_date", "feature_name"), ("p10", "p50", "p90"), 0.01),
         (quality.score_distribution, "macro_tower_scores", ("scenario_date", "market_id"), ("p10", "p50", "p90"), 0.01),
-        (
-            radio.rf_rolling_percentiles,
-            "rolling_readings",
-            ("feature_date", "h3_index"),
-            ("rsrp_p10_dbm", "rsrp_median_dbm", "rsrp_p90_dbm"),
-            0.02,
-        ),
+        (radio.rf_rolling_percentiles, *ROLLING),
+        (rolling_percentiles_of_busy_cells, *ROLLING),
     ],
 )
 def test_approximate_percentiles_stay_within_their_rank_error(spark, small_dir, query, exact, keys, columns, slack):
