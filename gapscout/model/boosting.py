@@ -18,8 +18,6 @@ from gapscout.sources.scratch import enable_checkpoints, scratch_path
 SEED = 42
 # MLlib's trees take no missing values. One that lies below every real value always goes left.
 MISSING_VALUE = -1e30
-# Every job of a fit ships all trees grown since the last checkpoint, so deep trees need one sooner.
-_LEVELS_PER_CHECKPOINT = 18
 # Scheduling one more task takes about as long as a task needs for this many rows.
 _TASK_OVERHEAD_ROWS = 10_000
 
@@ -80,7 +78,6 @@ def fit_boosted_trees(labeled: DataFrame, settings: BoostingSettings, seed: int
         minInstancesPerNode=settings.min_leaf_rows,
         minInfoGain=settings.min_gain,
         weightCol="weight",
-        checkpointInterval=max(2, _LEVELS_PER_CHECKPOINT // settings.max_depth),
         seed=seed,
     )
     enable_checkpoints(labeled.sparkSession)
