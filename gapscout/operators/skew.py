@@ -47,13 +47,18 @@ def split_heavy(rows: DataFrame, keys: Sequence[str], max_rows: int) -> tuple[Da
 
 
 def co_partition(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], rows_per_shard: int = ROWS_PER_SHARD
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    rows_per_shard: int = ROWS_PER_SHARD,
+    strategy: str = "merge",
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Shuffle both sides of a join in which a key of ``rows`` may be of any size.
 
     A heavy key's rows are dealt into shards by a hash of their content, which a retried task
     repeats exactly, and its partners in ``other`` are copied to each shard. Other keys pay nothing.
     Returns the two sides and the columns to join them on, which include ``_shard`` if a key is heavy.
+    ``strategy`` is the join hint that ``other`` gets.
     """
     width = shuffle_width(rows.sparkSession)
     join_keys = list(keys)
@@ -65,7 +70,7 @@ def co_partition(
         rows = null_safe_join(rows, heavy, keys, "left").withColumn("_shard", own_shard).drop("_rows")
         other = null_safe_join(other, heavy, keys, "left").withColumn("_shard", every_shard).drop("_rows")
         join_keys.append("_shard")
-    return rows.repartition(width, *join_keys), other.repartition(width, *join_keys).hint("merge"), join_keys
+    return rows.repartition(width, *join_keys), other.repartition(width, *join_keys).hint(strategy), join_keys
 
 
 def salted_join(
@@ -75,9 +80,10 @@ def salted_join(
     how: str = "inner",
     condition: str = "true",
     rows_per_shard: int = ROWS_PER_SHARD,
+    strategy: str = "merge",
 ) -> DataFrame:
     """An inner, left or semi shuffle join that splits the heavy keys of ``rows``; see :func:`co_partition`."""
-    return join_on(*co_partition(rows, other, keys, rows_per_shard), how, condition).drop("_shard")
+    return join_on(*co_partition(rows, other, keys, rows_per_shard, strategy), how, condition).drop("_shard")
 
 
 class Lookup:
@@ -92,7 +98,9 @@ class Lookup:
         path = scratch_path(spark)
         self.keys = list(keys)
         self.table = materialize(table, path)
-        self.fits_broadcast = stored_bytes(spark, path) <= broadcast_limit_bytes(spark)
+        # Parquet can squeeze regular values to almost nothing, so each value is also counted as one byte.
+        limit = broadcast_limit_bytes(spark)
+        self.fits_broadcast = stored_bytes(spark, path) <= limit and self.table.count() * len(table.columns) <= limit
 
     def attach_to(self, rows: DataFrame, how: str = "left", condition: str = "true") -> DataFrame:
         """Join ``rows`` to the table on its keys and a further SQL ``condition``."""

@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +20,11 @@ from gapscout.sources.files import hadoop_path
 
 _run_folders: dict[tuple[str, str], str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_own_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
+class _OwnPath(str):
+    """A path that this application made up for itself. No other kind is ever removed."""
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -55,7 +61,7 @@ def _run_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession) -> str:
     """A shared path that nothing has used yet."""
-    return f"{_scope_folder.get() or _run_folder(spark)}/{uuid.uuid4().hex}"
+    return _OwnPath(f"{_scope_folder.get() or _run_folder(spark)}/{uuid.uuid4().hex}")
 
 
 @contextmanager
@@ -81,4 +87,14 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     spark = rows.sparkSession
     path = path or scratch_path(spark)
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    if isinstance(path, _OwnPath):
+        _own_tables[table] = path
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Free a scratch table that :func:`materialize` returned. Any other DataFrame is left alone."""
+    if path := _own_tables.pop(table, None):
+        file_system, location = hadoop_path(table.sparkSession, path)
+        file_system.delete(location, True)
