@@ -73,10 +73,7 @@ def rf_late_data_stream(
     ``allowed_delay`` costs.
     """
     warehouse = warehouse_at(spark, out)
-    # Stored files are in no particular order, and nobody waits for the windows of a backlog one by one.
-    job = partial(
-        windows.start_on_time_windows, allowed_delay=allowed_delay, disorder=QUEUE_RETENTION, windows_per_span=30
-    )
+    job = partial(windows.start_on_time_windows, allowed_delay=allowed_delay)
     run_to_end(job, SourceTables(spark, data_dir), warehouse, files_per_batch)
     return windows.windows_with_late_counts(warehouse)
 

@@ -102,16 +102,23 @@ class Warehouse:
         partition_by: Sequence[str],
         order_by: Sequence[str] = (),
         file_format: str = "parquet",
+        even_if_empty: Sequence[Partition] = (),
     ) -> None:
-        """Replace the partitions that ``rows`` fall into.
+        """Replace the partitions that ``rows`` fall into, and those named in ``even_if_empty``.
 
         Spark stages the new files and swaps them in when all are written, so a run that stops
         half way leaves the old rows in place.
         """
         if order_by:
             rows = rows.sortWithinPartitions(*partition_by, *order_by)
-        writer = rows.write.partitionBy(*partition_by).options(**_FORMAT_OPTIONS[file_format])
-        writer.save(self.path(table), format=file_format, mode="overwrite", partitionOverwriteMode="dynamic")
+        folders = [self.path(table, partition) for partition in even_if_empty]
+        old_files = [files.any_data_file(self.spark, folder) for folder in folders]
+        options = {"format": file_format, "mode": "overwrite", **_FORMAT_OPTIONS[file_format]}
+        rows.write.partitionBy(*partition_by).save(self.path(table), partitionOverwriteMode="dynamic", **options)
+        for folder, old_file in zip(folders, old_files):
+            # Spark only swaps partitions that get rows, but an empty result must also take effect.
+            if files.exists(self.spark, old_file) if old_file else not files.exists(self.spark, folder):
+                rows.drop(*partition_by).limit(0).write.save(folder, **options)
 
     def replace(
         self,
@@ -124,13 +131,7 @@ class Warehouse:
         """Make ``rows`` the whole content of one partition, and return them as stored."""
         folder = self.path(table, partition)
         labelled = rows.withColumns({column: F.lit(value) for column, value in partition.items()})
-        old_file = files.any_data_file(self.spark, folder)
-        self.replace_partitions(table, labelled, list(partition), order_by, file_format)
-        wrote_nothing = files.exists(self.spark, old_file) if old_file else not files.exists(self.spark, folder)
-        if wrote_nothing:
-            # Spark only swaps partitions that get rows, but an empty result must also take effect.
-            writer = rows.drop(*partition).limit(0).write.options(**_FORMAT_OPTIONS[file_format])
-            writer.save(folder, format=file_format, mode="overwrite")
+        self.replace_partitions(table, labelled, list(partition), order_by, file_format, [partition])
         reader = self.spark.read.options(basePath=self.path(table), **_FORMAT_OPTIONS[file_format])
         return reader.load(folder, format=file_format, schema=labelled.schema).selectExpr(*rows.columns)
 

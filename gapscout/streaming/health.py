@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+import math
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gapscout.features.radio import CALL_SUMS, RSRP_SUMS, SINR_SUMS, WEAK_RSRP_DBM, with_signal_ratios
-from gapscout.functions.clock import utc_date
 from gapscout.ingest.telemetry import accepted_samples
 from gapscout.ingest.validation import stamp_ingestion
 from gapscout.operators.skew import Lookup
+from gapscout.sources.scratch import materialize
+from gapscout.streaming.log import HOURS, PERIOD_COLUMNS, MessageLog, Progress, keep_in_step
 from gapscout.streaming.runner import StreamRunner, interval
-from gapscout.streaming.telemetry import QUEUE_RETENTION, first_deliveries
+from gapscout.streaming.telemetry import QUEUE_RETENTION
 
 EPISODE_GAP = timedelta(minutes=5)
 MIN_EPISODE_SAMPLES = 3
@@ -30,7 +32,13 @@ WEAK_EPISODE_SCHEMA = (
     "sector_id string, first_seen timestamp, last_seen timestamp, weak_samples bigint, min_rsrp_dbm double,"
     " cells bigint"
 )
+OPEN_RUNS = "rf_weak_open_runs"
 
+_RUN_SCHEMA = (
+    "sector_id string, h3_index string, first_seen timestamp, last_seen timestamp, weak_samples bigint,"
+    " min_rsrp_dbm double"
+)
+_RESTARTS_KEPT = 7 * 24
 _HEALTH_SUMS = {"messages": "1", **RSRP_SUMS, **SINR_SUMS, **CALL_SUMS}
 # A sketch has two to this power of registers, for a standard error of about 1%.
 _SKETCH_BITS = 13
@@ -39,42 +47,44 @@ _SKETCH_BITS = 13
 def start_market_health(messages: DataFrame, runner: StreamRunner, grid: DataFrame) -> list[StreamingQuery]:
     """Keep one row per market and hour up to date, however late a message comes in.
 
-    Each batch stores its own tallies, and the days that it touches are then summed afresh. A batch that
+    Each batch stores its own tallies, and the hours that it touches are then summed afresh. A batch that
     is repeated after a stop replaces its tallies, so nothing counts twice. ``reporting_sectors`` is an
     estimate from a fixed-size sketch; all other figures are exact.
     """
     warehouse = runner.warehouse
     markets = Lookup(grid.select("h3_index", "market_id"), ["h3_index"])
+    readings = ["sector_id", "h3_index", "rsrp_dbm", "sinr_db", "call_attempts", "dropped_calls"]
+    samples = accepted_samples(messages).select("message_id", "event_time", *readings)
+    log = MessageLog(warehouse, f"{MARKET_HEALTH}_inputs", samples.schema)
 
-    def publish(samples: DataFrame, batch_id: int) -> None:
-        tallies = _tally(markets.attach_to(samples)).withColumn("batch_id", F.lit(batch_id))
-        warehouse.replace_partitions(HEALTH_TALLIES, tallies, ["event_date", "batch_id"])
-        days = samples.agg(F.collect_set(utc_date("event_time"))).first()[0]
-        of_days = warehouse.read_partitions(HEALTH_TALLIES, [{"event_date": day} for day in days], tallies.schema)
-        warehouse.replace_partitions(MARKET_HEALTH, _hourly_health(of_days), ["event_date"])
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        hours, _ = log.add(batch, batch_id)
+        new = log.read(hours).where(F.col("batch_id") == batch_id)
+        tallies = _tally(markets.attach_to(new)).withColumn("batch_id", F.lit(batch_id))
+        warehouse.replace_partitions(HEALTH_TALLIES, tallies, [*PERIOD_COLUMNS, "batch_id"])
+        of_hours = warehouse.read_partitions(HEALTH_TALLIES, HOURS.partitions(hours), tallies.schema)
+        warehouse.replace_partitions(MARKET_HEALTH, _hourly_health(of_hours), PERIOD_COLUMNS)
 
-    readings = ["sector_id", "h3_index", "rsrp_dbm", "sinr_db", "call_attempts", "dropped_calls"]
-    samples = accepted_samples(messages).select("message_id", "arrived_at", "event_time", *readings)
-    return [runner.for_each_batch(MARKET_HEALTH, first_deliveries(samples).select("event_time", *readings), publish)]
+    return [runner.for_each_batch(MARKET_HEALTH, samples, publish)]
 
 
 def _tally(samples: DataFrame) -> DataFrame:
     """Sums and a sketch of the sectors per market and hour, which can be merged across batches."""
-    hour_start = F.timestamp_seconds(F.floor(F.unix_seconds("event_time") / 3600) * 3600)
+    hour_start = F.timestamp_seconds(HOURS.number("event_time") * HOURS.seconds)
     # Ids are hashed first, because the sketch would skip an empty one.
     sectors = F.hll_sketch_agg(F.xxhash64("sector_id"), _SKETCH_BITS)
     return (
         samples.fillna("unmapped", "market_id")
         .groupBy("market_id", hour_start.alias("hour_start"))
         .agg(sectors.alias("sectors"), *[F.sum(F.expr(term)).alias(name) for name, term in _HEALTH_SUMS.items()])
-        .withColumn("event_date", utc_date("hour_start"))
+        .withColumns(HOURS.columns("hour_start"))
     )
 
 
 def _hourly_health(tallies: DataFrame) -> DataFrame:
     sectors = F.hll_sketch_estimate(F.hll_union_agg("sectors")).alias("reporting_sectors")
     sums = [F.sum(name).alias(name) for name in _HEALTH_SUMS]
-    return with_signal_ratios(tallies.groupBy("event_date", "market_id", "hour_start").agg(sectors, *sums))
+    return with_signal_ratios(tallies.groupBy(*PERIOD_COLUMNS, "market_id", "hour_start").agg(sectors, *sums))
 
 
 def start_weak_episodes(
@@ -84,24 +94,67 @@ def start_weak_episodes(
     min_samples: int = MIN_EPISODE_SAMPLES,
     lateness: timedelta = QUEUE_RETENTION,
 ) -> list[StreamingQuery]:
-    """Append each run of a sector's weak readings, none more than ``gap`` after the last, once it is over.
+    """Store each run of a sector's weak readings, none more than ``gap`` after the last, once it is over.
 
-    An episode stays in state for ``lateness``, since a late reading may extend it or join it to another.
-    Its state is a few totals and the cells that the sector reaches, however many readings it has.
+    An hour is worked through ``lateness`` after its end, and the runs still open then are handed to the
+    next. A reading that is later still may extend an episode or join two, so the hours from its own on
+    are worked through again. An episode is filed under the hour in which its closing pause ends.
     """
+    if not timedelta(seconds=1) <= gap <= timedelta(seconds=HOURS.seconds):
+        raise ValueError("the gap must be from one second to one hour")
+    warehouse, ends_at = runner.warehouse, f"last_seen + INTERVAL {interval(gap)}"
+
+    def publish(log: MessageLog, progress: Progress, now: float) -> None:
+        if not progress.stale:
+            return
+        end = progress.stale[-1] + 1 if math.isinf(now) else int(now - lateness.total_seconds()) // HOURS.seconds
+        end = max([end, *progress.restarts])
+        if progress.stale[0] >= end:
+            return
+        restarts = [hour for hour in progress.restarts if hour <= progress.stale[0]]
+        readings = log.read(range(restarts[-1], end) if restarts else None).where(HOURS.number("event_time") < end)
+        handed_on = warehouse.read_partitions(OPEN_RUNS, HOURS.partitions(restarts[-1:]), _RUN_SCHEMA)
+        alone = readings.selectExpr("sector_id", "h3_index", "event_time", "event_time", "1L", "rsrp_dbm")
+        runs = materialize(_join_runs(handed_on.union(alone), gap))
+
+        over = runs.where(HOURS.number(ends_at).between(progress.stale[0], end - 1))
+        episodes = stamp_ingestion(_episodes(over, min_samples)).withColumns(HOURS.columns(ends_at))
+        published = range(progress.stale[0], max(progress.restarts, default=progress.stale[0]))
+        warehouse.replace_partitions(WEAK_EPISODES, episodes, PERIOD_COLUMNS, even_if_empty=HOURS.partitions(published))
+        warehouse.replace(OPEN_RUNS, runs.where(HOURS.number(ends_at) >= end), *HOURS.partitions([end]))
+        progress.restarts = [*restarts[-_RESTARTS_KEPT:], end]
+        progress.stale = [hour for hour in progress.stale if hour >= end]
+
     samples = accepted_samples(messages).select("message_id", "event_time", "sector_id", "h3_index", "rsrp_dbm")
-    episodes = (
-        runner.with_watermark(samples.where(F.col("rsrp_dbm") < WEAK_RSRP_DBM), lateness, gap)
-        .dropDuplicates(["message_id", "event_time"])
-        .groupBy("sector_id", F.session_window("event_time", interval(gap)))
-        .agg(
-            F.min("event_time").alias("first_seen"),
-            F.max("event_time").alias("last_seen"),
-            F.count("message_id").alias("weak_samples"),
-            F.min("rsrp_dbm").alias("min_rsrp_dbm"),
-            F.size(F.collect_set("h3_index")).cast("bigint").alias("cells"),
-        )
-        .where(F.col("weak_samples") >= max(1, min_samples))
-        .drop("session_window")
+    weak = samples.where(F.col("rsrp_dbm") < WEAK_RSRP_DBM)
+    return [keep_in_step(runner, WEAK_EPISODES, weak, publish, also_affects=1)]
+
+
+def _join_runs(parts: DataFrame, gap: timedelta) -> DataFrame:
+    """Merge parts of runs. The result has a row per run and cell, with the times of the whole run.
+
+    Parts that end in the same stretch of one ``gap`` belong together, so they are summed first. However
+    many readings a sector has, only one row per stretch is then put in order.
+    """
+    stretch = F.floor(F.unix_seconds("last_seen") / int(gap.total_seconds())).alias("stretch")
+    times = [F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")]
+    totals = [F.sum("weak_samples").alias("weak_samples"), F.min("min_rsrp_dbm").alias("min_rsrp_dbm")]
+    of_cells = materialize(parts.groupBy("sector_id", stretch, "h3_index").agg(*times, *totals))
+
+    timeline, run = Window.partitionBy("sector_id").orderBy("stretch"), Window.partitionBy("sector_id", "run")
+    after_pause = F.expr(f"first_seen - INTERVAL {interval(gap)}") > F.lag("last_seen").over(timeline)
+    stretches = (
+        of_cells.groupBy("sector_id", "stretch")
+        .agg(*times)
+        .withColumn("after_pause", after_pause)
+        .withColumn("run", F.count_if("after_pause").over(timeline))
+        .withColumns({"first_seen": F.min("first_seen").over(run), "last_seen": F.max("last_seen").over(run)})
     )
-    return [runner.append_to(WEAK_EPISODES, stamp_ingestion(episodes), closes_windows=True)]
+    in_runs = of_cells.drop("first_seen", "last_seen").join(stretches, ["sector_id", "stretch"])
+    return in_runs.groupBy("sector_id", "h3_index", "first_seen", "last_seen").agg(*totals)
+
+
+def _episodes(runs: DataFrame, min_samples: int) -> DataFrame:
+    totals = ["sum(weak_samples) AS weak_samples", "min(min_rsrp_dbm) AS min_rsrp_dbm", "count(*) AS cells"]
+    whole = runs.groupBy("sector_id", "first_seen", "last_seen").agg(*map(F.expr, totals))
+    return whole.where(F.col("weak_samples") >= min_samples)

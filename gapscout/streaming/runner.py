@@ -1,34 +1,20 @@
-"""Starting streams into warehouse tables, waiting for them, and telling them that input has ended."""
+"""Starting streams into warehouse tables, and waiting for them."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from gapscout.session import session_settings, shuffle_width
-from gapscout.sources import files
 from gapscout.sources.scratch import scratch_path, scratch_scope
 from gapscout.sources.warehouse import Warehouse
 
-_END_MARKS = "_streams/end_of_input"
-# Used unless the session says otherwise. State lives on disk rather than in the heap, and the
-# samples of a busy sector are merged into sessions before they are shuffled.
-_STREAM_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-}
-
 
 def interval(duration: timedelta) -> str:
-    """A duration in the form that watermarks and SQL intervals take."""
+    """A duration in the form that triggers and SQL intervals take."""
     return f"{int(duration.total_seconds())} seconds"
 
 
@@ -36,76 +22,35 @@ def interval(duration: timedelta) -> str:
 class StreamRunner:
     """Starts streams whose checkpoints lie in the warehouse, so a restart resumes where they stopped.
 
-    With a ``trigger_interval`` they run until stopped; without, until they have caught up. A stream
-    that ``closes_windows`` gets an extra batch whenever its watermark has moved, so that finished
-    windows do not wait for more input. Others are spared that batch.
+    With a ``trigger_interval`` they run until stopped; without, until they have caught up. If the
+    ``input_is_complete``, nothing is closed while it is being read. The streams then leave that to
+    the steps in ``at_end_of_input``.
     """
 
     warehouse: Warehouse
     trigger_interval: timedelta | None = None
+    input_is_complete: bool = False
+    at_end_of_input: list[Callable[[], None]] = field(default_factory=list)
 
-    def append_to(
-        self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), closes_windows: bool = False
-    ) -> StreamingQuery:
-        """Append to a table. The file sink's own log makes each batch visible exactly once."""
-        writer = rows.writeStream.format("parquet").option("path", self.warehouse.path(table))
-        return self._start(table, writer.partitionBy(*partition_by), closes_windows)
-
-    def for_each_batch(
-        self, table: str, rows: DataFrame, publish: Callable[[DataFrame, int], None], closes_windows: bool = False
-    ) -> StreamingQuery:
+    def for_each_batch(self, table: str, rows: DataFrame, publish: Callable[[DataFrame, int], object]) -> StreamingQuery:
         """Call ``publish`` with every non-empty batch and its id; after a stop it may see one again."""
         spark = self.warehouse.spark
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             with scratch_scope(spark):
-                # Stored first, so that the stream's state advances once however often it is read.
+                # Stored first, so that the source is read and parsed once however often the batch is used.
                 path = scratch_path(spark)
                 batch.write.parquet(path)
                 stored = spark.read.schema(batch.schema).parquet(path)
                 if not stored.isEmpty():
                     publish(stored, batch_id)
 
-        return self._start(table, rows.writeStream.foreachBatch(handle), closes_windows)
-
-    def with_watermark(self, samples: DataFrame, lateness: timedelta, open_for: timedelta) -> DataFrame:
-        """Watermark ``event_time`` such that :meth:`mark_end_of_input` closes everything still open.
-
-        A watermark moves only with data. The end mark therefore enters as one row that is null but for
-        an event time far enough ahead; ``open_for`` is how long a result stays open after its last sample.
-        """
-        folder = self.warehouse.path(_END_MARKS)
-        files.make_folder(self.warehouse.spark, folder)
-        marks = self.warehouse.spark.readStream.schema("complete_through timestamp").parquet(folder)
-        ahead = interval(lateness + open_for + timedelta(seconds=1))
-        ticks = marks.selectExpr(f"complete_through + INTERVAL {ahead} AS event_time")
-        return samples.unionByName(ticks, allowMissingColumns=True).withWatermark("event_time", interval(lateness))
-
-    def mark_end_of_input(self, delivered: DataFrame, time_column: str) -> None:
-        """Declare that ``delivered`` is all the input that the warehouse's streams will get.
-
-        Declaring the same end again is harmless. If the input has grown since, its new rows could fall
-        into closed windows and be lost, so that raises ``ValueError``.
-        """
-        totals = delivered.agg(F.max(time_column).alias("complete_through"), F.count("*").alias("delivered_rows"))
-        mark = totals.where("delivered_rows > 0")
-        if self.warehouse.exists(_END_MARKS):
-            declared = self.warehouse.read(_END_MARKS, schema=mark.schema)
-            if not declared.subtract(mark).isEmpty():
-                raise ValueError("the input has changed since its end was declared; use a new warehouse")
-        self.warehouse.append(_END_MARKS, mark)
-
-    def _start(self, table: str, writer: DataStreamWriter, closes_windows: bool) -> StreamingQuery:
-        spark = self.warehouse.spark
-        settings = {key: spark.conf.get(key, None) or value for key, value in _STREAM_DEFAULTS.items()}
-        settings["spark.sql.shuffle.partitions"] = str(shuffle_width(spark))
-        settings["spark.sql.streaming.noDataMicroBatches.enabled"] = str(closes_windows).lower()
+        writer = rows.writeStream.foreachBatch(handle)
         if self.trigger_interval is None:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=interval(self.trigger_interval))
-        with session_settings(spark, settings):
-            return writer.option("checkpointLocation", self.warehouse.path(f"_streams/{table}")).start()
+        return writer.option("checkpointLocation", self.warehouse.path(f"_streams/{table}")).start()
 
 
 def wait_for(queries: Sequence[StreamingQuery]) -> None:

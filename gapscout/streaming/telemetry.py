@@ -1,7 +1,8 @@
 """The telemetry queue as a stream: the sample archive, dead letters, and running a backlog to its end.
 
 ``messages`` is any streaming DataFrame with ``message_id``, ``publish_time``, ``arrived_at`` and a
-binary ``payload``. The queue delivers at least once; every job counts a message exactly once.
+binary ``payload``. The queue delivers at least once; every job counts a message exactly once,
+however late and in whatever order it is read.
 """
 
 from __future__ import annotations
@@ -12,15 +13,16 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from gapscout.functions.clock import utc_date
 from gapscout.ingest.telemetry import DOMAIN, accepted_samples, rejected_messages
 from gapscout.ingest.validation import stamp_ingestion
+from gapscout.session import run_together
 from gapscout.sources.schemas import TELEMETRY_FIELDS, ddl
 from gapscout.sources.tables import SourceTables
 from gapscout.sources.warehouse import Warehouse
-from gapscout.streaming.runner import StreamRunner, interval, wait_for
+from gapscout.streaming.log import MessageLog
+from gapscout.streaming.runner import StreamRunner, wait_for
 
-# How long the queue keeps a message, and so how late a delivery or redelivery can be.
+# How long the queue keeps a message. Waiting this long, a stream that is read in order never revises a result.
 QUEUE_RETENTION = timedelta(hours=24)
 
 ARCHIVE = "rf_samples"
@@ -33,20 +35,17 @@ DEAD_LETTER_SCHEMA = (
 StreamJob = Callable[[DataFrame, StreamRunner], list[StreamingQuery]]
 
 
-def first_deliveries(rows: DataFrame) -> DataFrame:
-    """Drop redeliveries. Ids are forgotten by arrival time, so a message published long ago still counts."""
-    return rows.withWatermark("arrived_at", interval(QUEUE_RETENTION)).dropDuplicates(["message_id", "arrived_at"])
-
-
 def start_archive(messages: DataFrame, runner: StreamRunner) -> list[StreamingQuery]:
     """Append every good message, typed and range-checked, to the archive of its event date."""
-    samples = first_deliveries(accepted_samples(messages)).withColumn("event_date", utc_date("event_time"))
-    return [runner.append_to(ARCHIVE, stamp_ingestion(samples), partition_by=["event_date"])]
+    samples = stamp_ingestion(accepted_samples(messages))
+    return [runner.for_each_batch(ARCHIVE, samples, MessageLog(runner.warehouse, ARCHIVE, samples.schema).add)]
 
 
 def start_dead_letters(messages: DataFrame, runner: StreamRunner) -> list[StreamingQuery]:
     """Append every bad message, with the reason, to the dead-letter table."""
-    return [runner.append_to(DEAD_LETTERS, stamp_ingestion(first_deliveries(rejected_messages(messages))))]
+    rejects = stamp_ingestion(rejected_messages(messages))
+    log = MessageLog(runner.warehouse, DEAD_LETTERS, rejects.schema, time="arrived_at")
+    return [runner.for_each_batch(DEAD_LETTERS, rejects, log.add)]
 
 
 def catch_up(job: StreamJob, tables: SourceTables, warehouse: Warehouse, files_per_batch: int | None = None) -> None:
@@ -55,9 +54,10 @@ def catch_up(job: StreamJob, tables: SourceTables, warehouse: Warehouse, files_p
 
 
 def run_to_end(job: StreamJob, tables: SourceTables, warehouse: Warehouse, files_per_batch: int | None = None) -> None:
-    """Run a job over all message files, and deliver what is still open because no more will come."""
-    if files_per_batch is not None:
-        # The end mark must not overtake files that wait for a later batch.
-        catch_up(job, tables, warehouse, files_per_batch)
-    StreamRunner(warehouse).mark_end_of_input(tables.read("rf_messages"), "publish_time")
-    catch_up(job, tables, warehouse)
+    """Run a job over all message files, in any order, and then deliver all that is still open.
+
+    Should more files come after all, another run revises the periods that they touch.
+    """
+    runner = StreamRunner(warehouse, input_is_complete=True)
+    wait_for(job(tables.stream("rf_messages", files_per_batch), runner))
+    run_together(warehouse.spark, runner.at_end_of_input)

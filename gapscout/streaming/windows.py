@@ -1,12 +1,13 @@
 """Sliding-window KPIs per sector from the telemetry stream: complete, or on time.
 
-Exact percentiles need every sample of a window until it closes. Keeping them under their sector
-would put a busy sector's whole traffic into one state row. They are kept in bundles of consecutive
-message ids instead, and summarized by the batch operator once the watermark releases them.
+Exact percentiles need every sample of a window. The samples wait in a log on disk, and the batch
+operator, which splits busy sectors, summarizes them one period of windows at a time.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -20,10 +21,10 @@ from gapscout.operators.quantiles import median
 from gapscout.operators.windows import WindowSummary
 from gapscout.sources.schemas import TELEMETRY_FIELDS
 from gapscout.sources.warehouse import Warehouse
+from gapscout.streaming.log import HOURS, PERIOD_COLUMNS, MessageLog, Periods, Progress, keep_in_step
 from gapscout.streaming.runner import StreamRunner, interval
-from gapscout.streaming.telemetry import QUEUE_RETENTION, first_deliveries, start_dead_letters
+from gapscout.streaming.telemetry import QUEUE_RETENTION, start_dead_letters
 
-MESSAGES_PER_BUNDLE = 256
 ALLOWED_DELAY = timedelta(minutes=2)
 
 WINDOW_KPIS = DOMAIN
@@ -33,88 +34,91 @@ WINDOW_KPI_SCHEMA = "sector_id string, window_start timestamp, h3_index string,
 ON_TIME_WINDOWS = "rf_on_time_windows"
 LATE_MESSAGES = "rf_late_messages"
 
+_WINDOW_LENGTH = timedelta(minutes=KPI_WINDOWS.minutes)
+# The open period is written again with every batch, so prompt windows are kept in short ones.
+_ON_TIME_PERIODS = Periods(10)
 _ON_TIME_SUMMARY = WindowSummary({"rsrp_median_dbm": median("rsrp_dbm")}, {"on_time_messages": "1", **RSRP_SUMS})
 
 
-def _closed_spans(samples: DataFrame, runner: StreamRunner, lateness: timedelta, windows_per_span: int) -> DataFrame:
-    """Each sample once per span of windows, when the watermark has passed the span's end.
-
-    A state row holds at most ``MESSAGES_PER_BUNDLE`` samples, and as a set it absorbs redeliveries.
-    """
-    open_for = timedelta(minutes=windows_per_span + KPI_WINDOWS.minutes - 1)
-    return (
-        runner.with_watermark(samples, lateness, open_for)
-        .groupBy(KPI_WINDOWS.span(windows_per_span), F.expr(f"message_id DIV {MESSAGES_PER_BUNDLE} AS bundle"))
-        .agg(F.collect_set(F.struct(*samples.columns)).alias("samples"))
-        .selectExpr("span", "inline(samples)")
-        .where("message_id IS NOT NULL")
-    )
-
-
 def start_window_kpis(
-    messages: DataFrame, runner: StreamRunner, lateness: timedelta = QUEUE_RETENTION, windows_per_span: int = 30
+    messages: DataFrame, runner: StreamRunner, lateness: timedelta = QUEUE_RETENTION
 ) -> list[StreamingQuery]:
-    """Append each finished window once to the KPI table, and bad messages to the dead letters.
+    """Store each finished window once in the KPI table, and bad messages in the dead letters.
 
-    A window is finished when messages ``lateness`` newer have been seen; by default none can still
-    be on its way. Windows are published ``windows_per_span`` minutes at a time.
+    An hour of windows is finished when messages ``lateness`` newer have been seen; by default none can
+    still be on its way. A shorter wait loses nothing, but a straggler has its hour computed again.
     """
-
-    def publish(spanned: DataFrame, batch_id: int) -> None:
-        runner.warehouse.replace(WINDOW_KPIS, stamp_ingestion(rf_window_kpis(spanned)), {"batch_id": batch_id})
-
     samples = accepted_samples(messages).select("message_id", "event_time", *TELEMETRY_FIELDS)
-    closed = _closed_spans(samples, runner, lateness, windows_per_span)
-    kpis = runner.for_each_batch(WINDOW_KPIS, closed, publish, closes_windows=True)
+    kpis = _start_windows(runner, WINDOW_KPIS, samples, rf_window_kpis, lateness, HOURS, one_by_one=False)
     return [kpis, *start_dead_letters(messages, runner)]
 
 
 def start_on_time_windows(
-    messages: DataFrame,
-    runner: StreamRunner,
-    allowed_delay: timedelta = ALLOWED_DELAY,
-    disorder: timedelta = timedelta(minutes=1),
-    windows_per_span: int = 1,
+    messages: DataFrame, runner: StreamRunner, allowed_delay: timedelta = ALLOWED_DELAY
 ) -> list[StreamingQuery]:
     """Publish each window ``allowed_delay`` after its end, and log the messages that missed it.
 
-    Whether a message is late is decided by its ``arrived_at``, not by when a batch happens to read
-    it. Nothing is published later than it arrives, so once the watermark has passed a window, all
-    that was on time for it has arrived. ``disorder`` is how far the source may stray from arrival order.
+    Whether a message is late is decided by its ``arrived_at``, not by when a batch happens to read it.
+    A late message never changes a published window. One that was on time but is read out of order does.
     """
     # A message is too late for the windows that start at this time or before.
-    missed_up_to = F.expr(f"arrived_at - INTERVAL {interval(timedelta(minutes=KPI_WINDOWS.minutes) + allowed_delay)}")
+    missed_up_to = F.expr(f"arrived_at - INTERVAL {interval(_WINDOW_LENGTH + allowed_delay)}").alias("missed_up_to")
+    columns = ["message_id", "event_time", missed_up_to, "sector_id", "rsrp_dbm"]
+    last_window = F.timestamp_seconds(Periods(1).number("event_time") * 60)
 
-    def publish(spanned: DataFrame, batch_id: int) -> None:
-        sums = KPI_WINDOWS.summarize(spanned, "sector_id", _ON_TIME_SUMMARY, starting_after=missed_up_to)
-        counts = {name: F.col(name).cast("bigint") for name in _ON_TIME_SUMMARY.sums}
-        windows = with_signal_ratios(sums.withColumns(counts))
-        runner.warehouse.replace(ON_TIME_WINDOWS, stamp_ingestion(windows), {"batch_id": batch_id})
+    def summarize(spanned: DataFrame) -> DataFrame:
+        sums = KPI_WINDOWS.summarize(spanned, "sector_id", _ON_TIME_SUMMARY, starting_after=F.col("missed_up_to"))
+        return with_signal_ratios(sums.withColumns({name: F.col(name).cast("long") for name in _ON_TIME_SUMMARY.sums}))
 
-    columns = ["message_id", "event_time", "arrived_at", "sector_id", "rsrp_dbm"]
-    samples = accepted_samples(messages).select(*columns)
-    closed = _closed_spans(samples, runner, allowed_delay + disorder, windows_per_span)
+    on_time = accepted_samples(messages).select(*columns).where(F.col("missed_up_to") < last_window)
     # Only a message that took longer than the allowed delay can be late, so few are parsed twice.
-    delayed = accepted_samples(messages.where(f"arrived_at >= publish_time + INTERVAL {interval(allowed_delay)}"))
-    late = KPI_WINDOWS.explode(first_deliveries(delayed.select(*columns))).where(F.col("window_start") <= missed_up_to)
+    delayed = messages.where(f"arrived_at >= publish_time + INTERVAL {interval(allowed_delay)}")
+    late = accepted_samples(delayed).select(*columns)
     return [
-        runner.for_each_batch(ON_TIME_WINDOWS, closed, publish, closes_windows=True),
-        runner.append_to(LATE_MESSAGES, late),
+        _start_windows(runner, ON_TIME_WINDOWS, on_time, summarize, allowed_delay, _ON_TIME_PERIODS, one_by_one=True),
+        runner.for_each_batch(LATE_MESSAGES, late, MessageLog(runner.warehouse, LATE_MESSAGES, late.schema).add),
     ]
 
 
 def windows_with_late_counts(warehouse: Warehouse) -> DataFrame:
     """The windows as they were published, with the number of messages that each has missed so far."""
-    window = "sector_id string, window_start timestamp"
     figures = "on_time_messages bigint, sample_count bigint, rsrp_median_dbm double, weak_signal_pct double"
-    published = warehouse.read(ON_TIME_WINDOWS, schema=f"{window}, {figures}")
-    missed = warehouse.read(LATE_MESSAGES, schema=window).groupBy("sector_id", "window_start").count()
-    return published.join(missed, ["sector_id", "window_start"], "full").selectExpr(
-        "sector_id",
-        "window_start",
+    published = warehouse.read(ON_TIME_WINDOWS, schema=f"sector_id string, window_start timestamp, {figures}")
+    late = warehouse.read(LATE_MESSAGES, schema="sector_id string, event_time timestamp, missed_up_to timestamp")
+    window = ["sector_id", "window_start"]
+    missed = KPI_WINDOWS.explode(late).where("window_start <= missed_up_to").groupBy(*window).count()
+    return published.join(missed, window, "full").selectExpr(
+        *window,
         "coalesce(on_time_messages, 0) AS on_time_messages",
         "coalesce(count, 0) AS late_messages",
         "coalesce(sample_count, 0) AS sample_count",
         "rsrp_median_dbm",
         "weak_signal_pct",
     )
+
+
+def _start_windows(
+    runner: StreamRunner,
+    table: str,
+    samples: DataFrame,
+    summarize: Callable[[DataFrame], DataFrame],
+    wait: timedelta,
+    periods: Periods,
+    one_by_one: bool,
+) -> StreamingQuery:
+    """Publish windows ``wait`` after their end: ``one_by_one``, or when that holds for their whole period."""
+
+    def publish(log: MessageLog, progress: Progress, now: float) -> None:
+        last_closed_start = now - (_WINDOW_LENGTH + wait).total_seconds()
+        begun = [number for number in progress.stale if number * periods.seconds <= last_closed_start]
+        over = [number for number in begun if (number + 1) * periods.seconds - 60 <= last_closed_start]
+        if due := begun if one_by_one else over:
+            spanned = log.read([*due, *(number + 1 for number in due)]).select("*", KPI_WINDOWS.span(periods.minutes))
+            windows = summarize(spanned.where(periods.number("span.start").isin(due)))
+            if math.isfinite(now):
+                windows = windows.where(F.unix_seconds("window_start") <= last_closed_start)
+            filed = stamp_ingestion(windows).withColumns(periods.columns("window_start"))
+            runner.warehouse.replace_partitions(table, filed, PERIOD_COLUMNS)
+            progress.stale = progress.stale[len(over) :]
+
+    return keep_in_step(runner, table, samples, publish, also_affects=-1, periods=periods)

@@ -1,8 +1,8 @@
 """Radio KPIs on hand-computed cases, and the streams across batches, late data and restarts."""
 
 import json
+import random
 from datetime import date, timedelta
-from functools import partial
 
 import pytest
 
@@ -60,11 +60,16 @@ def read_episodes(warehouse):
     return warehouse.read(health.WEAK_EPISODES, schema=health.WEAK_EPISODE_SCHEMA)
 
 
-def test_streams_give_the_same_tables_across_redeliveries_batches_and_a_restart(
+def test_a_backlog_of_three_days_in_shuffled_files_with_a_restart_gives_the_same_tables(
     spark, tiny, tiny_dir, warehouse, tmp_path
 ):
-    arrivals = sorted(stored_rows(tiny_dir, "rf_messages"), key=lambda row: row["arrived_at"])
-    third, queue = len(arrivals) // 3, SourceTables(spark, str(tmp_path))
+    days = [[], [], []]
+    for row in sorted(stored_rows(tiny_dir, "rf_messages"), key=lambda row: row["arrived_at"]):
+        day = row["publish_time"].hour // 2 % 3
+        days[day].append(row | {time: row[time] + timedelta(hours=34 * day) for time in ("publish_time", "arrived_at")})
+    held_back = random.Random(0).sample(sum(days, []), 150)
+    queue = SourceTables(spark, str(tmp_path))
+    deliver(tmp_path, "grid_cells", stored_rows(tiny_dir, "grid_cells"))
 
     def all_streams(messages, runner):
         return [
@@ -75,10 +80,10 @@ def test_streams_give_the_same_tables_across_redeliveries_batches_and_a_restart(
             *health.start_market_health(messages, runner, tiny.read("grid_cells")),
         ]
 
-    deliver(tmp_path, "rf_messages", arrivals[:third])
-    catch_up(all_streams, queue, warehouse)
-    deliver(tmp_path, "rf_messages", arrivals[: 2 * third])
-    deliver(tmp_path, "rf_messages", arrivals[third:])
+    for day in (1, 2, 0):
+        deliver(tmp_path, "rf_messages", [row for row in days[day] if row not in held_back[:100]])
+    catch_up(all_streams, queue, warehouse, files_per_batch=1)
+    deliver(tmp_path, "rf_messages", held_back)
     run_to_end(all_streams, queue, warehouse, files_per_batch=1)
 
     stored = {
@@ -90,35 +95,53 @@ def test_streams_give_the_same_tables_across_redeliveries_batches_and_a_restart(
         "exact_market_health": warehouse.read(health.MARKET_HEALTH, schema=health.MARKET_HEALTH_SCHEMA),
     }
     for name, table in stored.items():
-        assert_same_rows(table, expected_rows(name, tiny_dir))
-    assert len(warehouse.partition_values(windows.WINDOW_KPIS, "batch_id")) > 1
+        assert_same_rows(table, expected_rows(name, tmp_path))
+    assert len(warehouse.partition_values(windows.WINDOW_KPIS, "event_date")) >= 3
 
 
-def test_a_batch_that_failed_after_writing_is_not_stored_twice(spark, warehouse, tmp_path, monkeypatch):
+@pytest.mark.parametrize("failing", [f"{windows.WINDOW_KPIS}_inputs", windows.WINDOW_KPIS])
+def test_a_batch_that_failed_after_writing_is_not_stored_twice(spark, warehouse, tmp_path, monkeypatch, failing):
     deliver(tmp_path, "rf_messages", [message(1, 0), message(1, 0), message(2, 0.5)])
-    queue, replace = SourceTables(spark, str(tmp_path)), type(warehouse).replace
+    queue, replace = SourceTables(spark, str(tmp_path)), type(warehouse).replace_partitions
 
-    def write_then_fail(*arguments):
-        replace(*arguments)
-        raise OSError("the machine was lost")
+    def write_then_fail(self, table, *arguments):
+        replace(self, table, *arguments)
+        if table == failing:
+            raise OSError("the machine was lost")
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="the machine was lost"):
-        patch.setattr(type(warehouse), "replace", write_then_fail)
+        patch.setattr(type(warehouse), "replace_partitions", write_then_fail)
         run_to_end(windows.start_window_kpis, queue, warehouse)
     run_to_end(windows.start_window_kpis, queue, warehouse)
     assert [row["sample_count"] for row in records(read_kpis(warehouse))] == [2] * 5
 
 
-def test_input_that_grows_after_its_end_is_refused_rather_than_dropped(spark, warehouse):
-    runner, delivered = StreamRunner(warehouse), [message(1, 0)]
-    for so_far in ([], delivered, delivered):
-        runner.mark_end_of_input(source_rows(spark, "rf_messages", so_far), "publish_time")
-    with pytest.raises(ValueError, match="changed since its end"):
-        runner.mark_end_of_input(source_rows(spark, "rf_messages", [*delivered, message(2, -1)]), "publish_time")
+def test_input_that_grows_after_its_end_revises_what_was_published(spark, warehouse, tmp_path):
+    def both(messages, runner):
+        return [*windows.start_window_kpis(messages, runner), *health.start_weak_episodes(messages, runner)]
+
+    for minutes in ([50, 51, 52], [52.5, 57, 61]):
+        deliver(tmp_path, "rf_messages", [message(int(2 * minute), minute) for minute in minutes])
+        run_to_end(both, SourceTables(spark, str(tmp_path)), warehouse)
+    assert sum(row["sample_count"] for row in records(read_kpis(warehouse))) == 5 * 6
+    (episode,) = records(read_episodes(warehouse))
+    assert (episode["first_seen"], episode["last_seen"], episode["weak_samples"]) == (at(minutes=50), at(minutes=61), 6)
+
+
+def test_an_open_episode_is_handed_from_hour_to_hour(spark, warehouse, tmp_path):
+    def job(messages, runner):
+        return health.start_weak_episodes(messages, runner, lateness=timedelta(0))
+
+    found = []
+    for minutes in (range(0, 70, 5), range(70, 130, 5), [200], [62]):
+        deliver(tmp_path, "rf_messages", [message(minute, minute, cell=str(minute % 2)) for minute in minutes])
+        catch_up(job, SourceTables(spark, str(tmp_path)), warehouse)
+        found.append([(row["weak_samples"], row["cells"]) for row in records(read_episodes(warehouse))])
+    assert found == [[], [], [(26, 2)], [(27, 2)]]
 
 
 def test_windows_are_published_at_their_deadline_and_stragglers_are_counted(spark, warehouse, tmp_path):
-    queue, job = SourceTables(spark, str(tmp_path)), partial(windows.start_on_time_windows, disorder=timedelta(0))
+    queue, job = SourceTables(spark, str(tmp_path)), windows.start_on_time_windows
 
     def counts():
         rows = records(windows.windows_with_late_counts(warehouse))
@@ -127,6 +150,9 @@ def test_windows_are_published_at_their_deadline_and_stragglers_are_counted(spar
     deliver(tmp_path, "rf_messages", [message(1, 0), message(2, 4.5)])
     catch_up(job, queue, warehouse)
     assert counts() == {at(minutes=-4): (1, 0), at(minutes=-3): (1, 0)}
+    deliver(tmp_path, "rf_messages", [message(4, -10)])
+    catch_up(job, queue, warehouse)
+    assert sum(on_time for on_time, _ in counts().values()) == 2 + 5
     deliver(tmp_path, "rf_messages", [message(3, 0, delay=5)])
     run_to_end(job, queue, warehouse)
     found = counts()
