@@ -23,6 +23,9 @@ from gapscout.llm.words import utf8_bytes
 MAX_TRAINING_DOCUMENTS = 5_000
 MAX_TRAINING_LINES = 48
 _DOCUMENTS_PER_CHAIN = 4
+_CLEARLY_GOOD = 0.9
+# Neighbours mostly look like the line itself. Scaled down, they cost the fit more, so a line's own shape leads.
+_NEIGHBOUR_SCALE = 0.5
 # Bytes by kind. All others, which include every byte beyond ASCII, are counted as lower-case letters.
 BYTE_KINDS = {
     "upper": string.ascii_uppercase,
@@ -69,9 +72,10 @@ def fit_quality_model(
     """Fit the field on documents that ``labels`` marks with ``quality`` 1 (good) or 0 (bad).
 
     The fit sees the line shapes of at most ``max_documents`` documents, and of each at most ``max_lines``
-    evenly spaced lines. Lines take their document's label. A few documents at a time are joined
-    into one chain, which shows the field where good text meets bad. Null and contradictory labels are
-    ignored; without any labels, every score is one half.
+    evenly spaced lines. Lines take their document's label, but bad documents have ordinary lines too:
+    those that a first fit without context finds clearly good count as good. A few documents at a time
+    are joined into one chain, which shows the field where good text meets bad. Null and contradictory
+    labels are ignored; without any labels, every score is one half.
     """
 
     def some_shapes(texts: pa.Array) -> pa.Array:
@@ -85,6 +89,9 @@ def fit_quality_model(
     shapes = np.frombuffer(b"".join(row.shapes for row in rows), np.float32).reshape(-1, SHAPE_SIZE)
     per_document = np.array([len(row.shapes) // (SHAPE_SIZE * shapes.itemsize) for row in rows], np.int64)
     line_labels = np.repeat(np.array([row.label for row in rows], np.int64), per_document)
+    singly = np.ones_like(line_labels)
+    own_shapes = np.column_stack([singly, shapes])
+    line_labels |= ChainModel.fit(own_shapes, singly, line_labels).marginals(own_shapes, singly) > _CLEARLY_GOOD
     lengths = np.bincount(np.repeat(np.arange(len(rows)) // _DOCUMENTS_PER_CHAIN, per_document))
     return ChainModel.fit(_with_neighbours(shapes, lengths), lengths, line_labels)
 
@@ -150,5 +157,5 @@ def _with_neighbours(shapes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     line = np.arange(len(shapes))
     last = np.repeat(np.cumsum(lengths) - 1, lengths)
     first = last + 1 - np.repeat(lengths, lengths)
-    around = [shapes, shapes[np.maximum(line - 1, first)], shapes[np.minimum(line + 1, last)]]
-    return np.column_stack([np.ones(len(shapes)), *around])
+    neighbours = np.hstack([shapes[np.maximum(line - 1, first)], shapes[np.minimum(line + 1, last)]])
+    return np.column_stack([np.ones(len(shapes)), shapes, _NEIGHBOUR_SCALE * neighbours])
