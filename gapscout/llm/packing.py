@@ -24,7 +24,7 @@ from gapscout.sources.scratch import materialize
 WINDOW = 1024
 _ID_BYTES = ID_TYPE.itemsize
 _PIECE_FIELDS = "start bigint, length bigint, doc_tokens bigint, ids binary"
-_SLICE_BYTES = 6 << 20
+_SLICE_BYTES = 3 << 20
 _SHARDS_PER_TASK = 4
 
 
@@ -32,15 +32,17 @@ def cut_into_pieces(
     docs: DataFrame, window: int = WINDOW, tokenizer_path: str | None = None, end_id: int = 0
 ) -> DataFrame:
     """Tokenize each text, add ``end_id``, and cut the ids into whole windows and at most one shorter piece."""
-    definition = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": read_tokenizer(tokenizer_path)})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for batch in batches:
-            encoder = encoder or Encoder(definition.value)
+            # A worker keeps its copy of a broadcast from task to task, and with it the words already encoded.
+            if "encoder" not in shared.value:
+                shared.value["encoder"] = Encoder(shared.value["definition"])
             for part in text_slices(batch["text"], _SLICE_BYTES):
-                ids, bounds = encoder.encode(batch["text"][part])
+                ids, bounds = shared.value["encoder"].encode(batch["text"][part])
                 yield _pieces(batch["doc_id"][part], np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1, window)
+                pa.default_memory_pool().release_unused()
 
     texts = docs.select("doc_id", whole_text().alias("text"))
     return texts.mapInArrow(cut, StructType([texts.schema["doc_id"], *StructType.fromDDL(_PIECE_FIELDS)]))

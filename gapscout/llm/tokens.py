@@ -78,7 +78,7 @@ class Encoder:
         return ids.take(place)
 
     def _encode_anything(self, chunks: list[str]) -> list[list[int]]:
-        return [found.ids for found in self._tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
+        return [self._tokenizer.encode(chunk, add_special_tokens=False).ids for chunk in chunks]
 
     def _encode_words(self, words: list[str]) -> list[list[int]]:
         """Plain words need no splitting, so they go straight to the tokenizer's model."""
