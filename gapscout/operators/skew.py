@@ -102,8 +102,10 @@ class Lookup:
         limit = broadcast_limit_bytes(spark)
         self.fits_broadcast = stored_bytes(spark, path) <= limit and self.table.count() * len(table.columns) <= limit
 
-    def attach_to(self, rows: DataFrame, how: str = "left", condition: str = "true") -> DataFrame:
+    def attach_to(
+        self, rows: DataFrame, how: str = "left", condition: str = "true", rows_per_shard: int = ROWS_PER_SHARD
+    ) -> DataFrame:
         """Join ``rows`` to the table on its keys and a further SQL ``condition``."""
         if self.fits_broadcast:
             return join_on(rows, F.broadcast(self.table), self.keys, how, condition)
-        return salted_join(rows, self.table, self.keys, how, condition)
+        return salted_join(rows, self.table, self.keys, how, condition, rows_per_shard)
