@@ -16,31 +16,34 @@ from gapscout.operators.versions import latest, validity_periods
 from gapscout.sources.schemas import SECTOR_FIELDS
 
 DOMAIN = "network_inventory"
-LINE_KEY = ("file_name", "line_no")
+# Identifies a line, and orders lines from the oldest to the newest. Exports often share a file name.
+LINE_KEY = ("export_date", "file_name", "file_path", "line_no")
 REQUIRED_FIELDS = ("tower_id", "sector_id", "latitude", "longitude")
 SECTOR_ATTRIBUTES = tuple(field for field in SECTOR_FIELDS if field != "sector_id")
 # The licensed bands: frequencies in MHz, and millimetre wave.
 SPECTRUM_BANDS = ("700", "850", "1700", "1900", "2100", "2500", "3500", "mmWave")
 
 _READERS = {"double": decimal_numeral, "date": iso_date}
-_RECORD_ORDER = ("export_date", *LINE_KEY)
 
 
 def read_records(lines: DataFrame) -> DataFrame:
     """Split each non-empty line into the sector fields, as text, by the header of its file.
 
     Empty fields are null. ``is_malformed`` marks lines without a header or of another field count.
+    Lines without a ``file_path`` are told apart by their ``file_name``.
     """
+    if "file_path" not in lines.columns:
+        lines = lines.withColumn("file_path", F.col("file_name"))
     positions = [f"int(array_position(names, '{field}')) - 1 AS {field}_at" for field in SECTOR_FIELDS]
     headers = (
         lines.where("line_no = 1 AND line_text != ''")
-        .select("file_name", csv_fields("trim(LEADING '\ufeff' FROM line_text)").alias("names"))
-        .selectExpr("file_name", "size(names) AS field_count", *positions)
+        .select("file_path", csv_fields("trim(LEADING '\ufeff' FROM line_text)").alias("names"))
+        .selectExpr("file_path", "size(names) AS field_count", *positions)
     )
-    records = Lookup(headers, ["file_name"]).attach_to(lines.where("line_no > 1 AND line_text != ''"))
+    records = Lookup(headers, ["file_path"]).attach_to(lines.where("line_no > 1 AND line_text != ''"))
     # As a generator the split runs once per line; later filters cannot copy it below themselves.
     return records.withColumn("fields", F.explode(F.array(csv_fields("line_text")))).selectExpr(
-        *_RECORD_ORDER,
+        *LINE_KEY,
         "line_text AS record",
         "NOT coalesce(array_size(fields) = field_count, false) AS is_malformed",
         *[f"nullif(get(fields, {field}_at), '') AS {field}" for field in SECTOR_FIELDS],
@@ -69,7 +72,7 @@ def check_inventory(lines: DataFrame) -> DataFrame:
         read_records(lines)
         .select("*", F.inline(F.array(parsed)))
         .withColumns({"error": error, "spectrum_band": normalize_band()})
-        .selectExpr(*LINE_KEY, "export_date", *conformed, "record", "error")
+        .selectExpr(*LINE_KEY, *conformed, "record", "error")
     )
 
 
@@ -97,7 +100,7 @@ def sector_history(inventory: DataFrame) -> DataFrame:
 
 def initial_sector_table(inventory: DataFrame) -> DataFrame:
     """The one-row-per-sector table before any export has been applied to it."""
-    no_export = ["date(NULL) AS export_date", "string(NULL) AS file_name", "bigint(NULL) AS line_no"]
+    no_export = [f"{kind}(NULL) AS {column}" for column, kind in zip(LINE_KEY, ("date", "string", "string", "bigint"))]
     return current_sectors(inventory).selectExpr(*SECTOR_FIELDS, *no_export)
 
 
@@ -107,7 +110,7 @@ def merge_sector_records(sectors: DataFrame, records: DataFrame) -> DataFrame:
     Each row remembers the export line it came from and the last line wins, so the result does not
     depend on how often or in which order exports are applied.
     """
-    return latest(sectors.unionByName(records.select(*sectors.columns)), ["sector_id"], *_RECORD_ORDER)
+    return latest(sectors.unionByName(records.select(*sectors.columns)), ["sector_id"], *LINE_KEY)
 
 
 def sector_changes(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -28,6 +28,7 @@ from gapscout.operators.quantiles import (
 )
 from gapscout.operators.skew import split_heavy
 from gapscout.session import shuffle_width
+from gapscout.sources.scratch import materialize
 
 # The first and last window that a row counts for. Windows are numbered by the minute they start.
 _REACH = ("_first_window", "_last_window")
@@ -94,7 +95,7 @@ class SlidingWindows:
         quiet, busy = split_heavy(rows, ["_span", key], max_gathered_rows)
         windows = _of_quiet_spans(quiet, key, summary)
         if busy is not None:
-            windows = windows.unionByName(_of_busy_spans(busy, key, summary))
+            windows = windows.unionByName(_of_busy_spans(materialize(busy), key, summary))
         return windows.withColumn("window_start", F.timestamp_seconds(F.col("_window") * 60)).drop("_window")
 
 

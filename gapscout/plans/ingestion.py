@@ -6,14 +6,16 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gapscout.features.radio import archive_window_kpis
+from gapscout.features.radio import KPI_WINDOWS, archive_window_kpis
 from gapscout.functions.clock import utc_date
 from gapscout.ingest import customers, geospatial, inventory
+from gapscout.ingest.telemetry import attributable
 from gapscout.ingest.validation import accepted, dead_letters, stamp_ingestion
 from gapscout.operators.spatial import CellIndex
+from gapscout.operators.versions import latest
 from gapscout.session import run_together
 from gapscout.sources.exports import read_export_lines
 from gapscout.sources.scratch import materialize
@@ -31,10 +33,17 @@ class Loaded:
     dead_letters: DataFrame
 
 
-def write_dead_letters(warehouse: Warehouse, domain: str, checked: DataFrame, record_key: Sequence[str]) -> DataFrame:
+def write_dead_letters(
+    warehouse: Warehouse, domain: str, checked: DataFrame, record_key: Sequence[str], partition_by: Sequence[str] = ()
+) -> DataFrame:
     """Append the rejects that the domain's dead-letter table does not hold yet."""
-    rejects = stamp_ingestion(dead_letters(checked, domain, record_key))
-    return warehouse.append_new(f"dead_letter_{domain}", rejects, record_key)
+    rejects = stamp_ingestion(dead_letters(checked, domain, list(dict.fromkeys([*record_key, *partition_by]))))
+    return warehouse.append_new(f"dead_letter_{domain}", rejects, record_key, partition_by)
+
+
+def write_inventory_rejects(warehouse: Warehouse, checked: DataFrame) -> DataFrame:
+    """:func:`write_dead_letters` for checked export lines."""
+    return write_dead_letters(warehouse, inventory.DOMAIN, checked, inventory.LINE_KEY, ["export_date"])
 
 
 def ingest_domain(
@@ -56,7 +65,7 @@ def ingest_domain(
     curated = stamp_ingestion(curate(good) if curate else good)
     writes = [
         lambda: warehouse.append_new(domain, curated, curated_key or record_key, partition_by),
-        lambda: write_dead_letters(warehouse, domain, records, record_key),
+        lambda: write_dead_letters(warehouse, domain, records, record_key, partition_by),
     ]
     return Loaded(*run_together(warehouse.spark, writes))
 
@@ -110,19 +119,47 @@ def sector_table(earlier_loads: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 
 def upsert_inventory(lines: DataFrame, earlier_loads: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Merge the exports of one or more days into the sector table, and return it with what changed."""
+    """Merge the exports of one or more days into the sector table, and compare it with ``earlier_loads``."""
     before, checked = run_together(
         warehouse.spark,
         [lambda: sector_table(earlier_loads, warehouse), lambda: materialize(inventory.check_inventory(lines))],
     )
-    write_dead_letters(warehouse, inventory.DOMAIN, checked, inventory.LINE_KEY)
+    write_inventory_rejects(warehouse, checked)
     after = warehouse.publish_version(SECTOR_TABLE, inventory.merge_sector_records(before, accepted(checked)))
-    return inventory.sector_changes(before, after)
+    return inventory.sector_changes(inventory.current_sectors(earlier_loads), after)
 
 
 def backfill_window_kpis(archive: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Recompute the sector KPIs of the whole archive, replacing the months that it covers."""
+    """Recompute the sector KPIs of the time that an archive covers, and return the whole history.
+
+    Stored windows outside that time stay. One that the archive covers only in part stays too, unless
+    the archive has at least as many samples for it.
+    """
     kpis = archive_window_kpis(archive)
-    monthly = stamp_ingestion(kpis).withColumn("window_month", F.trunc(utc_date("window_start"), "month"))
+    monthly = stamp_ingestion(kpis).withColumn("window_month", _month_of("window_start"))
+    if warehouse.exists(ARCHIVE_KPIS):
+        monthly = _with_uncovered_windows(monthly, attributable(archive), warehouse)
     warehouse.replace_partitions(ARCHIVE_KPIS, monthly, ["window_month"])
     return warehouse.read(ARCHIVE_KPIS, schema=kpis.schema)
+
+
+def _month_of(time: str) -> Column:
+    return F.trunc(utc_date(time), "month")
+
+
+def _with_uncovered_windows(recomputed: DataFrame, samples: DataFrame, warehouse: Warehouse) -> DataFrame:
+    overhang = KPI_WINDOWS.minutes - 1
+    first_month = _month_of(f"min(event_time) - INTERVAL {overhang} MINUTES")
+    months = F.sequence(first_month, _month_of("max(event_time)"), F.expr("INTERVAL 1 MONTH"))
+    extremes = [F.expr(f"floor(unix_seconds({extreme}(event_time)) / 60)") for extreme in ("min", "max")]
+    touched, first_minute, last_minute = samples.agg(months, *extremes).first()
+    if not touched:
+        return recomputed
+    stored = warehouse.read_partitions(ARCHIVE_KPIS, [{"window_month": month} for month in touched], recomputed.schema)
+    minute = F.unix_seconds("window_start") / 60
+    covered = minute.between(first_minute + 1, last_minute - KPI_WINDOWS.minutes)
+    reached = minute.between(first_minute - overhang, last_minute)
+    recomputed = materialize(recomputed)
+    at_edges = recomputed.union(stored).where(reached & ~covered)
+    fuller = latest(at_edges, ["sector_id", "window_start"], "sample_count", "ingested_at")
+    return recomputed.where(covered).union(fuller).union(stored.where(~reached))

@@ -25,12 +25,12 @@ def inventory_load_job(
 ) -> DataFrame:
     """Load tower exports into the curated inventory, set bad records aside, and return what is stored.
 
-    Each file is read by its own header, since exporters reorder columns. A line is known by its file
-    and number, so a retried load stores nothing twice. ``exports`` is a path of headed CSV files;
-    without it the ``inventory_lines`` table is loaded.
+    Each file is read by its own header, since exporters reorder columns. A line is known by its file's
+    path and date and its number, so a retried load stores nothing twice. ``exports`` is a path of
+    headed CSV files; without it the ``inventory_lines`` table is loaded.
     """
     loaded = ingestion.load_inventory(_export_lines(spark, data_dir, exports), warehouse_at(spark, out))
-    return loaded.curated.selectExpr(*inventory.LINE_KEY, *SECTOR_FIELDS)
+    return loaded.curated.selectExpr("file_name", "line_no", *SECTOR_FIELDS)
 
 
 def inventory_dead_letters(
@@ -41,8 +41,8 @@ def inventory_dead_letters(
     Meant for the team that produces the exports: the line is kept unchanged, with only its first fault.
     """
     checked = inventory.check_inventory(_export_lines(spark, data_dir, exports))
-    stored = ingestion.write_dead_letters(warehouse_at(spark, out), inventory.DOMAIN, checked, inventory.LINE_KEY)
-    return stored.drop("ingested_at")
+    stored = ingestion.write_inventory_rejects(warehouse_at(spark, out), checked)
+    return stored.select("file_name", "line_no", "domain", "record", "error")
 
 
 def inventory_daily_upsert(
@@ -51,7 +51,8 @@ def inventory_daily_upsert(
     """Apply daily exports to the one-row-per-sector table, and show which sectors they added or changed.
 
     Exports are partial, so a sector that is not listed stays as it is. A sector's last good line
-    replaces all its fields, which makes it safe to apply a day again or out of order.
+    replaces all its fields, which makes it safe to apply a day again or out of order. Changes are
+    measured against the earlier loads, so they too are the same however the days were applied.
     """
     earlier_loads = SourceTables(spark, data_dir).read("network_inventory")
     return ingestion.upsert_inventory(_export_lines(spark, data_dir, exports), earlier_loads, warehouse_at(spark, out))

@@ -8,18 +8,19 @@ from pyspark.sql import functions as F
 from gapscout.functions.clock import utc_date
 from gapscout.sources.scratch import materialize
 
-_DATE_IN_NAME = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_LAST_DATE = r".*([0-9]{4}-[0-9]{2}-[0-9]{2})"
 
 
 def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read the files under ``path`` as ``file_name``, ``line_no``, ``export_date`` and ``line_text``.
+    """The files under ``path`` as ``file_path``, ``file_name``, ``line_no``, ``export_date`` and ``line_text``.
 
-    File names must be unique. The export date is the one in the file's name, or else the day the
-    file was last changed. Large files are read in parallel splits; a line's number is its place in
-    its split plus the lines of the splits before it.
+    The export date is the last one in the file's path, or else the day the file was last changed.
+    Large files are read in parallel splits; a line's number is its place in its split plus the lines
+    of the splits before it.
     """
     scanned = materialize(
         spark.read.text(path).select(
+            "_metadata.file_path",
             "_metadata.file_name",
             F.col("_metadata.file_block_start").alias("split_start"),
             utc_date("_metadata.file_modification_time").alias("changed_on"),
@@ -27,15 +28,16 @@ def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
             F.col("value").alias("line_text"),
         )
     )
-    earlier = Window.partitionBy("file_name").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("file_path").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
     splits = (
-        scanned.groupBy("file_name", "split_start")
+        scanned.groupBy("file_path", "split_start")
         .agg(F.count("*").alias("lines"), F.min("scan_no").alias("first_scan_no"))
         .withColumn("lines_before", F.sum("lines").over(earlier))
     )
-    return scanned.join(splits, ["file_name", "split_start"]).selectExpr(
+    return scanned.join(splits, ["file_path", "split_start"]).selectExpr(
+        "file_path",
         "file_name",
         "coalesce(lines_before, 0) + scan_no - first_scan_no + 1 AS line_no",
-        f"coalesce(try_cast(regexp_substr(file_name, '{_DATE_IN_NAME}') AS date), changed_on) AS export_date",
+        f"coalesce(try_cast(regexp_extract(file_path, '{_LAST_DATE}') AS date), changed_on) AS export_date",
         "line_text",
     )

@@ -4,17 +4,22 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gapscout.functions.clock import utc_date
 from gapscout.operators.versions import latest
 from gapscout.sources import files
 from gapscout.sources.schemas import TABLE_SCHEMAS
 
 SNAPSHOT_KEY = ("h3_index", "feature_date")
 PREDICTION_KEY = ("h3_index", "scenario_date", "intervention_type")
+# Tables to which jobs append, and tables in which they replace one date at a time.
+_APPENDED_TABLES = ("network_inventory", "rf_samples", "subscriber_records", "geo_layers")
+_DATED_TABLES = {"feature_snapshots": "feature_date", "scenario_predictions": "scenario_date"}
 
 
 def in_market(rows: DataFrame, market_id: str | None) -> DataFrame:
@@ -24,26 +29,44 @@ def in_market(rows: DataFrame, market_id: str | None) -> DataFrame:
 
 @dataclass(frozen=True)
 class SourceTables:
-    """The tables under ``root``: one folder, or several separated by commas and searched in that order.
+    """The tables under ``root``: one folder, or several separated by commas.
 
-    Listing a warehouse first lets a job read what earlier jobs wrote in place of the delivered table.
+    Listing a warehouse first lets a job see what earlier jobs wrote together with the delivered history.
+    An appended table has the rows of all folders. In a dated table each date comes from the first
+    folder that has it, and any other table comes whole from the first.
     """
 
     spark: SparkSession
     root: str
 
-    def path(self, table: str) -> str:
-        """Where a table is first found; raises ``FileNotFoundError`` if nowhere."""
-        for folder in str(self.root).split(","):
-            for name in (f"{table}.parquet", table):
-                path = f"{folder.rstrip('/')}/{name}"
-                if files.exists(self.spark, path):
-                    return path
+    @property
+    def folders(self) -> list[str]:
+        """The distinct folders, in order."""
+        return list(dict.fromkeys(folder.rstrip("/") for folder in str(self.root).split(",")))
+
+    def behind(self, folder: str) -> SourceTables:
+        """The same tables with another folder listed first."""
+        return SourceTables(self.spark, f"{folder},{self.root}")
+
+    def paths(self, table: str) -> list[str]:
+        """Everywhere that a table is found; raises ``FileNotFoundError`` if nowhere."""
+        candidates = [f"{folder}/{name}" for folder in self.folders for name in (f"{table}.parquet", table)]
+        if found := [path for path in candidates if files.exists(self.spark, path)]:
+            return found
         raise FileNotFoundError(f"there is no table {table} in {self.root}")
 
+    def path(self, table: str) -> str:
+        """Where a table is first found."""
+        return self.paths(table)[0]
+
     def read(self, table: str) -> DataFrame:
         """Every stored row of a table, with its declared schema."""
-        return self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(self.path(table))
+        first, *others = [self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(path) for path in self.paths(table)]
+        if table in _APPENDED_TABLES:
+            return reduce(_appended, others, first)
+        if table in _DATED_TABLES:
+            return reduce(partial(_with_other_dates, _DATED_TABLES[table]), others, first)
+        return first
 
     def stored_schema(self, table: str) -> StructType:
         """The schema that the files have, which may differ from the declared one."""
@@ -74,3 +97,16 @@ class SourceTables:
         if dates:
             stored = stored.where(F.col("scenario_date").isin(*dates))
         return latest(stored, PREDICTION_KEY, "scored_at")
+
+
+def _appended(*parts: DataFrame) -> DataFrame:
+    """Both parts' rows. If one is divided by ``event_date``, filters on that column work for both."""
+    if any("event_date" in part.columns for part in parts):
+        day = utc_date("event_time")
+        parts = [part if "event_date" in part.columns else part.withColumn("event_date", day) for part in parts]
+    return parts[0].unionByName(parts[1], allowMissingColumns=True)
+
+
+def _with_other_dates(date_column: str, first: DataFrame, other: DataFrame) -> DataFrame:
+    taken = first.agg(F.collect_set(date_column)).first()[0]
+    return first.unionByName(other.where(~F.col(date_column).isin(taken)))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from gapscout.sources import files
 from gapscout.sources.literals import literal_rows
-from gapscout.sources.scratch import scratch_path
+from gapscout.sources.scratch import materialize, scratch_path
 
 Partition = Mapping[str, object]
 
@@ -29,6 +30,8 @@ _ESCAPED_IN_FOLDER_NAMES = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 
 
 def _folder_name(column: str, value: object) -> str:
+    if value is None or value == "":
+        return f"{column}=__HIVE_DEFAULT_PARTITION__"
     escaped = _ESCAPED_IN_FOLDER_NAMES.sub(lambda found: f"%{ord(found.group()):02X}", str(value))
     return f"{column}={escaped}"
 
@@ -86,12 +89,15 @@ class Warehouse:
     ) -> DataFrame:
         """Append the rows whose keys the table lacks, so that a retry stores nothing twice.
 
+        A key belongs to one partition, so only the partitions that ``rows`` fall into are searched.
         Returns the whole table.
         """
         unseen = rows
         if self.exists(table):
-            stored_keys = self.read(table, schema=rows.schema).select(*keys)
-            unseen = rows.join(stored_keys, list(keys), "left_anti").select(*rows.columns)
+            new = materialize(rows)
+            touched = [row.asDict() for row in new.select(*partition_by).distinct().collect()] if partition_by else [{}]
+            stored_keys = self.read_partitions(table, touched, rows.schema).select(*keys)
+            unseen = new.join(stored_keys, list(keys), "left_anti").select(*rows.columns)
         self.append(table, unseen, partition_by)
         return self.read(table, schema=rows.schema)
 
@@ -152,12 +158,27 @@ class Warehouse:
         """Store a report as JSON lines under ``reports/``, and return it as stored."""
         return self.replace(f"reports/{name}", report, partition, file_format="json")
 
+    def mark_complete(self, table: str, partition: Partition) -> None:
+        """Note that a partition is written whole. Replacing it removes the mark.
+
+        Object stores move files one by one, so the folder alone does not show that.
+        """
+        files.make_folder(self.spark, f"{self.path(table, partition)}/{_COMPLETE_MARK}")
+
+    def is_complete(self, table: str, partition: Partition) -> bool:
+        """Whether a partition has the mark of :meth:`mark_complete`."""
+        return files.exists(self.spark, f"{self.path(table, partition)}/{_COMPLETE_MARK}")
+
+    def complete_dates(self, table: str, column: str) -> list[date]:
+        """The completely written dates of a table that is divided by date, oldest first."""
+        stored = self.partition_values(table, column)
+        return [date.fromisoformat(day) for day in stored if self.is_complete(table, {column: day})]
+
     def current_version(self, table: str) -> DataFrame | None:
         """The newest completely written version of a merged table, if there is one."""
         for version in reversed(self._versions(table)):
-            folder = self.path(table, {"version": version})
-            if files.exists(self.spark, f"{folder}/{_COMPLETE_MARK}"):
-                return self.spark.read.parquet(folder)
+            if self.is_complete(table, {"version": version}):
+                return self.spark.read.parquet(self.path(table, {"version": version}))
         return None
 
     def publish_version(self, table: str, rows: DataFrame) -> DataFrame:
@@ -165,10 +186,10 @@ class Warehouse:
 
         The version being read is never touched, so a stop at any point loses nothing.
         """
-        folder = self.path(table, {"version": max(self._versions(table), default=0) + 1})
-        rows.write.parquet(folder)
-        files.make_folder(self.spark, f"{folder}/{_COMPLETE_MARK}")
-        return self.spark.read.schema(rows.schema).parquet(folder)
+        version = {"version": max(self._versions(table), default=0) + 1}
+        rows.write.parquet(self.path(table, version))
+        self.mark_complete(table, version)
+        return self.spark.read.schema(rows.schema).parquet(self.path(table, version))
 
     def _versions(self, table: str) -> list[int]:
         return sorted(map(int, self.partition_values(table, "version")))

@@ -89,7 +89,8 @@ class MessageLog:
     def read(self, numbers: Iterable[int] | None = None) -> DataFrame:
         """The messages of the given periods, or of all, each with its ``batch_id``."""
         partitions = [{}] if numbers is None else self.periods.partitions(numbers)
-        return self.warehouse.read_partitions(self.table, partitions, StructType([*self.schema]).add("batch_id", "long"))
+        schema = StructType([*self.schema]).add("batch_id", "long")
+        return self.warehouse.read_partitions(self.table, partitions, schema)
 
 
 @dataclass

@@ -32,7 +32,9 @@ class StreamRunner:
     input_is_complete: bool = False
     at_end_of_input: list[Callable[[], None]] = field(default_factory=list)
 
-    def for_each_batch(self, table: str, rows: DataFrame, publish: Callable[[DataFrame, int], object]) -> StreamingQuery:
+    def for_each_batch(
+        self, table: str, rows: DataFrame, publish: Callable[[DataFrame, int], object]
+    ) -> StreamingQuery:
         """Call ``publish`` with every non-empty batch and its id; after a stop it may see one again."""
         spark = self.warehouse.spark
 

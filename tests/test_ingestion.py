@@ -1,7 +1,8 @@
 """Parsing, validation and repeatable loads. The corrupt lines and personal data here are made up."""
 
 import json
-from datetime import date
+from datetime import UTC, date, datetime, timedelta
+from pathlib import Path
 
 import pytest
 
@@ -96,8 +97,46 @@ def test_upserts_do_not_depend_on_how_days_are_applied(spark, tiny, warehouse, t
     at_once = ingestion.upsert_inventory(lines, loads, Warehouse(spark, str(tmp_path / "other")))
     for day in (8, 10, 9, 10):
         by_day = ingestion.upsert_inventory(lines.where(f"day(export_date) = {day}"), loads, warehouse)
-    assert_same_rows(by_day.drop("change_kind"), at_once.drop("change_kind"))
-    assert by_day.where("change_kind != 'unchanged'").isEmpty()
+    assert_same_rows(by_day, at_once)
+    assert {row["change_kind"] for row in records(by_day)} == {"inserted", "updated", "unchanged"}
+
+
+@pytest.mark.parametrize("patterns", [["2025-03-08", "2025-03-09/east", "2025-03-09/west"], ["*/*", "*/*"]])
+def test_exports_that_share_a_file_name_all_load(tmp_path, warehouse, patterns):
+    exports = {
+        "2025-03-08": "tower_id,sector_id,latitude,longitude\nT,S1,1,2\nbad\n",
+        "2025-03-09/east": "longitude,latitude,sector_id,tower_id\n4,3,S2,T\nbad\n",
+        "2025-03-09/west": "sector_id,tower_id,latitude,longitude\nS3,T,5,6\nbad\n",
+    }
+    for folder, text in exports.items():
+        (tmp_path / "exports" / folder).mkdir(parents=True)
+        (tmp_path / "exports" / folder / "towers.csv").write_text(text)
+    for pattern in patterns:
+        loaded = ingestion.load_inventory_csv(f"{tmp_path}/exports/{pattern}", warehouse)
+    found = loaded.curated.selectExpr("sector_id", "latitude", "line_no", "day(export_date)").collect()
+    assert sorted(found) == [("S1", 1.0, 2, 8), ("S2", 3.0, 2, 9), ("S3", 5.0, 2, 9)]
+    assert loaded.dead_letters.count() == 3
+
+
+def test_a_load_opens_only_the_partitions_that_it_adds_to(spark, warehouse):
+    warehouse.append_new("table", spark.range(2).selectExpr("id", "1 AS day"), ["id"], ["day"])
+    unreadable = Path(warehouse.path("table", {"day": 0}))
+    unreadable.mkdir()
+    (unreadable / "part-0.parquet").write_text("deliberately not Parquet")
+    warehouse.append_new("table", spark.range(3).selectExpr("id", "1 AS day"), ["id"], ["day"])
+    assert warehouse.read("table", {"day": 1}).count() == 3
+
+
+def test_a_kpi_backfill_leaves_the_windows_that_its_archive_does_not_cover(spark, warehouse):
+    def backfill(*minutes):
+        moments = [datetime(2025, 3, 1, tzinfo=UTC) + timedelta(minutes=minute) for minute in minutes]
+        samples = [{"sector_id": "S", "h3_index": "C", "rsrp_dbm": -90.0, "event_time": moment} for moment in moments]
+        history = ingestion.backfill_window_kpis(source_rows(spark, "rf_samples", samples), warehouse)
+        return sum(row["sample_count"] for row in records(history))
+
+    assert backfill(-5000, -2, 0, 30, 60) == 5 * 5
+    assert backfill(0, 30, 60) == 5 * 5
+    assert backfill(0, 60, 90) == 5 * 5
 
 
 def test_customer_load_stores_no_personal_text_and_nothing_twice(spark, warehouse):
