@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapscout.functions.geo import EARTH_RADIUS_KM, explode_nearby_tiles, tile_of
-from gapscout.sources.scratch import materialize
+from gapscout.sources.scratch import discard, materialize
 
 _BITS_PER_MERGE_LEVEL = 3
 
@@ -102,7 +102,8 @@ def spread_values(cells: DataFrame, links: DataFrame, link_km: float, rings_per_
         # A cell that is still empty had no filled neighbour before this pass.
         still_open = open_links.drop("value").join(filled, "h3_index", "left_anti")
         new_values = filled.selectExpr("h3_index AS neighbour_index", "value")
-        open_links = materialize(still_open.join(new_values, "neighbour_index", "left"))
+        earlier, open_links = open_links, materialize(still_open.join(new_values, "neighbour_index", "left"))
+        discard(earlier)
 
 
 def _ring_filler(rings: int):
@@ -136,7 +137,8 @@ def choose_spaced(sites: DataFrame, spacing_km: float, tile_spacings: int = 16)
     settle = partial(_settle_sites, spacing_km=spacing_km, margin_km=margin_km)
     while True:
         tiles = _with_margin(remaining, tile_km, margin_km).groupBy("tile")
-        remaining = materialize(tiles.applyInPandas(lambda tile: settle(tile), remaining.schema))
+        earlier, remaining = remaining, materialize(tiles.applyInPandas(lambda tile: settle(tile), remaining.schema))
+        discard(earlier)
         if remaining.where("NOT chosen").isEmpty():
             return remaining.drop("chosen")
 

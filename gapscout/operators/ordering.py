@@ -11,6 +11,7 @@ import math
 from bisect import bisect_left, bisect_right
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -49,23 +50,28 @@ def first_row(rows: DataFrame, group_by: Sequence[str], order_by: Sequence[Colum
 def rank_descending(rows: DataFrame, value: str, ranks: Mapping[str, Sequence[str]]) -> DataFrame:
     """Add ``RANK() OVER (PARTITION BY group ORDER BY value DESC NULLS LAST)`` for several groupings.
 
-    ``ranks`` maps each new column to its group columns. All ranks share one shuffle, which leaves the
-    partitions in descending order of the value: sorting within them is enough to sort the result.
+    ``ranks`` maps each new column to its group columns. The rows are shuffled once, which leaves the
+    partitions in descending order of the value: sorting within them is enough to sort the result. How
+    many rows lie above each range travels in that shuffle too, as marker rows, so nothing is joined.
     """
     pieces = shuffle_width(rows.sparkSession)
     ranged = _cut_into_ranges(materialize(rows), value, pieces)
-    with_offsets = ranged
+    with_markers = ranged.withColumn("_is_marker", F.lit(False))
+    sizes = ranged.groupBy("_piece", "_range", *dict.fromkeys(chain(*ranks.values()))).count()
     for name, group in ranks.items():
-        higher = Window.partitionBy(*group).orderBy(F.desc("_range")).rowsBetween(Window.unboundedPreceding, -1)
-        sizes = ranged.groupBy("_range", *group).count()
-        offsets = sizes.select("_range", *group, F.zeroifnull(F.sum("count").over(higher)).alias(f"_above_{name}"))
-        with_offsets = null_safe_join(with_offsets, offsets, ["_range", *group], "left")
+        higher = Window.partitionBy(*group).orderBy(F.desc("_range")).rangeBetween(Window.unboundedPreceding, -1)
+        above = F.zeroifnull(F.sum("count").over(higher)).alias(f"_above_{name}")
+        of_group = sizes.groupBy("_piece", "_range", *group).agg(F.sum("count").alias("count"))
+        markers = of_group.select("_piece", "_range", *group, above, F.lit(True).alias("_is_marker"))
+        with_markers = with_markers.unionByName(markers, allowMissingColumns=True)
 
     def rank(name: str) -> Column:
-        in_range = Window.partitionBy("_piece", "_range", *ranks[name]).orderBy(F.desc(value))
-        return (F.col(f"_above_{name}") + F.rank().over(in_range)).alias(name)
+        in_range = Window.partitionBy("_piece", "_range", *ranks[name]).orderBy("_is_marker", F.desc(value))
+        whole_range = in_range.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return F.max(f"_above_{name}").over(whole_range) + F.rank().over(in_range)
 
-    return with_offsets.repartitionById(pieces, "_piece").select(*rows.columns, *map(rank, ranks))
+    ranked = with_markers.repartitionById(pieces, "_piece").withColumns({name: rank(name) for name in ranks})
+    return ranked.where("NOT _is_marker").select(*rows.columns, *ranks)
 
 
 def _cut_into_ranges(rows: DataFrame, value: str, pieces: int) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gapscout.functions.geo import EARTH_RADIUS_KM, distance_sql, explode_nearby_tiles, is_located, tile_of
 from gapscout.operators.ordering import first_row
-from gapscout.operators.skew import co_partition, join_on, salted_join
+from gapscout.operators.skew import Lookup, co_partition, join_on, salted_join
 from gapscout.session import broadcast_limit_bytes, shuffle_width
 from gapscout.sources.scratch import materialize
 
@@ -22,6 +22,11 @@ POINTS_PER_SHARD = 5_000
 # About 50 MB once every cell is listed in its four or so tiles.
 MAX_BROADCAST_CELLS = 100_000
 
+_BOX_KM = 1.0
+_MAX_LOOSE_POINTS = 16
+_ROUNDING_KM = 1e-6
+
+_BOX = ("layer", "box")
 _POSITION = ("latitude", "longitude")
 _CELL_COLUMNS = ("h3_index", "market_id", "area_km2")
 _DISTANCE = distance_sql(*_POSITION, "_centre_latitude", "_centre_longitude")
@@ -95,27 +100,72 @@ def nearest_distance(
     """Every cell's distance to the nearest point of each ``layer``; null beyond the last radius.
 
     ``layers`` maps each layer to the column for its distance. The search widens through the radii,
-    and a cell goes on only for the layers it has not found yet. Where points are dense, it thus meets
-    only those close by.
+    and a cell goes on only for the layers it has not found yet. A tile full of points takes part with
+    just one of them. That bounds each distance, and the tile's other points then meet only the cells
+    for which its bounding box lies within that bound.
     """
     cell = ["h3_index", *_POSITION]
     wanted = points.where(is_located() & F.col("layer").isin(*layers))
-    places = materialize(wanted.select("layer", *_POSITION).distinct())
+    places = materialize(wanted.select("layer", *_POSITION).distinct().withColumn("box", tile_of(_BOX_KM)))
+    boxes = materialize(_dense_boxes(places))
+    widest_km = boxes.agg(F.max("diagonal_km")).first()[0]
+    thinned = places
+    if widest_km is not None:
+        dense = Lookup(boxes.select(*_BOX), _BOX)
+        thinned = materialize(dense.attach_to(places, "left_anti").unionByName(boxes.select(*places.columns)))
 
     def with_closest(known: DataFrame, pairs: DataFrame) -> DataFrame:
         in_columns = [F.when(F.col("layer") == layer, F.col("distance_km")).alias(layers[layer]) for layer in layers]
         candidates = known.unionByName(pairs.select(*cell, *in_columns), allowMissingColumns=True)
         return candidates.groupBy(*cell).agg(*[F.min(column).alias(column) for column in layers.values()])
 
-    found = with_closest(grid.select(*cell), pairs_within(grid.select(*cell), places, radii_km[0]))
+    found = with_closest(grid.select(*cell), pairs_within(grid.select(*cell), thinned, radii_km[0]))
     unfound_layers = F.array(*[F.when(F.isnull(column), layer) for layer, column in layers.items()])
     for radius_km in radii_km[1:]:
         found = materialize(found)
         searches = found.select(*cell, F.explode(unfound_layers).alias("layer")).where("layer IS NOT NULL")
-        found = with_closest(found, pairs_within(searches, places, radius_km, same=["layer"]))
+        found = with_closest(found, pairs_within(searches, thinned, radius_km, same=["layer"]))
+    if widest_km is not None:
+        found = materialize(found)
+        bounds = found.withColumnsRenamed({column: layer for layer, column in layers.items()})
+        bounded = bounds.unpivot(cell, list(layers), "layer", "bound_km").fillna(float(radii_km[-1]), ["bound_km"])
+        contenders = _boxes_that_may_win(bounded, boxes, radii_km, widest_km)
+        pairs = salted_join(places, contenders, _BOX, "inner", f"{_DISTANCE} <= bound_km", POINTS_PER_SHARD)
+        centre = [f"_centre_{column} AS {column}" for column in _POSITION]
+        found = with_closest(found, pairs.selectExpr("h3_index", "layer", f"{_DISTANCE} AS distance_km", *centre))
     return found.drop(*_POSITION)
 
 
+def _dense_boxes(places: DataFrame) -> DataFrame:
+    """The tiles with many points of a layer: one of those points, and the box around all their unit vectors."""
+    corners = [F.expr(f"{end}(_point_{axis}) AS {end}_{axis}") for end in ("min", "max") for axis in "xyz"]
+    chord = f"sqrt({' + '.join(f'pow(max_{axis} - min_{axis}, 2)' for axis in 'xyz')})"
+    return (
+        places.selectExpr("*", *_direction("_point"))
+        .groupBy(*_BOX)
+        .agg(F.count("*").alias("points"), F.min(F.struct(*_POSITION)).alias("one"), *corners)
+        .where(F.col("points") > _MAX_LOOSE_POINTS)
+        .selectExpr("* EXCEPT (points, one)", "one.*", f"{2 * EARTH_RADIUS_KM}D * asin({chord} / 2) AS diagonal_km")
+    )
+
+
+def _boxes_that_may_win(bounded: DataFrame, boxes: DataFrame, radii_km: Sequence[float], widest_km: float) -> DataFrame:
+    """Each cell with the boxes that are no farther than its ``bound_km`` for their layer.
+
+    A cell looks only as far as its bound requires, rounded up to one of a few distances.
+    """
+    reaches = F.lit([reach + widest_km for reach in sorted({min(_BOX_KM, radii_km[0]), *radii_km})])
+    own_reach = F.array_min(F.filter(reaches, lambda reach: reach >= F.col("bound_km") + widest_km))
+    searches, offered = bounded.withColumn("reach", own_reach), boxes.withColumn("reach", F.explode(reaches))
+    gaps = [f"pow(greatest(min_{axis} - _cell_{axis}, _cell_{axis} - max_{axis}, 0), 2)" for axis in "xyz"]
+    return (
+        pairs_within(searches, offered, f"reach + {_ROUNDING_KM}", same=["layer", "reach"], points_may_crowd=False)
+        .selectExpr("*", *_direction("_cell"))
+        .where(f"{EARTH_RADIUS_KM}D * sqrt({' + '.join(gaps)}) <= bound_km + {_ROUNDING_KM}")
+        .selectExpr("h3_index", *[f"{column} AS _centre_{column}" for column in _POSITION], *_BOX, "bound_km")
+    )
+
+
 def _dealt_out(centres: DataFrame) -> DataFrame:
     """Spread centres over all tasks before tiling multiplies them."""
     return centres.repartition(shuffle_width(centres.sparkSession), *_POSITION)

@@ -103,6 +103,23 @@ def test_nearest_distance_widens_until_it_finds_a_point(spark):
     assert_same_rows(found, expected)
 
 
+def test_points_of_a_dense_layer_meet_only_a_few_cells(spark, monkeypatch):
+    chance, cells = random.Random(6), hexagons(12, 12, 0.0, 0.0)
+    points = [{"latitude": chance.uniform(0, 0.08), "longitude": chance.uniform(0, 0.08)} for _ in range(8000)]
+    compared, join = [], spatial.salted_join
+
+    def counting_join(rows, other, keys, *options):
+        compared.append(rows.join(other, list(keys)).count())
+        return join(rows, other, keys, *options)
+
+    monkeypatch.setattr(spatial, "salted_join", counting_join)
+    roads = literal_rows(spark, points, POINT_SCHEMA).selectExpr("*", "'road' AS layer")
+    found = nearest_distance(source_rows(spark, "grid_cells", cells), roads, {"road": "km"}, (25 / 6, 25))
+    nearest = [{"h3_index": cell["h3_index"], "km": min(distance_km(cell, one) for one in points)} for cell in cells]
+    assert_same_rows(found, nearest)
+    assert sum(compared) < 8 * len(points)
+
+
 def test_a_point_a_micrometre_beyond_the_radius_is_out(spark):
     centre, point = grid_cell(1, 47.0, 8.0), {"id": 1, "latitude": 47.01, "longitude": 8.01}
     sides = source_rows(spark, "grid_cells", [centre]), literal_rows(spark, [point], POINT_SCHEMA)
