@@ -27,11 +27,12 @@ EXIT_BAD_INPUT = 2
 EXIT_GATE_FAILED = 3
 
 # Called from Python, the queries search briefly and answer a failed gate with no rows. A scheduled
-# command searches in full, and tells its scheduler about a failed gate.
+# command searches in full, validates its model, and tells its scheduler about a failed gate.
 _COMMAND_DEFAULTS = {
     "n_trials": N_TRIALS,
     "min_trees": SearchSpace().n_estimators[0],
     "max_trees": SearchSpace().n_estimators[1],
+    "validate": True,
     "fail_on_gate": True,
 }
 

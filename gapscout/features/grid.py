@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gapscout.functions.cells import block_key
 from gapscout.functions.geo import KM_PER_DEGREE, located_sql
 from gapscout.operators.graphs import spread_values
+from gapscout.operators.skew import Lookup
 from gapscout.operators.spatial import CellIndex, pairs_within
 from gapscout.session import shuffle_width
 from gapscout.sources.scratch import materialize
@@ -97,5 +98,5 @@ def fill_from_neighbours(grid: DataFrame, snapshot: DataFrame, feature: str) ->
 
 def with_density_tier(rows: DataFrame, markets: DataFrame) -> DataFrame:
     """Add the ``density_tier`` of each row's market, ``unknown`` for a market that is not listed."""
-    tiered = rows.join(markets.select("market_id", "density_tier"), "market_id", "left")
+    tiered = Lookup(markets.select("market_id", "density_tier"), ["market_id"]).attach_to(rows)
     return tiered.fillna("unknown", "density_tier")

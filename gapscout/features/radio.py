@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gapscout.functions.clock import midnight_sql
 from gapscout.ingest.telemetry import attributable, in_range_sql, null_out_of_range
-from gapscout.operators.quantiles import MAX_GATHERED_ROWS, Summary, median, percentile
+from gapscout.operators.quantiles import MAX_GATHERED_ROWS, Quantiles, Summary, median, percentile
 from gapscout.operators.skew import split_heavy
 from gapscout.operators.windows import SlidingWindows, WindowSummary
 from gapscout.session import shuffle_width
@@ -56,6 +56,12 @@ _KPI_QUANTILES = {
     "peak_median_mbps": median("peak_mbps"),
     "off_peak_median_mbps": median("off_peak_mbps"),
 }
+# Beyond the model's features: the other tails of the two quality readings.
+FURTHER_PERCENTILES = {
+    "sinr_p90_db": percentile("sinr_db", 90),
+    "cqi_p10": percentile("cqi", 10),
+    "cqi_p90": percentile("cqi", 90),
+}
 
 
 def with_signal_ratios(sums: DataFrame) -> DataFrame:
@@ -100,11 +106,13 @@ def lookback_samples(archive: DataFrame, feature_date: date, lookback_days: int
     return attributable(archive).where(_in_lookback_sql(feature_date, lookback_days))
 
 
-def rf_cell_features(archive: DataFrame, feature_date: date, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+def rf_cell_features(
+    archive: DataFrame, feature_date: date, lookback_days: int = LOOKBACK_DAYS, further: Quantiles | None = None
+) -> DataFrame:
     """The radio features of each cell, from raw samples: medians of windows could not be combined."""
-    samples = null_out_of_range(lookback_samples(archive, feature_date, lookback_days))
-    summary = Summary(_KPI_QUANTILES, {name: f"sum({term})" for name, term in _KPI_SUMS.items()})
-    return _kpi_columns(summary.by(_split_throughput(samples), ["h3_index"]), ["h3_index"])
+    samples, further = null_out_of_range(lookback_samples(archive, feature_date, lookback_days)), further or {}
+    summary = Summary({**_KPI_QUANTILES, **further}, {name: f"sum({term})" for name, term in _KPI_SUMS.items()})
+    return _kpi_columns(summary.by(_split_throughput(samples), ["h3_index"]), ["h3_index", *further])
 
 
 def rf_window_kpis(spanned: DataFrame, max_gathered_rows: int = MAX_GATHERED_ROWS) -> DataFrame:

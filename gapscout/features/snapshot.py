@@ -1,8 +1,9 @@
-"""Assembling the feature snapshot of one date from the four raw domains."""
+"""Assembling the feature snapshot of one date from the four domains, raw or curated."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
@@ -16,6 +17,7 @@ from gapscout.features.radio import rf_cell_features
 from gapscout.features.zones import constraint_overlay
 from gapscout.ingest.geospatial import records_in_cells
 from gapscout.ingest.inventory import live_sectors
+from gapscout.operators.quantiles import Quantiles
 from gapscout.operators.spatial import CellIndex
 from gapscout.operators.versions import latest
 from gapscout.session import run_together
@@ -23,52 +25,78 @@ from gapscout.sources.schemas import SNAPSHOT_FIELDS
 from gapscout.sources.scratch import materialize
 from gapscout.sources.tables import SourceTables
 
+LAYERS_IN_CELLS = (*demand.DENSITY_LAYERS, terrain.LAYER, labels.LAYER)
+
+
+@dataclass(frozen=True)
+class SnapshotInputs:
+    """What a snapshot is made from.
+
+    ``sectors`` are the live ones. ``mapped`` gives the records of ``LAYERS_IN_CELLS`` with their cell, and
+    ``customer_totals`` the totals per cell; they are called while the other features are being computed.
+    """
+
+    grid: DataFrame
+    sectors: DataFrame
+    samples: DataFrame
+    geo_layers: DataFrame
+    earlier_snapshots: DataFrame
+    mapped: Callable[[], DataFrame]
+    customer_totals: Callable[[], DataFrame]
+
 
 def build_snapshot(tables: SourceTables, feature_date: date) -> DataFrame:
+    """:func:`assemble_snapshot` straight from the delivered tables."""
+    grid, geo_layers = tables.read("grid_cells"), tables.read("geo_layers")
+    cells = CellIndex(grid)
+    inputs = SnapshotInputs(
+        grid,
+        live_sectors(tables.read("network_inventory"), feature_date),
+        tables.read("rf_samples"),
+        geo_layers,
+        tables.read("feature_snapshots"),
+        lambda: materialize(records_in_cells(geo_layers, cells, *LAYERS_IN_CELLS)),
+        lambda: materialize(demand.customer_totals(tables.read("subscriber_records"), cells, feature_date)),
+    )
+    return assemble_snapshot(inputs, feature_date)
+
+
+def assemble_snapshot(inputs: SnapshotInputs, feature_date: date, further: Quantiles | None = None) -> DataFrame:
     """One row of features for every grid cell, as they could be known when ``feature_date`` began.
 
     Only the label looks ahead. The feature families do not depend on each other, so they are computed
-    side by side, each into a narrow table of one row per cell, and joined at the end.
+    side by side, each into a narrow table of one row per cell, and joined at the end. ``further`` names
+    more percentiles of the radio samples.
     """
-    grid, geo_layers = tables.read("grid_cells"), tables.read("geo_layers")
-    sectors = live_sectors(tables.read("network_inventory"), feature_date)
+    grid = inputs.grid
     families = [
-        partial(nearest_distances, grid, sectors, geo_layers),
-        partial(_features_of_points_in_cells, tables, feature_date),
-        partial(sites_within, grid, sectors, geo_layers),
-        partial(constraint_overlay, grid, geo_layers),
-        partial(rf_cell_features, tables.read("rf_samples"), feature_date),
-        partial(_simulated_features, tables.read("feature_snapshots"), feature_date),
+        partial(nearest_distances, grid, inputs.sectors, inputs.geo_layers),
+        partial(_features_of_points_in_cells, inputs, feature_date),
+        partial(sites_within, grid, inputs.sectors, inputs.geo_layers),
+        partial(constraint_overlay, grid, inputs.geo_layers),
+        partial(rf_cell_features, inputs.samples, feature_date, further=further),
+        partial(_simulated_features, inputs.earlier_snapshots, feature_date),
     ]
 
     def compute(family: Callable[[], DataFrame]) -> DataFrame:
         return materialize(family())
 
     snapshot = grid.select("h3_index", "market_id", "h3_resolution")
-    for features in run_together(tables.spark, [partial(compute, family) for family in families]):
+    for features in run_together(grid.sparkSession, [partial(compute, family) for family in families]):
         snapshot = snapshot.join(features, "h3_index", "left")
     constants = {
         "feature_date": F.lit(feature_date),
         "roi_label_usd": F.lit(None).cast("double"),
         "created_at": F.current_timestamp(),
     }
-    return snapshot.withColumns(constants).selectExpr(*SNAPSHOT_FIELDS)
+    return snapshot.withColumns(constants).selectExpr(*SNAPSHOT_FIELDS, *(further or ()))
 
 
-def _features_of_points_in_cells(tables: SourceTables, feature_date: date) -> DataFrame:
+def _features_of_points_in_cells(inputs: SnapshotInputs, feature_date: date) -> DataFrame:
     """Densities, business and terrain features and the label; each point is placed in its cell once."""
-    grid = tables.read("grid_cells")
-    cells = CellIndex(grid)
-    layers = [*demand.DENSITY_LAYERS, terrain.LAYER, labels.LAYER]
-    mapped, totals = run_together(
-        tables.spark,
-        [
-            lambda: materialize(records_in_cells(tables.read("geo_layers"), cells, *layers)),
-            lambda: materialize(demand.customer_totals(tables.read("subscriber_records"), cells, feature_date)),
-        ],
-    )
+    mapped, totals = run_together(inputs.grid.sparkSession, [inputs.mapped, inputs.customer_totals])
     return (
-        demand.area_densities(grid, mapped, totals)
+        demand.area_densities(inputs.grid, mapped, totals)
         .join(demand.business_features(totals), "h3_index", "left")
         .join(terrain.terrain_features(mapped), "h3_index", "left")
         .join(labels.lookahead_labels(mapped, [feature_date]).select("h3_index", GAP_LABEL), "h3_index", "left")

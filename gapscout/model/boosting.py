@@ -18,8 +18,9 @@ from gapscout.sources.scratch import enable_checkpoints, scratch_path
 SEED = 42
 # MLlib's trees take no missing values. One that lies below every real value always goes left.
 MISSING_VALUE = -1e30
-# Scheduling one more task takes about as long as a task needs for this many rows.
-_TASK_OVERHEAD_ROWS = 10_000
+# A task with fewer rows is mostly scheduling, and one with more needs much memory.
+_MIN_TASK_ROWS, _MAX_TASK_ROWS = 5_000, 250_000
+_MAX_FITS_AT_ONCE = 64
 
 
 @dataclass(frozen=True)
@@ -48,27 +49,39 @@ def tree_input() -> Column:
     return array_to_vector(F.transform(feature_array(), lambda value: F.nanvl(F.coalesce(value, missing), missing)))
 
 
-def arrange_for_fit(rows: DataFrame) -> DataFrame:
-    """Lay out training rows by their ids alone, so that a seed gives one model however they were read.
+def fit_tasks(rows: int, cores: int) -> int:
+    """How many tasks share a fit: at least two, all cores if the rows keep them busy, and more for many rows."""
+    return max(2, min(cores, math.ceil(rows / _MIN_TASK_ROWS)), math.ceil(rows / _MAX_TASK_ROWS))
 
-    A fit runs a short job for every level of every tree. Scheduling and computing are in balance when
-    the number of tasks grows with the square root of the rows.
-    """
-    count = rows.count()
+
+def fits_at_once(spark: SparkSession, rows: int) -> int:
+    """How many fits of that size fill the cluster. Each is a chain of short jobs that waits half of the time."""
+    cores = spark.sparkContext.defaultParallelism
+    return min(_MAX_FITS_AT_ONCE, max(2, 2 * cores // fit_tasks(rows, cores)))
+
+
+def arrange_for_fit(rows: DataFrame, count: int | None = None) -> DataFrame:
+    """Lay out training rows by their ids, so that a seed gives one model on a cluster however they were read."""
+    count = rows.count() if count is None else count
     if count == 0:
         raise ValueError("there are no labelled rows to learn from")
-    tasks = math.ceil(math.sqrt(count / _TASK_OVERHEAD_ROWS))
+    tasks = fit_tasks(count, rows.sparkSession.sparkContext.defaultParallelism)
     return rows.repartition(tasks, "h3_index").sortWithinPartitions("h3_index")
 
 
+def tree_examples(labeled: DataFrame, count: int | None = None) -> DataFrame:
+    """Labelled cells as vectors that are laid out for fitting, whatever the settings."""
+    label = F.expr(f"double({GAP_LABEL} = 1) AS label")
+    return arrange_for_fit(labeled.select("h3_index", tree_input().alias("features"), label), count)
+
+
 def fit_boosted_trees(labeled: DataFrame, settings: BoostingSettings, seed: int = SEED) -> GBTClassificationModel:
     """Learn the gap label from the catalog features, with gaps weighing ``scale_pos_weight``."""
-    examples = labeled.select(
-        "h3_index",
-        tree_input().alias("features"),
-        F.expr(f"double({GAP_LABEL} = 1) AS label"),
-        F.expr(f"if({GAP_LABEL} = 1, double({settings.scale_pos_weight}), 1D) AS weight"),
-    )
+    return fit_examples(tree_examples(labeled), settings, seed)
+
+
+def fit_examples(examples: DataFrame, settings: BoostingSettings, seed: int = SEED) -> GBTClassificationModel:
+    """:func:`fit_boosted_trees` on :func:`tree_examples`, which several fits can share."""
     estimator = GBTClassifier(
         maxIter=settings.n_estimators,
         maxDepth=settings.max_depth,
@@ -80,8 +93,9 @@ def fit_boosted_trees(labeled: DataFrame, settings: BoostingSettings, seed: int
         weightCol="weight",
         seed=seed,
     )
-    enable_checkpoints(labeled.sparkSession)
-    return estimator.fit(arrange_for_fit(examples))
+    enable_checkpoints(examples.sparkSession)
+    weight = F.when(F.col("label") == 1, float(settings.scale_pos_weight)).otherwise(1.0)
+    return estimator.fit(examples.withColumn("weight", weight))
 
 
 def with_probability(

@@ -19,18 +19,21 @@ from gapscout.session import shuffle_width
 
 # About 150 MB once broadcast; eight times the largest model that tuning can produce.
 MAX_NODES = 4_000_000
+# The name of a model that comes from a training run.
+TRAINED = "trained"
 
 
 class TreeEnsemble:
     """A model whose size has been checked, broadcast to the executors."""
 
-    def __init__(self, trees: DataFrame, name: str = "the model"):
+    def __init__(self, trees: DataFrame, name: str = TRAINED):
+        self.name = name
         stored = trees.select("tree_no", "nodes")
         node_count = stored.selectExpr("coalesce(sum(size(nodes)), 0)").first()[0]
         if node_count == 0:
-            raise ValueError(f"no tree nodes are saved for {name}")
+            raise ValueError(f"no tree nodes are saved for the model {name!r}")
         if node_count > MAX_NODES:
-            raise ValueError(f"{name} has {node_count} nodes; at most {MAX_NODES} can be broadcast")
+            raise ValueError(f"the model {name!r} has {node_count} nodes; at most {MAX_NODES} can be broadcast")
         decoded = decode_trees(stored.toArrow())
         self.base_value = expected_log_odds(decoded)
         self._trees = trees.sparkSession.sparkContext.broadcast(decoded)
@@ -38,7 +41,7 @@ class TreeEnsemble:
     @classmethod
     def named(cls, model_trees: DataFrame, model_name: str) -> TreeEnsemble:
         """One of the models of a table that holds several by ``model_name``."""
-        return cls(model_trees.where(F.col("model_name") == model_name), f"the model {model_name!r}")
+        return cls(model_trees.where(F.col("model_name") == model_name), model_name)
 
     def score(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns and the gap probability of each row's features."""

@@ -2,25 +2,25 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from gapscout.catalog import GAP_LABEL, GAP_SCORE, feature_array
-from gapscout.model.boosting import SEED, BoostingSettings, as_model_table, fit_boosted_trees
-from gapscout.model.small_booster import fit_small_model
+from gapscout.catalog import FEATURE_NAMES, GAP_LABEL, GAP_SCORE, feature_array
+from gapscout.model.boosting import SEED, BoostingSettings, as_model_table, fit_examples, fits_at_once, tree_examples
 from gapscout.model.trees import decode_trees, feature_columns, gap_probability
-from gapscout.session import run_together, shuffle_width
+from gapscout.operators.skew import Lookup
+from gapscout.session import run_together
 from gapscout.sources.schemas import TREE_NODES_TYPE
-from gapscout.sources.tables import in_market
+from gapscout.sources.warehouse import Warehouse
 
 MIN_ROWS_PER_CLASS = 25
 MAX_ROWS_IN_TASK = 100_000
+_MARKETS_PER_WAVE = 256
 
 
 def markets_with_enough_labels(snapshot: DataFrame, min_rows_per_class: int = MIN_ROWS_PER_CLASS) -> DataFrame:
@@ -35,43 +35,27 @@ def markets_with_enough_labels(snapshot: DataFrame, min_rows_per_class: int = MI
 
 
 def fit_market_models(
-    labeled: DataFrame,
-    markets: DataFrame,
-    settings: BoostingSettings,
-    seed: int = SEED,
-    max_rows_in_task: int = MAX_ROWS_IN_TASK,
+    labeled: DataFrame, markets: DataFrame, settings: BoostingSettings, seed: int = SEED
 ) -> DataFrame:
-    """The trees of every market in ``markets``, each learned from that market's rows alone.
+    """The trees of every market in ``markets``, each from a distributed fit on that market's rows alone.
 
-    Markets that fit into a task are all trained in one job, which uses the number, depth, learning
-    rate and gap weight of ``settings``. Each larger one gets a distributed MLlib fit.
+    The rows are filed by market once, so that a fit reads only its own. Markets are taken a wave at a
+    time, the largest first, and the fits of a wave run side by side.
     """
     spark = labeled.sparkSession
-    schema = StructType.fromDDL(f"market_id string, tree_no bigint, nodes {TREE_NODES_TYPE}")
-    arrow_schema = to_arrow_schema(schema)
-    shape = (settings.n_estimators, settings.max_depth, settings.learning_rate, settings.scale_pos_weight)
-
-    def fit_in_task(market: pa.Table) -> pa.Table:
-        rows = market.sort_by("h3_index")
-        trees = fit_small_model(feature_columns(rows["features"]), rows[GAP_LABEL].to_numpy() == 1, *shape)
-        market_ids = [rows["market_id"][0].as_py()] * len(trees)
-        return pa.table({"market_id": market_ids, "tree_no": range(len(trees)), "nodes": trees}, arrow_schema)
-
-    def fit_distributed(market_id: str) -> DataFrame:
-        model = fit_boosted_trees(in_market(labeled, market_id), settings, seed)
-        return as_model_table(spark, model).withColumn("market_id", F.lit(market_id))
-
-    fits_in_task = f"training_cells <= {int(max_rows_in_task)}"
-    small = (
-        labeled.join(markets.where(fits_in_task), "market_id", "left_semi")
-        .select("market_id", "h3_index", GAP_LABEL, feature_array().alias("features"))
-        .repartition(shuffle_width(spark), "market_id")
-        .groupBy("market_id")
-        .applyInArrow(fit_in_task, schema)
-    )
-    large_markets = markets.where(f"NOT {fits_in_task}").select("market_id").collect()
-    large = run_together(spark, [partial(fit_distributed, market.market_id) for market in large_markets])
-    return reduce(DataFrame.unionByName, large, small)
+    work, rows = Warehouse.scratch(spark), labeled.select("h3_index", GAP_LABEL, *FEATURE_NAMES, "market_id")
+    work.append("rows", rows.hint("rebalance", "market_id"), ["market_id"])
+
+    def fit(number: int, market_id: str, training_cells: int) -> None:
+        own = work.read("rows", {"market_id": market_id}, rows.schema)
+        trees = as_model_table(spark, fit_examples(tree_examples(own, training_cells), settings, seed))
+        trees.withColumn("market_id", F.lit(market_id)).write.parquet(work.path("trees", {"fit": number}))
+
+    by_size = markets.select("market_id", "training_cells").orderBy(F.desc("training_cells"), "market_id")
+    for wave in batched(enumerate(by_size.toLocalIterator()), _MARKETS_PER_WAVE):
+        at_once = fits_at_once(spark, min(market.training_cells for _, market in wave))
+        run_together(spark, [partial(fit, number, *market) for number, market in wave], at_once)
+    return work.read("trees", schema=f"market_id string, tree_no bigint, nodes {TREE_NODES_TYPE}")
 
 
 def score_with_market_models(
@@ -80,9 +64,8 @@ def score_with_market_models(
     """Score the cells of ``markets``. Each market is cut into shards, and every shard gets its trees."""
     sharded = markets.selectExpr("market_id", "training_cells", f"int(ceil(cells / {int(max_rows_in_task)})) AS shards")
     kept = ["h3_index", "market_id", GAP_LABEL, "training_cells"]
-    cells = snapshot.join(sharded, "market_id").select(
-        *kept, F.expr("pmod(hash(h3_index), shards) AS shard"), feature_array().alias("features")
-    )
+    of_markets = Lookup(sharded, ["market_id"]).attach_to(snapshot, "inner")
+    cells = of_markets.select(*kept, F.expr("pmod(hash(h3_index), shards) AS shard"), feature_array().alias("features"))
     models = trees.join(sharded, "market_id").selectExpr(
         "market_id AS model_market", "explode(sequence(0, shards - 1)) AS model_shard", "tree_no", "nodes"
     )

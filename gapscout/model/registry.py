@@ -8,7 +8,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gapscout.model.ensemble import TreeEnsemble
+from gapscout.model.ensemble import TRAINED, TreeEnsemble
+from gapscout.sources.literals import literal_rows
 from gapscout.sources.schemas import TREE_NODES_TYPE
 from gapscout.sources.warehouse import Warehouse
 
@@ -17,11 +18,18 @@ MODEL_RUNS = "model_runs"
 REGISTERED_MODELS = "registered_models"
 
 _SCHEMA = f"tree_no bigint, nodes {TREE_NODES_TYPE}, scope string, feature_date date"
+_REGISTERED_SCHEMA = f"{_SCHEMA}, registered_at timestamp, model_name string"
+_ALWAYS = date(1970, 1, 1)
+
+
+def scope_of(market_id: str | None) -> str:
+    """The folder name for the outputs of one market, or of all."""
+    return "all" if market_id is None else f"market-{market_id}"
 
 
 def run_partition(feature_date: date, market_id: str | None) -> dict[str, object]:
     """Where the outputs of training on one date go, for one market or for all."""
-    return {"scope": "all" if market_id is None else f"market-{market_id}", "feature_date": feature_date}
+    return {"scope": scope_of(market_id), "feature_date": feature_date}
 
 
 @dataclass(frozen=True)
@@ -44,14 +52,30 @@ class ModelRegistry:
 
     def register(self, feature_date: date, market_id: str | None = None) -> None:
         """Put a saved model into use. It is copied, so that a later failed retraining cannot replace it."""
-        partition = run_partition(feature_date, market_id)
-        self.warehouse.replace(REGISTERED_MODELS, self.warehouse.read(MODELS, partition, _SCHEMA), partition)
-
-    def registered_model(self, as_of: date, market_id: str | None = None) -> TreeEnsemble:
-        """The newest registered model that was trained on data of ``as_of`` or before."""
-        scope = run_partition(as_of, market_id)["scope"]
-        models = self.warehouse.read(REGISTERED_MODELS, {"scope": scope}, _SCHEMA)
-        newest = models.where(F.col("feature_date") <= as_of).agg(F.max("feature_date")).first()[0]
+        saved = self.warehouse.read(MODELS, run_partition(feature_date, market_id), _SCHEMA)
+        self.enter(saved, TRAINED, feature_date, market_id)
+
+    def enter(self, trees: DataFrame, name: str, since: date = _ALWAYS, market_id: str | None = None) -> None:
+        """Put any model into use from a date on. It replaces only an entry of the same date and name."""
+        stamped = trees.select("tree_no", "nodes", F.current_timestamp().alias("registered_at"))
+        self.warehouse.replace(REGISTERED_MODELS, stamped, {**run_partition(since, market_id), "model_name": name})
+
+    def withdraw(self, name: str, since: date, market_id: str | None = None) -> None:
+        """Take an entry out of use, if there is one."""
+        entry = {**run_partition(since, market_id), "model_name": name}
+        if self.warehouse.exists(REGISTERED_MODELS, entry):
+            self.enter(literal_rows(self.warehouse.spark, [], _SCHEMA), name, since, market_id)
+
+    def registered_model(
+        self, as_of: date, market_id: str | None = None, disregarding: str | None = None
+    ) -> TreeEnsemble:
+        """The model in use on a date, or the one that would be without that date's entry named ``disregarding``."""
+        scope = scope_of(market_id)
+        models = self.warehouse.read(REGISTERED_MODELS, {"scope": scope}, _REGISTERED_SCHEMA)
+        since, name = F.col("feature_date"), F.col("model_name")
+        eligible = models.where((since < as_of) | (since == as_of) & ~name.eqNullSafe(disregarding))
+        newest = eligible.agg(F.max(F.struct(since, "registered_at", name))).first()[0]
         if newest is None:
             raise LookupError(f"no model for scope {scope} was registered by {as_of}")
-        return TreeEnsemble(models.where(F.col("feature_date") == newest))
+        entry = models.where((since == newest.feature_date) & (name == newest.model_name))
+        return TreeEnsemble(entry, newest.model_name)

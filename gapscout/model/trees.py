@@ -55,19 +55,24 @@ def _goes_left(values: np.ndarray, threshold: float, missing_left: bool) -> np.n
     return ~(values >= threshold) if missing_left else values < threshold
 
 
-def _leaf_reached(nodes: list[tuple], position: int, columns: np.ndarray) -> np.ndarray:
-    feature, threshold, missing_left, left, right, _, _ = nodes[position]
-    if feature == LEAF:
-        return np.int32(position)
-    if_left, if_right = _leaf_reached(nodes, left, columns), _leaf_reached(nodes, right, columns)
-    return if_right + _goes_left(columns[feature], threshold, missing_left) * (if_left - if_right)
+def _leaf_reached(tree: np.recarray, columns: np.ndarray) -> np.ndarray:
+    """Walk all cells down the tree together, so that each meets only the splits on its own path."""
+    is_leaf, cells = tree["feature"] == LEAF, np.arange(columns.shape[1])
+    children = np.where(is_leaf, np.arange(len(tree)), [tree["right"], tree["left"]]).T.ravel()
+    row_starts = np.where(is_leaf, 0, tree["feature"]).astype(np.intp) * len(cells)
+    thresholds, missing_left = tree["threshold"].copy(), tree["missing_left"].copy()
+    at = np.zeros(len(cells), np.intp)
+    while not is_leaf.take(at).all():
+        values = columns.take(row_starts.take(at) + cells)
+        at = children.take(2 * at + ((values < thresholds.take(at)) | np.isnan(values) & missing_left.take(at)))
+    return at
 
 
 def gap_probability(trees: Sequence[np.recarray], columns: np.ndarray) -> np.ndarray:
     """The logistic function of the sum of the leaves that each cell reaches."""
     log_odds = np.zeros(columns.shape[1])
     for tree in trees:
-        log_odds += tree["value"].take(_leaf_reached(tree.tolist(), 0, columns))
+        log_odds += tree["value"].take(_leaf_reached(tree, columns))
     with np.errstate(over="ignore"):
         return 1 / (1 + np.exp(-log_odds))
 

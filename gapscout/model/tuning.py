@@ -12,7 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapscout.catalog import FEATURE_NAMES, GAP_LABEL, GAP_SCORE
-from gapscout.model.boosting import SEED, SETTINGS_SCHEMA, BoostingSettings, fit_boosted_trees, with_probability
+from gapscout.model.boosting import (
+    SEED,
+    SETTINGS_SCHEMA,
+    BoostingSettings,
+    fit_examples,
+    fits_at_once,
+    tree_examples,
+    with_probability,
+)
 from gapscout.model.folds import N_FOLDS, assign_block_folds, split_fold, usable_folds
 from gapscout.model.metrics import METRICS, classification_metrics
 from gapscout.session import run_together
@@ -71,29 +79,36 @@ class Search:
 
 def training_folds(labeled: DataFrame, n_folds: int = N_FOLDS) -> DataFrame:
     """The labelled rows with their fold, stored once for the many fits that read them."""
-    return materialize(assign_block_folds(labeled, n_folds).selectExpr("h3_index", "fold", GAP_LABEL, *FEATURE_NAMES))
+    folded = assign_block_folds(labeled, n_folds)
+    return materialize(folded.selectExpr("h3_index", "market_id", "fold", GAP_LABEL, *FEATURE_NAMES))
 
 
 def held_out_scores(folded: DataFrame, trials: Sequence[BoostingSettings], seed: int = SEED) -> DataFrame:
     """For each trial, the score of every tested cell from a model that never saw the cell's fold.
 
-    One fit is a long chain of short jobs, so several run at once to keep the executors busy.
+    Each fold's training rows are prepared once and cached for all trials. One fit is a long chain of
+    short jobs, so several run at once to keep the executors busy.
     """
     spark = folded.sparkSession
+    folds, rows = usable_folds(folded), folded.count()
+    if not folds:
+        return literal_rows(spark, [], _HELD_OUT_SCHEMA)
+    sides = {fold: split_fold(folded, fold) for fold in folds}
+    examples = {fold: tree_examples(train, rows - folds[fold]).persist() for fold, (train, _) in sides.items()}
 
     def fit_and_score(trial_no: int, settings: BoostingSettings, fold: int) -> str:
-        train, test = split_fold(folded, fold)
-        scored = with_probability(test, fit_boosted_trees(train, settings, seed))
+        scored = with_probability(sides[fold][1], fit_examples(examples[fold], settings, seed))
         path = scratch_path(spark)
         scored.selectExpr(f"{trial_no}L AS trial_no", "fold", "h3_index", GAP_LABEL, GAP_SCORE).write.parquet(path)
         return path
 
-    folds = usable_folds(folded)
-    if not folds:
-        return literal_rows(spark, [], _HELD_OUT_SCHEMA)
     longest_first = sorted(enumerate(trials, 1), key=lambda trial: -trial[1].n_estimators * trial[1].max_depth)
     fits = [partial(fit_and_score, trial_no, settings, fold) for trial_no, settings in longest_first for fold in folds]
-    return spark.read.schema(_HELD_OUT_SCHEMA).parquet(*run_together(spark, fits))
+    try:
+        return spark.read.schema(_HELD_OUT_SCHEMA).parquet(*run_together(spark, fits, fits_at_once(spark, rows)))
+    finally:
+        for prepared in examples.values():
+            prepared.unpersist()
 
 
 def mean_over_folds(fold_metrics: DataFrame) -> DataFrame:

@@ -11,10 +11,10 @@ from gapscout.catalog import GAP_THRESHOLD
 from gapscout.features.grid import neighbour_pairs
 from gapscout.functions.cells import parent_cell
 from gapscout.ingest.geospatial import records_in_cells
-from gapscout.ingest.inventory import tower_sites
+from gapscout.ingest.inventory import current_sectors, tower_sites
 from gapscout.operators.graphs import choose_spaced, connected_components
 from gapscout.operators.skew import Lookup
-from gapscout.operators.spatial import pairs_within
+from gapscout.operators.spatial import CellIndex, pairs_within
 from gapscout.planning.build_list import baseline_predictions, opportunity_score
 from gapscout.planning.scenarios import MACRO_TOWER
 from gapscout.sources.scratch import materialize
@@ -66,8 +66,11 @@ def score_heatmap(
 def map_layers(
     inventory: DataFrame, geo_layers: DataFrame, cells: CellIndex, resolutions: Sequence[int] = ZOOM_RESOLUTIONS
 ) -> DataFrame:
-    """What a map lays over :func:`score_heatmap`: active towers, competitors, residents and roads per hexagon."""
-    towers = cells.on_grid(tower_sites(inventory).where("status = 'active'"), ["tower_id"])
+    """What a map lays over :func:`score_heatmap`: active towers, competitors, residents and roads per hexagon.
+
+    A tower is active if any of its sectors is, and stands where the newest of those does.
+    """
+    towers = cells.on_grid(tower_sites(current_sectors(inventory).where("status = 'active'")), ["tower_id"])
     mapped = records_in_cells(geo_layers, cells, "competitor", "population", "road")
     totals = {
         "towers": "count_if(layer = 'tower')",

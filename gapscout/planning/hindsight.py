@@ -34,7 +34,7 @@ def backtest(
         quantiles={"median_rank": median("rank")},
         aggregates={"sites": "count(*)", "listed_sites": "count(rank)", "top_sites": f"count_if(rank <= {int(top_n)})"},
     )
-    return summary.by(materialize(built.join(ranks, "h3_index", "left")), ["market_id"]).selectExpr(
+    return summary.by(materialize(Lookup(ranks, ["h3_index"]).attach_to(built)), ["market_id"]).selectExpr(
         "market_id", "sites", "listed_sites", "top_sites", "top_sites / sites AS hit_rate", "median_rank"
     )
 
@@ -52,10 +52,10 @@ def planned_site_review(
     ``ranked_low`` or ``unlisted``. ``better_cell`` is the best of the market's top cells within
     ``radius_km``, if that outranks the tower's own.
     """
-    ranks = materialize(best_ranked_cells(build_list))
+    ranks = Lookup(best_ranked_cells(build_list), ["h3_index"])
     planned = CellIndex(grid).on_grid(tower_sites(inventory).where("status = 'planned'"), ["tower_id"])
-    sites = materialize(planned.join(ranks, "h3_index", "left").drop("distance_km"))
-    top_cells = grid.join(ranks.where(F.col("best_rank") <= top_n), "h3_index").selectExpr(
+    sites = materialize(ranks.attach_to(planned).drop("distance_km"))
+    top_cells = grid.join(ranks.table.where(F.col("best_rank") <= top_n), "h3_index").selectExpr(
         "h3_index AS better_cell", "best_rank AS better_rank", "market_id", "latitude", "longitude"
     )
     alternatives = (
@@ -80,8 +80,9 @@ def planned_site_review(
 def drive_test_impact(inventory: DataFrame, mapped: DataFrame, cells: CellIndex, days: int = IMPACT_DAYS) -> DataFrame:
     """Per market, how often drive tests found a gap in the ``days`` before and after a cell's newest launch.
 
-    Revenue takes a year or more to show whether a build worked; this is the early sign. ``mapped``
-    holds map records with their cell.
+    Revenue takes a year or more to show whether a build worked; this is the early sign. Only cells
+    tested on both sides count, each once, so a change cannot come from testing other places afterwards.
+    ``mapped`` holds map records with their cell.
     """
     towers = cells.on_grid(tower_sites(inventory), ["tower_id"])
     launches = Lookup(towers.groupBy("h3_index").agg(F.max("commissioned_date").alias("launched")), ["h3_index"])
@@ -89,14 +90,20 @@ def drive_test_impact(inventory: DataFrame, mapped: DataFrame, cells: CellIndex,
     return (
         launches.attach_to(drive_tests(mapped), "inner")
         .where(F.datediff("observed_date", "launched").between(-days, days - 1))
-        .groupBy("market_id")
+        .groupBy("market_id", "h3_index")
         .agg(
-            F.expr("count(DISTINCT h3_index) AS cells"),
             F.expr(f"count(*) {before} AS tests_before"),
             F.expr(f"count(*) {after} AS tests_after"),
             F.expr(f"avg(double(gap_found)) {before} AS gap_rate_before"),
             F.expr(f"avg(double(gap_found)) {after} AS gap_rate_after"),
         )
+        .where("tests_before > 0 AND tests_after > 0")
+        .groupBy("market_id")
+        .agg(
+            F.count("*").alias("paired_cells"),
+            *[F.sum(name).alias(name) for name in ("tests_before", "tests_after")],
+            *[F.avg(name).alias(name) for name in ("gap_rate_before", "gap_rate_after")],
+        )
         .withColumn("gap_rate_change", F.col("gap_rate_after") - F.col("gap_rate_before"))
     )
 
@@ -141,7 +148,8 @@ def build_signal_impact(
     weak_counts = {f"weak_{side}": f"sum(if({side} < {WEAK_RSRP_DBM}, samples, 0))" for side in sides}
     medians = {f"rsrp_median_{side}": median(side) for side in sides}
     measured = Summary(medians, {**counts, **weak_counts}).of_large_groups(around_launch, launch, weight="samples")
-    return sites.join(measured.where("samples_before > 0 AND samples_after > 0"), launch).selectExpr(
+    on_both_sides = Lookup(measured.where("samples_before > 0 AND samples_after > 0"), launch)
+    return on_both_sides.attach_to(sites, "inner").selectExpr(
         "tower_id",
         *launch,
         *counts,

@@ -5,7 +5,7 @@ Nothing found is an empty DataFrame; an argument out of range raises ``ValueErro
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -59,10 +59,16 @@ def strongest_features(attributions: Column, count: int = TOP_FEATURES) -> Colum
     return F.slice(F.sort_array(weighed), 1, count)["entry"]
 
 
-def gather_attributions(stored_attributions: DataFrame) -> DataFrame:
-    """The stored rows of one run as one array of ``attributions`` per cell, with an entry for each feature."""
+def with_stored_reasons(scores: DataFrame, stored_attributions: DataFrame, count: int = TOP_FEATURES) -> DataFrame:
+    """Add ``top_shap_features`` to cell scores, from the attributions of each score's own date."""
+    run = ["h3_index", "scenario_date"]
     entry = F.struct("feature_name", F.col("shap_value").cast("double").alias("shap_value"))
-    return stored_attributions.groupBy("h3_index").agg(F.collect_list(entry).alias("attributions"))
+    reasons = (
+        stored_attributions.withColumnRenamed("run_date", "scenario_date")
+        .groupBy(*run)
+        .agg(strongest_features(F.collect_list(entry), count).alias("top_shap_features"))
+    )
+    return scores.join(reasons.hint("merge"), run).select(*scores.columns, "top_shap_features")
 
 
 def cell_report(latest_scores: DataFrame, explained: DataFrame, count: int = TOP_FEATURES) -> DataFrame:
@@ -94,6 +100,7 @@ def ranked_list(
     market_id: str | None = None,
     intervention_type: int | None = None,
     min_roi: float | None = None,
+    columns: Sequence[str] = LISTING_COLUMNS,
 ) -> DataFrame:
     """The first ``top_n`` builds of each market in one date's list, after the optional filters.
 
@@ -107,7 +114,7 @@ def ranked_list(
     if min_roi is not None:
         builds = builds.where(F.col("roi_ratio") >= min_roi)
     best = first_rows(builds, ["market_id"], ["roi_rank_in_market", "h3_index", "intervention_type"], top_n)
-    return best.selectExpr(*LISTING_COLUMNS)
+    return best.selectExpr(*columns)
 
 
 def best_builds(builds: DataFrame, top_n: int = 100) -> DataFrame:

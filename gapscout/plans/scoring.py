@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from gapscout.model.ensemble import TreeEnsemble
 from gapscout.model.explanations import explain_cells
+from gapscout.model.registry import scope_of
 from gapscout.operators.spatial import CellIndex
 from gapscout.planning import lookups
 from gapscout.planning.build_list import OPTION_COLUMNS, RANKS, Direction, rank_builds, worthwhile_builds
@@ -53,21 +54,28 @@ def write_scenarios(
     return warehouse.replace_market(SCENARIOS, scenarios, {"scenario_date": run_date}, market_id, _SCENARIO_ORDER)
 
 
+def predict(scenarios: DataFrame, model: TreeEnsemble) -> DataFrame:
+    """The model's gap probability of every scenario, with the time of scoring."""
+    return _stamped(model.score(scenarios, keep=SCENARIO_COLUMNS))
+
+
 def write_predictions(
     scenarios: DataFrame, model: TreeEnsemble, warehouse: Warehouse, run_date: date, market_id: str | None = None
 ) -> DataFrame:
     """Store the model's gap probability of every scenario."""
-    predictions = _stamped(model.score(in_market(scenarios, market_id), keep=SCENARIO_COLUMNS))
+    predictions = predict(in_market(scenarios, market_id), model)
     return warehouse.replace_market(PREDICTIONS, predictions, {"scenario_date": run_date}, market_id)
 
 
 def write_cell_scores(
-    predictions: DataFrame, warehouse: Warehouse, run_date: date, market_id: str | None = None
+    predictions: DataFrame, model: TreeEnsemble, warehouse: Warehouse, run_date: date, market_id: str | None = None
 ) -> DataFrame:
-    """Store each cell's score as it stands, and bring the table of newest scores up to date."""
+    """Store each cell's score as it stands, with the name of the model that gave it."""
     day = {"scenario_date": run_date}
-    scores = warehouse.replace_market(CELL_SCORES, lookups.cell_scores(predictions), day, market_id)
-    return merge_latest_scores(scores, warehouse)
+    named = lookups.cell_scores(predictions).withColumn("model_name", F.lit(model.name))
+    scores = warehouse.replace_market(CELL_SCORES, named, day, market_id)
+    warehouse.mark_complete(CELL_SCORES, day)
+    return scores.drop("model_name")
 
 
 def merge_latest_scores(scores: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -107,7 +115,9 @@ def publish_build_list(
     builds = _stamped(worthwhile_builds(of_run, snapshot, direction))
     if market_id is not None:
         builds = builds.unionByName(warehouse.other_markets(BUILD_LIST, day, market_id, builds.schema))
-    return warehouse.replace(BUILD_LIST, _ranked(builds), day, _LIST_ORDER)
+    published = warehouse.replace(BUILD_LIST, _ranked(builds), day, _LIST_ORDER)
+    warehouse.mark_complete(BUILD_LIST, day)
+    return published
 
 
 def backfill_build_lists(
@@ -115,36 +125,42 @@ def backfill_build_lists(
 ) -> DataFrame:
     """Store the build list of every scored date in one pass, and return the whole history.
 
-    A date's folder appears only when it is complete, so with ``resume`` the stored dates are skipped.
+    With ``resume``, the dates that are marked complete are skipped.
     """
-    predictions = tables.predictions()
-    if resume:
-        stored_dates = map(date.fromisoformat, warehouse.partition_values(BUILD_LIST, "scenario_date"))
-        predictions = predictions.where(~F.col("scenario_date").isin(list(stored_dates)))
-    history = _ranked(_stamped(worthwhile_builds(predictions, tables.snapshot(), direction)))
-    warehouse.replace_partitions(BUILD_LIST, history, ["scenario_date"], _LIST_ORDER)
+    is_open = ~F.col("scenario_date").isin(warehouse.complete_dates(BUILD_LIST, "scenario_date") if resume else [])
+    open_dates = tables.read(PREDICTIONS).where(is_open).select("scenario_date").distinct()
+    days = [row.asDict() for row in open_dates.collect()]
+    history = _ranked(_stamped(worthwhile_builds(tables.predictions().where(is_open), tables.snapshot(), direction)))
+    warehouse.replace_partitions(BUILD_LIST, history, ["scenario_date"], _LIST_ORDER, even_if_empty=days)
+    for day in days:
+        warehouse.mark_complete(BUILD_LIST, day)
     return warehouse.read(BUILD_LIST, schema=history.schema)
 
 
-def export_ranked_list(ranked: DataFrame, warehouse: Warehouse, run_date: date) -> None:
-    """Store a ranked list as headed CSV, for planners' spreadsheets."""
-    by_market = ranked.repartition("market_id")
+def export_ranked_list(ranked: DataFrame, warehouse: Warehouse, run_date: date, market_id: str | None = None) -> None:
+    """Store the ranked list of all markets, or of one, as headed CSV for planners' spreadsheets."""
+    partition = {"scenario_date": run_date, "scope": scope_of(market_id)}
     order = ["market_id", "list_position"]
-    warehouse.replace("exports/ranked_list", by_market, {"scenario_date": run_date}, order, file_format="csv")
+    warehouse.replace("exports/ranked_list", ranked.repartition("market_id"), partition, order, file_format="csv")
 
 
 def answer_requests(
-    requests: DataFrame, grid: DataFrame, snapshot: DataFrame, model: TreeEnsemble, warehouse: Warehouse
+    requests: DataFrame, grid: DataFrame, snapshot: DataFrame, model: TreeEnsemble, warehouse: Warehouse, run_date: date
 ) -> DataFrame:
-    """Store the answers to what-if requests, and the reason for each that has none; return the answers."""
+    """Store the answers to what-if requests, and the reason for each that has none; return these answers.
+
+    Both are filed by date and model. There a request that is asked again is answered afresh, and those
+    of earlier calls stay.
+    """
     placed = materialize(place_requests(requests, CellIndex(grid), buildable_cells(snapshot)))
     refused = placed.where(f"status != '{SUBMITTED}'").selectExpr("request_id", "status AS reason", "h3_index")
-    answer_key = ["request_id", "intervention_type"]
-    answers, _ = run_together(
-        warehouse.spark,
-        [
-            lambda: warehouse.append_new(ANSWERS, point_scenarios(placed, snapshot, model), answer_key),
-            lambda: warehouse.append_new(REFUSALS, refused, ["request_id"]),
-        ],
-    )
-    return answers
+    run = {"run_date": run_date, "model_name": model.name}
+
+    def store(table: str, rows: DataFrame) -> DataFrame:
+        if not warehouse.exists(table, run):
+            return warehouse.replace(table, rows, run)
+        earlier = warehouse.read(table, run, rows.schema).join(placed, "request_id", "left_anti")
+        return warehouse.replace(table, rows.unionByName(earlier), run).join(placed, "request_id", "left_semi")
+
+    writes = [lambda: store(ANSWERS, point_scenarios(placed, snapshot, model)), lambda: store(REFUSALS, refused)]
+    return run_together(warehouse.spark, writes)[0]

@@ -1,48 +1,115 @@
-"""Lookups on what the weekly runs have published. Nothing is recomputed, and filters reach the scan."""
+"""Reading what the weekly runs have published. Lookups recompute nothing, and filters reach the scan."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gapscout.planning import lookups
-from gapscout.planning.build_list import BUILD_LIST_SCHEMA
-from gapscout.plans.scoring import ATTRIBUTION_SCHEMA, ATTRIBUTIONS, BUILD_LIST, LATEST_SCORES
+from gapscout.planning.build_list import BUILD_LIST_SCHEMA, OPTION_COLUMNS, Direction, rank_in_market, worthwhile_builds
+from gapscout.plans.scoring import ATTRIBUTION_SCHEMA, ATTRIBUTIONS, BUILD_LIST, CELL_SCORES
+from gapscout.sources.scratch import materialize
+from gapscout.sources.tables import SourceTables, in_market
 from gapscout.sources.warehouse import Warehouse
 
+_SCORE_SCHEMA = (
+    "h3_index string, market_id string, scenario_date date, model_name string, coverage_opportunity_score double,"
+    " scored_at timestamp"
+)
 
-def _one_run(warehouse: Warehouse, table: str, date_column: str, schema: str, day: date | None = None) -> DataFrame:
-    """A table's rows of one date; by default the newest."""
-    newest = max(warehouse.partition_values(table, date_column), default=None)
-    return warehouse.read(table, {date_column: day or newest}, schema)
 
+def lookup_cells(spark: SparkSession, warehouse_dir: str, *, cells: Sequence[str] | None = None) -> DataFrame:
+    """The newest published score of all or some cells, with the strongest features of that same run.
 
-def published_cells(spark: SparkSession, warehouse_dir: str, *, cells: Sequence[str] | None = None) -> DataFrame:
-    """The published score of all or some cells, with their strongest features in the newest run."""
+    A cell that has no published score has no row.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
-    scores = warehouse.current_version(LATEST_SCORES)
-    if scores is None:
-        raise LookupError(f"no scores have been published in {warehouse_dir}")
-    attributions = _one_run(warehouse, ATTRIBUTIONS, "run_date", ATTRIBUTION_SCHEMA)
-    explained = lookups.gather_attributions(lookups.only_cells(attributions, cells))
-    return lookups.cell_report(lookups.only_cells(scores, cells), explained)
+    days = [{"scenario_date": day} for day in warehouse.complete_dates(CELL_SCORES, "scenario_date")]
+    stored = lookups.only_cells(warehouse.read_partitions(CELL_SCORES, days, _SCORE_SCHEMA), cells)
+    scores = materialize(lookups.latest_cell_score(stored).drop("scored_at"))
+    runs = [{"run_date": day} for day in scores.agg(F.collect_set("scenario_date")).first()[0]]
+    attributions = warehouse.read_partitions(ATTRIBUTIONS, runs, ATTRIBUTION_SCHEMA)
+    return lookups.with_stored_reasons(scores, lookups.only_cells(attributions, cells))
 
 
-def published_list(
+def lookup_list(
     spark: SparkSession,
     warehouse_dir: str,
     *,
-    run_date: date | None = None,
+    as_of: date | None = None,
     market_id: str | None = None,
     top_n: int = 100,
     intervention_type: int | None = None,
     min_roi: float | None = None,
 ) -> DataFrame:
-    """The best builds of a published list, by default the newest, after the optional filters."""
+    """The best builds of the newest published list, or the newest up to ``as_of``, after the optional filters.
+
+    ``previous_rank`` is a build's rank in the list before. An unknown market or an empty warehouse gives
+    no rows.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
-    if not warehouse.exists(BUILD_LIST):
-        raise LookupError(f"no build list has been published in {warehouse_dir}")
-    build_list = _one_run(warehouse, BUILD_LIST, "scenario_date", BUILD_LIST_SCHEMA, run_date)
-    return lookups.ranked_list(build_list, top_n, market_id, intervention_type, min_roi)
+    dates = [day for day in warehouse.complete_dates(BUILD_LIST, "scenario_date") if day <= (as_of or day)]
+    build = ["market_id", "h3_index", "intervention_type"]
+    shown = [*lookups.LISTING_COLUMNS[:2], "scenario_date", *lookups.LISTING_COLUMNS[2:]]
+    newest = stored_builds(warehouse, dates[-1:])
+    best = lookups.ranked_list(newest, top_n, market_id, intervention_type, min_roi, [*shown, "intervention_type"])
+    before = in_market(stored_builds(warehouse, dates[-2:-1]), market_id)
+    ranks = before.selectExpr(*build, "roi_rank_in_market AS previous_rank")
+    return best.join(ranks, build, "left").select(*shown, "previous_rank")
+
+
+def stored_builds(warehouse: Warehouse, dates: Iterable[date]) -> DataFrame:
+    """The rows of those dates' lists that are completely published."""
+    days = [{"scenario_date": day} for day in sorted(set(dates))]
+    complete = [day for day in days if warehouse.is_complete(BUILD_LIST, day)]
+    return warehouse.read_partitions(BUILD_LIST, complete, BUILD_LIST_SCHEMA)
+
+
+@dataclass(frozen=True)
+class BuildLists:
+    """The build lists that reports and monitors describe.
+
+    A date's list is the one published in the first folder that has one. Other dates are worked out from
+    their predictions, in the direction of the lists published beside them so that they compare, or else
+    as ``unpublished`` says. Given a ``direction``, all dates are worked out afresh.
+    """
+
+    tables: SourceTables
+    direction: Direction | None = None
+    unpublished: Direction = Direction.SCORE_INCREASE
+
+    def builds(self, *dates: date) -> DataFrame:
+        """The unranked rows of the given dates, or of all dates."""
+        published = self._published(dates)
+        parts = [rows.select(*OPTION_COLUMNS) for rows in published.values()]
+        if not dates or set(dates) - set(published):
+            predictions = self.tables.predictions(*dates).where(~F.col("scenario_date").isin(list(published)))
+            parts.append(worthwhile_builds(predictions, self.tables.snapshot(*dates), self.direction_of(*dates)))
+        return reduce(DataFrame.union, parts)
+
+    def ranked(self, day: date) -> DataFrame:
+        """One date's rows with their ``roi_rank_in_market``."""
+        published = self._published([day])
+        return published[day] if published else rank_in_market(self.builds(day))
+
+    def direction_of(self, *dates: date) -> Direction:
+        """The direction that was asked for, or else that of the newest published list of the dates."""
+        for _, rows in sorted(self._published(dates).items(), reverse=True):
+            if build := rows.first():
+                rises = build.coverage_opportunity_score > build.baseline_score
+                return Direction.SCORE_INCREASE if rises else Direction.GAP_REDUCTION
+        return self.direction or self.unpublished
+
+    def _published(self, dates: Sequence[date]) -> dict[date, DataFrame]:
+        folders = [] if self.direction else reversed(self.tables.folders)
+        return {
+            day: stored_builds(warehouse, [day])
+            for warehouse in (Warehouse(self.tables.spark, folder) for folder in folders)
+            for day in warehouse.complete_dates(BUILD_LIST, "scenario_date")
+            if day in dates or not dates
+        }

@@ -3,15 +3,23 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gapscout.features.grid import market_grid
-from gapscout.features.snapshot import build_snapshot, null_shares
+from gapscout.features.radio import FURTHER_PERCENTILES
+from gapscout.features.snapshot import LAYERS_IN_CELLS, SnapshotInputs, assemble_snapshot, build_snapshot, null_shares
+from gapscout.functions.clock import midnight_sql
+from gapscout.ingest import inventory
+from gapscout.plans import ingestion
 from gapscout.quality.gates import completeness_gate
 from gapscout.session import run_together
+from gapscout.sources.scratch import materialize
 from gapscout.sources.tables import SourceTables
 from gapscout.sources.warehouse import Warehouse
+from gapscout.streaming.telemetry import catch_up, start_archive, start_dead_letters
 
 MARKET_GRID = "market_grid"
 SNAPSHOTS = "feature_snapshots"
@@ -24,8 +32,46 @@ def write_market_grid(markets: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 def write_snapshot(tables: SourceTables, warehouse: Warehouse, feature_date: date) -> DataFrame:
     """Build and store one date's snapshot, with reports on its null shares and its completeness."""
+    return _store(build_snapshot(tables, feature_date), warehouse, feature_date)
+
+
+def write_curated_snapshot(tables: SourceTables, warehouse: Warehouse, feature_date: date) -> DataFrame:
+    """Load what the four domains have delivered, then build and store the snapshot from the curated tables.
+
+    Customers reach the features only as the stored totals per cell.
+    """
+    grid, start = tables.read("grid_cells"), midnight_sql(feature_date)
+
+    def sectors() -> DataFrame:
+        exported_before = F.col("export_date") < feature_date
+        loaded = ingestion.load_inventory(tables.read("inventory_lines").where(exported_before), warehouse)
+        history = tables.read("network_inventory").where(f"ingested_at < {start}")
+        merged = inventory.merge_sector_records(
+            inventory.initial_sector_table(history), loaded.curated.where(exported_before)
+        )
+        return materialize(merged.where("status = 'active'"))
+
+    def customer_totals() -> DataFrame:
+        accounts = tables.read("subscriber_records").where(f"updated_at < {start}")
+        stored = ingestion.load_customers(accounts, grid, warehouse, feature_date).curated
+        totals = stored.where(F.col("load_date") == feature_date).join(grid.select("h3_index", "area_km2"), "h3_index")
+        active, in_cents = F.expr("subscribers - churned_subscribers"), F.round("monthly_revenue_usd", 2)
+        return totals.withColumns({"billed_subscribers": active, "monthly_revenue_usd": in_cents})
+
+    def map_records() -> DataFrame:
+        return ingestion.load_geospatial(tables.read("geo_layers"), grid, warehouse).curated
+
+    streams = [partial(catch_up, job, tables, warehouse) for job in (start_archive, start_dead_letters)]
+    live, totals, layers, *_ = run_together(warehouse.spark, [sectors, customer_totals, map_records, *streams])
+    mapped = layers.where(F.col("layer").isin(*LAYERS_IN_CELLS) & F.isnotnull("h3_index"))
+    samples, earlier = tables.behind(warehouse.root).read("rf_samples"), tables.read(SNAPSHOTS)
+    inputs = SnapshotInputs(grid, live, samples, layers, earlier, lambda: mapped, lambda: totals)
+    return _store(assemble_snapshot(inputs, feature_date, FURTHER_PERCENTILES), warehouse, feature_date)
+
+
+def _store(rows: DataFrame, warehouse: Warehouse, feature_date: date) -> DataFrame:
     day = {"feature_date": feature_date}
-    snapshot = warehouse.replace(SNAPSHOTS, build_snapshot(tables, feature_date), day, order_by=["h3_index"])
+    snapshot = warehouse.replace(SNAPSHOTS, rows, day, order_by=["h3_index"])
     run_together(
         warehouse.spark,
         [

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import asdict, dataclass
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from gapscout.model.folds import N_FOLDS, fold_report, labeled_rows
 from gapscout.model.metrics import METRICS, MIN_RECALL
 from gapscout.model.registry import ModelRegistry, run_partition
 from gapscout.model.tuning import N_TRIALS, Search, SearchSpace, mean_over_folds, training_folds, tune_model
+from gapscout.operators.skew import Lookup
 from gapscout.session import run_together
 from gapscout.sources.literals import literal_rows
 from gapscout.sources.scratch import materialize
@@ -53,6 +55,7 @@ class TrainedModel:
     """A saved model as reloaded from the warehouse, with what cross-validation found."""
 
     model: TreeEnsemble
+    folded: DataFrame
     held_out: DataFrame
     is_promotable: bool
 
@@ -72,10 +75,10 @@ def export_training_set(
 
 
 def search_settings(
-    labeled: DataFrame, warehouse: Warehouse, feature_date: date, market_id: str | None, options: TrainingOptions
+    folded: DataFrame, warehouse: Warehouse, feature_date: date, market_id: str | None, options: TrainingOptions
 ) -> Search:
     """Tune the gap model and store all trials, the best one marked."""
-    search = tune_model(training_folds(labeled, options.n_folds), options.n_trials, options.space, options.seed)
+    search = tune_model(folded, options.n_trials, options.space, options.seed)
     warehouse.replace(TUNING_TRIALS, search.trials.coalesce(1), run_partition(feature_date, market_id))
     return search
 
@@ -96,7 +99,8 @@ def train_gap_model(
     partition = run_partition(feature_date, market_id)
     labeled = export_training_set(tables, warehouse, feature_date, market_id)
     summary = warehouse.write_report("folds", fold_report(labeled, options.n_folds), partition).first()
-    search = search_settings(labeled, warehouse, feature_date, market_id, options)
+    folded = training_folds(labeled, options.n_folds)
+    search = search_settings(folded, warehouse, feature_date, market_id, options)
     if summary is not None:
         fitted = fit_boosted_trees(labeled, search.best, options.seed)
         registry.save_model(as_model_table(spark, fitted), feature_date, market_id)
@@ -122,7 +126,7 @@ def train_gap_model(
     warehouse.write_report("recall", run.selectExpr(*METRICS, "min_recall", "is_promotable AS passed"), partition)
     if summary is None:
         return None
-    return TrainedModel(registry.load_model(feature_date, market_id), search.held_out, is_promotable)
+    return TrainedModel(registry.load_model(feature_date, market_id), folded, search.held_out, is_promotable)
 
 
 def train_market_models(
@@ -137,6 +141,7 @@ def train_market_models(
     snapshot = materialize(tables.snapshot(feature_date))
     labeled = labeled_rows(snapshot)
     markets = materialize(market_models.markets_with_enough_labels(snapshot))
+    other_cells = Lookup(markets, ["market_id"]).attach_to(snapshot, "left_anti")
 
     def with_own_models() -> DataFrame:
         fitted = market_models.fit_market_models(labeled, markets, settings, seed)
@@ -147,11 +152,12 @@ def train_market_models(
     def with_shared_model() -> DataFrame:
         fitted = as_model_table(spark, fit_boosted_trees(labeled, settings, seed))
         saved = TreeEnsemble(warehouse.replace(SHARED_MARKET_MODEL, fitted, day))
-        scored = saved.score(snapshot.join(markets, "market_id", "left_anti"), keep=_CELL_COLUMNS)
+        scored = saved.score(other_cells, keep=_CELL_COLUMNS)
         return scored.selectExpr("*", "'all' AS model_scope", f"{labeled.count()}L AS training_cells")
 
-    own, shared = run_together(spark, [with_own_models, with_shared_model])
-    return own.unionByName(shared).select(*_CELL_COLUMNS, "model_scope", "training_cells", GAP_SCORE)
+    fits = [with_own_models] if other_cells.isEmpty() else [with_own_models, with_shared_model]
+    scores = reduce(DataFrame.unionByName, run_together(spark, fits))
+    return scores.select(*_CELL_COLUMNS, "model_scope", "training_cells", GAP_SCORE)
 
 
 def train_uplift_model(tables: SourceTables, warehouse: Warehouse, feature_date: date, seed: int = SEED) -> DataFrame:
@@ -180,6 +186,11 @@ def audit_saved_models(
     """Compare the saved models on a date's labels, and append the decision to the audit table."""
     labeled = labeled_rows(tables.snapshot(feature_date))
     decision = materialize(comparison.champion_challenger(labeled, tables.read("model_trees"), min_recall))
+    record_decision(decision, warehouse, feature_date)
+    return decision
+
+
+def record_decision(decision: DataFrame, warehouse: Warehouse, feature_date: date) -> None:
+    """Append a comparison of models to the audit table."""
     stamps = {"feature_date": F.lit(feature_date), "decided_at": F.current_timestamp()}
     warehouse.append(MODEL_AUDIT, decision.withColumns(stamps))
-    return decision

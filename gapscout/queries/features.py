@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gapscout import catalog
-from gapscout.features import demand, grid, labels, proximity, terrain, zones
+from gapscout.features import demand, grid, labels, proximity, simulation, terrain, zones
+from gapscout.features.simulation import Propagation
 from gapscout.ingest.geospatial import records_in_cells
 from gapscout.ingest.inventory import live_sectors
 from gapscout.operators.spatial import CellIndex
@@ -141,6 +142,38 @@ def feature_snapshot_job(
     return stored.drop("created_at")
 
 
+def curated_snapshot_job(
+    spark: SparkSession, data_dir: str, *, feature_date: date = RUN_DATE + timedelta(days=1), out: str | None = None
+) -> DataFrame:
+    """Load the new deliveries of all four domains, then build and store a date's features from the curated tables.
+
+    This is the production path. New exports and messages are added to the earlier inventory and samples,
+    rejects become dead letters, and no feature step reads a customer's record. Loading the same
+    deliveries again changes nothing. The result has three further signal percentiles, and no labels.
+    """
+    stored = snapshots.write_curated_snapshot(SourceTables(spark, data_dir), warehouse_at(spark, out), feature_date)
+    return stored.drop(catalog.GAP_LABEL, "roi_label_usd", "created_at")
+
+
+def simulation_features(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    feature_date: date = REBUILD_DATE,
+    dbm_at_one_km: float = Propagation.dbm_at_one_km,
+    loss_per_decade_db: float = Propagation.loss_per_decade_db,
+) -> DataFrame:
+    """For a new tower in each cell: its coverage radius, the people it would add, and the interference it would cause.
+
+    A first estimate from distance and density tier alone, for cells that radio planners have not studied.
+    """
+    tables = SourceTables(spark, data_dir)
+    sectors = live_sectors(tables.read("network_inventory"), feature_date)
+    cells, markets, layers = map(tables.read, ("grid_cells", "markets", "geo_layers"))
+    model = Propagation(dbm_at_one_km, loss_per_decade_db)
+    return simulation.simulation_features(cells, markets, sectors, layers, model)
+
+
 def feature_matrix(spark: SparkSession, data_dir: str, *, feature_date: date = RUN_DATE) -> DataFrame:
     """Each cell's features as the ordered vector that training and scoring both use.
 

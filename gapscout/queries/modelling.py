@@ -15,8 +15,9 @@ from gapscout.model.ensemble import TreeEnsemble
 from gapscout.model.folds import N_FOLDS, labeled_rows
 from gapscout.model.metrics import MIN_RECALL
 from gapscout.model.tuning import SearchSpace
-from gapscout.planning.build_list import rank_in_market, worthwhile_builds
-from gapscout.plans import scoring, training
+from gapscout.planning.build_list import Direction
+from gapscout.plans import promotion, scoring, training
+from gapscout.plans.serving import BuildLists
 from gapscout.plans.training import TrainingOptions
 from gapscout.queries.defaults import LAST_RUN_DATE, RUN_DATE, saved_model, warehouse_at
 from gapscout.sources.scratch import materialize
@@ -131,8 +132,8 @@ def tune_gap_model(
     line defaults to the full search of 50 trials with 200 to 1,000 trees.
     """
     options = TrainingOptions(n_trials=n_trials, space=SearchSpace(n_estimators=(min_trees, max_trees)))
-    labeled = _labeled(spark, data_dir, feature_date)
-    search = training.search_settings(labeled, warehouse_at(spark, out), feature_date, None, options)
+    folded = tuning.training_folds(_labeled(spark, data_dir, feature_date))
+    search = training.search_settings(folded, warehouse_at(spark, out), feature_date, None, options)
     return search.trials.drop("min_leaf_rows", "min_gain")
 
 
@@ -208,6 +209,23 @@ def champion_challenger(
     return training.audit_saved_models(tables, warehouse, feature_date, min_recall)
 
 
+def model_promotion_job(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    feature_date: date = RUN_DATE,
+    min_recall: float = MIN_RECALL,
+    out: str | None = None,
+) -> DataFrame:
+    """Train a candidate, hold it against the registered model in a region it has not seen, and register the winner.
+
+    ``out`` holds the registry, which starts with the saved champion. Metrics by tier, leakage across the
+    region's border and a backtest are stored first. ``served_score`` comes from the model that is
+    registered afterwards.
+    """
+    return promotion.promote_model(SourceTables(spark, data_dir), warehouse_at(spark, out), feature_date, min_recall)
+
+
 def ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each past run's scores put gaps above other cells: ROC AUC and average precision.
 
@@ -273,7 +291,13 @@ def feature_importance(
 
 
 def top_attributions(
-    spark: SparkSession, data_dir: str, *, run_date: date = LAST_RUN_DATE, model: str = CHAMPION, max_rank: int = 100
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_date: date = LAST_RUN_DATE,
+    model: str = CHAMPION,
+    max_rank: int = 100,
+    direction: Direction | None = None,
 ) -> DataFrame:
     """The ten features behind the score of each cell near the top of its market's build list.
 
@@ -282,5 +306,5 @@ def top_attributions(
     tables = SourceTables(spark, data_dir)
     snapshot = tables.snapshot(run_date)
     ensemble = TreeEnsemble.named(tables.read("model_trees"), model)
-    ranked = rank_in_market(worthwhile_builds(tables.predictions(run_date), snapshot))
+    ranked = BuildLists(tables, direction).ranked(run_date)
     return explanations.explain_best_cells(ranked, snapshot, ensemble, max_rank)

@@ -1,4 +1,8 @@
-"""Scenarios, the ranked build list, and the lookups and reports that are made from it."""
+"""Scenarios, the ranked build list, and the lookups and reports that are made from it.
+
+A report describes the list that was published for its date in one of the input folders. Where there is
+none, or a ``direction`` is given, the list is worked out from the stored predictions.
+"""
 
 from __future__ import annotations
 
@@ -15,10 +19,11 @@ from gapscout.model.ensemble import TreeEnsemble
 from gapscout.model.explanations import attribution_lists
 from gapscout.operators.spatial import CellIndex
 from gapscout.operators.versions import earliest
-from gapscout.planning import coverage_map, hindsight, lookups, portfolio, requests
-from gapscout.planning.build_list import Direction, build_list, price_scenarios, rank_in_market, worthwhile_builds
+from gapscout.planning import churn, coverage_map, hindsight, lookups, portfolio, requests
+from gapscout.planning.build_list import Direction, build_list, price_scenarios
 from gapscout.planning.scenarios import SMALL_CELL, scenario_features
 from gapscout.plans import scoring
+from gapscout.plans.serving import BuildLists
 from gapscout.queries.defaults import LAST_RUN_DATE, RUN_DATE, YEAR_AGO_DATE, saved_model, warehouse_at
 from gapscout.sources.scratch import materialize
 from gapscout.sources.tables import PREDICTION_KEY, SourceTables, in_market
@@ -32,6 +37,10 @@ def _run(spark: SparkSession, data_dir: str, run_date: date) -> tuple[DataFrame,
     return tables.predictions(run_date), tables.snapshot(run_date)
 
 
+def _lists(spark: SparkSession, data_dir: str, direction: Direction | None) -> BuildLists:
+    return BuildLists(SourceTables(spark, data_dir), direction)
+
+
 def scenario_features_job(
     spark: SparkSession,
     data_dir: str,
@@ -91,13 +100,18 @@ def build_list_gap_reduction(spark: SparkSession, data_dir: str, *, run_date: da
 
 
 def build_list_backfill(
-    spark: SparkSession, data_dir: str, *, resume: bool = False, out: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    direction: Direction = Direction.SCORE_INCREASE,
+    resume: bool = False,
+    out: str | None = None,
 ) -> DataFrame:
     """Publish the build list of every date that has predictions; ``resume`` skips those already stored.
 
     Drift checks and backtests need the older lists. Dates are priced and ranked apart from each other.
     """
-    history = scoring.backfill_build_lists(SourceTables(spark, data_dir), warehouse_at(spark, out), resume=resume)
+    history = scoring.backfill_build_lists(SourceTables(spark, data_dir), warehouse_at(spark, out), direction, resume)
     return history.drop("scored_at")
 
 
@@ -107,21 +121,24 @@ def build_list_market_rerun(
     *,
     run_date: date = LAST_RUN_DATE,
     market_id: str | None = None,
+    direction: Direction | None = None,
     out: str | None = None,
 ) -> DataFrame:
     """Merge one market's corrected predictions into a published list; by default the largest market's.
 
     If the date has no list yet, one is first published from the predictions as they first came in.
+    Unless a ``direction`` is given, the market is priced like the list that it joins.
     """
     tables, warehouse = SourceTables(spark, data_dir), warehouse_at(spark, out)
     corrected, snapshot = _run(spark, data_dir, run_date)
-    if not warehouse.exists(scoring.BUILD_LIST, {"scenario_date": run_date}):
+    direction = _lists(spark, warehouse.root, direction).direction_of(run_date)
+    if not warehouse.is_complete(scoring.BUILD_LIST, {"scenario_date": run_date}):
         first_versions = earliest(tables.read("scenario_predictions"), PREDICTION_KEY, "scored_at")
-        scoring.publish_build_list(first_versions, snapshot, warehouse, run_date)
+        scoring.publish_build_list(first_versions, snapshot, warehouse, run_date, direction=direction)
     if market_id is None:
         sizes = corrected.groupBy("market_id").count()
         market_id = sizes.selectExpr("min_by(market_id, struct(-count, market_id))").first()[0]
-    merged = scoring.publish_build_list(corrected, snapshot, warehouse, run_date, market_id)
+    merged = scoring.publish_build_list(corrected, snapshot, warehouse, run_date, market_id, direction)
     return merged.drop("scored_at").withColumn("was_rerun", F.col("market_id").eqNullSafe(market_id))
 
 
@@ -132,15 +149,16 @@ def ranked_list(
     run_date: date = LAST_RUN_DATE,
     top_n: int = 100,
     market_id: str | None = None,
+    direction: Direction | None = None,
     out: str | None = None,
 ) -> DataFrame:
     """The builds with the best return in each market, or in one; also exported as CSV.
 
     ``top_n`` may be 1 to 1,000. Ties at the limit are cut by cell and type, so the list is repeatable.
     """
-    predictions, snapshot = _run(spark, data_dir, run_date)
-    best = materialize(lookups.best_builds(worthwhile_builds(in_market(predictions, market_id), snapshot), top_n))
-    scoring.export_ranked_list(best, warehouse_at(spark, out), run_date)
+    builds = in_market(_lists(spark, data_dir, direction).builds(run_date), market_id)
+    best = materialize(lookups.best_builds(builds, top_n))
+    scoring.export_ranked_list(best, warehouse_at(spark, out), run_date, market_id)
     return best
 
 
@@ -152,12 +170,13 @@ def ranked_list_filtered(
     top_n: int = 25,
     intervention_type: int | None = SMALL_CELL.type,
     min_roi: float | None = 0.25,
+    direction: Direction | None = None,
 ) -> DataFrame:
     """Each market's best builds of one type that reach a minimum return; ``None`` lifts either filter.
 
     Filters apply before the limit, and ranks stay those of the market's whole list.
     """
-    ranked = rank_in_market(worthwhile_builds(*_run(spark, data_dir, run_date)))
+    ranked = _lists(spark, data_dir, direction).ranked(run_date)
     return lookups.ranked_list(ranked, top_n, intervention_type=intervention_type, min_roi=min_roi)
 
 
@@ -202,7 +221,7 @@ def what_if_job(
     tables, warehouse = SourceTables(spark, data_dir), warehouse_at(spark, out)
     asked, grid = tables.read("scenario_requests"), tables.read("grid_cells")
     ensemble = saved_model(tables, warehouse, model, run_date)
-    return scoring.answer_requests(asked, grid, tables.snapshot(run_date), ensemble, warehouse)
+    return scoring.answer_requests(asked, grid, tables.snapshot(run_date), ensemble, warehouse, run_date)
 
 
 def recommendation_cards(
@@ -238,36 +257,49 @@ def request_status_stream(
     return warehouse.read(REQUEST_STATUS, schema=REQUEST_STATUS_SCHEMA)
 
 
-def scenario_comparison(spark: SparkSession, data_dir: str, *, run_date: date = LAST_RUN_DATE) -> DataFrame:
+def scenario_comparison(
+    spark: SparkSession, data_dir: str, *, run_date: date = LAST_RUN_DATE, direction: Direction | None = None
+) -> DataFrame:
     """The four builds side by side for each cell, with a recommendation.
 
     Unlike the build list it also shows builds that do not help. The one recommended has the best return
     among those that do.
     """
-    return portfolio.scenario_comparison(price_scenarios(*_run(spark, data_dir, run_date)))
+    direction = _lists(spark, data_dir, direction).direction_of(run_date)
+    return portfolio.scenario_comparison(price_scenarios(*_run(spark, data_dir, run_date), direction))
 
 
 def capex_frontier(
-    spark: SparkSession, data_dir: str, *, run_date: date = LAST_RUN_DATE, budget_usd: float | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_date: date = LAST_RUN_DATE,
+    budget_usd: float | None = None,
+    direction: Direction | None = None,
 ) -> DataFrame:
     """Cumulative cost and revenue down the national list, and how far a budget reaches.
 
     Each cell enters with its best build. Funding stops at the first build that does not fit; without
     ``budget_usd``, the budget is a tenth of the whole list's cost.
     """
-    return portfolio.capex_frontier(worthwhile_builds(*_run(spark, data_dir, run_date)), budget_usd)
+    return portfolio.capex_frontier(_lists(spark, data_dir, direction).builds(run_date), budget_usd)
 
 
 def executive_kpis(
-    spark: SparkSession, data_dir: str, *, run_date: date = LAST_RUN_DATE, out: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_date: date = LAST_RUN_DATE,
+    direction: Direction | None = None,
+    out: str | None = None,
 ) -> DataFrame:
     """Store a run's headline figures on coverage, churn and capital, from market level up to the total.
 
     Each cell counts with its best build only, so that alternatives for one place are not added up.
     """
     predictions, snapshot = _run(spark, data_dir, run_date)
-    markets = SourceTables(spark, data_dir).read("markets")
-    kpis = portfolio.executive_kpis(predictions, snapshot, worthwhile_builds(predictions, snapshot), markets)
+    builds, markets = _lists(spark, data_dir, direction).builds(run_date), SourceTables(spark, data_dir).read("markets")
+    kpis = portfolio.executive_kpis(predictions, snapshot, builds, markets)
     return warehouse_at(spark, out).replace("executive_kpis", kpis, {"scenario_date": run_date})
 
 
@@ -304,25 +336,32 @@ def spaced_site_selection(
     *,
     run_date: date = LAST_RUN_DATE,
     spacing_km: float = coverage_map.TOWER_SPACING_KM,
+    direction: Direction | None = None,
 ) -> DataFrame:
     """Which listed macro towers to build so that none overlap, and which of them serves each of the rest.
 
     Adjoining cells rank alike, so the plain list would put several towers into one gap. Sites are taken
     in order of return unless a chosen one is within ``spacing_km``.
     """
-    builds = worthwhile_builds(*_run(spark, data_dir, run_date))
+    builds = _lists(spark, data_dir, direction).builds(run_date)
     return coverage_map.spaced_site_selection(builds, SourceTables(spark, data_dir).read("grid_cells"), spacing_km)
 
 
 def backtest_builds(
-    spark: SparkSession, data_dir: str, *, list_date: date = YEAR_AGO_DATE, top_n: int = 100, out: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    list_date: date = YEAR_AGO_DATE,
+    top_n: int = 100,
+    direction: Direction | None = None,
+    out: str | None = None,
 ) -> DataFrame:
     """Store how an old build list ranked the sites that were in fact built in the year after it.
 
     ``hit_rate`` is the share of a market's new sites whose cell ranked up to ``top_n``.
     """
     tables = SourceTables(spark, data_dir)
-    old_list = rank_in_market(worthwhile_builds(*_run(spark, data_dir, list_date)))
+    old_list = BuildLists(tables, direction).ranked(list_date)
     cells = CellIndex(tables.read("grid_cells"))
     report = hindsight.backtest(old_list, tables.read("network_inventory"), cells, list_date, top_n)
     return warehouse_at(spark, out).write_report("backtest", report, {"list_date": list_date})
@@ -335,13 +374,15 @@ def planned_site_review(
     run_date: date = LAST_RUN_DATE,
     top_n: int = 100,
     radius_km: float = hindsight.ALTERNATIVE_RADIUS_KM,
+    direction: Direction | None = None,
 ) -> DataFrame:
     """Where planners follow the build list and where they override it, with a better cell nearby if there is one.
 
-    Covers the towers that the inventory lists as planned, while their position can still change.
+    Covers the towers that the inventory lists as planned, while their position can still change. Without
+    a published list, they are held against the builds that make a gap less likely.
     """
     tables = SourceTables(spark, data_dir)
-    ranked = rank_in_market(worthwhile_builds(*_run(spark, data_dir, run_date)))
+    ranked = BuildLists(tables, direction, unpublished=Direction.GAP_REDUCTION).ranked(run_date)
     inventory, grid = tables.read("network_inventory"), tables.read("grid_cells")
     return hindsight.planned_site_review(ranked, inventory, grid, top_n, radius_km)
 
@@ -349,7 +390,8 @@ def planned_site_review(
 def drive_test_impact(spark: SparkSession, data_dir: str, *, days: int = hindsight.IMPACT_DAYS) -> DataFrame:
     """Whether drive tests find fewer gaps after a cell gets a new site, market by market.
 
-    Compares the ``days`` before and after each cell's newest launch.
+    Compares the ``days`` before and after each cell's newest launch, over the cells that were tested
+    on both sides. Each cell counts once, however often it was tested.
     """
     tables = SourceTables(spark, data_dir)
     cells = CellIndex(tables.read("grid_cells"))
@@ -365,3 +407,22 @@ def build_signal_impact(spark: SparkSession, data_dir: str, *, days: int = hinds
     tables = SourceTables(spark, data_dir)
     cells = CellIndex(tables.read("grid_cells"))
     return hindsight.build_signal_impact(tables.read("network_inventory"), tables.read("rf_samples"), cells, days)
+
+
+def build_churn_impact(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: date = RUN_DATE,
+    days: int = hindsight.IMPACT_DAYS,
+    radius_km: float = churn.AREA_RADIUS_KM,
+    out: str | None = None,
+) -> DataFrame:
+    """Store how churn changed around each new site after it went live, beside the change in its whole market.
+
+    The market's change shows what would have happened anyway. The report holds only counts and rates.
+    """
+    tables = SourceTables(spark, data_dir)
+    sources = [tables.read(table) for table in ("network_inventory", "subscriber_records", "grid_cells")]
+    report = churn.build_churn_impact(*sources, as_of, days, radius_km)
+    return warehouse_at(spark, out).replace("build_churn_impact", report, {"as_of_date": as_of})

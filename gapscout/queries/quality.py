@@ -1,4 +1,8 @@
-"""Gates, audits and drift monitoring."""
+"""Gates, audits and drift monitoring.
+
+Checks of a build list look at the one that was published for its date in one of the input folders.
+Where there is none, or a ``direction`` is given, the list is worked out from the stored predictions.
+"""
 
 from __future__ import annotations
 
@@ -10,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from gapscout.catalog import check_feature_schema
 from gapscout.ingest import customers, geospatial, inventory, telemetry
 from gapscout.operators.spatial import CellIndex
-from gapscout.planning.build_list import worthwhile_builds
+from gapscout.planning.build_list import Direction
 from gapscout.planning.lookups import cell_scores
-from gapscout.planning.scenarios import BASELINE, MACRO_TOWER
 from gapscout.plans.monitoring import monitor_drift
+from gapscout.plans.serving import BuildLists
 from gapscout.quality import audits, drift, gates
 from gapscout.queries.defaults import LAST_RUN_DATE, NEXT_RUN_DATE, REBUILD_DATE, RUN_DATE, snapshot_dates, warehouse_at
 from gapscout.sources.scratch import materialize
@@ -22,11 +26,6 @@ from gapscout.sources.tables import SourceTables
 REQUIRED_FEATURES = ("dist_nearest_tower_km", "pop_density_per_km2", "rsrp_median_dbm")
 
 
-def _macro_tower_builds(tables: SourceTables, *dates: date) -> DataFrame:
-    predictions = tables.predictions(*dates).where(f"intervention_type IN ({BASELINE.type}, {MACRO_TOWER.type})")
-    return worthwhile_builds(predictions, tables.snapshot(*dates))
-
-
 def freshness_gate(
     spark: SparkSession, data_dir: str, *, as_of_dates: Sequence[date] = (RUN_DATE, NEXT_RUN_DATE)
 ) -> DataFrame:
@@ -51,14 +50,20 @@ def completeness_gate(
     return report
 
 
-def output_gate(spark: SparkSession, data_dir: str, *, expected_dates: Sequence[date] = (RUN_DATE,)) -> DataFrame:
+def output_gate(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    expected_dates: Sequence[date] = (RUN_DATE,),
+    direction: Direction | None = None,
+) -> DataFrame:
     """Whether each run's build list is long enough to be plausible.
 
     A list of 1,000 rows or fewer usually means that a step upstream lost data.
     """
     tables = SourceTables(spark, data_dir)
     run_dates = tables.read("scenario_predictions").selectExpr("collect_set(scenario_date)").first()[0]
-    return gates.output_gate(worthwhile_builds(tables.predictions(), tables.snapshot()), [*run_dates, *expected_dates])
+    return gates.output_gate(BuildLists(tables, direction).builds(), [*run_dates, *expected_dates])
 
 
 def validate_features(spark: SparkSession, data_dir: str, *, required: Sequence[str] = REQUIRED_FEATURES) -> DataFrame:
@@ -153,24 +158,30 @@ def feature_drift(
     return drift.feature_drift(SourceTables(spark, data_dir).snapshot(*dates), *dates)
 
 
-def score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_distribution(spark: SparkSession, data_dir: str, *, direction: Direction | None = None) -> DataFrame:
     """The spread of listed macro-tower scores in each market and run.
 
     One build type is used so that each cell counts once. Percentiles are approximate; the rest is
     exact.
     """
-    return drift.score_distribution(drift.macro_tower_scores(_macro_tower_builds(SourceTables(spark, data_dir))))
+    builds = BuildLists(SourceTables(spark, data_dir), direction).builds()
+    return drift.score_distribution(drift.macro_tower_scores(builds))
 
 
 def score_drift(
-    spark: SparkSession, data_dir: str, *, run_date: date = LAST_RUN_DATE, baseline_date: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_date: date = LAST_RUN_DATE,
+    baseline_date: date | None = None,
+    direction: Direction | None = None,
 ) -> DataFrame:
     """How each market's mean macro-tower score moved since the baseline, by default four weeks earlier.
 
     A move of more than ten points raises an alert. A market without a baseline raises none.
     """
     dates = run_date, baseline_date or run_date - drift.BASELINE_AGE
-    builds = _macro_tower_builds(SourceTables(spark, data_dir), *dates)
+    builds = BuildLists(SourceTables(spark, data_dir), direction).builds(*dates)
     return drift.score_drift(drift.macro_tower_scores(builds), *dates)
 
 
@@ -191,13 +202,15 @@ def drift_monitor_job(
     *,
     run_date: date = LAST_RUN_DATE,
     baseline_date: date | None = None,
+    direction: Direction | None = None,
     out: str | None = None,
 ) -> DataFrame:
     """Publish a run's score and feature metrics, and store an alert for every market that drifted.
 
     Meant to follow every weekly run: labels arrive months later, so drifting scores are the first sign
-    of a model going wrong.
+    of a model going wrong. It watches the lists that were published, also those under ``out``.
     """
-    tables = SourceTables(spark, data_dir)
-    builds = _macro_tower_builds(tables)
-    return monitor_drift(builds, tables.snapshot(run_date), warehouse_at(spark, out), run_date, baseline_date)
+    tables, warehouse = SourceTables(spark, data_dir), warehouse_at(spark, out)
+    dates = run_date, baseline_date or run_date - drift.BASELINE_AGE
+    builds = BuildLists(tables.behind(warehouse.root), direction).builds(*dates)
+    return monitor_drift(builds, tables.snapshot(run_date), warehouse, *dates)

@@ -1,12 +1,15 @@
--- Per market, the drive tests of the 90 days before and after the newest tower of their cell went live.
+-- Per market, the cells that were tested in the 90 days both before and after their newest tower went live.
 WITH launches AS (SELECT h3_index, max(commissioned_date) AS launched FROM $placed_towers GROUP BY ALL),
 tests AS (
     SELECT market_id, h3_index, gap_found::INTEGER AS gap, observed_date - launched AS day
     FROM $placed_map_records JOIN launches USING (h3_index)
     WHERE layer = 'drive_test' AND gap_found IS NOT NULL AND day BETWEEN -90 AND 89
-)
-SELECT market_id, count(DISTINCT h3_index) AS cells,
-       count(*) FILTER (day < 0) AS tests_before, count(*) FILTER (day >= 0) AS tests_after,
-       avg(gap) FILTER (day < 0) AS gap_rate_before, avg(gap) FILTER (day >= 0) AS gap_rate_after,
+),
+sides AS (SELECT market_id, h3_index, day >= 0 AS is_after, count(*) AS tests, avg(gap) AS rate FROM tests GROUP BY ALL)
+SELECT market_id, count(*) AS paired_cells,
+       sum(earlier.tests)::BIGINT AS tests_before, sum(later.tests)::BIGINT AS tests_after,
+       avg(earlier.rate) AS gap_rate_before, avg(later.rate) AS gap_rate_after,
        gap_rate_after - gap_rate_before AS gap_rate_change
-FROM tests GROUP BY market_id
+FROM sides earlier JOIN sides later USING (market_id, h3_index)
+WHERE later.is_after AND NOT earlier.is_after
+GROUP BY market_id

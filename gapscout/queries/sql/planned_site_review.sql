@@ -1,5 +1,5 @@
 -- Each planned tower with its cell's best rank, and the best-ranked top cell within 5 km if that is better.
-WITH ranks AS (SELECT h3_index, min(roi_rank_in_market) AS best_rank FROM $build_list_job GROUP BY ALL),
+WITH ranks AS (SELECT h3_index, min(roi_rank_in_market) AS best_rank FROM $build_list_gap_reduction GROUP BY ALL),
 sites AS (SELECT * FROM $placed_towers LEFT JOIN ranks USING (h3_index) WHERE status = 'planned'),
 better AS (
     SELECT tower_id, near.h3_index AS better_cell, other.best_rank AS better_rank, near.distance_km AS better_cell_km

@@ -1,7 +1,2 @@
 -- The stored predictions priced by how far they lower the score.
-SELECT * REPLACE (
-    -score_uplift AS score_uplift,
-    0 - predicted_annual_revenue_uplift_usd AS predicted_annual_revenue_uplift_usd,
-    0 - roi_ratio AS roi_ratio
-)
-FROM $priced_predictions WHERE scenario_date = DATE '2025-03-03'
+SELECT * FROM $reduced(priced_predictions) WHERE scenario_date = DATE '2025-03-03'

@@ -57,6 +57,14 @@ def test_scratch_tables_lie_in_the_shared_folder_and_scoped_ones_are_removed(spa
     assert [Path(path.removeprefix("file://")).exists() for path in (scoped, kept)] == [False, True]
 
 
+def test_only_scratch_tables_can_be_discarded(spark, tmp_path):
+    tables = [scratch.materialize(spark.range(3)), scratch.materialize(spark.range(3), str(tmp_path / "given"))]
+    paths = [Path(table.inputFiles()[0].removeprefix("file://")) for table in tables]
+    for table in tables:
+        scratch.discard(table)
+    assert [path.exists() for path in paths] == [False, True]
+
+
 def test_build_list_files_are_in_rank_order(spark, small_dir, warehouse, like_large_data):
     planning.build_list_job(spark, small_dir, out=warehouse.root)
     files = sorted(Path(warehouse.path(scoring.BUILD_LIST, {"scenario_date": LAST_WEEK})).glob("part-*"))
@@ -72,6 +80,13 @@ def test_a_resumed_backfill_adds_only_the_missing_dates(spark, tiny_dir, warehou
     assert_same_rows(warehouse.read(scoring.BUILD_LIST, {"scenario_date": LAST_WEEK}), published)
 
 
+def test_a_resumed_backfill_completes_a_date_that_was_moved_only_in_part(spark, tiny_dir, warehouse):
+    some_rows = planning.build_list_job(spark, tiny_dir).limit(5).selectExpr("*", "current_timestamp() AS scored_at")
+    warehouse.append(scoring.BUILD_LIST, some_rows, ["scenario_date"])
+    history = planning.build_list_backfill(spark, tiny_dir, resume=True, out=warehouse.root)
+    assert_same_rows(history, expected_rows("build_list_backfill", tiny_dir))
+
+
 def test_repeating_a_market_rerun_changes_nothing(spark, tiny_dir, warehouse):
     first = records(planning.build_list_market_rerun(spark, tiny_dir, out=warehouse.root))
     assert_same_rows(planning.build_list_market_rerun(spark, tiny_dir, out=warehouse.root), first)
@@ -83,9 +98,10 @@ def test_an_older_run_overwrites_no_newer_score(spark, tiny_dir, warehouse):
     assert_same_rows(scores, expected_rows("latest_cell_score", tiny_dir))
 
 
-def test_the_ranked_list_is_exported_as_headed_csv(spark, tiny_dir, warehouse):
+def test_the_ranked_list_is_exported_as_headed_csv_that_one_market_does_not_overwrite(spark, tiny_dir, warehouse):
     listed = planning.ranked_list(spark, tiny_dir, top_n=7, out=warehouse.root)
-    folder = warehouse.path("exports/ranked_list", {"scenario_date": LAST_WEEK})
+    assert planning.ranked_list(spark, tiny_dir, market_id="unknown", out=warehouse.root).isEmpty()
+    folder = warehouse.path("exports/ranked_list", {"scenario_date": LAST_WEEK, "scope": "all"})
     assert_same_rows(spark.read.csv(folder, listed.schema, header=True, enforceSchema=False), listed)
 
 
@@ -98,6 +114,13 @@ def test_every_request_is_answered_or_refused_once(spark, tiny_dir, warehouse):
     assert sorted(refusals) == sorted(status for status in statuses if status[1] != "submitted")
 
 
+def test_another_model_gives_its_own_answers_in_a_used_warehouse(spark, tiny_dir, warehouse):
+    earlier = planning.what_if_job(spark, tiny_dir, out=warehouse.root).count()
+    answers = planning.what_if_job(spark, tiny_dir, model="challenger", out=warehouse.root)
+    assert_same_rows(answers, planning.what_if_job(spark, tiny_dir, model="challenger"))
+    assert warehouse.read(scoring.ANSWERS).count() == 2 * earlier
+
+
 def test_the_monitor_appends_metrics_and_alerts_on_drift(spark, small_dir, warehouse, caplog):
     metrics = quality.drift_monitor_job(spark, small_dir, out=warehouse.root)
     drifting = {row["market_id"] for row in expected_rows("score_drift", small_dir) if row["alert"]}
@@ -117,8 +140,8 @@ def test_weekly_scoring_can_be_repeated_for_one_market_and_then_looked_up(spark,
     output = spark.read.json(warehouse.path("reports/output")).select("build_rows", "passed").collect()
     assert output == [(len(listed), len(listed) > 1000)]
 
-    top = serving.published_list(spark, warehouse.root, market_id=best["market_id"], top_n=1).first()
-    (report,) = records(serving.published_cells(spark, warehouse.root, cells=[top.h3_index, "unknown"]))
+    top = serving.lookup_list(spark, warehouse.root, market_id=best["market_id"], top_n=1).first()
+    (report,) = records(serving.lookup_cells(spark, warehouse.root, cells=[top.h3_index, "unknown"]))
     assert (report["h3_index"], report["coverage_opportunity_score"]) == (best["h3_index"], best["baseline_score"])
     assert len(report["top_shap_features"]) == 10
 
@@ -143,7 +166,9 @@ def test_a_failed_data_gate_leaves_only_its_report(spark, small_dir, warehouse,
 
 def test_a_weekly_run_publishes_with_its_new_model_and_a_weak_model_replaces_nothing(spark, small_dir, warehouse):
     tables, registry = SourceTables(spark, small_dir), ModelRegistry(warehouse)
-    listed = weekly_run_job(spark, small_dir, n_folds=2, n_trials=1, min_trees=6, max_trees=6, out=warehouse.root)
+    search = {"n_folds": 2, "n_trials": 1, "min_trees": 6, "max_trees": 6}
+    listed = weekly_run_job(spark, small_dir, **search, validate=True, out=warehouse.root)
+    assert not spark.read.json(warehouse.path("reports/model_backtest")).isEmpty()
     rescored = registry.registered_model(DAY).score(warehouse.read(scoring.SCENARIOS), scoring.SCENARIO_COLUMNS)
     assert listed.count() > 200
     assert_same_rows(listed, build_list(rescored, tables.snapshot(DAY), Direction.GAP_REDUCTION))

@@ -4,9 +4,11 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from gapscout.features.radio import lookback_samples
 from gapscout.functions.clock import utc_date
+from gapscout.operators.ordering import rank_descending
 from gapscout.quality.gates import freshness_gate
 from gapscout.queries import features, planning, radio
 from gapscout.session import session_settings
@@ -19,19 +21,42 @@ def plan_of(result) -> str:
         return result._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.fixture
+def stored_stages(monkeypatch):
+    """The plans of all intermediate tables that a test's queries write."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    return plans
+
+
 @pytest.mark.parametrize(
     "query",
     [
         features.assign_cells,
         features.nearest_distances,
         features.constraint_overlay,
+        features.simulation_features,
         radio.rf_cell_features,
         planning.build_list_gap_reduction,
         planning.cell_report,
     ],
 )
-def test_large_data_needs_no_broadcast_pairing_single_task_or_row_wise_python(spark, tiny_dir, like_large_data, query):
-    assert not re.findall("Broadcast|Cartesian|SinglePartition|BatchEvalPython", plan_of(query(spark, tiny_dir)))
+def test_large_data_needs_no_broadcast_pairing_single_task_or_row_wise_python(
+    spark, tiny_dir, like_large_data, stored_stages, query
+):
+    plans = "".join([plan_of(query(spark, tiny_dir)), *stored_stages])
+    assert not re.findall("Broadcast|Cartesian|SinglePartition|BatchEvalPython", plans)
+
+
+def test_ranking_shuffles_the_rows_once_and_joins_nothing(spark, like_large_data):
+    rows = spark.range(900).selectExpr("id AS payload", "id % 7 AS part", "if(id % 3 = 0, NULL, id) AS value")
+    plan = plan_of(rank_descending(rows, "value", {"in_part": ["part"], "overall": []}))
+    assert "Join" not in plan and plan.count("Exchange shufflepartitionidpassthrough") == 1
 
 
 def test_points_are_not_shuffled_again_for_a_small_grid(spark, tiny_dir):

@@ -1,6 +1,7 @@
 """Folds and metrics on hand-computed cases, and the trained models by their held-out accuracy."""
 
 import statistics
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -13,7 +14,7 @@ from gapscout.model.folds import assign_block_folds, fold_sides, labeled_rows, s
 from gapscout.model.metrics import classification_metrics, recall_gate
 from gapscout.model.tuning import SearchSpace, training_folds, tune_model
 from gapscout.queries import modelling
-from gapscout.sources.tables import SourceTables
+from gapscout.sources.tables import SourceTables, in_market
 from tests.helpers import assert_same_rows, cell_id, column_by_key, expected_rows, frame, records, roc_auc, source_rows
 
 DAY = date(2025, 3, 10)
@@ -159,15 +160,27 @@ def test_markets_with_few_labels_share_a_model(spark, tiny_dir, small_dir):
             assert expected[0] == "all" or roc_auc(own, "predicted_gap_score") >= 0.9
 
 
-def test_a_market_too_large_for_one_task_is_fitted_and_scored_in_parts(spark, small_dir):
+def test_a_markets_model_follows_its_own_rows_the_seed_and_the_settings(spark, small_dir):
     snapshot = SourceTables(spark, small_dir).snapshot(DAY)
-    markets = market_models.markets_with_enough_labels(snapshot)
-    limit = sorted(row["training_cells"] for row in records(markets))[-2]
-    trees = market_models.fit_market_models(labeled_rows(snapshot), markets, QUICK, max_rows_in_task=limit)
-    in_shards = records(market_models.score_with_market_models(snapshot, markets, trees, max_rows_in_task=50))
-    assert_same_rows(in_shards, market_models.score_with_market_models(snapshot, markets, trees))
-    assert len(in_shards) == sum(row["cells"] for row in records(markets))
-    assert roc_auc([cell for cell in in_shards if cell["training_cells"] > limit], "predicted_gap_score") >= 0.85
+    largest = max(records(market_models.markets_with_enough_labels(snapshot)), key=lambda market: market["cells"])
+
+    def scores(cells, settings=QUICK, seed=42, **options):
+        markets = market_models.markets_with_enough_labels(cells)
+        trees = market_models.fit_market_models(labeled_rows(cells), markets, settings, seed)
+        scored = market_models.score_with_market_models(cells, markets, trees, **options)
+        return records(in_market(scored, largest["market_id"]))
+
+    alone = in_market(snapshot, largest["market_id"])
+    own = scores(alone)
+    assert len(own) == largest["cells"] and roc_auc(own, "predicted_gap_score") >= 0.85
+    assert_same_rows(scores(snapshot, max_rows_in_task=50), own)
+    for other in (scores(alone, seed=7), scores(alone, replace(QUICK, min_leaf_rows=60))):
+        assert roc_auc(other, "predicted_gap_score") != roc_auc(own, "predicted_gap_score")
+
+
+def test_a_fit_is_never_one_task_and_grows_with_rows_and_cores():
+    cases = [(100, 8), (40_000, 8), (5_000_000, 8), (5_000_000, 400), (5_000_000, 4000)]
+    assert [boosting.fit_tasks(*case) for case in cases] == [2, 8, 20, 400, 1000]
 
 
 def test_uplift_model_beats_the_mean_on_held_out_blocks(spark, small_dir, warehouse):
