@@ -10,10 +10,10 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, timedelta
 from enum import Enum
-from types import NoneType
+from types import ModuleType, NoneType
 from typing import get_args, get_origin, get_type_hints
 
 from gapscout.model.tuning import N_TRIALS, SearchSpace
@@ -37,22 +37,27 @@ _COMMAND_DEFAULTS = {
 }
 
 
-def commands() -> dict[str, Callable]:
-    """Every public function of the query modules, the published lookups and the streams, by name."""
-    functions = [
-        function
-        for module in (weekly, ingestion, radio, features, quality, modelling, planning, serving)
+def public_functions(*modules: ModuleType) -> dict[str, Callable]:
+    """The public functions that the modules define, by name."""
+    return {
+        name: function
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
-    ]
-    return {function.__name__: function for function in [*functions, run_streams]}
+    }
+
+
+def commands() -> dict[str, Callable]:
+    """Every public function of the query modules, the published lookups and the streams, by name."""
+    modules = (weekly, ingestion, radio, features, quality, modelling, planning, serving)
+    return {**public_functions(*modules), run_streams.__name__: run_streams}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(available: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
     """A parser with one subcommand per function, its options taken from the function's signature."""
     parser = argparse.ArgumentParser(prog="gapscout", description=__doc__)
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="command")
-    for name, function in commands().items():
+    for name, function in (available or commands()).items():
         description = inspect.getdoc(function).replace("``", "")
         command = subparsers.add_parser(name, help=description.splitlines()[0], description=description)
         _, folder, *options = inspect.signature(function).parameters.values()
@@ -106,10 +111,11 @@ def _reader(kind: type, is_optional: bool) -> Callable[[str], object]:
     return read
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and return its exit code."""
-    arguments = vars(build_parser().parse_args(argv))
-    function = commands()[arguments.pop("command")]
+def main(argv: Sequence[str] | None = None, available: Mapping[str, Callable] | None = None) -> int:
+    """Run one of the ``available`` commands, by default :func:`commands`, and return its exit code."""
+    available = available or commands()
+    arguments = vars(build_parser(available).parse_args(argv))
+    function = available[arguments.pop("command")]
     master, settings, save, show = (arguments.pop(name) for name in ("master", "conf", "save", "show"))
     logging.basicConfig(level=logging.WARNING, format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     try:
