@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapscout.operators.skew import Lookup
@@ -17,8 +17,7 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     its other links move up to the parents of their ends (Liu and Tarjan, 2019). Paths thus halve, and
     the number of links never grows. Each pass is stored, and joins on a popular parent are salted.
     """
-    ends = links.toDF("one", "other").where("one != other")
-    edges = materialize(ends.selectExpr("greatest(one, other) AS node", "least(one, other) AS lower").distinct())
+    edges = materialize(_pointing_down(links.toDF("one", "other")).distinct())
     while True:
         parents = Lookup(edges.groupBy("node").agg(F.min("lower").alias("parent")), ["node"])
         upper_known = parents.attach_to(edges).selectExpr("node AS upper", "parent AS upper_parent", "lower AS node")
@@ -27,13 +26,16 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
             "coalesce(parent, node) AS other",
             "node != upper_parent OR parent IS NOT NULL AS changed",
         )
-        progress = Observation()
-        counted = moved.observe(progress, F.count_if("changed").alias("changes")).where("one != other")
-        following = materialize(counted.selectExpr("greatest(one, other) AS node", "least(one, other) AS lower"))
+        following = materialize(_pointing_down(moved))
         discard(edges)
-        if not progress.get["changes"]:
+        if following.where("changed").isEmpty():
             discard(following)
             members = parents.table.toDF("node", "root")
             return members.union(members.selectExpr("root AS node", "root").distinct())
         discard(parents.table)
         edges = following
+
+
+def _pointing_down(links: DataFrame) -> DataFrame:
+    ends = ["greatest(one, other) AS node", "least(one, other) AS lower"]
+    return links.where("one != other").selectExpr(*ends, *links.columns[2:])

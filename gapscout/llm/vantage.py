@@ -13,6 +13,7 @@ radius 3 differs by at most 1 bit in one of the halves, and that tree needs an o
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations_with_replacement
 from typing import NamedTuple
 
 import numpy as np
@@ -93,12 +94,17 @@ def close_pairs(points: np.ndarray, half: np.uint64, radius: int) -> Iterator[tu
         node = pending.pop()
         if len(node) > _LEAF_ROWS and (split := _choose_split(node, half, radius)):
             pending += split.branches(node)
-            continue
-        for start in range(0, len(node), _LEAF_ROWS):
-            block, later = node[start : start + _LEAF_ROWS], node[start:]
-            one, other = np.divmod(np.flatnonzero(np.bitwise_count(block[:, None] ^ later) <= radius), len(later))
-            if (ordered := one < other).any():
-                yield block[one[ordered]], later[other[ordered]]
+        else:
+            yield from _pairs_in_leaf(node, radius)
+
+
+def _pairs_in_leaf(points: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """A leaf that no split could divide may be large, so it is compared in blocks."""
+    blocks = [points[start : start + _LEAF_ROWS] for start in range(0, len(points), _LEAF_ROWS)]
+    for block, later in combinations_with_replacement(blocks, 2):
+        one, other = np.divmod(np.flatnonzero(np.bitwise_count(block[:, None] ^ later) <= radius), len(later))
+        if (wanted := (one < other) | (block is not later)).any():
+            yield block[one[wanted]], later[other[wanted]]
 
 
 def _choose_split(points: np.ndarray, half: np.uint64, radius: int) -> Split | None:
