@@ -11,7 +11,7 @@ from gapscout.model.boosting import BoostingSettings
 from gapscout.model.ensemble import TreeEnsemble
 from gapscout.planning.build_list import Direction
 from gapscout.plans import promotion, scoring, serving
-from gapscout.queries import modelling, planning, weekly
+from gapscout.queries import planning, weekly
 from gapscout.sources.tables import SourceTables
 from tests.helpers import assert_same_rows, column_by_key, deliver, expected_rows, records, roc_auc, stored_rows
 
@@ -24,7 +24,8 @@ def test_the_schedule_builds_on_history_and_reports_on_what_it_published(spark,
         ["inventory_load_job", small_dir],
         ["curated_snapshot_job", small_dir, "--feature-date", str(TOMORROW)],
         ["curated_snapshot_job", both, "--feature-date", str(TOMORROW)],
-        ["weekly_scoring_job", both, "--run-date", str(DAY), "--direction", "gap_reduction"],
+        ["model_promotion_job", both, "--feature-date", str(DAY), "--save", warehouse.path("held_out")],
+        ["weekly_scoring_job", both, "--run-date", str(DAY), "--model", "registered", "--direction", "gap_reduction"],
         ["drift_monitor_job", both, "--run-date", str(DAY)],
     ]
     assert [cli.main([*command, "--out", warehouse.root]) for command in schedule] == [0] * len(schedule)
@@ -35,6 +36,13 @@ def test_the_schedule_builds_on_history_and_reports_on_what_it_published(spark,
         assert tables.read(table).count() == len(stored_rows(small_dir, table)) + len(expected_rows(job, small_dir))
     assert {LAST_WEEK, DAY} <= set(column_by_key(tables.predictions(), "scenario_date", "h3_index"))
 
+    cells = records(warehouse.read("held_out"))
+    (winner,) = {cell["winner"] for cell in cells}
+    assert winner == max(("champion", "candidate"), key=lambda name: roc_auc(cells, f"{name}_score"))
+    assert all(cell["served_score"] == cell[f"{winner}_score"] for cell in cells)
+    assert roc_auc(cells, "candidate_score") >= 0.85
+    assert serving.lookup_cells(spark, warehouse.root).first().model_name == winner
+
     listed = records(warehouse.read(scoring.BUILD_LIST))
     watched = warehouse.read("monitoring_metrics").where("metric = 'n_scored_cells'")
     assert sum(row["metric_value"] for row in records(watched)) == sum(row["intervention_type"] == 1 for row in listed)
@@ -94,14 +102,6 @@ def test_cycles_report_on_the_stored_lists_and_can_be_repeated(spark, small_dir,
     assert warehouse.read("drift_alerts").count() == sum(row["alert"] for row in report)
 
 
-def test_the_model_that_is_served_is_the_winner_on_the_held_out_region(spark, small_dir):
-    cells = records(modelling.model_promotion_job(spark, small_dir))
-    (winner,) = {cell["winner"] for cell in cells}
-    assert winner == max(("champion", "candidate"), key=lambda name: roc_auc(cells, f"{name}_score"))
-    assert all(cell["served_score"] == cell[f"{winner}_score"] for cell in cells)
-    assert roc_auc(cells, "candidate_score") >= 0.85
-
-
 def test_a_better_candidate_is_registered_once_and_only_after_its_reports(small_dir, warehouse, tmp_path, monkeypatch):
     guess = {"model_name": "champion", "tree_no": 0, "nodes": [{"leaf_value": 0.0, "cover": 1.0}]}
     deliver(tmp_path, "model_trees", [guess])
