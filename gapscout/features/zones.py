@@ -77,7 +77,8 @@ def _polygon_overlaps(candidates: DataFrame, polygons: DataFrame, margin_km: flo
     """The candidate pairs whose cell centre is inside the polygon or within its radius of an edge.
 
     Only edges near a cell's latitude can pass close to it or cross the ray that runs east from it,
-    so cells and edges meet by bands of latitude, however long the outline.
+    so cells and edges meet by bands of latitude, however long the outline. A band is about two km high,
+    so even a zone as wide as a continent has only some thousand cells in each.
     """
     margin = f"{margin_km / KM_PER_DEGREE}D"
     first_band = f"floor((least(tail.latitude, head.latitude) - {margin}) * {_BANDS_PER_DEGREE})"

@@ -119,6 +119,17 @@ def test_area_densities(run):
     check(found, "h3_index pop_density_per_km2 subscriber_density_per_km2 building_density_per_km2", *expected)
 
 
+def test_business_features(run):
+    accounts = [
+        account(1, 0, monthly_revenue_usd=130.0, nps=9, complaints=1),
+        account(2, 0, monthly_revenue_usd=-10.0, nps=6),
+        account(3, 0, monthly_revenue_usd=500.0, nps=7, churned=True),
+        account(4, 0, nps=11),
+    ]
+    columns = "revenue_per_km2 churn_rate complaint_rate_per_1k nps_promoter_pct nps_detractor_pct arpu_tier"
+    check(run(features.business_features, subscriber_records=accounts), columns, (240.0, 0.25, 250.0, 1 / 3, 1 / 3, 3))
+
+
 def test_terrain_features(run):
     measured = [{"elevation_m": -4.0, "slope_deg": 1.0}, {"elevation_m": 10.0, "slope_deg": 2.0}, None]
     found = run(features.terrain_features, geo_layers=points(*[("terrain", 0, {"terrain": one}) for one in measured]))
