@@ -27,6 +27,11 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
+def decodable_text() -> Column:
+    """:func:`whole_text` with any broken UTF-8 replaced. Spark lets such bytes through, but Arrow does not."""
+    return F.make_valid_utf8(whole_text())
+
+
 def document_key() -> Column:
     """Names a document and sorts like ``doc_id``, null last. It also tells apart texts that share an id."""
     return F.struct(F.isnull("doc_id").alias("unnamed"), F.col("doc_id"), F.xxhash64(whole_text()).alias("text_hash"))
@@ -51,7 +56,7 @@ def training_sample(docs: DataFrame, labelled: DataFrame, max_rows: int) -> Data
     """
     present = labelled.join(docs.select("doc_id"), "doc_id", "left_semi")
     chosen = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-    texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
+    texts = docs.select("doc_id", decodable_text().alias("text")).join(F.broadcast(chosen), "doc_id")
     return texts.groupBy(*labelled.columns).agg(F.max("text").alias("text"))
 
 
@@ -69,4 +74,4 @@ def over_texts(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Col
     def in_slices(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[part]) for part in text_slices(texts)])
 
-    return in_slices(whole_text())
+    return in_slices(decodable_text())

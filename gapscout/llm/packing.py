@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gapscout.llm.corpus import text_slices, whole_text
+from gapscout.llm.corpus import decodable_text, text_slices
 from gapscout.llm.packing_plan import Slot, plan_slots
 from gapscout.llm.tokens import ID_TYPE, Encoder, read_tokenizer
 from gapscout.session import shuffle_width
@@ -44,7 +44,7 @@ def cut_into_pieces(
                 yield _pieces(batch["doc_id"][part], np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1, window)
                 pa.default_memory_pool().release_unused()
 
-    texts = docs.select("doc_id", whole_text().alias("text"))
+    texts = docs.select("doc_id", decodable_text().alias("text"))
     return texts.mapInArrow(cut, StructType([texts.schema["doc_id"], *StructType.fromDDL(_PIECE_FIELDS)]))
 
 

@@ -68,6 +68,12 @@ def test_spans_categories_and_odd_rows(spark):
     assert others == [{"doc_id": doc_id, "licenses": [], "category": None, "matches": []} for doc_id, _ in odd_rows()]
 
 
+def test_broken_bytes_do_not_stop_a_scan(spark):
+    # Deliberately corrupted text, made up for the test.
+    docs = spark.sql("SELECT 1L AS doc_id, string(X'C3FF20') || 'All rights reserved' AS text")
+    assert scan_licenses(docs).first().licenses == ["All-Rights-Reserved"]
+
+
 def test_sample_corpus_equals_a_substring_search(spark, small_dir):
     phrases = {
         "All-Rights-Reserved": "All rights reserved",
