@@ -13,11 +13,10 @@ from gapscout.ingest.validation import require_fields, validate_coordinates
 from gapscout.operators.ordering import first_row
 from gapscout.operators.skew import Lookup
 from gapscout.operators.versions import latest, validity_periods
-from gapscout.sources.schemas import SECTOR_FIELDS
+from gapscout.sources.schemas import EXPORT_LINE_FIELDS, SECTOR_FIELDS
 
 DOMAIN = "network_inventory"
-# Identifies a line, and orders lines from the oldest to the newest. Exports often share a file name.
-LINE_KEY = ("export_date", "file_name", "file_path", "line_no")
+LINE_KEY = tuple(EXPORT_LINE_FIELDS)
 REQUIRED_FIELDS = ("tower_id", "sector_id", "latitude", "longitude")
 SECTOR_ATTRIBUTES = tuple(field for field in SECTOR_FIELDS if field != "sector_id")
 # The licensed bands: frequencies in MHz, and millimetre wave.
@@ -100,7 +99,7 @@ def sector_history(inventory: DataFrame) -> DataFrame:
 
 def initial_sector_table(inventory: DataFrame) -> DataFrame:
     """The one-row-per-sector table before any export has been applied to it."""
-    no_export = [f"{kind}(NULL) AS {column}" for column, kind in zip(LINE_KEY, ("date", "string", "string", "bigint"))]
+    no_export = [f"{kind}(NULL) AS {column}" for column, kind in EXPORT_LINE_FIELDS.items()]
     return current_sectors(inventory).selectExpr(*SECTOR_FIELDS, *no_export)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from gapscout.planning import lookups
 from gapscout.planning.build_list import BUILD_LIST_SCHEMA, OPTION_COLUMNS, Direction, rank_in_market, worthwhile_builds
+from gapscout.planning.scenarios import BASELINE
 from gapscout.plans.scoring import ATTRIBUTION_SCHEMA, ATTRIBUTIONS, BUILD_LIST, CELL_SCORES
 from gapscout.sources.scratch import materialize
 from gapscout.sources.tables import SourceTables, in_market
@@ -83,12 +84,13 @@ class BuildLists:
     direction: Direction | None = None
     unpublished: Direction = Direction.SCORE_INCREASE
 
-    def builds(self, *dates: date) -> DataFrame:
-        """The unranked rows of the given dates, or of all dates."""
+    def builds(self, *dates: date, intervention_type: int | None = None) -> DataFrame:
+        """The unranked rows of the given dates, or of all dates; optionally of one type of build."""
         published = self._published(dates)
-        parts = [rows.select(*OPTION_COLUMNS) for rows in published.values()]
+        needed = "true" if intervention_type is None else f"intervention_type IN ({BASELINE.type}, {intervention_type})"
+        parts = [rows.where(needed).select(*OPTION_COLUMNS) for rows in published.values()]
         if not dates or set(dates) - set(published):
-            predictions = self.tables.predictions(*dates).where(~F.col("scenario_date").isin(list(published)))
+            predictions = self.tables.predictions(*dates).where(needed).where(~F.col("scenario_date").isin(*published))
             parts.append(worthwhile_builds(predictions, self.tables.snapshot(*dates), self.direction_of(*dates)))
         return reduce(DataFrame.union, parts)
 

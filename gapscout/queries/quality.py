@@ -16,6 +16,7 @@ from gapscout.ingest import customers, geospatial, inventory, telemetry
 from gapscout.operators.spatial import CellIndex
 from gapscout.planning.build_list import Direction
 from gapscout.planning.lookups import cell_scores
+from gapscout.planning.scenarios import MACRO_TOWER
 from gapscout.plans.monitoring import monitor_drift
 from gapscout.plans.serving import BuildLists
 from gapscout.quality import audits, drift, gates
@@ -26,6 +27,10 @@ from gapscout.sources.tables import SourceTables
 REQUIRED_FEATURES = ("dist_nearest_tower_km", "pop_density_per_km2", "rsrp_median_dbm")
 
 
+def _macro_tower_builds(tables: SourceTables, direction: Direction | None, *dates: date) -> DataFrame:
+    return BuildLists(tables, direction).builds(*dates, intervention_type=MACRO_TOWER.type)
+
+
 def freshness_gate(
     spark: SparkSession, data_dir: str, *, as_of_dates: Sequence[date] = (RUN_DATE, NEXT_RUN_DATE)
 ) -> DataFrame:
@@ -164,7 +169,7 @@ def score_distribution(spark: SparkSession, data_dir: str, *, direction: Directi
     One build type is used so that each cell counts once. Percentiles are approximate; the rest is
     exact.
     """
-    builds = BuildLists(SourceTables(spark, data_dir), direction).builds()
+    builds = _macro_tower_builds(SourceTables(spark, data_dir), direction)
     return drift.score_distribution(drift.macro_tower_scores(builds))
 
 
@@ -181,7 +186,7 @@ def score_drift(
     A move of more than ten points raises an alert. A market without a baseline raises none.
     """
     dates = run_date, baseline_date or run_date - drift.BASELINE_AGE
-    builds = BuildLists(SourceTables(spark, data_dir), direction).builds(*dates)
+    builds = _macro_tower_builds(SourceTables(spark, data_dir), direction, *dates)
     return drift.score_drift(drift.macro_tower_scores(builds), *dates)
 
 
@@ -212,5 +217,5 @@ def drift_monitor_job(
     """
     tables, warehouse = SourceTables(spark, data_dir), warehouse_at(spark, out)
     dates = run_date, baseline_date or run_date - drift.BASELINE_AGE
-    builds = BuildLists(tables.behind(warehouse.root), direction).builds(*dates)
+    builds = _macro_tower_builds(tables.behind(warehouse.root), direction, *dates)
     return monitor_drift(builds, tables.snapshot(run_date), warehouse, *dates)

@@ -29,6 +29,9 @@ SECTOR_FIELDS = {
     "commissioned_date": "date",
 }
 
+# Identifies a line of an export, and orders lines from the oldest to the newest. Exports often share a file name.
+EXPORT_LINE_FIELDS = {"export_date": "date", "file_name": "string", "file_path": "string", "line_no": "bigint"}
+
 # What one telemetry message may report.
 TELEMETRY_FIELDS = {
     "sector_id": "string",

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from gapscout.functions.clock import utc_date
 from gapscout.operators.versions import latest
 from gapscout.sources import files
-from gapscout.sources.schemas import TABLE_SCHEMAS
+from gapscout.sources.schemas import EXPORT_LINE_FIELDS, TABLE_SCHEMAS, ddl
 
 SNAPSHOT_KEY = ("h3_index", "feature_date")
 PREDICTION_KEY = ("h3_index", "scenario_date", "intervention_type")
@@ -61,13 +61,21 @@ class SourceTables:
 
     def read(self, table: str) -> DataFrame:
         """Every stored row of a table, with its declared schema."""
-        first, *others = [self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(path) for path in self.paths(table)]
+        first, *others = [self._read_part(table, path) for path in self.paths(table)]
         if table in _APPENDED_TABLES:
             return reduce(_appended, others, first)
         if table in _DATED_TABLES:
             return reduce(partial(_with_other_dates, _DATED_TABLES[table]), others, first)
         return first
 
+    def _read_part(self, table: str, path: str) -> DataFrame:
+        rows = self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(path)
+        if table != "network_inventory" or "export_date" not in rows.columns:
+            return rows
+        # One load of exports stamps all of a sector's lines alike, so only the last of them counts.
+        lines = self.spark.read.schema(f"{TABLE_SCHEMAS[table]}, {ddl(EXPORT_LINE_FIELDS)}").parquet(path)
+        return latest(lines, ["sector_id", "ingested_at"], *EXPORT_LINE_FIELDS).drop(*EXPORT_LINE_FIELDS)
+
     def stored_schema(self, table: str) -> StructType:
         """The schema that the files have, which may differ from the declared one."""
         return self.spark.read.parquet(self.path(table)).schema

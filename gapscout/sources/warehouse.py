@@ -57,9 +57,9 @@ class Warehouse:
         """Whether a table or one partition of it has been written."""
         return files.exists(self.spark, self.path(table, partition))
 
-    def partition_values(self, table: str, column: str) -> list[str]:
-        """The values of a table's outermost partition column, sorted as text."""
-        names = files.list_names(self.spark, self.path(table))
+    def partition_values(self, table: str, column: str, within: Partition | None = None) -> list[str]:
+        """The values of the outermost partition column of a table, or of one partition, sorted as text."""
+        names = files.list_names(self.spark, self.path(table, within))
         return [unquote(name.removeprefix(f"{column}=")) for name in names if name.startswith(f"{column}=")]
 
     def read(self, table: str, partition: Partition | None = None, schema: StructType | str | None = None) -> DataFrame:

@@ -58,7 +58,7 @@ def start_market_health(messages: DataFrame, runner: StreamRunner, grid: DataFra
     log = MessageLog(warehouse, f"{MARKET_HEALTH}_inputs", samples.schema)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        hours, _ = log.add(batch, batch_id)
+        hours = log.add(batch, batch_id)
         new = log.read(hours).where(F.col("batch_id") == batch_id)
         tallies = _tally(markets.attach_to(new)).withColumn("batch_id", F.lit(batch_id))
         warehouse.replace_partitions(HEALTH_TALLIES, tallies, [*PERIOD_COLUMNS, "batch_id"])
@@ -112,14 +112,14 @@ def start_weak_episodes(
         if progress.stale[0] >= end:
             return
         restarts = [hour for hour in progress.restarts if hour <= progress.stale[0]]
-        readings = log.read(range(restarts[-1], end) if restarts else None).where(HOURS.number("event_time") < end)
+        readings = log.read(HOURS.stored(warehouse, log.table, max(restarts, default=-math.inf), end))
         handed_on = warehouse.read_partitions(OPEN_RUNS, HOURS.partitions(restarts[-1:]), _RUN_SCHEMA)
         alone = readings.selectExpr("sector_id", "h3_index", "event_time", "event_time", "1L", "rsrp_dbm")
         runs = materialize(_join_runs(handed_on.union(alone), gap))
 
         over = runs.where(HOURS.number(ends_at).between(progress.stale[0], end - 1))
         episodes = stamp_ingestion(_episodes(over, min_samples)).withColumns(HOURS.columns(ends_at))
-        published = range(progress.stale[0], max(progress.restarts, default=progress.stale[0]))
+        published = HOURS.stored(warehouse, WEAK_EPISODES, progress.stale[0], end)
         warehouse.replace_partitions(WEAK_EPISODES, episodes, PERIOD_COLUMNS, even_if_empty=HOURS.partitions(published))
         warehouse.replace(OPEN_RUNS, runs.where(HOURS.number(ends_at) >= end), *HOURS.partitions([end]))
         progress.restarts = [*restarts[-_RESTARTS_KEPT:], end]
@@ -127,7 +127,7 @@ def start_weak_episodes(
 
     samples = accepted_samples(messages).select("message_id", "event_time", "sector_id", "h3_index", "rsrp_dbm")
     weak = samples.where(F.col("rsrp_dbm") < WEAK_RSRP_DBM)
-    return [keep_in_step(runner, WEAK_EPISODES, weak, publish, also_affects=1)]
+    return [keep_in_step(runner, WEAK_EPISODES, weak, publish, reach=gap)]
 
 
 def _join_runs(parts: DataFrame, gap: timedelta) -> DataFrame:

@@ -24,7 +24,7 @@ from gapscout.functions.clock import utc_date
 from gapscout.operators.versions import earliest
 from gapscout.sources import files
 from gapscout.sources.warehouse import Partition, Warehouse
-from gapscout.streaming.runner import StreamRunner
+from gapscout.streaming.runner import StreamRunner, interval
 
 PERIOD_COLUMNS = ("event_date", "start_minute")
 _MINUTES_PER_DAY = 24 * 60
@@ -56,6 +56,16 @@ class Periods:
         places = (divmod(number * self.minutes, _MINUTES_PER_DAY) for number in sorted(set(numbers)))
         return [dict(zip(PERIOD_COLUMNS, (_EPOCH + timedelta(days=day), minute))) for day, minute in places]
 
+    def stored(self, warehouse: Warehouse, table: str, first: float, end: float) -> list[int]:
+        """The periods from ``first`` up to ``end`` that a table has. Only the days in that range are listed."""
+        per_day, numbers = _MINUTES_PER_DAY // self.minutes, []
+        for day in warehouse.partition_values(table, "event_date"):
+            start = (date.fromisoformat(day) - _EPOCH).days * per_day
+            if first < start + per_day and start < end:
+                minutes = warehouse.partition_values(table, "start_minute", within={"event_date": day})
+                numbers += [start + int(minute) // self.minutes for minute in minutes]
+        return [number for number in numbers if first <= number < end]
+
 
 HOURS = Periods(60)
 
@@ -70,27 +80,26 @@ class MessageLog:
     periods: Periods = HOURS
     time: str = "event_time"
 
-    def add(self, batch: DataFrame, batch_id: int) -> tuple[list[int], int]:
-        """Store the messages that no earlier batch had. Returns the batch's periods and its newest second.
+    def add(self, batch: DataFrame, batch_id: int) -> list[int]:
+        """Store the messages that no earlier batch had. Returns the periods that the batch falls into.
 
         A redelivery has the time and id of the original, so only those periods and that range of ids
         are searched. A batch that is repeated after a stop replaces its own folders.
         """
-        extent = [F.collect_set(self.periods.number(self.time)), F.max(F.unix_seconds(self.time))]
-        touched, newest, lowest, highest = batch.agg(*extent, F.min("message_id"), F.max("message_id")).first()
+        periods = F.collect_set(self.periods.number(self.time))
+        touched, lowest, highest = batch.agg(periods, F.min("message_id"), F.max("message_id")).first()
         new = earliest(batch, ["message_id"], self.time)
         if self.warehouse.exists(self.table):
             stored = self.read(touched).where(F.col("message_id").between(lowest, highest))
             new = new.join(stored.where(F.col("batch_id") != batch_id), "message_id", "left_anti")
         filed = new.withColumns({**self.periods.columns(self.time), "batch_id": F.lit(batch_id)})
         self.warehouse.replace_partitions(self.table, filed, [*PERIOD_COLUMNS, "batch_id"])
-        return touched, newest
+        return touched
 
-    def read(self, numbers: Iterable[int] | None = None) -> DataFrame:
-        """The messages of the given periods, or of all, each with its ``batch_id``."""
-        partitions = [{}] if numbers is None else self.periods.partitions(numbers)
+    def read(self, numbers: Iterable[int]) -> DataFrame:
+        """The messages of the given periods, each with its ``batch_id``."""
         schema = StructType([*self.schema]).add("batch_id", "long")
-        return self.warehouse.read_partitions(self.table, partitions, schema)
+        return self.warehouse.read_partitions(self.table, self.periods.partitions(numbers), schema)
 
 
 @dataclass
@@ -130,12 +139,12 @@ def keep_in_step(
     table: str,
     samples: DataFrame,
     publish: Callable[[MessageLog, Progress, float], None],
-    also_affects: int,
+    reach: timedelta,
     periods: Periods = HOURS,
 ) -> StreamingQuery:
     """Log a stream of samples, and let ``publish`` bring ``table`` up to date with the log.
 
-    A sample makes its own period stale, and the one ``also_affects`` periods away. ``publish`` gets the
+    A sample makes its own period stale, and that of its time plus ``reach``. ``publish`` gets the
     newest event time in seconds, or infinity at the end of the input. It replaces the stale periods
     that are due and strikes them from the progress, which is saved only afterwards.
     """
@@ -143,9 +152,10 @@ def keep_in_step(
     log = MessageLog(warehouse, f"{table}_inputs", samples.schema, periods)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        touched, newest = log.add(batch, batch_id)
+        reached = F.collect_set(periods.number(f"event_time + INTERVAL {interval(reach)}"))
+        also_touched, newest = batch.agg(reached, F.max(F.unix_seconds("event_time"))).first()
         progress = Progress.load(warehouse, table)
-        progress.stale = sorted({*progress.stale, *touched, *(number + also_affects for number in touched)})
+        progress.stale = sorted({*progress.stale, *log.add(batch, batch_id), *also_touched})
         progress.newest_second = max(progress.newest_second, newest)
         if not runner.input_is_complete:
             publish(log, progress, progress.newest_second)

@@ -121,4 +121,4 @@ def _start_windows(
             runner.warehouse.replace_partitions(table, filed, PERIOD_COLUMNS)
             progress.stale = progress.stale[len(over) :]
 
-    return keep_in_step(runner, table, samples, publish, also_affects=-1, periods=periods)
+    return keep_in_step(runner, table, samples, publish, timedelta(minutes=1) - _WINDOW_LENGTH, periods)

@@ -7,6 +7,7 @@ from datetime import date, timedelta
 import pytest
 
 from gapscout import cli
+from gapscout.ingest.inventory import current_sectors
 from gapscout.model.boosting import BoostingSettings
 from gapscout.model.ensemble import TreeEnsemble
 from gapscout.planning.build_list import Direction
@@ -32,8 +33,10 @@ def test_the_schedule_builds_on_history_and_reports_on_what_it_published(spark,
 
     tables, expected = SourceTables(spark, both), expected_rows("curated_snapshot_job", small_dir)
     assert_same_rows(warehouse.read("feature_snapshots").select(*expected[0]), expected)
-    for table, job in (("network_inventory", "inventory_load_job"), ("rf_samples", "rf_archive_stream")):
-        assert tables.read(table).count() == len(stored_rows(small_dir, table)) + len(expected_rows(job, small_dir))
+    streamed = expected_rows("rf_archive_stream", small_dir)
+    assert tables.read("rf_samples").count() == len(stored_rows(small_dir, "rf_samples")) + len(streamed)
+    old_and_new = {row["sector_id"]: row["tilt_deg"] for row in expected_rows("inventory_daily_upsert", small_dir)}
+    assert column_by_key(current_sectors(tables.read("network_inventory")), "sector_id", "tilt_deg") == old_and_new
     assert {LAST_WEEK, DAY} <= set(column_by_key(tables.predictions(), "scenario_date", "h3_index"))
 
     cells = records(warehouse.read("held_out"))
