@@ -19,7 +19,8 @@ from gapscout.llm.corpus import document_key, over_texts
 from gapscout.llm.exact_dedup import keep_one_per_group
 from gapscout.llm.grouping import with_group_totals
 from gapscout.llm.vantage import spanning_links
-from gapscout.operators.skew import Lookup
+from gapscout.operators.skew import ROWS_PER_SHARD, Lookup
+from gapscout.session import shuffle_width
 from gapscout.sources.scratch import materialize
 
 HASH_SEED = 42
@@ -70,9 +71,10 @@ def _verdicts(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFra
     not_alone = points.join(roots, "bits", "left").where("copies > 1 OR root IS NOT NULL")
     totals = {"keeper": (F.min, "first"), "group_size": (F.sum, "copies")}
     groups = with_group_totals(not_alone.withColumn("root", F.coalesce("root", "bits")), ["root"], ["bits"], totals)
+    task_share = printed.count() // shuffle_width(docs.sparkSession) + 1
     return (
         Lookup(groups.select("bits", *totals), ["bits"])
-        .attach_to(printed)
+        .attach_to(printed, rows_per_shard=min(task_share, ROWS_PER_SHARD))
         .selectExpr("doc", "bits", "coalesce(keeper, doc) AS keeper", "coalesce(group_size, 1L) AS group_size")
     )
 
