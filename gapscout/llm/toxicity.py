@@ -75,14 +75,15 @@ def fit_toxicity_model(
     """Fit on ``docs``, of which ``labels`` marks some, or none, with ``toxic`` 1 or 0.
 
     The label model is fitted on the votes of all documents. Mining and the classifier each read a
-    sample of at most ``max_documents`` whole texts and choose at most ``max_terms`` terms. Null and
-    contradictory labels are ignored. With nothing to learn from, every text scores low.
+    sample of at most ``max_documents`` whole texts, in which near copies count once, and choose at most
+    ``max_terms`` terms. Null and contradictory labels are ignored. With nothing to learn from, every
+    text scores low.
     """
     if len(lexicons) + len(patterns) + _MINED_WORD_LISTS + _MINED_STEM_LISTS > MAX_VOTERS:
         raise ValueError(f"with the mined word lists, there may be at most {MAX_VOTERS} voters")
     with scratch_scope(docs.sparkSession):
         known = materialize(known_labels(labels, "toxic"))
-        mined = mine_terms(materialize(training_sample(docs, known, max_documents)), max_terms)
+        mined = mine_terms(_without_copies(training_sample(docs, known, max_documents)), max_terms)
         word_lists = [*lexicons, *_as_lexicons(mined)]
 
         ballot = over_texts(lambda texts: pa.array(cast_votes(texts, word_lists, patterns)), "bigint")
@@ -97,7 +98,7 @@ def fit_toxicity_model(
             return pa.array(label_model.posterior(ballots.to_numpy(), given.to_numpy()))
 
         sample = training_sample(docs, voted.where("doc_id IS NOT NULL"), max_documents)
-        taught = materialize(sample.withColumn("label", posterior("ballot", "label")))
+        taught = _without_copies(sample.withColumn("label", posterior("ballot", "label")))
         terms = tuple(sorted({*mine_terms(taught, max_terms), *(term for one in lexicons for term in one.terms)}))
         return ToxicityModel(terms, *_fit_classifier(taught, terms), (*word_lists, *patterns), label_model)
 
@@ -117,6 +118,25 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return docs.where(model.score() < threshold)
 
 
+def _without_copies(sample: DataFrame) -> DataFrame:
+    """Store a bounded sample, less the texts that share two of four MinHash values with earlier ones.
+
+    Otherwise every ordinary word of one much-copied toxic text would look like a sign of toxicity.
+    """
+    stored = materialize(sample)
+    shingles = "transform(words, (word, start) -> xxhash64(slice(words, start + 1, 5)))"
+    extremes = "array(array_min(hashes), array_max(hashes), array_min(rehashed), array_max(rehashed))"
+    signatures = (
+        stored.select("doc_id", F.split("text", r"\s+").alias("words"))
+        .selectExpr("doc_id", f"{shingles} AS hashes")
+        .selectExpr("*", "transform(hashes, hash -> xxhash64(hash)) AS rehashed")
+        .selectExpr("doc_id", f"explode({extremes}) AS signature")
+        .selectExpr("doc_id", "doc_id > min(doc_id) OVER (PARTITION BY signature) AS seen_before")
+    )
+    copies = signatures.where("seen_before").groupBy("doc_id").count().where("count >= 2")
+    return stored.join(F.broadcast(materialize(copies.select("doc_id"))), "doc_id", "left_anti")
+
+
 def _as_lexicons(mined: Sequence[str]) -> list[Lexicon]:
     """Deal the terms into several voters, whose agreement tells the label model how good they are."""
     words, stems = ([term for term in mined if term.endswith("*") == is_stem] for is_stem in (False, True))

@@ -110,16 +110,14 @@ def mine_terms(sample: DataFrame, max_terms: int, min_precision: float = 0.8, mi
 
     ``sample`` is a stored table of ``text`` and ``label``, the probability that the text is toxic. A term
     qualifies if ``min_precision`` of its presence is in toxic texts, and the log-likelihood ratio of
-    that against the corpus's rate is ``min_surprise``. Copies of a text count once. This needs no
-    knowledge of the language.
+    that against the corpus's rate is ``min_surprise``. This needs no knowledge of the language.
     """
     rate = sample.selectExpr(f"avg(bigint(label * {_UNITS})) / {_UNITS}").first()[0]
     if not rate or rate >= min_precision:
         return []
     divergence = f"share * ln(share / {rate}D) + (1 - share) * ln((1 - share) / {1 - rate}D)"
     ranked = (
-        sample.groupBy("text")
-        .agg(F.min("label").cast("double").alias("label"))
+        sample.select("text", F.col("label").cast("double"))
         .mapInArrow(_weigh, "term string, toxic bigint, total bigint")
         .groupBy("term")
         .agg(F.expr("least(sum(toxic) / sum(total), 0.999D) AS share"), F.expr(f"sum(total) / {_UNITS} AS texts"))

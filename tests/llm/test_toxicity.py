@@ -69,6 +69,15 @@ def test_labels_teach_another_language_and_odd_rows_stay(spark):
     assert [(row["doc_id"], row["text"]) for row in records(kept)] == [r for r in rows[:400] if r[0] % 5] + odd_rows()
 
 
+def test_the_ordinary_words_of_a_much_copied_toxic_text_are_not_learned(spark):
+    chance = random.Random(1)
+    original = f"{sentence(chance, 200)} idiot loser pathetic"
+    copies = [(1000 + n, f"{original} {sentence(chance, 2)}") for n in range(200)]
+    docs = documents(spark, corpus_with(["idiot", "loser", "pathetic", "blorp"]) + copies)
+    terms = set(fit_toxicity_model(docs, frame(spark, LABELS, [])).terms)
+    assert terms & set(original.split()) == {"idiot", "loser", "pathetic"} and "blorp" in terms
+
+
 def test_held_out_documents_are_judged_right(spark, small_dir):
     truth = {row["doc_id"]: row["toxic"] for row in stored_rows(small_dir, "labels")}
     scored = records(toxicity_scores(spark, small_dir))
