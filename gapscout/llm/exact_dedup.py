@@ -39,8 +39,8 @@ def mark_exact_copies(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES)
     That is the row with the most code points, then the smallest ``doc_id``, null last. Returns one row
     per input row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``. Null, empty and
     blank texts form one group, and texts of any length are hashed whole. Repeated rows count as
-    copies, and just one of them is ``kept``. No rows give no rows. ``max_filter_bytes`` bounds the
-    broadcast filter; it affects how many rows are shuffled, never the result.
+    copies, and just one of them is ``kept``. Other columns are ignored, whatever their names. No rows give
+    no rows. ``max_filter_bytes`` bounds the broadcast filter; it affects how many rows are shuffled, never the result.
     """
     return _verdicts(docs, max_filter_bytes).selectExpr(
         "doc.doc_id", "keeper.doc_id AS keep_id", "group_size", "kept", "lower(hex(digest)) AS text_sha256"

@@ -37,8 +37,8 @@ def simhash_fingerprints(docs: DataFrame, keys: Sequence[str] = ("doc_id",), ter
     those against, so a tie gives 0.
 
     Null, empty and blank texts get fingerprint 0, and long texts are read whole. Rows with equal keys,
-    null ones too, vote as one document, so repeating a row changes nothing. No rows give no rows.
-    Votes are summed where the text is read; only the sums are shuffled.
+    null ones too, vote as one document, so repeating a row changes nothing. Other columns are ignored,
+    whatever their names. No rows give no rows. Only the sums of the votes are shuffled.
     """
     numbered = [f"_key{number}" for number in range(len(keys))]
     words = F.array_remove(F.split(F.lower(whole_text()), r"\s"), "")

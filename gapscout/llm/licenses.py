@@ -57,7 +57,7 @@ def scan_licenses(
     text order with ``license``, ``category``, ``coverage``, and ``start`` and ``end`` in code points.
 
     Null and empty texts have no matches, and long texts are scanned whole. Repeated rows and null ids
-    are scanned like any other. No rows give no rows.
+    are scanned like any other. Other columns are ignored, whatever their names. No rows give no rows.
     """
     index = TemplateIndex(templates)
     arrow_type = to_arrow_type(DataType.fromDDL(_MATCHES_TYPE))

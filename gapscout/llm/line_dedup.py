@@ -27,7 +27,8 @@ def remove_repeated_runs(docs: DataFrame, min_run: int = 3, long_line_words: int
     ``removed_runs`` (``first_line`` and ``last_line``, from 0) and ``repeats_of``, the ids of the
     documents that have the originals. Null and empty texts come back unchanged, and texts of any
     length are read whole. Rows equal in id and text are one document and get the same result;
-    different texts under one id are ordered by their hash. No rows give no rows.
+    different texts under one id are ordered by their hash. Other columns are ignored, whatever their
+    names. No rows give no rows.
     """
     if min_run < 1:
         raise ValueError("min_run must be at least 1")

@@ -58,7 +58,8 @@ def mixing_schedule(docs: DataFrame, target: MixTarget = MixTarget(), tokens: Co
 
     Null is a source like any other, and a null id an id. Null and empty texts have one token, and long
     ones are counted whole. Rows equal in id, text and source all count, and are taken or left
-    together. No rows give no rows. A budget that ``max_epochs`` cannot supply raises ``ValueError``.
+    together. Other columns are ignored, whatever their names. No rows give no rows. A budget that
+    ``max_epochs`` cannot supply raises ``ValueError``.
     """
     drawn, _ = _draw(docs, target, tokens)
     return drawn.selectExpr("*", "explode(sequence(1, copies)) AS copy").selectExpr(

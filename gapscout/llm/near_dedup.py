@@ -47,7 +47,8 @@ def mark_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int
     Returns one row per input row: ``doc_id``, ``fingerprint`` (16 hex digits), ``component_id`` (the
     group's smallest id, null only if none of its rows has one) and ``component_size``. Null, empty and
     blank texts have fingerprint zero and link like any other. Texts of any length are read whole.
-    Repeated rows count as copies. No rows give no rows.
+    A tied vote leaves its bit 0. Repeated rows count as copies. Other columns are ignored, whatever their
+    names. No rows give no rows.
     """
     return _verdicts(docs, shingle_words, max_distance).selectExpr(
         "doc.doc_id",

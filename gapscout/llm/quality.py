@@ -102,7 +102,8 @@ def score_quality(docs: DataFrame, model: ChainModel) -> DataFrame:
     Returns one row per input row, without a shuffle: ``doc_id``, ``score`` from 0 to 1, ``n_lines``
     judged, and the numbers from 0 of the ``bad_lines``. The score depends on the text alone, so repeated
     rows and null ids are scored like any other. A null, empty or blank text is judged as one empty
-    line, and long texts are judged whole. No rows give no rows.
+    line, and long texts are judged whole. A line at even odds is good. Other columns are ignored, whatever
+    their names. No rows give no rows.
     """
 
     def judge(texts: pa.Array) -> pa.Array:

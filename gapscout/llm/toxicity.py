@@ -107,8 +107,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id`` and ``score`` from 0 to 1 for each row, without a shuffle.
 
     The score depends on the text alone, so repeated rows and null ids are scored like any other. Null
-    and empty texts score like a text without any toxic term, and long texts are read whole. No rows
-    give no rows.
+    and empty texts score like a text without any toxic term, and long texts are read whole. Other
+    columns are ignored, whatever their names. No rows give no rows.
     """
     return docs.select("doc_id", model.score().alias("score"))
 
