@@ -15,6 +15,8 @@ from gapscout.sources.tables import SourceTables
 
 # Working arrays take some tens of bytes per byte of text, so tasks go through a batch in slices of this size.
 SLICE_BYTES = 2 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 6 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -60,6 +62,15 @@ def training_sample(docs: DataFrame, labelled: DataFrame, max_rows: int) -> Data
     return texts.groupBy(*labelled.columns).agg(F.max("text").alias("text"))
 
 
+def keep_batches_small(spark: SparkSession) -> None:
+    """Send texts to Python a few megabytes at a time, unless the session has a batch size of its own.
+
+    Spark sizes batches for short rows, and both sides hold them outside the executor's heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
 def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> list[slice]:
     """Consecutive ranges of whole texts, each exceeding ``slice_bytes`` by less than its last text."""
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64)
@@ -74,4 +85,5 @@ def over_texts(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Col
     def in_slices(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[part]) for part in text_slices(texts)])
 
+    keep_batches_small(SparkSession.active())
     return in_slices(decodable_text())

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gapscout.llm.corpus import decodable_text, text_slices
+from gapscout.llm.corpus import decodable_text, keep_batches_small, text_slices
 from gapscout.llm.packing_plan import Slot, plan_slots
 from gapscout.llm.tokens import ID_TYPE, Encoder, read_tokenizer
 from gapscout.session import shuffle_width
@@ -32,6 +32,7 @@ def cut_into_pieces(
     docs: DataFrame, window: int = WINDOW, tokenizer_path: str | None = None, end_id: int = 0
 ) -> DataFrame:
     """Tokenize each text, add ``end_id``, and cut the ids into whole windows and at most one shorter piece."""
+    keep_batches_small(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast({"definition": read_tokenizer(tokenizer_path)})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
