@@ -3,6 +3,9 @@
 In a log, results arrive in the order in which tools happen to finish, some never arrive, and arguments
 are written in any style. Here every result follows the call that it answers, every call follows those
 that it depends on, and equal content is equal text. What is wrong is reported, and nothing is left out.
+
+Messages are shuffled once, to their conversation, and results once more to meet their calls. Only a
+conversation that was counted and found long is instead put in order across tasks.
 """
 
 from __future__ import annotations
@@ -10,6 +13,7 @@ from __future__ import annotations
 import heapq
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -18,14 +22,15 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from gapscout.llm.json_values import canonical, check_schema, parse, violations
-from gapscout.operators.ordering import running_totals
-from gapscout.operators.skew import salted_join
+from gapscout.operators.ordering import OrderedGroups
+from gapscout.operators.skew import heavy_keys, salted_join
 from gapscout.sources.scratch import materialize
 
 CALLS_TYPE = "array<struct<id: string, name: string, arguments: string, depends_on: array<string>>>"
 MAX_MESSAGES_PER_ROW = 1_000
 _WRITTEN = "json string, call_ids array<string>, awaited_ids array<string>, problems array<string>"
-_CALL = ["conversation", "call_id"]
+_CONVERSATION = ["conversation"]
+_CALL = [*_CONVERSATION, "call_id"]
 
 
 def format_tool_conversations(
@@ -46,11 +51,25 @@ def format_tool_conversations(
     """
     if max_messages < 1:
         raise ValueError("max_messages must be at least 1")
-    written = materialize(_write_messages(messages, tools))
-    ledger = materialize(_ledger(written))
-    entries = _with_results_after_calls(written, ledger).unionByName(_link_problems(ledger), allowMissingColumns=True)
+    for schema in tools.values():
+        check_schema(schema)
+    logged = _with_places(messages)
+    ledger = materialize(_ledger(logged, tools))
+    linked = _with_results_after_calls(_write_messages(logged, tools), ledger)
+    entries = linked.unionByName(_link_problems(ledger), allowMissingColumns=True)
+
+    timeline = OrderedGroups(_CONVERSATION, ["place", "step", "detail"])
     messages_so_far = {"number": "int(json IS NOT NULL)"}
-    numbered = running_totals(entries, ["conversation"], ["place", "step", "detail"], messages_so_far)
+    long = heavy_keys(logged, _CONVERSATION, max_messages)
+    of_short = entries if long is None else entries.join(long, _CONVERSATION, "left_anti")
+    numbered = [timeline.scan_small_groups(of_short.repartition(*_CONVERSATION).distinct(), messages_so_far)]
+    if long is not None:
+        of_long = entries.join(long, _CONVERSATION, "left_semi").distinct()
+        numbered.append(timeline.scan(timeline.slice(of_long), messages_so_far))
+    return reduce(DataFrame.union, [_transcripts(rows, max_messages) for rows in numbered])
+
+
+def _transcripts(numbered: DataFrame, max_messages: int) -> DataFrame:
     in_order = "sort_array(collect_list(struct(number, json)) FILTER (WHERE json IS NOT NULL)).json"
     return (
         numbered.groupBy("conversation", F.expr(f"(number - 1) DIV {max_messages:d} AS part"))
@@ -86,29 +105,32 @@ def topological_order(calls: Sequence[Mapping]) -> tuple[list[int], list[int]]:
     return order, [place for place, count in enumerate(waiting) if count]
 
 
-def _write_messages(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
-    """Each distinct message as JSON, with its ``place`` in the log and the ids by which it refers to calls."""
-    for schema in tools.values():
-        check_schema(schema)
-    written_type = to_arrow_type(StructType.fromDDL(_WRITTEN))
-
-    @F.arrow_udf(_WRITTEN)
-    def write(logged: pa.Array) -> pa.Array:
-        return pa.array([_write_message(message, tools) for message in logged.to_pylist()], written_type)
+def _with_places(messages: DataFrame) -> DataFrame:
+    """Each ``message`` with its ``conversation``, its ``place`` in the log, and the ``call_id`` that it answers."""
 
     def optional(column: str, kind: str) -> Column:
         return (F.col(column) if column in messages.columns else F.lit(None)).cast(kind).alias(column)
 
-    answered = optional("tool_call_id", "string")
-    logged = F.struct("role", "text", optional("tool_calls", CALLS_TYPE), answered)
-    return (
-        messages.select(F.struct("conv_id").alias("conversation"), "turn", answered, write(logged).alias("written"))
-        .withColumn("place", F.expr("struct(turn IS NULL AS untimed, turn, xxhash64(written.json) AS content)"))
-        .selectExpr("conversation", "place", "tool_call_id AS call_id", "written.*")
-        .distinct()
+    message = F.struct("role", "text", optional("tool_calls", CALLS_TYPE), optional("tool_call_id", "string"))
+    return messages.select(F.struct("conv_id").alias("conversation"), "turn", message.alias("message")).selectExpr(
+        "conversation",
+        "struct(turn IS NULL AS untimed, turn, xxhash64(to_json(message)) AS content) AS place",
+        "message.tool_call_id AS call_id",
+        "message",
     )
 
 
+def _write_messages(logged: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
+    """Replace each ``message`` by its JSON, its problems, and the ids of the calls that it makes and awaits."""
+    written_type = to_arrow_type(StructType.fromDDL(_WRITTEN))
+
+    @F.arrow_udf(_WRITTEN)
+    def write(messages: pa.Array) -> pa.Array:
+        return pa.array([_write_message(message, tools) for message in messages.to_pylist()], written_type)
+
+    return logged.withColumn("message", write("message")).select("conversation", "place", "call_id", "message.*")
+
+
 def _write_message(message: Mapping, tools: Mapping[str, Mapping]) -> dict:
     logged = [call for call in message["tool_calls"] or () if call]
     order, stuck = topological_order(logged)
@@ -142,15 +164,16 @@ def _checked_arguments(call: Mapping, tools: Mapping[str, Mapping]) -> tuple[obj
     return arguments, [f"invalid_arguments: {call['id']} {fault}" for fault in faults]
 
 
-def _ledger(written: DataFrame) -> DataFrame:
+def _ledger(logged: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
     """One row per id that a conversation mentions: where it is first called, answered and awaited."""
-    calls = written.selectExpr("conversation", "place", "posexplode(call_ids) AS (step, call_id)", "'call' AS use")
-    results = written.selectExpr("conversation", "place", "0", "call_id", "'result'")
-    waits = written.selectExpr("conversation", "place", "0", "explode(awaited_ids)", "'wait'")
+    calls = "transform(call_ids, (id, step) -> named_struct('call_id', id, 'step', step, 'use', 'call'))"
+    waits = "transform(awaited_ids, id -> named_struct('call_id', id, 'step', 0, 'use', 'wait'))"
+    calling = _write_messages(logged.where("size(message.tool_calls) > 0"), tools)
     return (
-        calls.union(results)
-        .union(waits)
+        calling.selectExpr("conversation", "place", f"inline(concat({calls}, {waits}))")
+        .union(logged.selectExpr("conversation", "place", "call_id", "0", "'result'"))
         .where("call_id IS NOT NULL")
+        .distinct()
         .groupBy(*_CALL)
         .agg(
             F.expr("min(struct(place, step)) FILTER (WHERE use = 'call') AS called"),
