@@ -15,6 +15,8 @@ import pyarrow.compute as pc
 from gapscout.catalog import FEATURE_NAMES
 
 LEAF = -1
+# Stepping down one level costs as much as testing about five splits, so small trees are tested whole.
+_SMALL_TREE_NODES = 70
 
 # Gauss-Legendre points and weights on [0, 1], by their number.
 _QUADRATURES = {
@@ -56,6 +58,19 @@ def _goes_left(values: np.ndarray, threshold: float, missing_left: bool) -> np.n
 
 
 def _leaf_reached(tree: np.recarray, columns: np.ndarray) -> np.ndarray:
+    return _by_levels(tree, columns) if len(tree) > _SMALL_TREE_NODES else _by_splits(tree.tolist(), 0, columns)
+
+
+def _by_splits(nodes: list[tuple], position: int, columns: np.ndarray) -> np.ndarray:
+    """Test every split on all cells."""
+    feature, threshold, missing_left, left, right, _, _ = nodes[position]
+    if feature == LEAF:
+        return np.int32(position)
+    if_left, if_right = _by_splits(nodes, left, columns), _by_splits(nodes, right, columns)
+    return if_right + _goes_left(columns[feature], threshold, missing_left) * (if_left - if_right)
+
+
+def _by_levels(tree: np.recarray, columns: np.ndarray) -> np.ndarray:
     """Walk all cells down the tree together, so that each meets only the splits on its own path."""
     is_leaf, cells = tree["feature"] == LEAF, np.arange(columns.shape[1])
     children = np.where(is_leaf, np.arange(len(tree)), [tree["right"], tree["left"]]).T.ravel()

@@ -76,6 +76,14 @@ def test_sampled_settings_differ_and_stay_in_their_ranges():
     assert all(low <= getattr(trial, name) <= high for trial in trials for name, (low, high) in vars(space).items())
 
 
+def test_deep_trees_score_like_the_fitted_model(spark, small_dir):
+    snapshot = SourceTables(spark, small_dir).snapshot(DAY)
+    fitted = boosting.fit_boosted_trees(labeled_rows(snapshot), BoostingSettings(n_estimators=2, max_depth=8))
+    assert min(tree.numNodes for tree in fitted.trees) > 70
+    expected = boosting.with_probability(snapshot, fitted).select("h3_index", "predicted_gap_score")
+    assert_same_rows(TreeEnsemble(boosting.as_model_table(spark, fitted)).score(snapshot, ["h3_index"]), expected)
+
+
 def test_a_model_table_scores_exactly_like_the_fitted_model(spark, tiny):
     snapshot = tiny.snapshot(DAY)
     fitted = boosting.fit_boosted_trees(labeled_rows(snapshot), QUICK)
