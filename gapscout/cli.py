@@ -53,9 +53,9 @@ def commands() -> dict[str, Callable]:
     return {**public_functions(*modules), run_streams.__name__: run_streams}
 
 
-def build_parser(available: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
+def build_parser(available: Mapping[str, Callable] | None = None, about: str = __doc__) -> argparse.ArgumentParser:
     """A parser with one subcommand per function, its options taken from the function's signature."""
-    parser = argparse.ArgumentParser(prog="gapscout", description=__doc__)
+    parser = argparse.ArgumentParser(prog="gapscout", description=about)
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, function in (available or commands()).items():
         description = inspect.getdoc(function).replace("``", "")
@@ -111,10 +111,12 @@ def _reader(kind: type, is_optional: bool) -> Callable[[str], object]:
     return read
 
 
-def main(argv: Sequence[str] | None = None, available: Mapping[str, Callable] | None = None) -> int:
+def main(
+    argv: Sequence[str] | None = None, available: Mapping[str, Callable] | None = None, about: str = __doc__
+) -> int:
     """Run one of the ``available`` commands, by default :func:`commands`, and return its exit code."""
     available = available or commands()
-    arguments = vars(build_parser(available).parse_args(argv))
+    arguments = vars(build_parser(available, about).parse_args(argv))
     function = available[arguments.pop("command")]
     master, settings, save, show = (arguments.pop(name) for name in ("master", "conf", "save", "show"))
     logging.basicConfig(level=logging.WARNING, format="%(asctime)s %(levelname)s %(name)s: %(message)s")
