@@ -1,4 +1,4 @@
-"""The corpus queries as commands: ``python -m gapscout.llm --help``."""
+"""Prepare a text corpus for training. Each command applies one operator to the tables in a folder."""
 
 import sys
 
@@ -8,4 +8,4 @@ from gapscout.llm import queries
 if __name__ == "__main__":
     functions = public_functions(queries)
     del functions[queries.toxicity_model.__name__]
-    sys.exit(main(available=functions))
+    sys.exit(main(available=functions, about=__doc__))

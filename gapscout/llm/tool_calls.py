@@ -47,7 +47,7 @@ def format_tool_conversations(
     last in their message. Arguments that are not JSON are kept as a string. A null text is empty, a null
     role is written as null, a null turn comes last, and null ``conv_id`` is one conversation. Repeated
     rows count once, and different messages of one turn are ordered by a hash. Long texts are kept
-    whole. No rows give no rows.
+    whole. Other columns are ignored, whatever their names. No rows give no rows.
     """
     if max_messages < 1:
         raise ValueError("max_messages must be at least 1")
