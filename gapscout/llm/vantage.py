@@ -6,18 +6,21 @@ overlap by ``r``, every close pair is therefore whole in one of them, and no pai
 a look. The top of a tree deals the fingerprints into overlapping shards; tasks grow the rest.
 
 Distances between random fingerprints crowd around their mean, so a wide overlap would copy most of
-them at every level. There are two trees instead, one for each half of the bits. A pair within
-radius 3 differs by at most 1 bit in one of the halves, and that tree needs an overlap of only 1.
+them at every level. The root forks instead into two trees, one for each half of the bits. A pair within
+radius 3 differs by at most 1 bit in one of the halves, and that tree needs an overlap of only 1. A dense
+cluster, which no vantage point divides, forks again in the same way until no overlap is needed. So a
+large group of near copies is spread over shards like any other fingerprints.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import combinations_with_replacement
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,12 +31,26 @@ MAX_SHARD_ROWS = 500_000
 _MIN_SHARD_ROWS = 256
 _SAMPLES_PER_SHARD = 32
 _LEAF_ROWS = 256
+# A fork doubles the fingerprints. Up to this many, comparing them all costs less.
+_MAX_UNDIVIDED_ROWS = 4_096
 _VANTAGE_TRIALS = 3
-# A split is worth making if its larger branch has no more than this share of the fingerprints.
-_LARGEST_BRANCH = 0.9
-_HALVES = (np.uint64(0x00000000FFFFFFFF), np.uint64(0xFFFFFFFF00000000))
-_ALL_BITS = np.uint64(0xFFFFFFFFFFFFFFFF)
-_NODE = np.dtype([("vantage", "u8"), ("mask", "u8"), ("inner_max", "i2"), ("outer_min", "i2"), ("first_child", "i4")])
+# An overlapping split is worth making if its branches have no more than this share of the node's pairs.
+_PAIRS_LEFT = 0.8
+_ALL_BITS = (1 << 64) - 1
+_SPLIT_FIELDS = [("vantage", "u8"), ("mask", "u8"), ("inner_max", "i2"), ("outer_min", "i2")]
+_NODE = np.dtype([*_SPLIT_FIELDS, ("reach", "i2"), ("first_child", "i4")])
+
+
+class View(NamedTuple):
+    """The close pairs that a node answers for: those that differ in at most ``reach`` of the bits of ``mask``."""
+
+    mask: int
+    reach: int
+
+    def halves(self) -> tuple[View, View]:
+        """Two narrower views that have all these pairs between them. ``reach`` must be positive."""
+        bits = [1 << bit for bit in range(64) if self.mask >> bit & 1]
+        return View(sum(bits[::2]), self.reach // 2), View(sum(bits[1::2]), (self.reach - 1) // 2)
 
 
 class Split(NamedTuple):
@@ -50,56 +67,73 @@ class Split(NamedTuple):
         return points[distance <= self.inner_max], points[distance >= self.outer_min]
 
 
+# On no bits every distance is zero, so both branches take all the points.
+_FORK = Split(np.uint64(0), np.uint64(0), 0, 0)
+
+
 def spanning_links(
     fingerprints: DataFrame, radius: int, max_shard_rows: int = MAX_SHARD_ROWS, max_sample_rows: int = MAX_SAMPLE_ROWS
 ) -> DataFrame:
     """Links that connect exactly the fingerprints that chains of pairs within ``radius`` connect.
 
     ``fingerprints`` is a stored table of distinct ``bits``. A shard finds all its pairs but emits at most
-    one link per fingerprint, so a dense cluster does not blow up. The tops of the trees are fitted on
-    a sample of at most ``max_sample_rows``, which bounds what is broadcast and decides only how even
-    the shards are. Every fingerprint is routed and searched.
+    one link per fingerprint, so a dense cluster does not blow up. The limits are those of
+    :func:`overlapping_shards`.
     """
-    spark = fingerprints.sparkSession
-    total, width = fingerprints.count(), shuffle_width(spark)
-    shard_rows = min(max_shard_rows, max(total // width, _MIN_SHARD_ROWS))
-    share = min(_SAMPLES_PER_SHARD / shard_rows, max_sample_rows / max(total, 1))
-    drawn = fingerprints.where(F.pmod(F.xxhash64("bits"), F.lit(1 << 40)) < share * (1 << 40)).select("bits")
-    sample = np.sort(drawn.limit(max_sample_rows).toArrow()["bits"].to_numpy()).view(np.uint64)
-    tops = spark.sparkContext.broadcast([_grow_top(sample, half, radius) for half in _HALVES])
-
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for tree, nodes in enumerate(tops.value):
-                for leaves, points in _descend(nodes, batch["bits"].to_numpy().view(np.uint64)):
-                    yield pa.record_batch({"shard": leaves * len(_HALVES) + tree, "bits": points.view(np.int64)})
 
     def search(shard: pa.Table) -> pa.Table:
         points = np.sort(shard["bits"].to_numpy())
         root = np.arange(len(points))
-        half = _HALVES[shard["shard"][0].as_py() % len(_HALVES)]
-        for pair in close_pairs(points.view(np.uint64), half, radius):
+        view = View(*top.value[["mask", "reach"]][shard["shard"][0].as_py()].item())
+        for pair in close_pairs(points.view(np.uint64), radius, view):
             _unite(root, *(np.searchsorted(points, side.view(np.int64)) for side in pair))
         linked = np.flatnonzero(root != np.arange(len(points)))
         return pa.table({"one": points[linked], "other": points[_find(root, linked)]})
 
-    routed = fingerprints.select("bits").mapInArrow(route, "shard bigint, bits bigint")
-    return routed.repartition(width, "shard").groupBy("shard").applyInArrow(search, "one bigint, other bigint")
+    routed, top = overlapping_shards(fingerprints, radius, max_shard_rows, max_sample_rows)
+    by_shard = routed.repartition(shuffle_width(routed.sparkSession), "shard").groupBy("shard")
+    return by_shard.applyInArrow(search, "one bigint, other bigint")
 
 
-def close_pairs(points: np.ndarray, half: np.uint64, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs within ``radius``, in batches; among them all that differ by at most ``radius // 2`` in ``half``."""
-    pending = [points]
+def overlapping_shards(
+    fingerprints: DataFrame, radius: int, max_shard_rows: int = MAX_SHARD_ROWS, max_sample_rows: int = MAX_SAMPLE_ROWS
+) -> tuple[DataFrame, Broadcast]:
+    """Rows of ``shard`` and ``bits`` in which every pair within ``radius`` shares a shard, and the top of the tree.
+
+    The top is fitted on a sample of at most ``max_sample_rows``, which bounds what is broadcast and
+    decides only how closely the shards keep to ``max_shard_rows``. Every fingerprint is routed.
+    """
+    spark, total = fingerprints.sparkSession, fingerprints.count()
+    shard_rows = min(max_shard_rows, max(total // shuffle_width(spark), _MIN_SHARD_ROWS))
+    share = min(_SAMPLES_PER_SHARD / shard_rows, max_sample_rows / max(total, 1))
+    drawn = fingerprints.where(F.pmod(F.xxhash64("bits"), F.lit(1 << 40)) < share * (1 << 40)).select("bits")
+    sample = np.sort(drawn.limit(max_sample_rows).toArrow()["bits"].to_numpy()).view(np.uint64)
+    top = spark.sparkContext.broadcast(_grow_top(sample, radius, share * _MAX_UNDIVIDED_ROWS))
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for leaves, points in _descend(top.value, batch["bits"].to_numpy().view(np.uint64)):
+                yield pa.record_batch({"shard": leaves, "bits": points.view(np.int64)})
+
+    return fingerprints.select("bits").mapInArrow(route, "shard bigint, bits bigint"), top
+
+
+def close_pairs(
+    points: np.ndarray, radius: int, view: View | None = None, max_undivided: int = _MAX_UNDIVIDED_ROWS
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs within ``radius``, in batches and some more than once. With a ``view``, at least those in it."""
+    pending = [(points, view or View(_ALL_BITS, radius))]
     while pending:
-        node = pending.pop()
-        if len(node) > _LEAF_ROWS and (split := _choose_split(node, half, radius)):
-            pending += split.branches(node)
+        node, view = pending.pop()
+        if len(node) > _LEAF_ROWS and (division := _divide(node, view, radius, max_undivided)):
+            split, views = division
+            pending += zip(split.branches(node), views)
         else:
             yield from _pairs_in_leaf(node, radius)
 
 
 def _pairs_in_leaf(points: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """A leaf that no split could divide may be large, so it is compared in blocks."""
+    """A leaf that no vantage point divides may have some thousand points, so it is compared in blocks."""
     blocks = [points[start : start + _LEAF_ROWS] for start in range(0, len(points), _LEAF_ROWS)]
     for block, later in combinations_with_replacement(blocks, 2):
         one, other = np.divmod(np.flatnonzero(np.bitwise_count(block[:, None] ^ later) <= radius), len(later))
@@ -107,29 +141,46 @@ def _pairs_in_leaf(points: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray
             yield block[one[wanted]], later[other[wanted]]
 
 
-def _choose_split(points: np.ndarray, half: np.uint64, radius: int) -> Split | None:
-    """The most even of a few splits. Points that hardly differ in ``half`` are divided on all their bits."""
+def _divide(points: np.ndarray, view: View, radius: int, max_undivided: float) -> tuple[Split, Sequence[View]] | None:
+    """How a node goes on, and the views of its two children; ``None`` for a leaf."""
+    if radius and view.mask == _ALL_BITS:
+        return _FORK, view.halves()
+    varying = int(np.bitwise_or.reduce(points ^ points[0]))
+    if varying.bit_count() <= radius:
+        return None
+    # Once all points are within reach of each other in the view, only their other bits can tell them apart.
+    is_spent = (view.mask & varying).bit_count() <= view.reach
+    view = View(varying, radius) if is_spent else View(view.mask & varying, view.reach)
+    if split := _choose_split(points, view):
+        return split, (view, view)
+    return (_FORK, view.halves()) if len(points) > max_undivided else None
+
+
+def _choose_split(points: np.ndarray, view: View) -> Split | None:
+    """Of a few splits, the one that leaves the fewest pairs. One without overlap is always worth making."""
+    mask, overlap = np.uint64(view.mask), view.reach
     vantages = points[np.arange(_VANTAGE_TRIALS) * (len(points) - 1) // (_VANTAGE_TRIALS - 1)]
-    for mask, overlap in ((half, radius // 2), (_ALL_BITS, radius)):
-        shells = [np.bincount(np.bitwise_count((points ^ vantage) & mask), minlength=65) for vantage in vantages]
-        within = np.cumsum(shells, axis=1)
-        larger = np.maximum(within[:, overlap:], len(points) - within[:, : 65 - overlap])
-        trial, last_inner_only = np.unravel_index(larger.argmin(), larger.shape)
-        if larger[trial, last_inner_only] <= _LARGEST_BRANCH * len(points):
-            return Split(vantages[trial], mask, int(last_inner_only) + overlap, int(last_inner_only) + 1)
-    return None
-
-
-def _grow_top(sample: np.ndarray, half: np.uint64, radius: int) -> np.ndarray:
-    """The nodes of a tree over the sample. Children are adjacent, and ``first_child`` is 0 in a leaf."""
-    leaf = (0, 0, 0, 0, 0)
-    nodes, pending = [leaf], [(0, sample)]
+    shells = [np.bincount(np.bitwise_count((points ^ vantage) & mask), minlength=65) for vantage in vantages]
+    within = np.cumsum(shells, axis=1) / len(points)
+    pairs_left = within[:, overlap:] ** 2 + (1 - within[:, : 65 - overlap]) ** 2
+    trial, last_inner_only = np.unravel_index(pairs_left.argmin(), pairs_left.shape)
+    if overlap and pairs_left[trial, last_inner_only] > _PAIRS_LEFT:
+        return None
+    return Split(vantages[trial], mask, int(last_inner_only) + overlap, int(last_inner_only) + 1)
+
+
+def _grow_top(sample: np.ndarray, radius: int, max_undivided: float) -> np.ndarray:
+    """The nodes of a tree over the sample. Children are adjacent; a leaf has ``first_child`` 0 and holds its view."""
+    nodes, pending = [None], [(0, (sample, View(_ALL_BITS, radius)))]
     while pending:
-        number, points = pending.pop()
-        if len(points) > _SAMPLES_PER_SHARD and (split := _choose_split(points, half, radius)):
-            nodes[number] = (*split, len(nodes))
-            pending += enumerate(split.branches(points), len(nodes))
-            nodes += [leaf, leaf]
+        number, (points, view) = pending.pop()
+        if len(points) > _SAMPLES_PER_SHARD and (division := _divide(points, view, radius, max_undivided)):
+            split, views = division
+            nodes[number] = (*split, view.reach, len(nodes))
+            pending += enumerate(zip(split.branches(points), views), len(nodes))
+            nodes += [None, None]
+        else:
+            nodes[number] = (0, view.mask, 0, 0, view.reach, 0)
     return np.array(nodes, _NODE)
 
 

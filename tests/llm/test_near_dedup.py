@@ -3,12 +3,14 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
 from gapscout.llm.components import smallest_reachable
 from gapscout.llm.near_dedup import drop_near_copies, mark_near_copies
-from gapscout.llm.vantage import close_pairs, spanning_links
+from gapscout.llm.vantage import close_pairs, overlapping_shards, spanning_links
+from gapscout.sources.scratch import materialize
 from tests.helpers import column_by_key, frame, records
 from tests.llm.corpora import documents, nulls_last, odd_rows, prose
 
@@ -49,14 +51,35 @@ def awkward_points():
     return np.unique(np.array(points, np.uint64).view(np.int64))
 
 
-@pytest.mark.parametrize("radius", [1, 3, 4])
-def test_the_two_trees_find_exactly_the_close_pairs(radius):
-    points = np.sort(awkward_points().view(np.uint64))
-    halves = (np.uint64(2**32 - 1), ~np.uint64(2**32 - 1))
-    found = {pair for half in halves for sides in close_pairs(points, half, radius) for pair in zip(*sides)}
+def dense_cluster(size, flips):
+    """Points that each differ from one centre in up to ``flips`` bits anywhere."""
+    places = np.random.default_rng(0).integers(0, 64, (size, flips), np.uint64)
+    return np.unique((np.bitwise_xor.reduce(np.uint64(1) << places, axis=1) ^ np.uint64(3**40)).view(np.int64))
+
+
+@pytest.mark.parametrize("max_undivided", [0, 10_000])
+@pytest.mark.parametrize("radius", [0, 1, 2, 3, 4])
+def test_the_trees_find_exactly_the_close_pairs(radius, max_undivided):
+    points = np.unique(np.append(awkward_points(), dense_cluster(1500, 3)).view(np.uint64))
+    found = {pair for sides in close_pairs(points, radius, max_undivided=max_undivided) for pair in zip(*sides)}
     assert found == {tuple(points[pair]) for pair in np.argwhere(np.triu(within(points, radius), 1))}
 
 
+def test_a_dense_cluster_is_spread_over_shards_and_loses_no_link(spark):
+    points = dense_cluster(24_000, 6)
+    table = materialize(spark.createDataFrame(pa.table({"bits": points})))
+    routed, _ = overlapping_shards(table, radius=3)
+    assert max(column_by_key(routed.groupBy("shard").count(), "shard", "count").values()) < len(points) / 4
+
+    unsigned = points.view(np.uint64)
+    partners = [np.flatnonzero(np.bitwise_count(unsigned ^ point) <= 3) for point in unsigned]
+    first = np.arange(len(points))
+    while ((lowest := np.array([first[some].min() for some in partners])) != first).any():
+        first = lowest[lowest]
+    roots = column_by_key(smallest_reachable(spanning_links(table, radius=3)), "node", "root")
+    assert [roots.get(point, point) for point in points.tolist()] == points[first].tolist()
+
+
 def test_overlapping_shards_lose_no_link(spark):
     points = awkward_points()
     links = spanning_links(frame(spark, "bits bigint", zip(points.tolist())), radius=3, max_shard_rows=100)
