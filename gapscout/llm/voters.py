@@ -20,6 +20,8 @@ from gapscout.llm.words import Words
 STEM_LENGTHS = range(3, 8)
 # A term is fully present in a text if it makes up this share of the words, and counts for less below it.
 FULL_PRESENCE = 0.005
+# One word may begin like an abusive stem by chance. Each different word, up to this many, adds to the evidence.
+_MAX_WORDS_OF_STEM = 3
 # Evidence is summed in whole thousandths, so that the sums do not depend on the order of the rows.
 _UNITS = 1000
 
@@ -110,7 +112,8 @@ def mine_terms(sample: DataFrame, max_terms: int, min_precision: float = 0.8, mi
 
     ``sample`` is a stored table of ``text`` and ``label``, the probability that the text is toxic. A term
     qualifies if ``min_precision`` of its presence is in toxic texts, and the log-likelihood ratio of
-    that against the corpus's rate is ``min_surprise``. This needs no knowledge of the language.
+    that against the corpus's rate is ``min_surprise``. A stem weighs more in a text that has several words
+    of it, so a few texts can teach an inflected word. This needs no knowledge of the language.
     """
     rate = sample.selectExpr(f"avg(bigint(label * {_UNITS})) / {_UNITS}").first()[0]
     if not rate or rate >= min_precision:
@@ -141,6 +144,7 @@ def _weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 term = term_of_code[pairs & 0xFFFFFFFF]
                 uses, use = np.unique((pairs >> 32 << 32 | term)[term >= 0], return_inverse=True)
                 present = np.ceil(_UNITS * _presence(np.bincount(use, counts[term >= 0]), words.per_text[uses >> 32]))
+                present *= np.minimum(np.bincount(use), _MAX_WORDS_OF_STEM)
                 sums = {"toxic": np.floor(present * labels[uses >> 32]), "total": present}
                 totals = {name: np.bincount(uses & 0xFFFFFFFF, each).astype(np.int64) for name, each in sums.items()}
                 yield pa.record_batch({"term": terms.dictionary.cast(pa.string()), **totals})

@@ -10,7 +10,7 @@ import pytest
 from gapscout.llm.label_model import UNKNOWN, LabelModel
 from gapscout.llm.queries import toxicity_scores
 from gapscout.llm.toxicity import drop_toxic, fit_toxicity_model, score_toxicity
-from gapscout.llm.voters import ENGLISH_PATTERNS, Lexicon, cast_votes
+from gapscout.llm.voters import ENGLISH_PATTERNS, Lexicon, cast_votes, mine_terms
 from gapscout.llm.words import Words
 from tests.helpers import column_by_key, frame, records, stored_rows
 from tests.llm.corpora import documents, odd_rows, sentence
@@ -69,6 +69,12 @@ def test_labels_teach_another_language_and_odd_rows_stay(spark):
     assert [(row["doc_id"], row["text"]) for row in records(kept)] == [r for r in rows[:400] if r[0] % 5] + odd_rows()
 
 
+def test_two_texts_teach_a_stem_that_they_inflect_but_not_a_word_that_they_repeat(spark):
+    toxic = [("zorgan zorgel zorgim vrakel vrakel vrakel", 1), ("zorgos zorgut zorgyr vrakel vrakel vrakel", 1)]
+    sample = frame(spark, "text string, label int", toxic + [(sentence(random.Random(n)), 0) for n in range(18)])
+    assert mine_terms(sample, max_terms=10) == ["zor*", "zorg*"]
+
+
 def test_the_ordinary_words_of_a_much_copied_toxic_text_are_not_learned(spark):
     chance = random.Random(1)
     original = f"{sentence(chance, 200)} idiot loser pathetic"
