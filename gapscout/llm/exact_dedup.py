@@ -53,13 +53,24 @@ def drop_exact_copies(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES)
 
 
 def keep_one_per_group(docs: DataFrame, verdicts: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES) -> DataFrame:
-    """Apply ``verdicts`` (``doc``, ``keeper``, ``group_size``) without shuffling the texts that have no copy."""
-    grouped = materialize(verdicts.where("group_size > 1").selectExpr("doc", "doc = keeper AS stays"))
-    contested = BloomFilter.of_keys(grouped, "doc.doc_id", max_filter_bytes).might_contain("doc_id")
-    candidates = docs.where(contested).select(document_key().alias("doc"), F.struct("*").alias("row"))
-    keepers = candidates.join(grouped.where("NOT stays"), "doc", "left_anti")
-    once_each = first_row(keepers, ["doc"], [F.xxhash64(F.to_json("row"))])
-    return docs.where(~contested).union(once_each.select("row.*"))
+    """Apply ``verdicts``, one of ``doc``, ``keeper`` and ``group_size`` for each row, while shuffling few texts.
+
+    One filter holds the ids that lose a row, and what it clears stays. A second holds the ids that the
+    first claims although they keep a row, and what that clears goes. So copies are dropped where they are
+    read, however many they are, and only the rows that both filters claim are joined to their verdicts.
+    """
+    judged = materialize(verdicts.selectExpr("doc", "doc = keeper AS stays", "group_size > 1 AS has_copy"))
+    losing = materialize(judged.where("has_copy").groupBy("doc", "stays").count().where("NOT stays OR count > 1"))
+    may_go = BloomFilter.of_keys(losing, "doc.doc_id", max_filter_bytes).might_contain
+    spared = materialize(judged.where(F.col("stays") & may_go("doc.doc_id")))
+    cleared = docs.where(~may_go("doc_id"))
+    if spared.isEmpty():
+        return cleared
+    may_stay = BloomFilter.of_keys(spared, "doc.doc_id", max_filter_bytes).might_contain
+    doubtful = docs.where(may_go("doc_id") & may_stay("doc_id"))
+    keyed = doubtful.select(document_key().alias("doc"), F.struct("*").alias("row"))
+    keepers = keyed.join(losing.where("NOT stays"), "doc", "left_anti")
+    return cleared.union(first_row(keepers, ["doc"], [F.xxhash64(F.to_json("row"))]).select("row.*"))
 
 
 def _verdicts(docs: DataFrame, max_filter_bytes: int) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from gapscout.llm.bloom import MAX_FILTER_BYTES, BloomFilter
 from gapscout.llm.exact_dedup import EXACT_COPIES_SQL, drop_exact_copies, mark_exact_copies
 from gapscout.llm.queries import exact_copies
+from gapscout.sources.scratch import materialize
 from tests.helpers import assert_same_rows, records
 from tests.llm.corpora import documents, nulls_last, odd_rows, prose
 
@@ -37,14 +38,21 @@ def test_equals_brute_force_whatever_the_size_of_the_filter(spark, like_large_da
     assert_same_rows(mark_exact_copies(documents(spark, ROWS), max_filter_bytes), expected)
 
 
-def test_dropping_keeps_one_whole_row_of_each_group(spark):
+@pytest.mark.parametrize("max_filter_bytes", [8, 32, MAX_FILTER_BYTES])
+def test_dropping_keeps_one_whole_row_of_each_group(spark, max_filter_bytes):
     docs = documents(spark, ROWS)
-    kept = drop_exact_copies(docs)
+    kept = drop_exact_copies(docs, max_filter_bytes)
     assert kept.columns == docs.columns
     expected = Counter((*group[0], "own") for group in groups_by_digest(ROWS).values())
     assert Counter((row["doc_id"], row["text"], row["doc"]) for row in records(kept)) == expected
 
 
+def test_copies_are_dropped_without_shuffling_their_texts(spark, like_large_data):
+    kept = drop_exact_copies(materialize(documents(spark, ROWS[:160])))
+    assert sorted(row["doc_id"] for row in records(kept)) == list(range(101))
+    assert "Exchange" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
 def test_filter_holds_every_repeated_key_and_few_others(spark):
     keys = spark.range(200_000).union(spark.range(0, 200_000, 100))
     claimed = keys.where(BloomFilter.of_repeated_keys(keys, "id").might_contain("id"))
