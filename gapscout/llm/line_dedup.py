@@ -19,9 +19,9 @@ def remove_repeated_runs(docs: DataFrame, min_run: int = 3, long_line_words: int
     """Delete every run of ``min_run`` or more lines that also starts at an earlier place in the corpus.
 
     Places are ordered by ``doc_id``, null last, and then by line, so a document can repeat itself and
-    the first occurrence of a line always stays. A line of more than ``long_line_words`` words counts
-    as a run by itself. Lines are compared without the white space around them, by 128 bits of hash.
-    Blank lines are skipped when comparing and are deleted only inside a run.
+    the first occurrence of a line always stays. Fewer lines, down to one, also count as a run if they
+    have more than ``long_line_words`` words together. Lines are compared without the white space around
+    them, by 128 bits of hash. Blank lines are skipped when comparing and are deleted only inside a run.
 
     Returns one row per input row: ``doc_id``, the remaining ``text``, ``removed_lines``,
     ``removed_runs`` (``first_line`` and ``last_line``, from 0) and ``repeats_of``, the ids of the
@@ -33,30 +33,52 @@ def remove_repeated_runs(docs: DataFrame, min_run: int = 3, long_line_words: int
     if min_run < 1:
         raise ValueError("min_run must be at least 1")
     keyed = docs.select(document_key().alias("doc"), "text")
-    hashed = materialize(_line_hashes(keyed, long_line_words))
+    hashed = materialize(_line_hashes(keyed, min_run, long_line_words))
     shared = with_group_totals(
         winnow(hashed, min_run), ["fingerprint"], ["doc", "place"], {"uses": (F.sum, F.lit(1))}, having="uses > 1"
     )
     anchors = shared.groupBy("doc").agg(F.collect_set("place").alias("anchors"))
-    spans = _extend(hashed.join(anchors, "doc"), min_run).withColumn("place", F.struct("doc", "first_line"))
+    spans = _extend(hashed.join(anchors, "doc"), min_run, long_line_words)
+    spans = spans.withColumn("place", F.struct("doc", "first_line"))
     repeats = with_group_totals(spans, ["hash", "check"], ["place"], {"original": (F.min, "place")})
     return _delete(keyed, _merge_into_runs(repeats.where("place > original")))
 
 
-def _line_hashes(keyed: DataFrame, long_line_words: int | None) -> DataFrame:
-    """Per document, arrays over its non-blank lines, and the places in them of the ``long_lines``."""
+def _line_hashes(keyed: DataFrame, min_run: int, long_line_words: int | None) -> DataFrame:
+    """Per document, arrays over its non-blank lines, and the places in them of the ``long_lines``.
+
+    A run of fewer than ``min_run`` lines fills no window, so its first line with the most ``words``
+    stands for it. A line's words are counted only until they make it a run by itself.
+    """
     trimmed = F.transform(
         F.split(whole_text(), "\n"),
         lambda line, number: F.struct(number.alias("number"), F.btrim(line, F.lit(" \t\r\f\v")).alias("body")),
     )
-    is_long = "false" if long_line_words is None else rf"line.body RLIKE r'^(?:\S++\s++){{{long_line_words:d}}}\S'"
-    return keyed.select("doc", F.filter(trimmed, lambda line: line.body != "").alias("lines")).selectExpr(
+    words = "0" if long_line_words is None else rf"size(split(line.body, r'\s+', {long_line_words + 1:d}))"
+    hashed = keyed.select("doc", F.filter(trimmed, lambda line: line.body != "").alias("lines")).selectExpr(
         "doc",
         "lines.number AS numbers",
         "transform(lines, line -> xxhash64(line.body)) AS hashes",
         "transform(lines, line -> xxhash64(1, line.body)) AS checks",
-        f"array_compact(transform(lines, (line, place) -> if({is_long}, place, NULL))) AS long_lines",
+        f"transform(lines, line -> {words}) AS words",
     )
+    longest = [
+        f"""transform(
+            filter(transform(words, (count, start) -> start), start -> {_is_run(lines, min_run, long_line_words)}),
+            start -> int(start - 1 + array_position(
+                slice(words, start + 1, {lines}), array_max(slice(words, start + 1, {lines})))))"""
+        for lines in range(1, min_run)
+    ]
+    return hashed.selectExpr("*", f"cast(concat({', '.join(['array()', *longest])}) AS array<int>) AS long_lines")
+
+
+def _is_run(lines: int, min_run: int, long_line_words: int | None) -> str:
+    """Whether the document has so many ``lines`` from ``start`` on, and they are enough to be deleted."""
+    inside = f"start >= 0 AND start + {lines} <= size(words)"
+    if lines >= min_run:
+        return inside
+    total = f"aggregate(slice(words, start + 1, {lines}), 0L, (total, count) -> total + count)"
+    return "false" if long_line_words is None else f"CASE WHEN {inside} THEN {total} END > {long_line_words:d}"
 
 
 def winnow(hashed: DataFrame, window: int) -> DataFrame:
@@ -69,24 +91,23 @@ def winnow(hashed: DataFrame, window: int) -> DataFrame:
     return hashed.selectExpr("doc", f"inline({fingerprints}) AS (place, fingerprint)")
 
 
-def _extend(anchored: DataFrame, min_run: int) -> DataFrame:
-    """Grow each shared fingerprint backwards and forwards, in every way that reaches ``min_run`` lines.
+def _extend(anchored: DataFrame, min_run: int, long_line_words: int | None) -> DataFrame:
+    """Grow each shared fingerprint backwards and forwards, in every way that makes a run of up to ``min_run`` lines.
 
     Equal spans then find each other by their hash. That compares an occurrence with all others of
     its fingerprint without forming pairs, and a longer match is the chain of its overlapping spans.
     """
 
-    def spans(starts: str, lines: int) -> str:
+    def spans(lines: int) -> str:
+        reached = f"array_distinct(flatten(transform(anchors, place -> sequence(place - {lines - 1}, place))))"
+        starts = f"filter({reached}, start -> {_is_run(lines, min_run, long_line_words)})"
         return f"""transform({starts}, start -> named_struct(
             'first_line', numbers[start],
             'last_line', numbers[start + {lines - 1}],
             'hash', xxhash64(slice(hashes, start + 1, {lines})),
             'check', xxhash64(slice(checks, start + 1, {lines}))))"""
 
-    reached = f"array_distinct(flatten(transform(anchors, place -> sequence(place - {min_run - 1}, place))))"
-    of_runs = spans(f"filter({reached}, start -> start >= 0 AND start + {min_run} <= size(hashes))", min_run)
-    of_long_lines = spans("array_intersect(anchors, long_lines)", 1)
-    return anchored.selectExpr("doc", f"inline(concat({of_runs}, {of_long_lines}))")
+    return anchored.selectExpr("doc", f"inline(concat({', '.join(map(spans, range(1, min_run + 1)))}))")
 
 
 def _merge_into_runs(repeats: DataFrame) -> DataFrame:

@@ -16,7 +16,8 @@ def brute_force(rows, min_run, long_line_words):
         lines = (text or "").split("\n")
         filled = [(number, line.strip(" \t\r\f\v")) for number, line in enumerate(lines) if line.strip(" \t\r\f\v")]
         spans = [filled[start : start + min_run] for start in range(len(filled) - min_run + 1)]
-        spans += [[line] for line in filled if len(line[1].encode().split()) > long_line_words and min_run > 1]
+        shorter = [filled[start : start + n] for n in range(1, min_run) for start in range(len(filled) - n + 1)]
+        spans += [span for span in shorter if sum(len(body.encode().split()) for _, body in span) > long_line_words]
         gone = set()
         for span in spans:
             content = tuple(body for _, body in span)
@@ -49,6 +50,19 @@ def test_reports_whole_runs_and_their_originals(spark):
     assert (found[3]["text"], found[3]["repeats_of"]) == ("p\nq\nr\nz", [1, 3])
 
 
+def test_two_lines_are_a_run_if_they_have_over_fifty_words_together(spark):
+    def passage(name, *lengths):
+        return "\n".join(" ".join(f"{name}{line}w{n}" for n in range(words)) for line, words in enumerate(lengths))
+
+    passages = [passage("a", 30, 30), passage("b", 50, 1), passage("c", 2, 60), passage("d", 25, 25)]
+    rows = [*enumerate(passages), *((10 + n, f"top {n}\n{text}\nend {n}") for n, text in enumerate(passages))]
+    found = {row["doc_id"]: row for row in records(remove_repeated_runs(documents(spark, rows)))}
+    for n in range(3):
+        assert (found[10 + n]["text"], found[10 + n]["repeats_of"]) == (f"top {n}\nend {n}", [n])
+        assert found[10 + n]["removed_runs"] == [{"first_line": 1, "last_line": 2}]
+    assert all(found[doc_id]["text"] == dict(rows)[doc_id] for doc_id in (0, 1, 2, 3, 13))
+
+
 def test_winnowing_keeps_only_window_minima(spark):
     hashed = frame(spark, "doc int, hashes array<bigint>, long_lines array<int>", [(1, [7, 2, 9, 8, 8, 1, 5], [])])
     assert column_by_key(winnow(hashed, 3), "place", "fingerprint") == {1: 2, 3: 8, 5: 1}
