@@ -7,6 +7,7 @@ in a narrow band around that position. The index is as small as the templates; n
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
@@ -51,8 +52,10 @@ def scan_licenses(
 ) -> DataFrame:
     """Report where each text has at least ``min_coverage`` of a template's words, in order.
 
-    A match may drift by ``band`` inserted or missing words. Where matches overlap, the one with the best
-    alignment wins, then that of the earlier template. Returns one row per input row: ``doc_id``, the
+    A match may drift by ``band`` inserted or missing words, however short its template. Its essential words
+    must lie in one closely aligned stretch, so that a stray name or number nearby does not complete a
+    notice. Where matches overlap, the disjoint ones with the best alignments in total win, then those with
+    more coverage, then those of earlier templates. Returns one row per input row: ``doc_id``, the
     sorted ``licenses``, the most restrictive ``category`` (null without a match), and the ``matches`` in
     text order with ``license``, ``category``, ``coverage``, and ``start`` and ``end`` in code points.
 
@@ -101,17 +104,38 @@ class TemplateIndex:
         first_words = np.append(0, np.cumsum(words.per_text))
         aligned = []
         for (text, number), diagonals in self._hits(codes, words.text).items():
-            template, offset = self.codes[number].tolist(), int(first_words[text])
+            template, offset = self.codes[number], int(first_words[text])
             own = codes[offset : first_words[text + 1]]
-            for low, high in _bands([diagonal - offset for diagonal in diagonals], min(band, len(template) // 3)):
-                nearby = set(own[max(low, 0) : max(high + len(template), 0)].tolist())
-                if self._suffices(number, [code for code in template if code in nearby], min_coverage):
-                    score, pairs = align(template, own, low, high)
-                    if self._suffices(number, [template[place] for place, _ in pairs], min_coverage):
-                        first, last = offset + pairs[0][1], offset + pairs[-1][1]
-                        aligned.append(_Found(score, len(pairs) / len(template), number, first, last))
+            for low, high in _bands([diagonal - offset for diagonal in diagonals], band):
+                for score, pairs in self._matches_in_band(number, own, low, high, min_coverage, band):
+                    first, last = offset + pairs[0][1], offset + pairs[-1][1]
+                    aligned.append(_Found(score, len(pairs) / len(template), number, first, last))
         return self._best_of_overlapping(aligned, texts, words)
 
+    def _matches_in_band(
+        self, number: int, text: np.ndarray, low: int, high: int, min_coverage: float, band: int
+    ) -> Iterator[Alignment]:
+        """A band may hold several notices, so the words on both sides of its best alignment are searched again."""
+        template = self.codes[number].tolist()
+        start, stop = max(low, 0), max(high + len(template), 0)
+        nearby = set(text[start:stop].tolist())
+        if not self._suffices(number, [code for code in template if code in nearby], min_coverage):
+            return
+        stretches = [(start, stop)]
+        while stretches:
+            start, stop = stretches.pop()
+            score, pairs = align(template, text[start:stop], low - start, high - start)
+            # Any stretch with a trigram of the template scores at least this.
+            if score < GRAM_WORDS * MATCH:
+                continue
+            pairs = [(place, start + word) for place, word in pairs]
+            stretches += [(start, pairs[0][1]), (pairs[-1][1] + 1, stop)]
+            found = [template[place] for place, _ in pairs]
+            if self.essential[number] <= set(found) and not self._suffices(number, found, min_coverage):
+                pairs = _across_gaps(template, text, pairs, band)
+            if self._suffices(number, [template[place] for place, _ in pairs], min_coverage):
+                yield Alignment(score, pairs)
+
     def _hits(self, codes: np.ndarray, text: np.ndarray) -> dict[tuple[int, int], set[int]]:
         """For each text and template, the word numbers at which a fingerprint says that the template begins."""
         places = np.flatnonzero(codes[: max(len(codes) - GRAM_WORDS + 1, 0)] >= 0)
@@ -131,16 +155,13 @@ class TemplateIndex:
     def _best_of_overlapping(self, aligned: list[_Found], texts: pa.Array, words: Words) -> list[list[tuple]]:
         data, bounds = utf8_bytes(texts)
         continuation_bytes = np.flatnonzero(data >> 6 == 2) if aligned else None
-        taken = np.zeros(len(words.code), bool)
         matches: list[list[tuple]] = [[] for _ in range(len(texts))]
-        for _, coverage, number, first, last in sorted(aligned, key=lambda one: (-one.score, -one.coverage, one)):
-            if not taken[first : last + 1].any():
-                taken[first : last + 1] = True
-                text, template = words.text[first], self.templates[number]
-                in_bytes = np.array([bounds[text], words.start[first], words.end[last]])
-                origin, start, end = (in_bytes - np.searchsorted(continuation_bytes, in_bytes)).tolist()
-                matches[text].append((template.license, template.category, coverage, start - origin, end - origin))
-        return [sorted(own, key=lambda match: match[-1]) for own in matches]
+        for _, coverage, number, first, last in _best_disjoint(aligned):
+            text, template = words.text[first], self.templates[number]
+            in_bytes = np.array([bounds[text], words.start[first], words.end[last]])
+            origin, start, end = (in_bytes - np.searchsorted(continuation_bytes, in_bytes)).tolist()
+            matches[text].append((template.license, template.category, coverage, start - origin, end - origin))
+        return matches
 
 
 def winnow(hashes: np.ndarray, window: int) -> np.ndarray:
@@ -149,18 +170,18 @@ def winnow(hashes: np.ndarray, window: int) -> np.ndarray:
     return np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
 
 
-def align(template: Sequence[int], text: np.ndarray, low: int, high: int) -> Alignment:
+def align(template: Sequence[int], text: np.ndarray, low: int, high: int, gap: int = GAP) -> Alignment:
     """Smith-Waterman alignment in which template word ``i`` may meet text words ``i + low`` to ``i + high``."""
     width = high - low + 1
     # Row i + 1 is template word i, and column c + 1 the diagonal low + c. The border stays zero.
     scores = [[0] * (width + 2) for _ in range(len(template) + 1)]
-    best = (0, 0, 0)
+    best = (0, -1, 0)
     for place, word in enumerate(template):
         above, row = scores[place], scores[place + 1]
         first = max(place + low, 0)
         for column, other in enumerate(text[first : max(place + high + 1, 0)].tolist(), first - place - low + 1):
             diagonal = above[column] + (MATCH if word == other else MISMATCH)
-            row[column] = score = max(diagonal, above[column + 1] + GAP, row[column - 1] + GAP, 0)
+            row[column] = score = max(diagonal, above[column + 1] + gap, row[column - 1] + gap, 0)
             if score > best[0]:
                 best = (score, place, column)
     total, place, column = best
@@ -170,13 +191,52 @@ def align(template: Sequence[int], text: np.ndarray, low: int, high: int) -> Ali
         if score == scores[place][column] + (MATCH if agree else MISMATCH):
             pairs += [(place, place + low + column - 1)] if agree else []
             place -= 1
-        elif score == scores[place][column + 1] + GAP:
+        elif score == scores[place][column + 1] + gap:
             place, column = place - 1, column + 1
         else:
             column -= 1
     return Alignment(total, pairs[::-1])
 
 
+def _across_gaps(
+    template: Sequence[int], text: np.ndarray, pairs: list[tuple[int, int]], band: int
+) -> list[tuple[int, int]]:
+    """Add the template's words that agree before and after ``pairs``, with a drift of up to ``band``.
+
+    A local alignment ends at a gap that costs more than the few words of a short template can earn back.
+    """
+    (head, first), (tail, last) = pairs[0], pairs[-1]
+    before = align(template[:head][::-1], text[:first][::-1], -band, band, gap=0).pairs
+    after = align(template[tail + 1 :], text[last + 1 :], -band, band, gap=0).pairs
+    return [
+        *((head - 1 - place, first - 1 - word) for place, word in reversed(before)),
+        *pairs,
+        *((tail + 1 + place, last + 1 + word) for place, word in after),
+    ]
+
+
+def _best_disjoint(aligned: list[_Found]) -> list[_Found]:
+    """The matches that share no word and score most together, in text order.
+
+    Taking the best one first would let a match that joins the halves of two notices displace both.
+    """
+    ordered = sorted(aligned, key=lambda one: (one.last_word, one.first_word))
+    ends = [one.last_word for one in ordered]
+    # The best totals that the first 0, 1, 2, ... matches allow. Whole numbers keep ties exact.
+    best = [(0, 0, 0)]
+    for one in ordered:
+        score, coverage, rank = best[bisect_left(ends, one.first_word)]
+        best.append(max(best[-1], (score + one.score, coverage + round(one.coverage * 1e9), rank - one.template)))
+    chosen, count = [], len(ordered)
+    while count:
+        if best[count] == best[count - 1]:
+            count -= 1
+        else:
+            chosen.append(ordered[count - 1])
+            count = bisect_left(ends, chosen[-1].first_word)
+    return chosen[::-1]
+
+
 def _bands(diagonals: Sequence[int], reach: int) -> Iterator[tuple[int, int]]:
     """Ranges of diagonals, of bounded width, that leave ``reach`` on both sides of each hit."""
     first, *others = sorted(diagonals)

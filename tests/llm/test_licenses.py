@@ -54,6 +54,35 @@ def test_reworded_text_has_partial_coverage(scan):
     assert match[0] == "MIT" and 0.85 < match[2] < 0.95
 
 
+def test_short_notices_are_found_with_the_terms_of_inserted(scan):
+    notices = [t for t in COMMON_TEMPLATES if " under " in t.text and "terms" not in t.text]
+    found = scan(*[template.text.replace(" under ", " under the terms of ") for template in notices])
+    assert [[match[:3] for match in own] for own in found] == [[(t.license, t.category, 1.0)] for t in notices]
+
+
+def test_a_short_notice_may_drift_by_the_whole_band_but_a_stray_word_does_not_complete_it(scan):
+    # The notices are made up for the test.
+    texts = [f"Distributed under {'word ' * inserted}the MIT License" for inserted in range(18)]
+    assert scan(*texts) == [[("MIT", "permissive", 1.0, 0, len(text))] for text in texts[:17]] + [[]]
+    strays = ["Released under the Imaginary License at the MIT campus", "Licensed under CC BY 3.0, as said on page 4"]
+    assert scan(*strays) == [[], []]
+
+
+@pytest.mark.parametrize(
+    "notices",
+    [
+        ["All rights reserved"] * 20,
+        ["Released under the MIT License", "Released under the terms of the MIT License"] * 2,
+        ["This work is licensed under the MIT License", "Licensed under the Apache License, Version 2.0"],
+        ["Distributed under the terms of the GNU GPL v2", "Distributed under the terms of the GNU GPL v3"],
+    ],
+)
+def test_notices_within_one_band_are_each_reported(scan, notices):
+    # The notices are made up for the test.
+    text = ". ".join(notices)
+    assert [text[start:end] for *_, start, end in scan(text)[0]] == notices
+
+
 def test_look_alikes_and_halves_in_neighbouring_texts_do_not_match(scan):
     texts = ["Released under the Imaginary License.", "All rights", "reserved", MIT_GRANT[:150], "the MIT campus"]
     assert scan(*texts) == [[]] * 5
