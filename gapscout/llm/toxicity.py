@@ -2,12 +2,13 @@
 
 1. Built-in word lists and patterns are joined by lists mined from whatever labels there are.
 2. All of them vote on every document, and a label model learns from the votes how far to trust each.
-3. A logistic regression is trained on the label model's posteriors. It chooses its terms afresh from
-   them, so it picks up words that no voter knew, and it alone is needed for scoring.
+3. A logistic regression is trained on the label model's posteriors. To the voters' terms it adds those
+   mined from the posteriors, so it picks up words that no voter knew, and it alone is needed for scoring.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -75,15 +76,17 @@ def fit_toxicity_model(
     """Fit on ``docs``, of which ``labels`` marks some, or none, with ``toxic`` 1 or 0.
 
     The label model is fitted on the votes of all documents. Mining and the classifier each read a
-    sample of at most ``max_documents`` whole texts, in which near copies count once, and choose at most
-    ``max_terms`` terms. Null and contradictory labels are ignored. With nothing to learn from, every
-    text scores low.
+    sample of at most ``max_documents`` whole texts, in which near copies count once, and each add at most
+    ``max_terms`` terms. The samples are stratified by label and posterior, and weighted, so they hold
+    toxic texts however rare those are. Null and contradictory labels are ignored. With nothing to learn
+    from, every text scores low.
     """
     if len(lexicons) + len(patterns) + _MINED_WORD_LISTS + _MINED_STEM_LISTS > MAX_VOTERS:
         raise ValueError(f"with the mined word lists, there may be at most {MAX_VOTERS} voters")
     with scratch_scope(docs.sparkSession):
-        known = materialize(known_labels(labels, "toxic"))
-        mined = mine_terms(_without_copies(training_sample(docs, known, max_documents)), max_terms)
+        known = materialize(known_labels(labels, "toxic").join(docs.select("doc_id"), "doc_id", "left_semi"))
+        by_label = known.withColumn("stratum", F.col("label"))
+        mined = mine_terms(_without_copies(_stratified_sample(docs, by_label, max_documents)), max_terms)
         word_lists = [*lexicons, *_as_lexicons(mined)]
 
         ballot = over_texts(lambda texts: pa.array(cast_votes(texts, word_lists, patterns)), "bigint")
@@ -97,9 +100,12 @@ def fit_toxicity_model(
         def posterior(ballots: pa.Array, given: pa.Array) -> pa.Array:
             return pa.array(label_model.posterior(ballots.to_numpy(), given.to_numpy()))
 
-        sample = training_sample(docs, voted.where("doc_id IS NOT NULL"), max_documents)
-        taught = _without_copies(sample.withColumn("label", posterior("ballot", "label")))
-        terms = tuple(sorted({*mine_terms(taught, max_terms), *(term for one in lexicons for term in one.terms)}))
+        believed = voted.where("doc_id IS NOT NULL").withColumn("belief", posterior("ballot", "label"))
+        # Clean texts with a vote decide where the border runs. Drawn as thinly as the rest, each would weigh too much.
+        stratum = f"int(belief >= {THRESHOLD}) + 2 * int(label = {UNKNOWN}) + 4 * int(ballot > 0) AS stratum"
+        by_belief = materialize(believed.selectExpr("doc_id", "belief AS label", stratum))
+        taught = _without_copies(_stratified_sample(docs, by_belief, max_documents))
+        terms = tuple(sorted({*mine_terms(taught, max_terms), *(term for one in word_lists for term in one.terms)}))
         return ToxicityModel(terms, *_fit_classifier(taught, terms), (*word_lists, *patterns), label_model)
 
 
@@ -118,6 +124,25 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return docs.where(model.score() < threshold)
 
 
+def _stratified_sample(docs: DataFrame, rows: DataFrame, max_rows: int) -> DataFrame:
+    """At most ``max_rows`` of the stored ``rows`` with their ``text``, shared equally among each ``stratum``.
+
+    A small stratum is taken whole and leaves the rest of its share to the others. ``weight`` restores
+    the proportions of the strata, and is 1 in the one that is sampled most densely.
+    """
+    sizes = sorted((size, stratum) for stratum, size in rows.groupBy("stratum").count().collect())
+    drawn, left = [], max_rows
+    for place, (size, stratum) in enumerate(sizes):
+        if quota := min(size, math.ceil(left / (len(sizes) - place))):
+            drawn.append((stratum, quota, size / quota))
+            left -= quota
+    chosen = rows.limit(0).withColumn("weight", F.lit(1.0))
+    for stratum, quota, stands_for in drawn:
+        own = rows.where(F.col("stratum") == stratum).orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(quota)
+        chosen = chosen.unionByName(own.withColumn("weight", F.lit(stands_for / min(each for *_, each in drawn))))
+    return training_sample(docs, materialize(chosen), max_rows)
+
+
 def _without_copies(sample: DataFrame) -> DataFrame:
     """Store a bounded sample, less the texts that share two of four MinHash values with earlier ones.
 
@@ -162,7 +187,7 @@ def _features(texts: pa.Array, terms: Sequence[str]) -> tuple[np.ndarray, np.nda
 
 
 def _fit_classifier(taught: DataFrame, terms: Sequence[str]) -> tuple[np.ndarray, float]:
-    """Minimize the cross-entropy with the posteriors. Only the sample's sparse features are collected."""
+    """Minimize the weighted cross-entropy with the posteriors. Only the sample's sparse features are collected."""
 
     def sparse_rows(texts: pa.Array) -> pa.Array:
         text, feature, value = _features(texts, terms)
@@ -172,19 +197,20 @@ def _fit_classifier(taught: DataFrame, terms: Sequence[str]) -> tuple[np.ndarray
         return pa.ListArray.from_arrays(bounds, entries)
 
     features = over_texts(sparse_rows, "array<struct<at: bigint, value: double>>").alias("features")
-    collected = taught.select("doc_id", "label", features).toArrow()
+    collected = taught.select("doc_id", "label", "weight", features).toArrow()
     sample = collected.sort_by([("doc_id", "ascending"), ("label", "ascending")])
     lists = sample["features"].combine_chunks()
     row, (feature, value) = pc.list_parent_indices(lists).to_numpy(), map(np.asarray, lists.flatten().flatten())
     # One imagined clean text without any feature keeps the bias finite, and low when there are no others.
     posteriors = np.append(sample["label"].to_numpy(), 0.01)
+    counts = np.append(sample["weight"].to_numpy(), 1)
     size = _POOLED_FEATURES + len(terms)
 
     def loss_and_gradient(parameters: np.ndarray) -> tuple[float, np.ndarray]:
         weights, bias = parameters[:-1], parameters[-1]
         log_odds = bias + np.bincount(row, weights[feature] * value, len(posteriors))
-        error = sigmoid(log_odds) - posteriors
-        loss = (np.logaddexp(0, log_odds) - posteriors * log_odds).sum() + _PENALTY / 2 * weights @ weights
+        error = counts * (sigmoid(log_odds) - posteriors)
+        loss = (counts * (np.logaddexp(0, log_odds) - posteriors * log_odds)).sum() + _PENALTY / 2 * weights @ weights
         return loss, np.append(np.bincount(feature, error[row] * value, size) + _PENALTY * weights, error.sum())
 
     fitted = minimize(loss_and_gradient, size + 1, steps=300)

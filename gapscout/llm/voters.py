@@ -112,19 +112,27 @@ def mine_terms(sample: DataFrame, max_terms: int, min_precision: float = 0.8, mi
 
     ``sample`` is a stored table of ``text`` and ``label``, the probability that the text is toxic. A term
     qualifies if ``min_precision`` of its presence is in toxic texts, and the log-likelihood ratio of
-    that against the corpus's rate is ``min_surprise``. A stem weighs more in a text that has several words
+    that against the sample's rate is ``min_surprise``. A stem weighs more in a text that has several words
     of it, so a few texts can teach an inflected word. This needs no knowledge of the language.
+
+    In a stratified sample, ``weight`` says how many texts each stands for. The precision must then also
+    hold with the weights. The surprise ignores them, since a text is evidence only once.
     """
     rate = sample.selectExpr(f"avg(bigint(label * {_UNITS})) / {_UNITS}").first()[0]
     if not rate or rate >= min_precision:
         return []
     divergence = f"share * ln(share / {rate}D) + (1 - share) * ln((1 - share) / {1 - rate}D)"
+    weight = F.col("weight") if "weight" in sample.columns else F.lit(1)
     ranked = (
-        sample.select("text", F.col("label").cast("double"))
-        .mapInArrow(_weigh, "term string, toxic bigint, total bigint")
+        sample.select("text", F.col("label").cast("double"), weight.cast("double").alias("weight"))
+        .mapInArrow(_weigh, "term string, toxic bigint, total bigint, weighted_toxic bigint, weighted_total bigint")
         .groupBy("term")
-        .agg(F.expr("least(sum(toxic) / sum(total), 0.999D) AS share"), F.expr(f"sum(total) / {_UNITS} AS texts"))
-        .where(F.col("share") >= min_precision)
+        .agg(
+            F.expr("least(sum(toxic) / sum(total), 0.999D) AS share"),
+            F.expr("sum(weighted_toxic) / sum(weighted_total) AS weighted_share"),
+            F.expr(f"sum(total) / {_UNITS} AS texts"),
+        )
+        .where(F.least("share", "weighted_share") >= min_precision)
         .withColumn("surprise", F.expr(f"texts * ({divergence})"))
         .where(F.col("surprise") >= min_surprise)
         .orderBy(F.desc("surprise"), "term")
@@ -136,6 +144,7 @@ def _weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in text_slices(batch["text"]):
             words, labels = Words.of(batch["text"][part]), batch["label"][part].to_numpy()
+            weights = batch["weight"][part].to_numpy()
             pairs, counts = np.unique(words.text << 32 | words.code, return_counts=True)
             for codes, spelled in _forms(words.vocabulary):
                 terms = spelled.dictionary_encode()
@@ -146,6 +155,7 @@ def _weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 present = np.ceil(_UNITS * _presence(np.bincount(use, counts[term >= 0]), words.per_text[uses >> 32]))
                 present *= np.minimum(np.bincount(use), _MAX_WORDS_OF_STEM)
                 sums = {"toxic": np.floor(present * labels[uses >> 32]), "total": present}
+                sums |= {f"weighted_{name}": np.ceil(each * weights[uses >> 32]) for name, each in sums.items()}
                 totals = {name: np.bincount(uses & 0xFFFFFFFF, each).astype(np.int64) for name, each in sums.items()}
                 yield pa.record_batch({"term": terms.dictionary.cast(pa.string()), **totals})
 

@@ -69,6 +69,23 @@ def test_labels_teach_another_language_and_odd_rows_stay(spark):
     assert [(row["doc_id"], row["text"]) for row in records(kept)] == [r for r in rows[:400] if r[0] % 5] + odd_rows()
 
 
+@pytest.mark.parametrize("labelled, english", [(150, ["idiot", "loser", "pathetic"]), (3000, [])])
+def test_a_rare_labelled_language_is_learned_from_a_corpus_far_larger_than_the_sample(spark, labelled, english):
+    chance, rare, unseen = random.Random(0), range(1, 40, 5), 5001
+    abuse = {n: english for n in range(0, 3000, 10)} | {n: ["zorgan", "vrak", "gnuff"] for n in [*rare, unseen]}
+    docs = documents(spark, [(n, " ".join([sentence(chance, 40), *abuse.get(n, [])])) for n in [*range(3000), unseen]])
+    labels = frame(spark, LABELS, [(n, int(bool(abuse.get(n)))) for n in range(labelled)])
+    model = fit_toxicity_model(docs, labels, max_documents=200)
+    assert {"zorgan", "vrak", "gnuff"} <= set(model.terms)
+    scores = column_by_key(score_toxicity(docs, model), "doc_id", "score")
+    assert {doc_id for doc_id, score in scores.items() if score >= 0.5} == {n for n, words in abuse.items() if words}
+
+
+def test_a_term_is_not_mined_if_its_clean_texts_stand_for_many(spark):
+    rows = [("ug ok", 1, 1.0)] * 20 + [("ok", 0, 50.0)] + [("so", 0, 50.0)] * 39
+    assert mine_terms(frame(spark, "text string, label int, weight double", rows), max_terms=10) == ["ug"]
+
+
 def test_two_texts_teach_a_stem_that_they_inflect_but_not_a_word_that_they_repeat(spark):
     toxic = [("zorgan zorgel zorgim vrakel vrakel vrakel", 1), ("zorgos zorgut zorgyr vrakel vrakel vrakel", 1)]
     sample = frame(spark, "text string, label int", toxic + [(sentence(random.Random(n)), 0) for n in range(18)])
