@@ -2,25 +2,19 @@
 
 from __future__ import annotations
 
-from functools import partial
-from itertools import batched
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapscout.catalog import FEATURE_NAMES, GAP_LABEL, GAP_SCORE, feature_array
-from gapscout.model.boosting import SEED, BoostingSettings, as_model_table, fit_examples, fits_at_once, tree_examples
+from gapscout.model.boosting import SEED, BoostingSettings
+from gapscout.model.market_boosting import boost_markets
 from gapscout.model.trees import decode_trees, feature_columns, gap_probability
 from gapscout.operators.skew import Lookup
-from gapscout.session import run_together
-from gapscout.sources.schemas import TREE_NODES_TYPE
-from gapscout.sources.warehouse import Warehouse
 
 MIN_ROWS_PER_CLASS = 25
 MAX_ROWS_IN_TASK = 100_000
-_MARKETS_PER_WAVE = 256
 
 
 def markets_with_enough_labels(snapshot: DataFrame, min_rows_per_class: int = MIN_ROWS_PER_CLASS) -> DataFrame:
@@ -35,27 +29,18 @@ def markets_with_enough_labels(snapshot: DataFrame, min_rows_per_class: int = MI
 
 
 def fit_market_models(
-    labeled: DataFrame, markets: DataFrame, settings: BoostingSettings, seed: int = SEED
+    labeled: DataFrame,
+    markets: DataFrame,
+    settings: BoostingSettings,
+    seed: int = SEED,
+    max_rows_in_task: int = MAX_ROWS_IN_TASK,
 ) -> DataFrame:
-    """The trees of every market in ``markets``, each from a distributed fit on that market's rows alone.
+    """The trees of every market in ``markets``, each learned from that market's rows alone.
 
-    The rows are filed by market once, so that a fit reads only its own. Markets are taken a wave at a
-    time, the largest first, and the fits of a wave run side by side.
+    All markets share the same Spark jobs. Each is cut into shards of about ``max_rows_in_task`` rows
+    at most, which has no effect on its trees.
     """
-    spark = labeled.sparkSession
-    work, rows = Warehouse.scratch(spark), labeled.select("h3_index", GAP_LABEL, *FEATURE_NAMES, "market_id")
-    work.append("rows", rows.hint("rebalance", "market_id"), ["market_id"])
-
-    def fit(number: int, market_id: str, training_cells: int) -> None:
-        own = work.read("rows", {"market_id": market_id}, rows.schema)
-        trees = as_model_table(spark, fit_examples(tree_examples(own, training_cells), settings, seed))
-        trees.withColumn("market_id", F.lit(market_id)).write.parquet(work.path("trees", {"fit": number}))
-
-    by_size = markets.select("market_id", "training_cells").orderBy(F.desc("training_cells"), "market_id")
-    for wave in batched(enumerate(by_size.toLocalIterator()), _MARKETS_PER_WAVE):
-        at_once = fits_at_once(spark, min(market.training_cells for _, market in wave))
-        run_together(spark, [partial(fit, number, *market) for number, market in wave], at_once)
-    return work.read("trees", schema=f"market_id string, tree_no bigint, nodes {TREE_NODES_TYPE}")
+    return boost_markets(labeled, markets, settings, seed, max_rows_in_task)
 
 
 def score_with_market_models(

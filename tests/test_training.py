@@ -1,5 +1,6 @@
 """Folds and metrics on hand-computed cases, and the trained models by their held-out accuracy."""
 
+import random
 import statistics
 from dataclasses import replace
 from datetime import date
@@ -186,6 +187,63 @@ def test_a_markets_model_follows_its_own_rows_the_seed_and_the_settings(spark, s
         assert roc_auc(other, "predicted_gap_score") != roc_auc(own, "predicted_gap_score")
 
 
+def made_up_markets(spark, sizes):
+    # Made-up cells: weak signal far from a tower makes a gap likely, and some signals are missing.
+    draw, cells = random.Random(1), []
+    for market, size in enumerate(sizes):
+        for _ in range(size):
+            signal, distance = draw.uniform(-120, -80), draw.uniform(0, 10)
+            cell = {
+                "h3_index": cell_id(len(cells)),
+                "market_id": f"market {market}",
+                "rsrp_median_dbm": draw.choices([signal, None, float("nan")], [18, 1, 1])[0],
+                "dist_nearest_tower_km": float(round(distance)),
+                "coverage_gap_label": int(signal - 2 * distance + draw.gauss(0, 8) < -110),
+            }
+            cells.append(cell)
+    return source_rows(spark, "feature_snapshots", cells)
+
+
+def market_trees(cells, settings, **options):
+    markets = market_models.markets_with_enough_labels(cells)
+    return market_models.fit_market_models(labeled_rows(cells), markets, settings, **options)
+
+
+def test_more_markets_take_no_more_spark_jobs(spark):
+    context = spark.sparkContext
+
+    def jobs(markets):
+        group = f"fitting {markets} markets"
+        context.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            trees = records(market_trees(made_up_markets(spark, [100] * markets), QUICK))
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        assert len(trees) == markets * QUICK.n_estimators
+        return len(context.statusTracker().getJobIdsForGroup(group))
+
+    # Adaptive execution may plan a join differently, which adds or saves a job.
+    assert 0 < jobs(12) <= jobs(2) + 3
+
+
+@pytest.mark.parametrize("limits", [{}, {"min_gain": 0.03, "scale_pos_weight": 1.5}, {"max_depth": 0}])
+def test_a_markets_trees_score_like_mllibs(spark, limits):
+    settings = BoostingSettings(n_estimators=6, learning_rate=0.2, min_leaf_rows=15, **limits)
+    cells = made_up_markets(spark, [600, 100])
+    own = in_market(cells, "market 0")
+    expected = boosting.with_probability(own, boosting.fit_boosted_trees(own, settings))
+    found = TreeEnsemble(in_market(market_trees(cells, settings), "market 0")).score(own, ["h3_index"])
+    assert_same_rows(found, expected.select(*found.columns), tolerance=1e-6)
+
+
+def test_cutting_a_market_into_shards_changes_no_tree(spark, like_large_data):
+    cells, settings = made_up_markets(spark, [700, 300, 100]), replace(QUICK, n_estimators=2, scale_pos_weight=1.7)
+    whole, divided = (
+        sorted(map(tuple, market_trees(cells, settings, max_rows_in_task=rows).collect())) for rows in (1000, 120)
+    )
+    assert len(whole) == 6 and divided == whole
+
+
 def test_a_fit_is_never_one_task_and_grows_with_rows_and_cores():
     cases = [(100, 8), (40_000, 8), (5_000_000, 8), (5_000_000, 400), (5_000_000, 4000)]
     assert [boosting.fit_tasks(*case) for case in cases] == [2, 8, 20, 400, 1000]
